@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from shopcensus.settings import Settings
 
 SECONDS_PER_DAY = 86_400
-MICROS_PER_DAY = SECONDS_PER_DAY * 1_000_000
+MICROS_PER_SECOND = 1_000_000
+MICROS_PER_DAY = SECONDS_PER_DAY * MICROS_PER_SECOND
 
 _SQL_UTC_DATE = f"date_from_unix_date(int(floor(unix_seconds(t) / {SECONDS_PER_DAY})))"
 _SQL_FUNCTIONS = {
@@ -54,16 +55,16 @@ def months_later(month: Column | str, by: int) -> Column:
     return month_key(F.add_months(first_day(month), by))
 
 
+def month_starts(first: Column, last: Column) -> Column:
+    """The first dates of all months from that of one date to that of a later one."""
+    return F.sequence(F.trunc(first, "month"), last, F.expr("INTERVAL 1 MONTH"))
+
+
 def in_period(settings: Settings) -> Column:
     """Whether a row's `yearmonth` lies in the reporting period."""
     return F.col("yearmonth").between(settings.first_month, settings.last_month)
 
 
-def each_month(settings: Settings) -> Column:
-    """A generator of one `yearmonth` row per month of the reporting period."""
-    return F.explode(F.lit(settings.months)).alias("yearmonth")
-
-
 def month_label(settings: Settings) -> Column:
     """A row's `yearmonth` in English, like 'Jan 2020'; null outside the reporting period."""
     name = F.monthname(first_day("yearmonth"))

@@ -136,7 +136,8 @@ class Groups:
                 "previous": F.coalesce(previous, "_before"),
                 "following": F.coalesce(following, "_after"),
             }
-            return lookup(part, borders, slice_keys).withColumns(repaired).drop("_before", "_after")
+            joined = lookup(part, borders, slice_keys)
+            return joined.withColumns(repaired).drop("_slice", "_before", "_after")
 
         return self.split(rows, whole, sliced)
 
@@ -165,7 +166,7 @@ class Groups:
                 F.sum(F.sum(of)).over(everything).alias("total"),
             )
             running = F.zeroifnull("running") + F.sum(of).over(_up_to(slice_keys, order))
-            return lookup(part, sums, slice_keys).withColumn("running", running)
+            return lookup(part, sums, slice_keys).withColumn("running", running).drop("_slice")
 
         return self.split(rows, whole, sliced)
 
@@ -181,6 +182,6 @@ class Groups:
                 F.max(F.max(of)).over(_up_to(self.keys, ["_slice"], -1)).alias("_before")
             )
             running = F.greatest("_before", F.max(of).over(_up_to(slice_keys, order)))
-            return lookup(part, peaks, slice_keys).withColumn(of, running).drop("_before")
+            return lookup(part, peaks, slice_keys).withColumn(of, running).drop("_slice", "_before")
 
         return self.split(rows, whole, sliced)

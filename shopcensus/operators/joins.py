@@ -1,6 +1,7 @@
 """Joins in which null matches null and one key may hold much of the left side."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,3 +28,18 @@ def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> Data
 def without_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in `other`."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
+
+
+def union_all(tables: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the tables, with nulls in the columns that a table lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)
+
+
+def side_by_side(keys: Sequence[str], *tables: DataFrame) -> DataFrame:
+    """One row per key with the other columns of all tables: a full outer join in one shuffle.
+
+    Where a table repeats a key, each of its columns gives its greatest value.
+    """
+    rows = union_all(tables)
+    others = [column for column in rows.columns if column not in keys]
+    return rows.groupBy(*keys).agg(*(F.max(column).alias(column) for column in others))

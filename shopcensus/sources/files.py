@@ -29,14 +29,17 @@ class Files:
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that readers see either whole or not at all."""
-        draft = self._path(f"{path}.draft")
-        stream = self._system.create(draft, False)
+        draft = f"{path}.draft"
+        stream = self._system.create(self._path(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._system.rename(draft, self._path(path)):
-            raise OSError(f"could not publish {path}")
+        self.rename(draft, path)
+
+    def rename(self, source: str, target: str) -> None:
+        if not self._system.rename(self._path(source), self._path(target)):
+            raise OSError(f"could not rename {source} to {target}")
 
     def make_temporary_folder(self, path: str) -> None:
         """Create a new folder that is removed again when the application ends."""

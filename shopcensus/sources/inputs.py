@@ -1,7 +1,5 @@
 """The scraper's tables, checked against their declared schemas."""
 
-from functools import cached_property
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -15,6 +13,7 @@ TABLES = {
     "profile_recrawls": schemas.RECRAWLS,
     "crawl_lines": schemas.CRAWL_LINES,
 }
+CENSUS_INPUTS = ("listing_snapshots", "listing_catalog", "shop_profiles")
 
 
 class SchemaError(ValueError):
@@ -49,43 +48,48 @@ class Inputs:
             raise ValueError(f"unknown input tables: {', '.join(unknown)}")
         self.spark = spark
         self._folder = folder
-        self._given = tables
+        self._opened = {name: conform(rows, TABLES[name], name) for name, rows in tables.items()}
 
-    def _open(self, name: str) -> DataFrame:
-        if name in self._given:
-            rows = self._given[name]
-        elif self._folder is not None:
+    def table(self, name: str) -> DataFrame:
+        """An input by its table name."""
+        if name not in self._opened:
+            if self._folder is None:
+                raise ValueError(f"{name} is needed, but neither it nor a folder was given")
             rows = self.spark.read.parquet(f"{self._folder}/{name}.parquet")
-        else:
-            raise ValueError(f"{name} is needed, but neither it nor a folder was given")
-        return conform(rows, TABLES[name], name)
+            self._opened[name] = conform(rows, TABLES[name], name)
+        return self._opened[name]
+
+    def check(self, *names: str) -> None:
+        """Fail now, rather than hours into a job, if one of these tables is unusable."""
+        for name in names:
+            self.table(name)
 
-    @cached_property
+    @property
     def snapshots(self) -> DataFrame:
         """One row per scrape of a listing, with its sales counters and price."""
-        return self._open("listing_snapshots")
+        return self.table("listing_snapshots")
 
-    @cached_property
+    @property
     def catalog(self) -> DataFrame:
         """The titles and categories of listings as scraped over time."""
-        return self._open("listing_catalog")
+        return self.table("listing_catalog")
 
-    @cached_property
+    @property
     def profiles(self) -> DataFrame:
         """The name, place and type of each shop."""
-        return self._open("shop_profiles")
+        return self.table("shop_profiles")
 
-    @cached_property
+    @property
     def delivery(self) -> DataFrame:
         """The next batch of snapshots: new, late and re-sent scrapes."""
-        return self._open("snapshot_delivery")
+        return self.table("snapshot_delivery")
 
-    @cached_property
+    @property
     def recrawls(self) -> DataFrame:
         """Shop profiles that were read again."""
-        return self._open("profile_recrawls")
+        return self.table("profile_recrawls")
 
-    @cached_property
+    @property
     def crawl_lines(self) -> DataFrame:
         """The scraper's text files, line by line."""
-        return self._open("crawl_lines")
+        return self.table("crawl_lines")
