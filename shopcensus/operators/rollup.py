@@ -64,6 +64,19 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
     )
 
 
+def _median_in_one_task(tallies: DataFrame) -> DataFrame:
+    month = Window.partitionBy("item_id", "yearmonth", "shop_id")
+    return tallies.withColumn("price", F.percentile("price", 0.5, F.col("scrapes")).over(month))
+
+
+def _median_across_tasks(tallies: DataFrame) -> DataFrame:
+    ranked = Groups.all_crowded(LISTING_MONTH).running_sum(
+        tallies.filter(known("price")), ["price", *CATEGORY], F.col("scrapes")
+    )
+    medians = ranked.groupBy(*LISTING_MONTH).agg(quantile(F.col("price"), 0.5).alias("price"))
+    return lookup(tallies.drop("price"), medians, LISTING_MONTH, "left")
+
+
 def _monthly_rows(tallies_at_median: DataFrame) -> DataFrame:
     month_start = dates.midnight_seconds(dates.first_day("yearmonth"))
     mean_seconds = F.expr("(seconds + scrapes div 2) div scrapes")
@@ -76,25 +89,20 @@ def _monthly_rows(tallies_at_median: DataFrame) -> DataFrame:
     )
 
 
-def _roll_up_ordinary(tallies: DataFrame) -> DataFrame:
-    month = Window.partitionBy("item_id", "yearmonth", "shop_id")
-    median = F.percentile("price", 0.5, F.col("scrapes")).over(month)
-    return _monthly_rows(tallies.repartition(*ITEM).withColumn("price", median))
-
-
-def _roll_up_crowded(tallies: DataFrame) -> DataFrame:
-    merged = materialize(merge_tallies(tallies), "tallies")
-    ranked = Groups.all_crowded(LISTING_MONTH).running_sum(
-        merged.filter(known("price")), ["price", *CATEGORY], F.col("scrapes")
-    )
-    medians = ranked.groupBy(*LISTING_MONTH).agg(quantile(F.col("price"), 0.5).alias("price"))
-    return _monthly_rows(lookup(merged.drop("price"), medians, LISTING_MONTH))
-
-
 def roll_up(tallies: DataFrame, items: Groups) -> DataFrame:
     """The highest counters, mean scrape time and median price per listing, month and category.
 
     The median spans all categories that the listing had in the month. Ordinary items are shuffled
-    once, by item id, and the sales estimate goes on in that same partitioning.
+    once, by item id, and the sales estimate goes on in that same partitioning. Crowded items are
+    merged first, which usually leaves none of their listing-months crowded.
     """
-    return items.split(tallies, _roll_up_ordinary, _roll_up_crowded)
+
+    def ordinary(part: DataFrame) -> DataFrame:
+        return _monthly_rows(_median_in_one_task(part.repartition(*ITEM)))
+
+    def crowded(part: DataFrame) -> DataFrame:
+        merged = materialize(merge_tallies(part), "tallies")
+        months = Groups.measure(merged, LISTING_MONTH)
+        return _monthly_rows(months.split(merged, _median_in_one_task, _median_across_tasks))
+
+    return items.split(tallies, ordinary, crowded)
