@@ -43,6 +43,7 @@ def elapsed_time_sales(snapshots: DataFrame) -> DataFrame:
     `covered_days` is how much of the month lies between two readings.
     """
     start, end = "previous.scraper_timestamp", "scraper_timestamp"
+    months = dates.month_starts(dates.utc_date(start), dates.utc_date(end))
     intervals = (
         counter_readings(snapshots)
         .filter(known("previous"))
@@ -51,7 +52,7 @@ def elapsed_time_sales(snapshots: DataFrame) -> DataFrame:
             not_negative(F.col("counter") - F.col("previous.counter")).alias("increase"),
             F.unix_micros(start).alias("start"),
             F.unix_micros(end).alias("end"),
-            F.explode(dates.month_starts(dates.utc_date(start), dates.utc_date(end))).alias("month"),
+            F.explode(months).alias("month"),
         )
     )
     opens = dates.midnight_seconds("month") * dates.MICROS_PER_SECOND

@@ -12,8 +12,12 @@ from shopcensus.columns import CATEGORY_MONTH
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup, union_all
-from shopcensus.operators.outliers import FENCE_TOLERANCE, beyond_fences, fence_columns
-from shopcensus.operators.quantiles import quantile
+from shopcensus.operators.outliers import (
+    FENCE_TOLERANCE,
+    beyond_fences,
+    fence_columns,
+    quartile_columns,
+)
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.scratch import materialize
 
@@ -64,14 +68,15 @@ def _settle_across_tasks(counts: DataFrame, iqrs: float) -> DataFrame:
     remaining, passes = materialize(counts, "price_counts"), []
     while True:
         ranked = groups.running_sum(remaining, ["price"], F.col("weight"))
-        fences = ranked.groupBy(*CATEGORY_MONTH).agg(
+        quartiles = ranked.groupBy(*CATEGORY_MONTH).agg(
             F.lit(len(passes)).alias("pass"),
             F.sum("weight").alias("size"),
             F.min(price).alias("lowest"),
             F.max(price).alias("highest"),
-            *fence_columns("price", quantile(price, 0.25), quantile(price, 0.75), iqrs),
+            *quartile_columns("price", price),
         )
-        passes.append(materialize(fences, "fences"))
+        *_, low, high = fence_columns("price", iqrs)
+        passes.append(materialize(quartiles.select("*", low, high), "fences"))
         loses_prices = beyond_fences("lowest", "price") | beyond_fences("highest", "price")
         unsettled = passes[-1].filter(loses_prices)
         if unsettled.isEmpty():

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shopcensus.columns import CATEGORY, LISTING, LISTING_MONTH, MONTHLY_ROW, SHOP_MONTH
 from shopcensus.functions import dates
 from shopcensus.functions.logic import known
-from shopcensus.operators import prices
+from shopcensus.operators import prices, screening
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS
 
@@ -86,7 +86,7 @@ def price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly row with the number of names that its listing has at each category level."""
-    return prices.with_category_counts(_series(spark, folder))
+    return screening.with_distinct_counts(_series(spark, folder), CATEGORY)
 
 
 def revenue_in_context(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,7 +108,7 @@ def units_in_context(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def growth_only_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Item-months that are dropped for their growth at an ordinary price: often real sales peaks."""
+    """Item-months dropped for their growth at an ordinary price, which may be real peaks."""
     flagged = Census.of(spark, folder).outlier_flags
     peaks = flagged.filter(F.col("is_outlier_m_sold") & ~F.col("is_outlier_price"))
     return peaks.select(*MONTHLY_ROW, "m_sold_adj", "ch_m_sold_adj")

@@ -33,7 +33,8 @@ def shop_profile_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Every scraped shop, flagged if it lacks the profile that a directory entry needs."""
     inputs = Inputs(spark, folder)
     profiled = inputs.profiles.select(*SHOP, F.lit(False).alias("lacks_profile")).distinct()
-    return _shop_sizes(inputs.snapshots).join(profiled, SHOP, "left").fillna({"lacks_profile": True})
+    shops = _shop_sizes(inputs.snapshots)
+    return shops.join(profiled, SHOP, "left").fillna({"lacks_profile": True})
 
 
 def shop_listing_counts(spark: SparkSession, folder: str) -> DataFrame:

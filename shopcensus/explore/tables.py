@@ -57,7 +57,7 @@ def implausible_scrapes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def incomplete_scrapes(spark: SparkSession, folder: str) -> DataFrame:
-    """Scrapes worth repeating: the listing and time are known, but a counter or the price is not."""
+    """Scrapes worth repeating: listing and time are known, but a counter or the price is not."""
     measured = known("sold", "sold_historical", "price")
     return Inputs(spark, folder).snapshots.filter(known(*SCRAPE) & ~measured)
 

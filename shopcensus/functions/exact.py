@@ -1,8 +1,8 @@
 """Rounded ratios and variances that do not depend on floating-point noise.
 
 The screens compare rounded figures with thresholds, so a value that is mathematically on a half
-must round the same way in every run. Whole inputs (units always, prices usually) are worked in
-38-digit integers. Fractional or larger ones fall back to doubles, allowing for their noise.
+must round away from zero in every run. For whole inputs (units always, prices usually) the result
+is exact. Fractional or enormous ones get a double that is nudged clear of its noise.
 """
 
 from functools import reduce
@@ -10,37 +10,29 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_INTEGER = "decimal(38,0)"
 _FLOAT_NOISE = 1e-13
+# Below this, one division of whole doubles lands on a half only if the true quotient does.
+_EXACT_DOUBLES = 2.0**52
 
 
-def _whole(value: Column) -> Column:
-    """A double as a wide integer; null if it has a fraction or does not fit."""
-    return F.when(value == F.rint(value), value.try_cast(_INTEGER))
+def _is_whole(value: Column) -> Column:
+    return value == F.rint(value)
 
 
 def _product(*factors: Column) -> Column:
     return reduce(F.try_multiply, factors)
 
 
-def _round_quotient(numerator: Column, denominator: Column, places: int) -> Column:
-    """The quotient of two wide integers, halves away from zero; null on overflow or a zero."""
-    scale = 10**places
-    doubled = F.try_multiply(numerator, F.lit(2 * scale))
-    fits = F.abs(F.try_divide(doubled.cast("double"), denominator.cast("double"))) < 2.0**52
-    halves = F.when(fits, F.call_function("div", doubled, denominator))
-    return F.round(halves / 2) / scale
-
-
 def _round_estimate(value: Column, places: int) -> Column:
     return F.round(value * (1 + _FLOAT_NOISE) + F.signum(value) * _FLOAT_NOISE, places)
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """numerator / denominator, rounded with halves away from zero; null if the latter is 0."""
-    return F.coalesce(
-        _round_quotient(_whole(numerator), _whole(denominator), places),
-        _round_estimate(F.try_divide(numerator, denominator), places),
+    """The rounded quotient of two doubles; null if the denominator is 0."""
+    scaled = numerator * 10**places
+    is_exact = _is_whole(numerator) & _is_whole(denominator) & (F.abs(scaled) < _EXACT_DOUBLES)
+    return F.when(is_exact, F.round(F.try_divide(scaled, denominator)) / 10**places).otherwise(
+        _round_estimate(F.try_divide(numerator, denominator), places)
     )
 
 
@@ -56,19 +48,28 @@ def index_variance(value: Column, places: int, weight: Column | None = None) ->
     counts all months, also those without a value. With N the weight of the months that have one
     and Q their weighted sum of squares, the variance is M²(NQ - S²) / (NS)². It is null if S is 0.
     """
-    weight = F.lit(1) if weight is None else weight
+    weights = [] if weight is None else [weight]
     months = F.count("*")
-    count = F.sum(F.when(value.isNotNull(), weight))
-
-    whole = _whole(value)
-    total = F.when(F.count(whole) == F.count(value), F.try_sum(_product(whole, weight)))
-    squares = F.try_sum(_product(whole, whole, weight))
-    none_overflowed = F.count(_product(whole, whole, weight)) == F.count(value)
-    spread = F.try_subtract(_product(squares, count), _product(total, total))
-    exact = _round_quotient(
-        _product(spread, months, months), _product(total, total, count, count), places
+    count = F.count(value) if weight is None else F.sum(F.when(value.isNotNull(), weight))
+
+    mean_square = count * F.sum(_product(value, value, *weights))
+    excess = F.try_divide(mean_square, F.sum(_product(value, *weights)) ** 2) - 1
+    estimate = excess * F.try_divide(months, count) ** 2
+
+    # The same in 38-digit integers, where any overflow gives null.
+    whole = F.when(_is_whole(value), value.try_cast("long")).cast("decimal(38,0)")
+    square = _product(whole, whole, *weights)
+    total = F.try_sum(_product(whole, *weights))
+    spread = F.try_subtract(_product(F.try_sum(square), count), _product(total, total))
+    halves = F.call_function(
+        "div",
+        _product(spread, months * months * (2 * 10**places)),
+        _product(total, total, count, count),
     )
-
-    excess = F.try_divide(count * F.sum(value * value * weight), F.sum(value * weight) ** 2) - 1
-    estimate = _round_estimate(excess * F.try_divide(months, count) ** 2, places)
-    return F.coalesce(F.when(none_overflowed, exact), estimate)
+    is_exact = (
+        (F.count(square) == F.count(value))
+        & (total != 0)
+        & (estimate * 10**places < _EXACT_DOUBLES)
+    )
+    exact = F.when(is_exact, F.round(halves / 2) / 10**places)
+    return F.coalesce(exact, _round_estimate(estimate, places))

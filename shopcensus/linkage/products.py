@@ -104,7 +104,8 @@ def product_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     typical = medians(matched, Groups.measure(matched, ["product_id"]), "price")
     figures = sizes.join(typical.withColumnRenamed("price", "product_price"), "product_id")
     ratio = F.col("price") / F.col("product_price")
-    is_odd = (F.col("prices") >= MIN_PRICES) & ~ratio.between(1 / ODD_PRICE_FACTOR, ODD_PRICE_FACTOR)
+    is_usual = ratio.between(1 / ODD_PRICE_FACTOR, ODD_PRICE_FACTOR)
+    is_odd = (F.col("prices") >= MIN_PRICES) & ~is_usual
     return (
         lookup(listings, figures, ["product_id"], "left")
         .withColumns({"price_ratio": ratio, "is_odd_price": is_odd.eqNullSafe(True)})

@@ -68,7 +68,8 @@ def revenue_segments(
     shape = F.array(*(amount / F.sum(revenue) for amount in earned)).alias("shape")
     shapes = facts.filter(revenue > 0).groupBy(*SHOP).agg(F.sum(revenue).alias("revenue"), shape)
     shops = materialize(shapes, "shapes")
-    if shops.isEmpty():
+    # MLlib's k-means fails on fewer than two distinct points.
+    if shops.select("shape").distinct().count() < 2:
         assigned = shops.withColumn("segment", F.lit(0))
     else:
         points = shops.withColumn("features", array_to_vector(F.col("shape")))

@@ -48,7 +48,7 @@ def fit_linear(training: DataFrame, label: Column, untrained: Column) -> Column:
 
 
 def fit_probability(training: DataFrame, event: Column) -> Column:
-    """The logistic estimate of an event's probability from `features`; 0.5 without training rows."""
+    """An event's probability by logistic regression on `features`; 0.5 without training rows."""
     if training.isEmpty():
         return F.lit(0.5)
     learner = LogisticRegression(family="binomial", regParam=1e-2, tol=1e-4)

@@ -20,7 +20,7 @@ _LOG_MAX_UNITS = math.log(2**63)
 
 
 def _monthly_units(snapshots: DataFrame) -> DataFrame:
-    """What the scrapes of each listing and month say. Windows over this span months, not scrapes."""
+    """What the scrapes of each listing and month say, so that windows need span only months."""
     level, time = F.log1p("sold"), F.unix_seconds("scraper_timestamp")
     lifetime = F.when(F.col("sold_historical") >= 0, F.col("sold_historical"))
     return (

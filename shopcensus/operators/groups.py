@@ -16,24 +16,36 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopcensus.operators.joins import lookup
+from shopcensus.sources.files import file_size
 from shopcensus.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
 
 MIN_CROWDED_ROWS = 100_000
 _SAMPLED_ROWS_AT_MINIMUM = 100
+# Spark would broadcast a table of this size whole, so none of its groups is too much for a task.
+_SMALL_TABLE_BYTES = 10 * 2**20
+_SMALL_TABLE_FILES = 64
 
 
 def _task_count(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _reads_little(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    sizes = (file_size(rows.sparkSession, file) for file in files)
+    return 0 < len(files) <= _SMALL_TABLE_FILES and sum(sizes) <= _SMALL_TABLE_BYTES
+
+
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the large groups that would fill over half a task, if any.
 
     Sizes are estimated from a thin sample of the key columns. There cannot be more than two such
     groups per task, which bounds the list of their hashes.
     """
+    if _reads_little(rows):
+        return None
     most = 2 * _task_count(rows)
     fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / MIN_CROWDED_ROWS)
     fingerprint = F.xxhash64(*keys)

@@ -28,11 +28,16 @@ def sales_growth(sales: DataFrame, items: Groups) -> DataFrame:
     )
 
 
-def fence_columns(measure: str, q1: Column, q3: Column, iqrs: float) -> list[Column]:
-    """The quartiles and fences as `<measure>_q1`, `_q3`, `_low` and `_high`."""
+def quartile_columns(measure: str, value: Column) -> list[Column]:
+    """Aggregates over ranked values: the exact quartiles, as `<measure>_q1` and `_q3`."""
+    return [quantile(value, number / 4).alias(f"{measure}_q{number}") for number in (1, 3)]
+
+
+def fence_columns(measure: str, iqrs: float) -> list[Column]:
+    """The columns `<measure>_q1` and `_q3`, and the fences `_low` and `_high` around them."""
+    q1, q3 = F.col(f"{measure}_q1"), F.col(f"{measure}_q3")
     reach = (q3 - q1) * iqrs
-    named = {"q1": q1, "q3": q3, "low": q1 - reach, "high": q3 + reach}
-    return [value.alias(f"{measure}_{name}") for name, value in named.items()]
+    return [q1, q3, (q1 - reach).alias(f"{measure}_low"), (q3 + reach).alias(f"{measure}_high")]
 
 
 def beyond_fences(value: str, measure: str) -> Column:
@@ -45,19 +50,23 @@ def beyond_fences(value: str, measure: str) -> Column:
 
 def category_month_fences(growth: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact quartiles and fences of price and of growth, per category and month."""
-    measures = ["price", "growth"]
     values = growth.withColumnRenamed("ch_m_sold_adj", "growth").unpivot(
-        CATEGORY_MONTH, measures, "measure", "value"
+        CATEGORY_MONTH, ["price", "growth"], "measure", "value"
     )
     groups = Groups.measure(growth, CATEGORY_MONTH)
     ranked = rank_values(values, groups, "value", F.count("*").alias("rows"), within=["measure"])
-
-    columns = [F.sum(F.when(F.col("measure") == "price", F.col("rows"))).alias("item_rows")]
-    for measure in measures:
-        value = F.when(F.col("measure") == measure, F.col("value"))
-        quartiles = quantile(value, 0.25), quantile(value, 0.75)
-        columns += fence_columns(measure, *quartiles, settings.fence_iqrs)
-    return ranked.groupBy(*CATEGORY_MONTH).agg(*columns)
+    is_price, value = F.col("measure") == "price", F.col("value")
+    quartiles = ranked.groupBy(*CATEGORY_MONTH).agg(
+        F.sum(F.when(is_price, F.col("rows"))).alias("item_rows"),
+        *quartile_columns("price", F.when(is_price, value)),
+        *quartile_columns("growth", F.when(~is_price, value)),
+    )
+    return quartiles.select(
+        *CATEGORY_MONTH,
+        "item_rows",
+        *fence_columns("price", settings.fence_iqrs),
+        *fence_columns("growth", settings.fence_iqrs),
+    )
 
 
 def flag_outliers(growth: DataFrame, fences: DataFrame) -> DataFrame:

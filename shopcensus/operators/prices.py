@@ -10,6 +10,7 @@ from shopcensus.columns import CATEGORY, LISTING
 from shopcensus.functions.dates import month_label
 from shopcensus.functions.exact import range_percent
 from shopcensus.functions.logic import all_of
+from shopcensus.operators.screening import with_distinct_counts
 from shopcensus.settings import DEFAULTS, Settings
 
 
@@ -33,17 +34,10 @@ def item_price_range(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     return with_price_spread(facts).filter(F.col("perc_range") <= settings.price_range_drop)
 
 
-def with_category_counts(facts: DataFrame) -> DataFrame:
-    """Add `c_<level>`, the listing's number of distinct names at each category level."""
-    listing = Window.partitionBy(*LISTING)
-    names = {level: F.collect_set(level).over(listing) for level in CATEGORY}
-    return facts.withColumns({f"c_{level}": F.size(names[level]).cast("long") for level in names})
-
-
 def drop_category_drift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts with their category counts, less the listings that have too many."""
     limits = zip(CATEGORY, settings.max_categories)
-    return with_category_counts(facts).filter(
+    return with_distinct_counts(facts, CATEGORY).filter(
         all_of(F.col(f"c_{level}") <= limit for level, limit in limits)
     )
 

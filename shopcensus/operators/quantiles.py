@@ -22,7 +22,7 @@ def rank_values(
     order and `total` is their sum. The aggregates `also` are taken over the value's rows.
     """
     counts = rows.groupBy(*groups.keys, *within, value).agg(F.count(value).alias("weight"), *also)
-    return groups.running_sum(counts, [value], F.col("weight"), within)
+    return groups.running_sum(groups.gather(counts), [value], F.col("weight"), within)
 
 
 def quantile(value: Column, share: float) -> Column:

@@ -5,12 +5,15 @@ asks that a listing stayed the same product. Scores are -1 for a pass and 1 for
 flags that end in `_not_app` or `_not_inc` are true on failure.
 """
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcensus.columns import CATEGORY, LISTING, SCRAPE, SHOP
 from shopcensus.functions.dates import in_period, scrape_month
 from shopcensus.functions.logic import all_of, known
+from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup
 from shopcensus.operators.seasonality import item_statistics
 from shopcensus.settings import DEFAULTS, Settings
@@ -51,23 +54,37 @@ def shop_activity_score(activity: DataFrame) -> DataFrame:
     )
 
 
+def with_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Add `c_<column>`, the distinct non-null values in each row's listing, which must be few."""
+    listing = Window.partitionBy(*LISTING)
+    sets = {column: F.collect_set(column).over(listing) for column in columns}
+    return rows.withColumns({f"c_{column}": F.size(sets[column]).cast("long") for column in sets})
+
+
 def listing_variants(
     catalog: DataFrame, clean_sales: DataFrame, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The distinct titles and categories of each listing that has clean sales.
 
-    `c_<column>` counts the listing's distinct values of that column. A listing can have any
-    number of titles, so the counts are aggregated and joined back rather than taken in a window.
+    `c_<column>` counts the listing's distinct values of that column.
     """
     dated = catalog.filter(known(*SCRAPE))
     if settings.catalog_excluded_months:
         dated = dated.filter(~scrape_month().isin(*settings.catalog_excluded_months))
-    variants = dated.select(*LISTING, *IDENTITY).distinct()
-    counts = variants.groupBy(*LISTING).agg(
-        *(F.count_distinct(column).alias(f"c_{column}") for column in IDENTITY)
-    )
-    selling = counts.join(clean_sales.select(*LISTING).distinct(), LISTING, "left_semi")
-    return lookup(variants, selling, LISTING)
+    entries = dated.select(*LISTING, *IDENTITY)
+    selling = clean_sales.select(*LISTING).distinct()
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        variants = part.repartition(*LISTING).distinct().join(selling, LISTING)
+        return with_distinct_counts(variants, IDENTITY)
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        counts = part.groupBy(*LISTING).agg(
+            *(F.count_distinct(column).alias(f"c_{column}") for column in IDENTITY)
+        )
+        return lookup(part.distinct(), counts.join(selling, LISTING), LISTING)
+
+    return Groups.measure(entries, LISTING).split(entries, in_one_task, across_tasks)
 
 
 def recycling_limits(settings: Settings) -> dict[str, int]:

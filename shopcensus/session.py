@@ -13,6 +13,8 @@ _OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build generates more classes than the default of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Adaptive execution renders the plan as text again after every stage.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column expression slows plan building severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -54,6 +54,9 @@ class Settings:
     tier_bounds: tuple[float, float, float] = (300_000_000, 2_500_000_000, 50_000_000_000)
 
     def __post_init__(self) -> None:
+        for name, value in asdict(self).items():
+            if isinstance(value, list):
+                object.__setattr__(self, name, tuple(value))
         months = [self.first_month, self.last_month, *self.catalog_excluded_months]
         if self.gap_month is not None:
             months.append(self.gap_month)
@@ -85,8 +88,7 @@ class Settings:
     @classmethod
     def from_json(cls, text: str) -> Settings:
         """Settings from a JSON object; fields that it leaves out keep their defaults."""
-        fields = json.loads(text)
-        return cls(**{k: tuple(v) if isinstance(v, list) else v for k, v in fields.items()})
+        return cls(**json.loads(text))
 
 
 DEFAULTS = Settings()

@@ -26,8 +26,10 @@ def price_fences(sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
         .groupBy(*CATEGORY_MONTH)
         .agg(
             F.count("*").alias("priced_rows"),
-            *fence_columns("price", quartiles[0], quartiles[1], settings.fence_iqrs),
+            quartiles[0].alias("price_q1"),
+            quartiles[1].alias("price_q3"),
         )
+        .select(*CATEGORY_MONTH, "priced_rows", *fence_columns("price", settings.fence_iqrs))
     )
 
 

@@ -2,12 +2,20 @@
 
 from pyspark.sql import SparkSession
 
+_PATH_CLASS = "org.apache.hadoop.fs.Path"
+
+
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes in a file that is named as `DataFrame.inputFiles` names it."""
+    path = getattr(spark._jvm, _PATH_CLASS)(getattr(spark._jvm, "java.net.URI")(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getLen()
+
 
 class Files:
     """The Hadoop file system that holds `location`."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = getattr(spark._jvm, _PATH_CLASS)
         self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:

@@ -49,5 +49,5 @@ def statement(name: str, settings: Settings = DEFAULTS) -> str:
         "donor_month": settings.gap_month and shift_month(settings.gap_month, 1),
     }
     literals = {field: _literal(value) for field, value in values.items()}
-    embedded = {f"statement_{inner}": statement(inner, settings) for inner in _EMBEDDED.findall(text)}
+    embedded = {f"statement_{part}": statement(part, settings) for part in _EMBEDDED.findall(text)}
     return Template(text).substitute(literals | embedded)

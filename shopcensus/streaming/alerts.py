@@ -15,7 +15,7 @@ from shopcensus.streaming.job import StreamJob
 
 
 class _ListingAlerts(StreamJob):
-    """Keeps one row per listing in the table `alerts`. Evidence only grows, so none is withdrawn."""
+    """Keeps one row per listing in `alerts`. Evidence only grows, so none is ever withdrawn."""
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
@@ -89,6 +89,6 @@ class RecycledListings(_ListingAlerts):
         earliest = values.withColumn("place", place).filter(
             F.col("place") <= max(self.limits.values())
         )
-        limit = F.coalesce(*(F.when(F.col("field") == field, n) for field, n in self.limits.items()))
+        limit = F.coalesce(*(F.when(F.col("field") == name, n) for name, n in self.limits.items()))
         meets_limit = F.when(F.col("place") == limit, F.col("seen_at"))
         return earliest.groupBy(*LISTING).agg(F.max(meets_limit).alias("recycled_at"))

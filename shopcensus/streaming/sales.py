@@ -58,7 +58,8 @@ class MonthlySales(StreamJob):
         items = Groups.measure(logged, ITEM)
         months = rollup.roll_up(with_keys_of(logged, arrived, ITEM), items)
         revised = sales.monthly_sales(months, items, self.settings)
-        self.estimates.upsert(revised.select(*MONTHLY_ROW, "price", "m_sold", "m_sold_adj", "omset"))
+        published = ["price", "m_sold", "m_sold_adj", "omset"]
+        self.estimates.upsert(revised.select(*MONTHLY_ROW, *published))
 
     def result(self) -> DataFrame:
         return self.estimates.read()

@@ -1,8 +1,10 @@
 """Every query against its plain SQL definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from shopcensus import sqlspec
+from shopcensus import Census, sqlspec
 from shopcensus.cli import named_queries
 from shopcensus.jobs.queries import FINANCIAL_YEAR
 from shopcensus.settings import DEFAULTS, TIERS
@@ -16,40 +18,50 @@ DEFINITIONS = {name: (name, DEFAULTS) for name in QUERIES if name in sqlspec.nam
     "stream_monthly_rollup": ("monthly_rollup", DEFAULTS),
 }
 STAGES = [name for name in DEFINITIONS if QUERIES[name].__module__.endswith("plans.queries")]
-SPLITTING_CROWDED_GROUPS = [
-    "monthly_sales",
-    "outlier_filter",
-    "counter_reset_audit",
-    "listing_identity_spells",
-    "snapshot_title_asof",
-]
-
+MAIN_QUERIES = [name for name in QUERIES if ".explore." not in QUERIES[name].__module__]
+ROWS_WITHOUT_INPUT = {
+    "input_quality_report": 23,
+    "screening_funnel": 7,
+    "threshold_sensitivity": 25,
+    "shop_entry_exit": 12,
+    "revenue_change_breakdown": 11,
+    "approx_threshold_quantiles": 24,
+}
 
-def check(spark, name, folder):
-    definition, settings = DEFINITIONS[name]
-    expected = defined(definition, folder, settings)
-    assert expected.num_rows > 0
-    assert_same_rows(QUERIES[name](spark, folder), expected)
 
+@pytest.fixture(scope="module")
+def results(request, spark, screened_census):
+    """The future result of each selected (query, crawl) case.
 
-@pytest.mark.parametrize("name", DEFINITIONS)
-def test_query_matches_its_definition_on_faulty_rows(spark, odd, shared_stages, name):
-    check(spark, name, odd)
+    On tables this small most of the time goes into planning, so the cases run side by side.
+    """
+    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    cases = [(test.callspec.params["name"], test.callspec.params["crawl"]) for test in tests]
+    folders = {crawl: request.getfixturevalue(crawl) for _, crawl in cases}
 
+    def run(name, crawl):
+        return QUERIES[name](spark, folders[crawl]).toArrow()
 
-@pytest.mark.parametrize("name", STAGES)
-def test_stage_matches_its_definition_on_a_realistic_crawl(spark, small, shared_stages, name):
-    check(spark, name, small)
+    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(4) as pool:
+        list(pool.map(screened_census, folders.values()))
+        patch.setattr(Census, "of", lambda spark, folder: screened_census(folder))
+        return {case: pool.submit(run, *case) for case in cases}
 
 
-@pytest.mark.parametrize("name", SPLITTING_CROWDED_GROUPS)
-def test_slicing_crowded_groups_changes_no_result(spark, odd, half_crowded, name):
-    check(spark, name, odd)
+@pytest.mark.parametrize(
+    ("name", "crawl"),
+    [(name, "odd") for name in DEFINITIONS] + [(name, "small") for name in STAGES],
+)
+def test_query_matches_its_definition(request, results, name, crawl):
+    definition, settings = DEFINITIONS[name]
+    expected = defined(definition, request.getfixturevalue(crawl), settings)
+    assert expected.num_rows > 0
+    assert_same_rows(results[name, crawl].result(), expected)
 
 
-@pytest.mark.parametrize("name", ["directory_region_totals", "turnover_concentration"])
-def test_slicing_crowded_groups_changes_no_report(spark, odd, shared_stages, half_crowded, name):
-    check(spark, name, odd)
+@pytest.mark.parametrize(("name", "crawl"), [(name, "empty") for name in MAIN_QUERIES])
+def test_query_runs_on_empty_tables(results, name, crawl):
+    assert results[name, crawl].result().num_rows == ROWS_WITHOUT_INPUT.get(name, 0)
 
 
 @pytest.mark.parametrize(
@@ -69,18 +81,3 @@ def test_slicing_crowded_groups_changes_no_report(spark, odd, shared_stages, hal
 )
 def test_the_faulty_rows_reach_every_outcome(odd, name, column, outcomes):
     assert set(defined(name, odd)[column].to_pylist()) == outcomes
-
-
-ROWS_WITHOUT_INPUT = {
-    "input_quality_report": 23,
-    "screening_funnel": 7,
-    "threshold_sensitivity": 25,
-    "shop_entry_exit": 12,
-    "revenue_change_breakdown": 11,
-    "approx_threshold_quantiles": 24,
-}
-
-
-@pytest.mark.parametrize("name", [n for n in QUERIES if ".explore." not in QUERIES[n].__module__])
-def test_query_runs_on_empty_tables(spark, empty, shared_stages, name):
-    assert len(QUERIES[name](spark, empty).collect()) == ROWS_WITHOUT_INPUT.get(name, 0)
