@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.audits import backtest, counters, masking, screens
 from shopcensus.audits.inputs import key_coverage, month_coverage, quality_report
+from shopcensus.audits.spellings import standard_spellings
+from shopcensus.columns import CATEGORY, PLACE
 from shopcensus.plans.census import Census
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
 
@@ -25,6 +27,16 @@ def crawl_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return month_coverage(Inputs(spark, folder).snapshots)
 
 
+def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each scraped category with its usual spelling; a misspelt one gets fences of its own."""
+    return standard_spellings(Inputs(spark, folder).snapshots, CATEGORY)
+
+
+def place_spellings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each place in the profiles with its usual spelling; a misspelt one is totalled apart."""
+    return standard_spellings(Inputs(spark, folder).profiles, PLACE)
+
+
 def counter_reset_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Every fall of a lifetime counter, as a passing glitch or a lasting reset."""
     return counters.counter_falls(Inputs(spark, folder).snapshots)

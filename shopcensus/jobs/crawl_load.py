@@ -18,6 +18,10 @@ def load_crawl_lines(lines: DataFrame, output: str) -> DataFrame:
     A line is known by its `line_id`, so loading it again adds nothing. Returns every line loaded
     so far, with its status and values, as read back from the two tables.
     """
+    cores = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() < cores:
+        # Parsing costs far more than reading, so a few files must not leave cores idle.
+        lines = lines.repartition(cores, "line_id")
     parsed = materialize(parse_lines(lines, SNAPSHOTS), "parsed_lines")
     is_ok = F.col("status") == "ok"
 

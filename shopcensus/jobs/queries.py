@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.jobs import build, crawl_load, deliveries, export, profiles
+from shopcensus.jobs.store import update_store
 from shopcensus.plans.census import Census
 from shopcensus.settings import Settings
 from shopcensus.sources.inputs import Inputs
@@ -89,3 +90,8 @@ def shop_profile_upsert(spark: SparkSession, folder: str) -> DataFrame:
     table = profiles.profile_table(spark, store)
     table.create(profiles.as_first_crawl(inputs.profiles))
     return profiles.upsert_profiles(table, inputs.recrawls, f"{store}/quarantine")
+
+
+def store_update(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill a store, apply the delivery and the recrawls, and return what happened to each shop."""
+    return update_store(Inputs(spark, folder), scratch_path(spark, "store"))

@@ -4,7 +4,7 @@ Words are hashed into a fixed number of features, so the models do not grow with
 """
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from shopcensus.models.training import split_by, training_rows
 from shopcensus.sources.scratch import materialize
 
 HASHED_FEATURES = 2**15
+# The classifier holds a weight per feature and category, so it tells only this many of them apart.
+MAX_CATEGORIES = 256
 # The effect of a word on price is shrunk as if this many listings had shown it to have none.
 _PRIOR_LISTINGS = 10
 
@@ -38,11 +40,12 @@ def predict_categories(catalog: DataFrame, features: int = HASHED_FEATURES) -> D
     )
     examples = _hashed(listings, title_words("name"), features)
     training, predicted = training_rows(examples), F.lit(None).cast("string")
-    if not training.isEmpty():
-        labels = StringIndexer(inputCol="parent_name", outputCol="label").fit(training)
-        model = NaiveBayes(smoothing=0.01).fit(labels.transform(training))
-        examples = model.transform(examples)
-        predicted = F.get(F.lit(labels.labels), F.col("prediction").cast("int"))
+    commonest = training.groupBy("parent_name").count().orderBy(F.desc("count"), "parent_name")
+    if names := [name for name, _ in commonest.take(MAX_CATEGORIES)]:
+        label = F.array_position(F.lit(names), F.col("parent_name")) - 1
+        labelled = training.withColumn("label", label).filter("label >= 0")
+        examples = NaiveBayes(smoothing=0.01).fit(labelled).transform(examples)
+        predicted = F.get(F.lit(names), F.col("prediction").cast("int"))
     return examples.select(*LISTING, "parent_name", "split", predicted.alias("predicted_parent"))
 
 

@@ -1,27 +1,55 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020).
 
-In each step every node is renamed to the one of its neighbours, itself included, that has the
-lowest hash, and edges within a node disappear. The graph shrinks by a constant factor each time,
-so a chain of any length takes a logarithmic number of steps, and ever cheaper ones.
+In each step every node is renamed to the node with the lowest hash that it is known to reach, and
+edges within a node disappear. Knowing only direct neighbours would already shrink the graph by a
+constant factor per step, so a chain of any length takes a logarithmic number of ever cheaper steps.
+Each task also follows the chains within its own edges, which saves most of those steps.
 """
 
-from collections.abc import Sequence
-from itertools import count
+from collections.abc import Iterator, Sequence
+from itertools import count, islice
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.operators.joins import lookup
 from shopcensus.sources.scratch import materialize
 
+# How many Arrow batches of edges a task holds in memory at once.
+_BATCHES_AT_ONCE = 100
+
 
 def _representatives(edges: DataFrame, within: Sequence[str], seed: int) -> DataFrame:
+    """Each `node` with its `root`: the lowest-hashed node that any task can connect it to."""
+    graph, at_once = list(within), _BATCHES_AT_ONCE
+
     def lot(column: str) -> Column:
         return F.xxhash64(F.lit(seed), column)
 
-    winner = F.when(lot("a") < lot("b"), F.col("a")).otherwise(F.col("b"))
-    ends = edges.select(*within, winner.alias("root"), F.explode(F.array("a", "b")).alias("node"))
-    return ends.groupBy(*within, "node").agg(F.min_by("root", lot("root")).alias("root"))
+    # A closure travels to the executors by value, so they need not import this package.
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, at_once)):
+            table, names = pa.Table.from_batches(chunk), ["lot", *graph, "node"]
+            sides = [table.select([f"lot_{end}", *graph, end]) for end in "ab"]
+            ends = pa.concat_tables(side.rename_columns(names) for side in sides)
+            # Nodes are numbered in the order of their lots, so the lowest number is the root.
+            frame = ends.to_pandas(types_mapper=pd.ArrowDtype)
+            numbers = frame.groupby(names, dropna=False).ngroup().to_numpy()
+            nodes = ends.take(np.unique(numbers, return_index=True)[1]).drop_columns("lot")
+            a, b = numbers.reshape(2, -1)
+            roots = np.arange(len(nodes))
+            while (roots[a] != roots[b]).any():
+                np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
+                while (roots != roots[roots]).any():
+                    roots = roots[roots]
+            yield from nodes.append_column("root", nodes["node"].take(roots)).to_batches()
+
+    schema = edges.select(*graph, F.col("a").alias("node"), F.col("b").alias("root")).schema
+    local = edges.withColumns({"lot_a": lot("a"), "lot_b": lot("b")}).mapInArrow(connect, schema)
+    return local.groupBy(*graph, "node").agg(F.min_by("root", lot("root")).alias("root"))
 
 
 def _contract(edges: DataFrame, roots: DataFrame, within: Sequence[str]) -> DataFrame:

@@ -28,10 +28,6 @@ _SMALL_TABLE_BYTES = 10 * 2**20
 _SMALL_TABLE_FILES = 64
 
 
-def _task_count(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _reads_little(rows: DataFrame) -> bool:
     files = rows.inputFiles()
     sizes = (file_size(rows.sparkSession, file) for file in files)
@@ -46,7 +42,7 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """
     if _reads_little(rows):
         return None
-    most = 2 * _task_count(rows)
+    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / MIN_CROWDED_ROWS)
     fingerprint = F.xxhash64(*keys)
     # The rollup adds the size of the whole sample as a row without a fingerprint.
@@ -71,9 +67,7 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     Tied rows are told apart by the partition they came from, so that a mass of copies is cut up
     too. The borders come from sampling; storing the result fixes them for all readers and retries.
     """
-    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(
-        _task_count(rows), *order, "_slice"
-    )
+    ranged = rows.withColumn("_slice", F.spark_partition_id()).repartitionByRange(*order, "_slice")
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 

@@ -136,7 +136,8 @@ def active_item_months(
 ) -> DataFrame:
     """The distinct monthly facts of active listings in the reporting period.
 
-    They come partitioned by listing, which the price screens need next.
+    One shuffle by listing serves this step and the price screens after it. However often a listing
+    was scraped, its rows are by now bounded by its months and categories.
     """
     facts = clean_sales.filter(known(*LISTING) & in_period(settings)).select(
         *LISTING, *CATEGORY, "yearmonth", "price", "m_sold_adj_final", "omset"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcensus.columns import LISTING, LISTING_MONTH
+from shopcensus.columns import LISTING
 from shopcensus.functions.dates import in_period
 from shopcensus.functions.exact import index_variance, rounded_ratio
 from shopcensus.functions.logic import known
@@ -28,17 +28,28 @@ def seasonal_index(months: DataFrame, keys: Sequence[str], value: str) -> DataFr
     )
 
 
+def _largest_monthly_units(clean_sales: DataFrame, settings: Settings) -> DataFrame:
+    """One row per listing and month of the period, partitioned by listing.
+
+    The months travel as columns, so a listing is combined into one row before it is shuffled.
+    """
+    month, units = F.col("yearmonth"), F.col(_UNITS)
+    largest = F.array(*(F.max(F.when(month == key, units)) for key in settings.months))
+    return (
+        clean_sales.filter(known(*LISTING) & in_period(settings))
+        .groupBy(*LISTING)
+        .agg(F.map_from_arrays(F.lit(settings.months), largest).alias("months"))
+        .select(*LISTING, F.explode("months").alias("yearmonth", _UNITS))
+        .filter(known(_UNITS))
+    )
+
+
 def item_seasonal_index(clean_sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The seasonal index of each listing's units. A listing that sold nothing has none.
 
     Of several rows in a month the largest counts, so that second categories don't add up.
     """
-    months = (
-        clean_sales.filter(known(*LISTING) & in_period(settings))
-        .repartition(*LISTING)
-        .groupBy(*LISTING_MONTH)
-        .agg(F.max(_UNITS).alias(_UNITS))
-    )
+    months = _largest_monthly_units(clean_sales, settings)
     figures = ["average_in_ayear", f"sum_{_UNITS}", "c_yearmonth", "seasonal_index"]
     indexed = seasonal_index(months, LISTING, _UNITS)
     return indexed.filter(known("seasonal_index")).select(*months.columns, *figures)

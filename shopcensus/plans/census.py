@@ -57,6 +57,9 @@ class Census:
 
     @cached_property
     def items(self) -> Groups:
+        """Which item ids are crowded, judged from the smallest table that is at hand."""
+        if "monthly_sales" in self._stored:
+            return rollup.item_groups(self.monthly_sales)
         return rollup.item_groups(self.inputs.snapshots)
 
     @cached_property

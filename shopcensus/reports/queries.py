@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopcensus.linkage.shared_titles import linked_shop_groups, relisted_families
 from shopcensus.plans.census import Census
-from shopcensus.reports import market, price_index, regions, shops
+from shopcensus.reports import market, price_index, regions, shops, sizes
 
 
 def directory_region_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +66,22 @@ def chained_price_index(spark: SparkSession, folder: str) -> DataFrame:
 def multilateral_price_index(spark: SparkSession, folder: str) -> DataFrame:
     """A sales-weighted price index per top-level category that is free of chain drift."""
     return price_index.geary_khamis_index(Census.of(spark, folder).counted_months)
+
+
+def annualised_turnover(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's turnover and size tier if it had traded for the whole period."""
+    return sizes.annualised_turnover(Census.of(spark, folder).counted_months)
+
+
+def business_directory(spark: SparkSession, folder: str) -> DataFrame:
+    """Turnover and size tier per group of directory shops that seem to be one business."""
+    census = Census.of(spark, folder)
+    groups = linked_shop_groups(census.inputs.catalog)
+    return sizes.business_directory(census.shop_directory, groups)
+
+
+def relisting_losses(spark: SparkSession, folder: str) -> DataFrame:
+    """Per shop, the revenue left out only because its products moved to new item ids."""
+    census = Census.of(spark, folder)
+    families = relisted_families(census.inputs.catalog)
+    return sizes.relisting_losses(census.outlier_filter, census.item_activity_flags, families)

@@ -12,6 +12,7 @@ from shopcensus.functions.logic import known
 # A HyperLogLog sketch of 2^14 registers takes at most 16 KB and errs by about 0.8 percent.
 _LOG_REGISTERS = 14
 _SKETCHED = ["listings", "shops"]
+_TASKS_PER_MERGE = 1_000
 
 
 def monthly_summaries(snapshots: DataFrame) -> DataFrame:
@@ -47,9 +48,22 @@ def heavy_shops(snapshots: DataFrame, min_share: float = 0.002) -> DataFrame:
     three quarters.
     """
     most_reported, counters = ceil(2 / min_share), ceil(16 / min_share)
-    sketched = snapshots.filter(known(*SHOP)).agg(
-        F.expr(f"approx_top_k(shop_id, {most_reported}, {counters})").alias("top"),
-        F.count("*").alias("total_scrapes"),
+    # Merging in two levels spares a single task the sketches of all the others.
+    sketched = (
+        snapshots.filter(known(*SHOP))
+        .withColumn("merger", F.floor(F.spark_partition_id() / _TASKS_PER_MERGE))
+        .groupBy("merger")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(shop_id, {counters})").alias("sketch"),
+            F.count("*").alias("scrapes"),
+        )
+        # With a key there is no row for an empty table; Spark fails to combine no sketches.
+        .groupBy(F.lit("all"))
+        .agg(
+            F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+            F.sum("scrapes").alias("total_scrapes"),
+        )
     )
-    shops = sketched.select(F.inline("top").alias(*SHOP, "scrapes"), "total_scrapes")
+    top = F.expr(f"approx_top_k_estimate(sketch, {most_reported})")
+    shops = sketched.select(F.inline(top).alias(*SHOP, "scrapes"), "total_scrapes")
     return shops.filter(F.col("scrapes") >= F.col("total_scrapes") * (0.75 * min_share))

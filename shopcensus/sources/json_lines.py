@@ -13,16 +13,18 @@ from shopcensus.functions.logic import all_of, first_label
 _ISO_INSTANT = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(\.\d{1,6})?(Z|[+-]\d\d:\d\d)\z"
 
 
-def _whole_object(line: Column) -> Column:
-    """The line as a variant if it is one JSON object and nothing else, otherwise null.
+def _with_object(lines: DataFrame) -> DataFrame:
+    """Add `_object`: the line as a variant if it is one JSON object and nothing else, or null.
 
     The parser stops after the first value. So the line is put in an array ahead of its own hash,
     which it cannot contain, and that hash has to come out as the second element.
     """
-    seal = F.xxhash64(line)
-    parsed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
-    is_whole = F.try_variant_get(parsed, "$[1]", "long") == seal
-    return F.when(line.rlike(r"\A\s*\{") & is_whole, F.try_variant_get(parsed, "$[0]", "variant"))
+    line, seal = F.col("raw_line"), F.xxhash64("raw_line")
+    sealed = F.try_parse_json(F.concat(F.lit("["), line, F.lit(","), seal, F.lit("]")))
+    is_object = line.rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "long") == seal)
+    return lines.withColumn("_sealed", sealed).withColumn(
+        "_object", F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
+    )
 
 
 def _typed(value: Column, wanted: DataType) -> Column:
@@ -52,7 +54,7 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     """
     raw = {name: F.col(f"_raw_{name}") for name in schema.names}
     fields = (
-        lines.withColumn("_object", _whole_object(F.col("raw_line")))
+        _with_object(lines)
         .withColumns(
             {f"_raw_{name}": F.try_variant_get("_object", f"$.{name}", "variant") for name in raw}
         )

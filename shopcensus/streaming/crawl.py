@@ -8,7 +8,8 @@ from shopcensus.functions import dates
 from shopcensus.functions.logic import known
 from shopcensus.operators.directory import home_provinces
 from shopcensus.operators.joins import lookup, union_all, with_keys_of
-from shopcensus.sources.tables import Table
+from shopcensus.sources.scratch import materialize
+from shopcensus.sources.tables import Table, in_months_of
 from shopcensus.streaming.job import StreamJob
 
 
@@ -39,11 +40,14 @@ class CrawlVisits(StreamJob):
             F.max("time").alias("last"),
             F.count("*").alias("scrapes"),
         )
-        spans = self._affected_spans(self.tallies.append(tallies, batch_id))
+        spans = materialize(self._affected_spans(self.tallies.append(tallies, batch_id)), "spans")
+        (earliest,) = spans.agg(F.min(self._slot("first"))).first()
+        # Parquet's statistics let the scan skip the batches that ended before this.
+        logged = self.tallies.read().filter(F.col("slot") >= F.lit(earliest))
         slot = F.explode(F.sequence(self._slot("first"), self._slot("last"))).alias("slot")
         slots = spans.select(*SHOP, "visit_start", slot).distinct()
         visits = (
-            lookup(self.tallies.read(), slots, [*SHOP, "slot"])
+            lookup(logged, slots, [*SHOP, "slot"])
             .groupBy(*SHOP, "visit_start")
             .agg(
                 F.max("last").alias("visit_end"),
@@ -89,7 +93,7 @@ class ProvinceCoverage(StreamJob):
     def __init__(self, spark: SparkSession, output: str, profiles: DataFrame):
         super().__init__(spark, output)
         self.provinces = home_provinces(profiles)
-        self.tallies = Table(spark, f"{output}/tallies")
+        self.tallies = Table(spark, f"{output}/tallies", partition_by=["yearmonth"])
         self.coverage = Table(spark, f"{output}/coverage", key=["scrape_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -101,10 +105,12 @@ class ProvinceCoverage(StreamJob):
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         tallies = batch.groupBy(*SHOP, "scrape_date").agg(
-            F.count("*").alias("scrapes"), F.count_if("is_incomplete").alias("incomplete")
+            F.count("*").alias("scrapes"),
+            F.count_if("is_incomplete").alias("incomplete"),
+            dates.month_key("scrape_date").alias("yearmonth"),
         )
         arrived = self.tallies.append(tallies, batch_id)
-        days = with_keys_of(self.tallies.read(), arrived, ["scrape_date"])
+        days = with_keys_of(in_months_of(self.tallies.read(), arrived), arrived, ["scrape_date"])
         self.coverage.upsert(
             lookup(days, self.provinces, SHOP, "left")
             .groupBy("provinsi", "scrape_date")

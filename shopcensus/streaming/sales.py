@@ -1,27 +1,24 @@
 """The monthly rollup and the sales estimates, revised as scrapes arrive."""
 
+from abc import abstractmethod
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.columns import ITEM, LISTING_MONTH, MONTHLY_ROW
 from shopcensus.operators import rollup, sales
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import with_keys_of
+from shopcensus.operators.joins import with_keys_of, without_keys_of
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.tables import Table, in_months_of
 from shopcensus.streaming.job import StreamJob
 
 
-class MonthlyRollup(StreamJob):
-    """Keeps the table `monthly_rollup` equal to the rollup of all scrapes so far.
-
-    Each batch is logged as tallies per price, from which the median can be had exactly. Only the
-    listing-months that the batch touches are rolled up again.
-    """
+class _MonthlyTallies(StreamJob):
+    """Logs each batch as tallies per price, from which a month's median can be had exactly."""
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.tallies = Table(spark, f"{output}/tallies", partition_by=["yearmonth"])
-        self.rollup = Table(spark, f"{output}/monthly_rollup", key=LISTING_MONTH)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rollup.scrape_tallies(stream)
@@ -30,36 +27,47 @@ class MonthlyRollup(StreamJob):
         arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id)
         logged = in_months_of(self.tallies.read(), arrived)
         touched = with_keys_of(logged, arrived, LISTING_MONTH)
-        self.rollup.upsert(rollup.roll_up(touched, Groups.measure(logged, ITEM)))
+        self.publish(rollup.roll_up(touched, Groups.measure(logged, ITEM)), arrived)
+
+    @abstractmethod
+    def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
+        """Store what follows from the new rollup of the listing-months that have `arrived`."""
+
+
+class MonthlyRollup(_MonthlyTallies):
+    """Keeps the table `monthly_rollup` equal to the rollup of all scrapes so far."""
+
+    def __init__(self, spark: SparkSession, output: str):
+        super().__init__(spark, output)
+        self.rollup = Table(spark, f"{output}/monthly_rollup", key=LISTING_MONTH)
+
+    def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
+        self.rollup.upsert(revised)
 
     def result(self) -> DataFrame:
         return self.rollup.read()
 
 
-class MonthlySales(StreamJob):
+class MonthlySales(_MonthlyTallies):
     """Keeps the table `monthly_sales` equal to the estimates from all scrapes so far.
 
-    A scrape revises its own month and both neighbours, so the series of every item id in the batch
-    is estimated again from its logged tallies, and replaced as a whole.
+    A scrape revises its own month and both neighbours, however far off those are. So the series of
+    each item id in the batch is estimated again, from its revised months and its stored others.
     """
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
         self.settings = settings
-        self.tallies = Table(spark, f"{output}/tallies")
         self.estimates = Table(spark, f"{output}/monthly_sales", key=ITEM)
 
-    def prepare(self, stream: DataFrame) -> DataFrame:
-        return rollup.scrape_tallies(stream)
-
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id)
-        logged = self.tallies.read()
-        items = Groups.measure(logged, ITEM)
-        months = rollup.roll_up(with_keys_of(logged, arrived, ITEM), items)
-        revised = sales.monthly_sales(months, items, self.settings)
-        published = ["price", "m_sold", "m_sold_adj", "omset"]
-        self.estimates.upsert(revised.select(*MONTHLY_ROW, *published))
+    def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
+        series, item_ids = revised, arrived.select(*ITEM)
+        if self.estimates.exists():
+            stored = self.estimates.read().select(revised.columns)
+            others = without_keys_of(with_keys_of(stored, arrived, ITEM), arrived, LISTING_MONTH)
+            series, item_ids = series.unionByName(others), item_ids.union(stored.select(*ITEM))
+        items = Groups.measure(item_ids, ITEM)
+        self.estimates.upsert(sales.monthly_sales(series, items, self.settings))
 
     def result(self) -> DataFrame:
-        return self.estimates.read()
+        return self.estimates.read().select(*MONTHLY_ROW, "price", "m_sold", "m_sold_adj", "omset")

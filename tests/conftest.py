@@ -9,6 +9,7 @@ from shopcensus import Census, Inputs
 from shopcensus.operators import groups
 from shopcensus.session import open_session
 from tests.market import odd_market, write_tables
+from tests.plans import spark_settings
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -81,6 +82,13 @@ def shared_stages(monkeypatch, screened_census):
 
 
 @pytest.fixture
-def half_crowded(monkeypatch):
+def many_slices(spark):
+    """Keeps Spark from merging the tiny partitions of test tables into one."""
+    with spark_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        yield
+
+
+@pytest.fixture
+def half_crowded(monkeypatch, many_slices):
     """Sends half of all groups down the path that is meant for huge ones."""
     monkeypatch.setattr(groups, "find_crowded", lambda rows, keys: F.xxhash64(*keys) > 0)

@@ -3,9 +3,12 @@
 import random
 from collections import defaultdict
 
+import pytest
+
 from shopcensus.linkage import history, products, queries
-from shopcensus.operators.components import connected_components
+from shopcensus.operators import components
 from shopcensus.sources import schemas
+from tests.plans import spark_settings
 from tests.rows import at, entry, scrape, table, values
 
 
@@ -24,7 +27,8 @@ def partition(labels):
     return {frozenset(group) for group in members.values()}
 
 
-def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
+@pytest.mark.parametrize("edges_at_once", ["1", "10000"])
+def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch, edges_at_once):
     draw = random.Random(5)
     chain = draw.sample(range(-(2**62), 2**62 - 1), 400)
     graphs = {
@@ -33,7 +37,10 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark):
         None: [(draw.randrange(300), draw.randrange(300)) for _ in range(170)] * 2,
     }
     rows = [{"shop_id": shop, "a": a, "b": b} for shop, edges in graphs.items() for a, b in edges]
-    found = connected_components(table(spark, "shop_id long, a long, b long", rows), ["shop_id"])
+    monkeypatch.setattr(components, "_BATCHES_AT_ONCE", 1)
+    with spark_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": edges_at_once}):
+        graph = table(spark, "shop_id long, a long, b long", rows).coalesce(4)
+        found = components.connected_components(graph, ["shop_id"])
     labels = {shop: smallest_reachable(edges) for shop, edges in graphs.items()}
     expected = {(shop, *labelled) for shop in labels for labelled in labels[shop].items()}
     listed = values(found, "shop_id", "node", "component")

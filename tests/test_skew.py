@@ -22,7 +22,7 @@ CROWDING = {"none": lambda: None, "some": lambda: F.isnull("key"), "all": lambda
 
 
 @pytest.fixture(params=CROWDING)
-def groups(request, spark):
+def groups(request, many_slices):
     return Groups(["key"], CROWDING[request.param]())
 
 
@@ -98,7 +98,7 @@ def test_scrapes_without_a_shop_crowd_the_null_item_id(spark):
 
 
 @pytest.mark.parametrize("order", ["id", "7"], ids=["distinct rows", "copies of one row"])
-def test_slices_are_even(spark, order):
+def test_slices_are_even(spark, many_slices, order):
     group = spark.range(80_000, numPartitions=16).selectExpr("1 AS key", f"{order} AS value")
     sizes = values(_slice(group, ["key", "value"]).groupBy("_slice").count(), "count")
     assert sum(sizes) == 80_000
