@@ -81,7 +81,7 @@ def _settle_across_tasks(counts: DataFrame, iqrs: float) -> DataFrame:
         unsettled = passes[-1].filter(loses_prices)
         if unsettled.isEmpty():
             break
-        judged = lookup(ranked.select(counts.columns), unsettled, CATEGORY_MONTH)
+        judged = lookup(ranked.select(counts.columns), unsettled, CATEGORY_MONTH, "inner")
         remaining = judged.filter(~beyond_fences("price", "price")).select(counts.columns)
 
     # A group's last pass loses prices only if it lost them all.

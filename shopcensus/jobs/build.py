@@ -10,6 +10,7 @@ from shopcensus.operators.joins import union_all
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
+from shopcensus.sources.scratch import short_lived
 from shopcensus.sources.tables import Table
 
 SALES_STAGES = ("monthly_rollup", "monthly_sales", "gap_month_impute", "outlier_filter")
@@ -89,14 +90,16 @@ def build_directory(
     """Run the whole job and return the stored directory; without `keep_stages` store only that."""
     inputs.check(*CENSUS_INPUTS)
     stages = STAGES if keep_stages else STAGES[-1:]
-    return store_stages(Census(inputs, settings), output, stages, resume)[-1].rows
+    with short_lived(inputs.spark):
+        return store_stages(Census(inputs, settings), output, stages, resume)[-1].rows
 
 
 def estimate_sales(
     inputs: Inputs, output: str, settings: Settings = DEFAULTS, resume: bool = False
 ) -> DataFrame:
     """Store the stages up to the clean monthly sales, and return their totals per month."""
-    clean_sales = store_stages(Census(inputs, settings), output, SALES_STAGES, resume)[-1].rows
+    with short_lived(inputs.spark):
+        clean_sales = store_stages(Census(inputs, settings), output, SALES_STAGES, resume)[-1].rows
     return clean_sales.groupBy("yearmonth").agg(
         F.count("*").alias("item_rows"),
         F.count_distinct("shop_id").alias("shops"),

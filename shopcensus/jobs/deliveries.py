@@ -56,7 +56,7 @@ def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFr
     origins = side_by_side(SCRAPE, scrapes, replaced).select(
         *SCRAPE, first_label({"replaced": F.col("replaced")}, "inserted").alias("origin")
     )
-    return lookup(table.read(), origins, SCRAPE, "left").fillna({"origin": "stored"})
+    return lookup(table.read(), origins, SCRAPE).fillna({"origin": "stored"})
 
 
 def refresh_monthly_sales(
@@ -104,7 +104,7 @@ def refresh_directory(table: Table, directory: DataFrame) -> DataFrame:
     signed = old.withColumn("copies", F.lit(-1)).unionByName(new.withColumn("copies", F.lit(1)))
     differing = signed.groupBy(*new.columns).agg(F.sum("copies").alias("gain")).filter("gain != 0")
     table.upsert(with_keys_of(new, differing, SHOP), remove=differing)
-    return directory_changes(old, new)
+    return directory_changes(old, table.read())
 
 
 def directory_changes(old: DataFrame, new: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from shopcensus.jobs import deliveries, profiles
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
+from shopcensus.sources.scratch import short_lived
 
 
 def _stored_census(inputs: Inputs, store: str, settings: Settings) -> Census:
@@ -34,7 +35,8 @@ def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Non
     for table_in, rows in first_rows.items():
         table = table_in(inputs.spark, store)
         if not table.exists():
-            table.create(rows())
+            with short_lived(inputs.spark):
+                table.create(rows())
 
 
 def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -53,5 +55,6 @@ def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> D
     profiles.upsert_profiles(
         profiles.profile_table(spark, store), inputs.recrawls, f"{store}/quarantine/profiles"
     )
-    directory = _stored_census(inputs, store, settings).shop_directory
-    return deliveries.refresh_directory(deliveries.directory_table(spark, store), directory)
+    with short_lived(spark):
+        directory = _stored_census(inputs, store, settings).shop_directory
+        return deliveries.refresh_directory(deliveries.directory_table(spark, store), directory)

@@ -79,7 +79,7 @@ def match_products(entries: DataFrame, ignored: DataFrame) -> DataFrame:
     titles = sets.select(signature.alias("a")).distinct()
     edges = extensions.filter("b = rival").drop("rival").join(titles, "a", "left_semi")
     products = connected_components(edges).withColumnRenamed("node", "signature")
-    return lookup(sets, products, ["signature"], "left").select(
+    return lookup(sets, products, ["signature"]).select(
         *LISTING, F.coalesce("component", "signature").alias("product_id")
     )
 
@@ -107,7 +107,7 @@ def product_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     is_usual = ratio.between(1 / ODD_PRICE_FACTOR, ODD_PRICE_FACTOR)
     is_odd = (F.col("prices") >= MIN_PRICES) & ~is_usual
     return (
-        lookup(listings, figures, ["product_id"], "left")
+        lookup(listings, figures, ["product_id"])
         .withColumns({"price_ratio": ratio, "is_odd_price": is_odd.eqNullSafe(True)})
         .drop("prices")
     )

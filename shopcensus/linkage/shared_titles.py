@@ -28,7 +28,8 @@ def relisted_families(catalog: DataFrame, settings: Settings = DEFAULTS) -> Data
         .agg(F.min("item_id").alias("a"), F.count("*").alias("listings"))
         .filter("listings > 1")
     )
-    edges = lookup(titles, shared, [*SHOP, "title"]).select(*SHOP, "a", F.col("item_id").alias("b"))
+    linked = lookup(titles, shared, [*SHOP, "title"], "inner")
+    edges = linked.select(*SHOP, "a", F.col("item_id").alias("b"))
     families = connected_components(edges, within=SHOP).withColumnRenamed("node", "item_id")
 
     months = listings.withColumn("yearmonth", scrape_month()).select(

@@ -25,7 +25,7 @@ _PRIOR_LISTINGS = 10
 
 def _hashed(rows: DataFrame, terms: Column, features: int) -> DataFrame:
     hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=features, binary=True)
-    return hashing.transform(rows.withColumn("terms", terms))
+    return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
 
 
 def predict_categories(catalog: DataFrame, features: int = HASHED_FEATURES) -> DataFrame:
@@ -34,11 +34,10 @@ def predict_categories(catalog: DataFrame, features: int = HASHED_FEATURES) -> D
     Listings without a category have the split 'unlabelled'.
     """
     split = F.when(F.col("parent_name") != "", split_by("item_id")).otherwise("unlabelled")
-    latest = latest_entries(catalog, ["name"])
-    listings = materialize(
-        latest.select(*LISTING, "parent_name", split.alias("split"), "name"), "titles"
+    listings = _hashed(latest_entries(catalog, ["name"]), title_words("name"), features)
+    examples = materialize(
+        listings.select(*LISTING, "parent_name", split.alias("split"), "features"), "titles"
     )
-    examples = _hashed(listings, title_words("name"), features)
     training, predicted = training_rows(examples), F.lit(None).cast("string")
     commonest = training.groupBy("parent_name").count().orderBy(F.desc("count"), "parent_name")
     if names := [name for name, _ in commonest.take(MAX_CATEGORIES)]:
@@ -58,14 +57,11 @@ def expected_prices(
     """
     entries = with_price_at_the_time(latest_entries(catalog, ["name", "parent_name"]), snapshots)
     nodes = (F.to_json(F.array(*CATEGORY[: depth + 1])) for depth in range(len(CATEGORY)))
-    listings = entries.filter(known("price")).select(
-        *LISTING,
-        "parent_name",
-        split_by("item_id").alias("split"),
-        "price",
-        F.concat(title_words("name"), F.array(*nodes)).alias("terms"),
+    terms = F.concat(title_words("name"), F.array(*nodes))
+    listings = _hashed(entries.filter(known("price")), terms, features).select(
+        *LISTING, "parent_name", split_by("item_id").alias("split"), "price", "features"
     )
-    examples = _hashed(materialize(listings, "priced_titles"), F.col("terms"), features)
+    examples = materialize(listings, "priced_titles")
     training = training_rows(examples).withColumn("label", F.log("price"))
     count, lowest, highest = training.agg(F.count("*"), F.min("price"), F.max("price")).first()
     expected = F.lit(None).cast("double")

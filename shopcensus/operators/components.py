@@ -77,7 +77,7 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     roots = renamings.pop()
     for earlier in reversed(renamings):
         later = roots.select(*within, F.col("node").alias("root"), F.col("root").alias("final"))
-        joined = lookup(earlier, later, [*within, "root"], "left")
+        joined = lookup(earlier, later, [*within, "root"])
         roots = joined.select(*within, "node", F.coalesce("final", "root").alias("root"))
 
     roots = materialize(roots, "roots")

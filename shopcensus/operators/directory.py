@@ -28,7 +28,8 @@ def shop_turnover(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def shop_directory(turnover: DataFrame, profiles: DataFrame) -> DataFrame:
     """One row per shop and profile: none for a shop without one, several for one with several."""
     details = [column for column in profiles.columns if column not in SHOP]
-    return lookup(profiles.filter(known(*SHOP)), turnover, SHOP).select(*turnover.columns, *details)
+    listed = lookup(profiles.filter(known(*SHOP)), turnover, SHOP, "inner")
+    return listed.select(*turnover.columns, *details)
 
 
 def home_provinces(profiles: DataFrame) -> DataFrame:

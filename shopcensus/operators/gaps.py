@@ -78,7 +78,8 @@ def gap_spine(sales: DataFrame, gap_month: str) -> DataFrame:
 def with_donors(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
     """The spine with the `following` row of each item id, from which a gap can be filled."""
     donated = ["yearmonth", *_BORROWED, *_SPLIT_INPUTS]
-    return _detach(items.neighbours(_slots(sales, gap_month), SERIES_ORDER, of=donated))
+    slots = _slots(items.gather(sales), gap_month)
+    return _detach(items.neighbours(slots, SERIES_ORDER, of=donated))
 
 
 def backfill(spine: DataFrame, gap_month: str) -> DataFrame:

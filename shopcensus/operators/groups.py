@@ -71,6 +71,21 @@ def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 
+def _by_slice(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    windows: Callable[[Sequence[str]], dict[str, Column]],
+    **borders: Column,
+) -> DataFrame:
+    """Add the `windows` as if each slice were a group, and its slice's aggregates `borders`."""
+    slices, slice_keys = _slice(rows, [*keys, *order]), [*keys, "_slice"]
+    summaries = slices.groupBy(*slice_keys).agg(*(borders[name].alias(name) for name in borders))
+    one_per_task = slices.repartitionById(len(slices.inputFiles()), "_slice")
+    windowed = one_per_task.withColumns(windows(slice_keys))
+    return lookup(windowed, summaries, slice_keys).drop("_slice")
+
+
 def _up_to(keys: Sequence[str], order: Sequence[str], last_row: int = 0) -> WindowSpec:
     ordered = Window.partitionBy(*keys).orderBy(*order)
     return ordered.rowsBetween(Window.unboundedPreceding, last_row)
@@ -122,30 +137,22 @@ class Groups:
         """
         values = F.struct(*of)
 
-        def adjacent(keys: Sequence[str]) -> tuple[Column, Column]:
-            window = Window.partitionBy(*keys).orderBy(*order)
-            return F.lag(values).over(window), F.lead(values).over(window)
-
-        def whole(part: DataFrame) -> DataFrame:
-            previous, following = adjacent(self.keys)
-            return part.withColumns({"previous": previous, "following": following})
+        def windows(keys: Sequence[str]) -> dict[str, Column]:
+            group = Window.partitionBy(*keys).orderBy(*order)
+            return {"previous": F.lag(values).over(group), "following": F.lead(values).over(group)}
 
         def sliced(part: DataFrame) -> DataFrame:
-            part, slice_keys = _slice(part, [*self.keys, *order]), [*self.keys, "_slice"]
             across = Window.partitionBy(*self.keys).orderBy("_slice")
-            borders = part.groupBy(*slice_keys).agg(
-                F.lag(F.max_by(values, F.struct(*order))).over(across).alias("_before"),
-                F.lead(F.min_by(values, F.struct(*order))).over(across).alias("_after"),
+            before = F.lag(F.max_by(values, F.struct(*order))).over(across)
+            after = F.lead(F.min_by(values, F.struct(*order))).over(across)
+            return (
+                _by_slice(part, self.keys, order, windows, _before=before, _after=after)
+                .withColumn("previous", F.coalesce("previous", "_before"))
+                .withColumn("following", F.coalesce("following", "_after"))
+                .drop("_before", "_after")
             )
-            previous, following = adjacent(slice_keys)
-            repaired = {
-                "previous": F.coalesce(previous, "_before"),
-                "following": F.coalesce(following, "_after"),
-            }
-            joined = lookup(part, borders, slice_keys)
-            return joined.withColumns(repaired).drop("_slice", "_before", "_after")
 
-        return self.split(rows, whole, sliced)
+        return self.split(rows, lambda part: part.withColumns(windows(self.keys)), sliced)
 
     def running_sum(
         self, rows: DataFrame, order: Sequence[str], of: Column, within: Sequence[str] = ()
@@ -154,40 +161,33 @@ class Groups:
 
         The columns `within` divide each group further.
         """
-        keys = [*self.keys, *within]
+        subgroup = [*self.keys, *within]
 
-        def whole(part: DataFrame) -> DataFrame:
-            so_far = _up_to(keys, order)
-            everything = _up_to(keys, order, Window.unboundedFollowing)
-            return part.withColumns(
-                {"running": F.sum(of).over(so_far), "total": F.sum(of).over(everything)}
-            )
+        def windows(keys: Sequence[str]) -> dict[str, Column]:
+            so_far, whole = _up_to(keys, order), _up_to(keys, order, Window.unboundedFollowing)
+            return {"running": F.sum(of).over(so_far), "total": F.sum(of).over(whole)}
 
         def sliced(part: DataFrame) -> DataFrame:
-            part, slice_keys = _slice(part, [*keys, *order]), [*keys, "_slice"]
-            earlier = _up_to(keys, ["_slice"], -1)
-            everything = _up_to(keys, ["_slice"], Window.unboundedFollowing)
-            sums = part.groupBy(*slice_keys).agg(
-                F.sum(F.sum(of)).over(earlier).alias("running"),
-                F.sum(F.sum(of)).over(everything).alias("total"),
+            before = F.sum(F.sum(of)).over(_up_to(subgroup, ["_slice"], -1))
+            total = F.sum(F.sum(of)).over(_up_to(subgroup, ["_slice"], Window.unboundedFollowing))
+            return (
+                _by_slice(part, subgroup, order, windows, _before=before, _total=total)
+                .withColumn("running", F.zeroifnull("_before") + F.col("running"))
+                .withColumn("total", F.col("_total"))
+                .drop("_before", "_total")
             )
-            running = F.zeroifnull("running") + F.sum(of).over(_up_to(slice_keys, order))
-            return lookup(part, sums, slice_keys).withColumn("running", running).drop("_slice")
 
-        return self.split(rows, whole, sliced)
+        return self.split(rows, lambda part: part.withColumns(windows(subgroup)), sliced)
 
     def running_max(self, rows: DataFrame, order: Sequence[str], of: str) -> DataFrame:
         """Replace the column `of` by its greatest non-null value up to each row."""
 
-        def whole(part: DataFrame) -> DataFrame:
-            return part.withColumn(of, F.max(of).over(_up_to(self.keys, order)))
+        def windows(keys: Sequence[str]) -> dict[str, Column]:
+            return {of: F.max(of).over(_up_to(keys, order))}
 
         def sliced(part: DataFrame) -> DataFrame:
-            part, slice_keys = _slice(part, [*self.keys, *order]), [*self.keys, "_slice"]
-            peaks = part.groupBy(*slice_keys).agg(
-                F.max(F.max(of)).over(_up_to(self.keys, ["_slice"], -1)).alias("_before")
-            )
-            running = F.greatest("_before", F.max(of).over(_up_to(slice_keys, order)))
-            return lookup(part, peaks, slice_keys).withColumn(of, running).drop("_slice", "_before")
+            before = F.max(F.max(of)).over(_up_to(self.keys, ["_slice"], -1))
+            carried = _by_slice(part, self.keys, order, windows, _before=before)
+            return carried.withColumn(of, F.greatest("_before", of)).drop("_before")
 
-        return self.split(rows, whole, sliced)
+        return self.split(rows, lambda part: part.withColumns(windows(self.keys)), sliced)

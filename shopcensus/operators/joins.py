@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Join `rows` to a table with few rows per key, keeping the key columns of `rows`.
 
     Spark broadcasts `table` if it measures it as small. Otherwise adaptive execution splits the
     partitions of a hot key, but only where the join has shuffles of its own: not if `table` comes
     straight out of an aggregation on the keys, and not if a later step leans on the join's
     partitioning. A null-safe join hashes on derived keys, which rules out both.
+
+    Prefer the left join even if every row matches: an inner one lets Spark broadcast `rows`
+    instead, which hands all rows of a key to the one task that holds it in `table`.
     """
     renamed = table.withColumnsRenamed({key: f"_table_{key}" for key in keys})
     same_key = F.expr(" AND ".join(f"`{key}` <=> `_table_{key}`" for key in keys))

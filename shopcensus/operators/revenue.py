@@ -45,10 +45,11 @@ def shop_revenue_volatility(facts: DataFrame) -> DataFrame:
     revenue, item_rows = F.col(_REVENUE), F.col("c_item_id")
     monthly = shop_monthly_revenue(facts)
     shops = monthly.groupBy(*SHOP).agg(
+        F.collect_list(F.struct("yearmonth", revenue)).alias("months"),
         (F.sum(revenue * item_rows) / F.count("*")).alias("avg_new"),
         index_variance(revenue, 5, weight=item_rows).alias("var_omset_new"),
     )
-    figures = monthly.join(shops, SHOP).select(
+    figures = shops.select("*", F.inline("months")).select(
         *SHOP_MONTH,
         revenue.alias("omset_bulanan"),
         "avg_new",

@@ -74,7 +74,7 @@ def _median_across_tasks(tallies: DataFrame) -> DataFrame:
         tallies.filter(known("price")), ["price", *CATEGORY], F.col("scrapes")
     )
     medians = ranked.groupBy(*LISTING_MONTH).agg(quantile(F.col("price"), 0.5).alias("price"))
-    return lookup(tallies.drop("price"), medians, LISTING_MONTH, "left")
+    return lookup(tallies.drop("price"), medians, LISTING_MONTH)
 
 
 def _monthly_rows(tallies_at_median: DataFrame) -> DataFrame:

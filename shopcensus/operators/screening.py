@@ -82,7 +82,7 @@ def listing_variants(
         counts = part.groupBy(*LISTING).agg(
             *(F.count_distinct(column).alias(f"c_{column}") for column in IDENTITY)
         )
-        return lookup(part.distinct(), counts.join(selling, LISTING), LISTING)
+        return lookup(part.distinct(), counts.join(selling, LISTING), LISTING, "inner")
 
     return Groups.measure(entries, LISTING).split(entries, in_one_task, across_tasks)
 

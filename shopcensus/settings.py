@@ -73,6 +73,8 @@ class Settings:
         for name in ("short_counter_days", "fence_iqrs", "max_seasonal_variance", "min_months"):
             if not getattr(self, name) >= 0:
                 raise ValueError(f"{name} must not be negative")
+        if self.recycled_titles < 1:
+            raise ValueError("recycled_titles must be at least 1")
 
     @property
     def months(self) -> list[str]:

@@ -1,5 +1,7 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 _PATH_CLASS = "org.apache.hadoop.fs.Path"
@@ -49,9 +51,20 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
-    def make_temporary_folder(self, path: str) -> None:
-        """Create a new folder that is removed again when the application ends."""
-        if self.exists(path):
-            raise FileExistsError(path)
-        self._system.mkdirs(self._path(path))
-        self._system.deleteOnExit(self._path(path))
+
+class OwnFolder(Files):
+    """A new folder with a random name under `parent`: the only thing the library ever removes.
+
+    It goes when the application ends, if not before.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self.path = f"{parent}/shopcensus-{uuid4().hex}"
+        self._made = self._path(self.path)
+        self._system.mkdirs(self._made)
+        self._system.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+        self._system.cancelDeleteOnExit(self._made)

@@ -1,13 +1,17 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopcensus.sources.files import Files
+from shopcensus.sources.files import OwnFolder
 
-_RUN_FOLDERS: dict[tuple[str, str], str] = {}
+_APPLICATION_FOLDERS: dict[tuple[str, str], OwnFolder] = {}
+_BLOCK_FOLDER: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -20,15 +24,30 @@ def _shared_folder(spark: SparkSession) -> str:
     return f"file://{tempfile.gettempdir()}"
 
 
-def scratch_path(spark: SparkSession, label: str) -> str:
-    """An unused path in this run's own folder, which is removed when the application ends."""
+def _application_folder(spark: SparkSession) -> OwnFolder:
     shared = _shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
-    if run not in _RUN_FOLDERS:
-        folder = f"{shared}/shopcensus-{uuid4().hex}"
-        Files(spark, shared).make_temporary_folder(folder)
-        _RUN_FOLDERS[run] = folder
-    return f"{_RUN_FOLDERS[run]}/{label}-{uuid4().hex[:12]}"
+    if run not in _APPLICATION_FOLDERS:
+        _APPLICATION_FOLDERS[run] = OwnFolder(spark, shared)
+    return _APPLICATION_FOLDERS[run]
+
+
+def scratch_path(spark: SparkSession, label: str) -> str:
+    """An unused path, which lasts until the application or the enclosing `short_lived` ends."""
+    folder = _BLOCK_FOLDER.get() or _application_folder(spark)
+    return f"{folder.path}/{label}-{uuid4().hex[:12]}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as it ends, for work that stores its result."""
+    folder = OwnFolder(spark, _application_folder(spark).path)
+    outer = _BLOCK_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _BLOCK_FOLDER.reset(outer)
+        folder.remove()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

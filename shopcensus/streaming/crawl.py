@@ -47,7 +47,7 @@ class CrawlVisits(StreamJob):
         slot = F.explode(F.sequence(self._slot("first"), self._slot("last"))).alias("slot")
         slots = spans.select(*SHOP, "visit_start", slot).distinct()
         visits = (
-            lookup(logged, slots, [*SHOP, "slot"])
+            lookup(logged, slots, [*SHOP, "slot"], "inner")
             .groupBy(*SHOP, "visit_start")
             .agg(
                 F.max("last").alias("visit_end"),
@@ -112,7 +112,7 @@ class ProvinceCoverage(StreamJob):
         arrived = self.tallies.append(tallies, batch_id)
         days = with_keys_of(in_months_of(self.tallies.read(), arrived), arrived, ["scrape_date"])
         self.coverage.upsert(
-            lookup(days, self.provinces, SHOP, "left")
+            lookup(days, self.provinces, SHOP)
             .groupBy("provinsi", "scrape_date")
             .agg(
                 F.sum("scrapes").alias("scrapes"),

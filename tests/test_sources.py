@@ -13,7 +13,7 @@ from shopcensus.sources.csv_files import read_csv, write_csv
 from shopcensus.sources.files import Files
 from shopcensus.sources.inputs import SchemaError
 from shopcensus.sources.json_lines import parse_lines
-from shopcensus.sources.scratch import materialize, scratch_path
+from shopcensus.sources.scratch import materialize, scratch_path, short_lived
 from shopcensus.sources.tables import Table, append_new
 from tests.compare import assert_same_rows
 from tests.rows import at, table, values
@@ -44,6 +44,15 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
+    lasting = materialize(spark.range(3), "numbers")
+    with short_lived(spark):
+        (passing,) = materialize(lasting.coalesce(1), "copy").inputFiles()
+        assert Files(spark, passing).exists(passing)
+    assert not Files(spark, passing).exists(passing)
+    assert materialize(lasting, "copy").count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
