@@ -53,11 +53,11 @@ def sales_talk(catalog: DataFrame) -> DataFrame:
 
 def _word_sets(entries: DataFrame, ignored: DataFrame) -> DataFrame:
     """Per listing, the `signature` of its words and the hashes of those that may be left out."""
-    words = entries.select(*LISTING, F.explode(title_words("name")).alias("word"))
+    words = entries.select(*LISTING, "parent_name", F.explode(title_words("name")).alias("word"))
     word_hash = F.xxhash64("word")
     sets = (
         lookup(words, ignored, ["word"], "left_anti")
-        .groupBy(*LISTING)
+        .groupBy(*LISTING, "parent_name")
         .agg(
             F.count("*").alias("words"),
             F.bit_xor(word_hash).alias("signature"),
@@ -67,19 +67,27 @@ def _word_sets(entries: DataFrame, ignored: DataFrame) -> DataFrame:
     return sets.filter(F.col("words") >= MIN_WORDS)
 
 
+def _specific_titles(sets: DataFrame) -> DataFrame:
+    """The signatures that are mostly filed in one top-level category, as a shipping fee is not."""
+    filings = sets.groupBy("signature", "parent_name").count()
+    agree = (2 * F.max("count") >= F.sum("count")).alias("agree")
+    return filings.groupBy("signature").agg(agree).filter("agree").select("signature")
+
+
 def match_products(entries: DataFrame, ignored: DataFrame) -> DataFrame:
-    """The `product_id` of each listing whose title (`name`) says enough without `ignored` words."""
+    """The `product_id` of each listing whose title, less the `ignored` words, names a product."""
     sets = materialize(_word_sets(entries, ignored), "word_sets")
+    titles = materialize(_specific_titles(sets), "titles")
     signature = F.col("signature")
     extensions = (
         sets.select(signature, F.explode("optional").alias("word"))
         .groupBy(signature.bitwiseXOR(F.col("word")).alias("a"))
         .agg(F.min(signature).alias("b"), F.max(signature).alias("rival"))
     )
-    titles = sets.select(signature.alias("a")).distinct()
-    edges = extensions.filter("b = rival").drop("rival").join(titles, "a", "left_semi")
-    products = connected_components(edges).withColumnRenamed("node", "signature")
-    return lookup(sets, products, ["signature"]).select(
+    edges = extensions.filter("b = rival").drop("rival").join(titles.toDF("a"), "a", "left_semi")
+    linked = connected_components(edges).withColumnRenamed("node", "signature")
+    products = titles.join(linked, "signature", "left")
+    return lookup(sets, products, ["signature"], "inner").select(
         *LISTING, F.coalesce("component", "signature").alias("product_id")
     )
 
@@ -87,11 +95,10 @@ def match_products(entries: DataFrame, ignored: DataFrame) -> DataFrame:
 def product_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Each titled listing with its product, and its price against that product's median.
 
-    The product columns are null where the latest title is too short to identify one.
+    The product columns are null where the latest title does not identify one.
     """
-    entries = materialize(
-        with_price_at_the_time(latest_entries(catalog, ["name"]), snapshots), "priced_entries"
-    ).select(*LISTING, "name", "price")
+    latest = with_price_at_the_time(latest_entries(catalog, ["name"]), snapshots)
+    entries = materialize(latest.select(*LISTING, "parent_name", "name", "price"), "entries")
     products = match_products(entries, materialize(sales_talk(catalog), "sales_talk"))
     listings = materialize(entries.join(products, LISTING, "left"), "product_listings")
 

@@ -65,7 +65,9 @@ def revenue_segments(
     """
     revenue, months = F.col("omset"), settings.months
     earned = (F.sum(F.when(F.col("yearmonth") == month, revenue).otherwise(0)) for month in months)
-    shape = F.array(*(amount / F.sum(revenue) for amount in earned)).alias("shape")
+    # An absurd price can make revenue infinite, and one NaN share would stop the training.
+    shares = (F.nanvl(amount / F.sum(revenue), F.lit(0)) for amount in earned)
+    shape = F.array(*shares).alias("shape")
     shapes = facts.filter(revenue > 0).groupBy(*SHOP).agg(F.sum(revenue).alias("revenue"), shape)
     shops = materialize(shapes, "shapes")
     # MLlib's k-means fails on fewer than two distinct points.

@@ -16,7 +16,6 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopcensus.operators.joins import lookup
-from shopcensus.sources.files import file_size
 from shopcensus.sources.scratch import materialize
 
 Step = Callable[[DataFrame], DataFrame]
@@ -25,13 +24,13 @@ MIN_CROWDED_ROWS = 100_000
 _SAMPLED_ROWS_AT_MINIMUM = 100
 # Spark would broadcast a table of this size whole, so none of its groups is too much for a task.
 _SMALL_TABLE_BYTES = 10 * 2**20
-_SMALL_TABLE_FILES = 64
 
 
 def _reads_little(rows: DataFrame) -> bool:
-    files = rows.inputFiles()
-    sizes = (file_size(rows.sparkSession, file) for file in files)
-    return 0 < len(files) <= _SMALL_TABLE_FILES and sum(sizes) <= _SMALL_TABLE_BYTES
+    """Whether Spark knows all sources of `rows` to be small. PySpark has no call for this."""
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
+    return sum(sizes) <= _SMALL_TABLE_BYTES
 
 
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -81,8 +80,8 @@ def _by_slice(
     """Add the `windows` as if each slice were a group, and its slice's aggregates `borders`."""
     slices, slice_keys = _slice(rows, [*keys, *order]), [*keys, "_slice"]
     summaries = slices.groupBy(*slice_keys).agg(*(borders[name].alias(name) for name in borders))
-    one_per_task = slices.repartitionById(len(slices.inputFiles()), "_slice")
-    windowed = one_per_task.withColumns(windows(slice_keys))
+    (last,) = slices.agg(F.zeroifnull(F.max("_slice"))).first()
+    windowed = slices.repartitionById(last + 1, "_slice").withColumns(windows(slice_keys))
     return lookup(windowed, summaries, slice_keys).drop("_slice")
 
 

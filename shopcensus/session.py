@@ -9,6 +9,11 @@ _OPTIONS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Streaming state has a row per listing, which is too much for the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Unlike the default INT96, this type has the statistics that let scans skip by time.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A full build generates more classes than the default of 100 holds.

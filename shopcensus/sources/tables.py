@@ -26,6 +26,7 @@ class _Version:
     is_whole: bool
     schema: dict
     key: list[str]
+    partition_by: list[str]
     note: str
 
 
@@ -54,7 +55,7 @@ class Table:
         self.path = path
         self._spark = spark
         self._key = list(key)
-        self._partition_by = partition_by
+        self._partition_by = list(partition_by)
         self._files = Files(spark, path)
 
     def exists(self) -> bool:
@@ -114,8 +115,9 @@ class Table:
 
     def compact(self) -> None:
         """Fold all changes into a whole version: one plain Parquet folder."""
-        self._key = self._existing_versions()[0].key
-        self._add_version(self.read(), is_whole=True)
+        latest = self._existing_versions()[-1]
+        writer = Table(self._spark, self.path, latest.key, latest.partition_by)
+        writer._add_version(self.read(), is_whole=True, note=latest.note)
 
     def obsolete_folders(self) -> list[str]:
         """Superseded and abandoned versions, which can go once no reader still uses them."""
@@ -157,7 +159,8 @@ class Table:
 
     def _add_version(self, rows: DataFrame, is_whole: bool, note: str = "") -> DataFrame:
         number = max(self._numbers(), default=0) + 1
-        version = _Version(number, is_whole, rows.schema.jsonValue(), self._key, note)
+        schema = rows.schema.jsonValue()
+        version = _Version(number, is_whole, schema, self._key, self._partition_by, note)
         _write(rows, self._folder(number), self._partition_by, "errorifexists")
         self._files.publish_text(f"{self._folder(number)}/{_MANIFEST}", json.dumps(asdict(version)))
         return self._scan([version]).drop("version")

@@ -69,6 +69,15 @@ def test_products_match_as_comparing_all_titles_would(spark):
     assert partition(dict(values(found, "item_id", "product_id"))) == expected
 
 
+def test_a_title_that_is_filed_all_over_the_market_is_no_product(spark):
+    filed = [("Extra shipping fee", parent) for parent in "ABC"]
+    filed += [("Acme steel mill", parent) for parent in "AAB"]
+    entries = [entry(None, name, parent_name=up, item_id=n) for n, (name, up) in enumerate(filed)]
+    nothing = table(spark, "word string", [])
+    found = products.match_products(table(spark, schemas.CATALOG, entries), nothing)
+    assert partition(dict(values(found, "item_id", "product_id"))) == {frozenset({3, 4, 5})}
+
+
 def test_a_price_is_judged_against_the_same_product_in_other_shops(spark):
     offers = {
         1: ("Acme café mill X12", 100),

@@ -79,16 +79,16 @@ def test_quantiles_are_exact(groups, rows, series):
 
 def test_only_a_group_that_would_swamp_a_task_is_crowded(spark):
     number = F.col("id")
-    even = spark.range(900_000).select((number % 1000).alias("key"))
+    even = spark.range(3_000_000).select((number % 1000).alias("key"))
     assert Groups.measure(even, ["key"]).crowded is None
 
-    skewed = spark.range(900_000).select(F.when(number % 3 > 0, number % 1000).alias("key"))
+    skewed = spark.range(3_000_000).select(F.when(number % 3 > 0, number % 1000).alias("key"))
     crowded = Groups.measure(skewed, ["key"]).crowded
     assert values(skewed.filter(crowded).distinct(), "key") == [None]
 
 
 def test_scrapes_without_a_shop_crowd_the_null_item_id(spark):
-    snapshots = spark.range(600_000).select(
+    snapshots = spark.range(3_000_000).select(
         F.when(F.col("id") % 3 > 0, 1).alias("shop_id"),
         F.col("id").alias("item_id"),
         F.timestamp_seconds("id").alias("scraper_timestamp"),

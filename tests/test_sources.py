@@ -109,6 +109,16 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert contents(log) == [(7, "a"), (7, "a")]
 
 
+def test_compacting_by_path_alone_keeps_the_layout_and_the_last_batch(spark, tmp_path):
+    log = Table(spark, str(tmp_path), partition_by=["yearmonth"])
+    log.append(pairs(spark, (1, "a")), batch_id=0)
+    log.append(pairs(spark, (2, "b")), batch_id=1)
+    Table(spark, str(tmp_path)).compact()
+    log.append(pairs(spark, (2, "b")), batch_id=1)
+    assert contents(log) == [(1, "a"), (2, "b")]
+    assert (tmp_path / "version=3" / "yearmonth=a").is_dir()
+
+
 def test_only_new_keys_are_appended(spark, tmp_path):
     path = str(tmp_path / "landed")
     append_new(pairs(spark, (1, "202001"), (2, None)), path, ["key"], by_month=True)
