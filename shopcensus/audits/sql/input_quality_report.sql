@@ -1,6 +1,8 @@
-WITH cells AS (
+WITH unsigned_zeros AS (
+    SELECT * REPLACE (price + 0.0 AS price) FROM listing_snapshots
+), cells AS (
     SELECT 'listing_snapshots' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM listing_snapshots)
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM unsigned_zeros)
     UNPIVOT INCLUDE NULLS (cell FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'listing_catalog', *

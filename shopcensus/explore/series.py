@@ -86,7 +86,7 @@ def price_quartiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Each monthly row with the number of names that its listing has at each category level."""
-    return screening.with_distinct_counts(_series(spark, folder), CATEGORY)
+    return screening.with_category_counts(_series(spark, folder))
 
 
 def revenue_in_context(spark: SparkSession, folder: str) -> DataFrame:

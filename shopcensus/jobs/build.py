@@ -3,9 +3,10 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcensus.functions.dates import register_sql_functions
 from shopcensus.operators.joins import union_all
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
@@ -108,6 +109,16 @@ def estimate_sales(
     )
 
 
+def open_for_sql(spark: SparkSession, output: str) -> list[str]:
+    """Offer the finished stages of a build as views, beside the calendar functions; list them."""
+    register_sql_functions(spark)
+    tables = {stage: Table(spark, f"{output}/{stage}") for stage in STAGES}
+    finished = [stage for stage, table in tables.items() if table.exists()]
+    for stage in finished:
+        tables[stage].read().createOrReplaceTempView(stage)
+    return finished
+
+
 def stage_report(stored: Sequence[StoredStage]) -> DataFrame:
     """One row per stage of a run: its number, its stored rows and whether it was reused."""
     return union_all(

@@ -42,7 +42,7 @@ def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Non
 def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the delivery and the recrawls to all tables, and return what happened to each shop.
 
-    A new store is filled from the other inputs first. Wherever a run stops, the next one finishes.
+    A new store is filled from the other inputs first. A stopped run is simply repeated.
     """
     inputs.check("snapshot_delivery", "profile_recrawls")
     fill_store(inputs, store, settings)

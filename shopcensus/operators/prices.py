@@ -10,7 +10,7 @@ from shopcensus.columns import CATEGORY, LISTING
 from shopcensus.functions.dates import month_label
 from shopcensus.functions.exact import range_percent
 from shopcensus.functions.logic import all_of
-from shopcensus.operators.screening import with_distinct_counts
+from shopcensus.operators.screening import with_category_counts
 from shopcensus.settings import DEFAULTS, Settings
 
 
@@ -37,7 +37,7 @@ def item_price_range(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFra
 def drop_category_drift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The facts with their category counts, less the listings that have too many."""
     limits = zip(CATEGORY, settings.max_categories)
-    return with_distinct_counts(facts, CATEGORY).filter(
+    return with_category_counts(facts).filter(
         all_of(F.col(f"c_{level}") <= limit for level, limit in limits)
     )
 

@@ -5,8 +5,6 @@ asks that a listing stayed the same product. Scores are -1 for a pass and 1 for
 flags that end in `_not_app` or `_not_inc` are true on failure.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,11 +52,19 @@ def shop_activity_score(activity: DataFrame) -> DataFrame:
     )
 
 
-def with_distinct_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Add `c_<column>`, the distinct non-null values in each row's listing, which must be few."""
+def with_category_counts(rows: DataFrame) -> DataFrame:
+    """Add `c_<level>`, the distinct names that each row's listing has at each category level."""
+    listing = Window.partitionBy(*LISTING)
+    names = {level: F.collect_set(level).over(listing) for level in CATEGORY}
+    return rows.withColumns({f"c_{level}": F.size(names[level]).cast("long") for level in names})
+
+
+def _with_title_count(rows: DataFrame) -> DataFrame:
+    """Add `c_name`. Titles, unlike categories, have no bound, so they are ranked, not gathered."""
     listing = Window.partitionBy(*LISTING)
-    sets = {column: F.collect_set(column).over(listing) for column in columns}
-    return rows.withColumns({f"c_{column}": F.size(sets[column]).cast("long") for column in sets})
+    rank = F.dense_rank().over(listing.orderBy(F.asc_nulls_last("name")))
+    ranked = rows.withColumn("c_name", F.when(known("name"), rank).otherwise(0).cast("long"))
+    return ranked.withColumn("c_name", F.max("c_name").over(listing))
 
 
 def listing_variants(
@@ -76,7 +82,7 @@ def listing_variants(
 
     def in_one_task(part: DataFrame) -> DataFrame:
         variants = part.repartition(*LISTING).distinct().join(selling, LISTING)
-        return with_distinct_counts(variants, IDENTITY)
+        return _with_title_count(with_category_counts(variants))
 
     def across_tasks(part: DataFrame) -> DataFrame:
         counts = part.groupBy(*LISTING).agg(

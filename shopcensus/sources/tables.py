@@ -5,6 +5,7 @@ counts only once its manifest is there, so readers see the state before a write
 """
 
 import json
+import secrets
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
@@ -34,7 +35,9 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -
     if partition_by:
         # Few, evenly sized files per partition, however uneven the partitions are.
         rows = rows.hint("rebalance", *partition_by)
-    rows.write.mode(mode).partitionBy(*partition_by).parquet(path)
+    # Under the default attempt id, Hadoop would also commit the tasks of an earlier, killed append.
+    writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
 class Table:

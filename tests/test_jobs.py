@@ -34,6 +34,9 @@ def test_a_build_that_fails_in_a_stage_resumes_from_there(spark, odd, tmp_path):
     with pytest.raises(ValueError, match="other settings"):
         build.build_directory(Inputs(spark, odd), output, Settings(min_months=2), resume=True)
     assert files_in(output) == before
+    assert build.open_for_sql(spark, output) == list(build.STAGES[:9])
+    agrees = "SELECT bool_and(day_1st <=> days_elapsed(scraper_timestamp)) FROM monthly_sales"
+    assert spark.sql(agrees).first() == (True,)
 
     resumed = build.store_stages(Census.of(spark, odd), output, resume=True)
     assert [stage.reused for stage in resumed] == [True] * 9 + [False] * 14

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from shopcensus import Census
 from shopcensus.cli import named_queries
-from shopcensus.columns import ITEM
-from shopcensus.operators import gaps, rollup, sales
+from shopcensus.columns import CATEGORY, ITEM
+from shopcensus.operators import gaps, rollup, sales, screening
 from shopcensus.operators.groups import Groups, _slice
 from shopcensus.operators.joins import lookup
 from shopcensus.operators.quantiles import quantile, rank_values
@@ -132,6 +132,19 @@ def test_ordinary_items_are_shuffled_once_for_the_whole_estimate(spark, odd, cro
     assert sum("FileScan" in line and "sold_historical" in line for line in plan.splitlines()) == 1
 
 
+def test_a_listing_with_very_many_titles_is_counted_without_a_set_of_them(spark):
+    catalog = spark.range(60_000).selectExpr(
+        "1L AS shop_id",
+        "1L AS item_id",
+        *(f"'Pots' AS {level}" for level in CATEGORY),
+        "nullif(repeat(id, 20), repeat(0, 20)) AS name",
+        "timestamp_seconds(id) AS scraper_timestamp",
+    )
+    variants = screening.listing_variants(catalog, clean_sales=catalog)
+    assert "collect_set(name" not in physical_plan(variants)
+    assert variants.groupBy("c_name", "c_sub_name").count().collect() == [(59_999, 1, 60_000)]
+
+
 def test_slicing_changes_no_stage(spark, odd, half_crowded):
     census = Census.of(spark, odd)
     for stage in ("monthly_sales", "outlier_filter", "listing_variants"):

@@ -126,6 +126,13 @@ def test_only_new_keys_are_appended(spark, tmp_path):
     assert values(spark.read.parquet(path), "key") == [1, 2, 3]
 
 
+def test_what_a_killed_append_left_behind_is_not_published_by_the_next(spark, tmp_path):
+    rows = pairs(spark, (1, "a"))
+    rows.write.parquet(f"{tmp_path}/_temporary/0/task_20210101_0001_m_000000")
+    append_new(rows, str(tmp_path), ["key"])
+    assert values(spark.read.parquet(str(tmp_path)), "key") == [1]
+
+
 def test_csv_files_carry_any_text_and_number(spark, tmp_path):
     pieces = ["", " ", '"', ",", "\\", "\n", "\r", "\t", "\0", "#", "é🔥", "null", "﻿"]
     texts = [None, *(a + b + c for a in pieces for b in pieces for c in pieces)]
