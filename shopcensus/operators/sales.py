@@ -32,8 +32,9 @@ _ESTIMATE_COLUMNS = [
 
 
 def with_adjacent_readings(rollup: DataFrame, items: Groups) -> DataFrame:
-    """Add the counter and time of the `previous` and `following` row of each item id."""
-    return items.neighbours(rollup, SERIES_ORDER, of=["sold_adj", "scraper_timestamp"])
+    """Add `day_1st`, the month's days before the reading, and the item id's adjacent readings."""
+    readings = rollup.withColumn("day_1st", dates.days_elapsed("scraper_timestamp"))
+    return items.neighbours(readings, SERIES_ORDER, of=["sold_adj", "day_1st"])
 
 
 def with_counter_deltas(readings: DataFrame) -> DataFrame:
@@ -46,7 +47,7 @@ def with_counter_deltas(readings: DataFrame) -> DataFrame:
     difference = F.when(F.isnull("previous"), F.col("sold30_adj")).otherwise(
         counter - F.col("previous.sold_adj")
     )
-    next_difference = F.when(F.isnull("following.scraper_timestamp"), difference).otherwise(
+    next_difference = F.when(F.isnull("following.day_1st"), difference).otherwise(
         F.col("following.sold_adj") - counter
     )
     return readings.withColumns(
@@ -65,10 +66,9 @@ def with_intervals(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     the one that begins. Lengths come from days of the month, as if the neighbours were always in
     the adjacent months; `audits.counters.elapsed_time_sales` measures real time instead.
     """
-    elapsed = dates.days_elapsed("scraper_timestamp")
+    elapsed = F.col("day_1st")
     remaining = dates.days_in_cur_month("scraper_timestamp") - elapsed
-    previous_day = dates.days_elapsed("previous.scraper_timestamp") + 1
-    next_day = dates.days_elapsed("following.scraper_timestamp") + 1
+    previous_day, next_day = F.col("previous.day_1st") + 1, F.col("following.day_1st") + 1
     in_previous_month = F.coalesce(
         dates.days_in_prev_month("scraper_timestamp") - previous_day,
         F.lit(settings.short_counter_days),
@@ -77,7 +77,6 @@ def with_intervals(readings: DataFrame, settings: Settings = DEFAULTS) -> DataFr
     return readings.withColumns(
         {
             "pre_lag_tmp": previous_day,
-            "day_1st": elapsed,
             "day_2nd": remaining + 1,
             "days_m_sold": length,
             "nextd_m_sold": F.coalesce(remaining + next_day, length),

@@ -14,7 +14,7 @@ from shopcensus.operators.quantiles import quantile, rank_values
 from shopcensus.reports.hierarchy import at_every_depth
 from shopcensus.settings import DEFAULTS, Settings
 
-# One shop in this many is surveyed. Tiers that are not named are surveyed in full.
+# One shop in this many is drawn. Tiers that are not named are taken in full.
 SAMPLING_INTERVALS = {"mikro": 10, "kecil": 4}
 
 

@@ -58,6 +58,12 @@ def empty(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {})
 
 
+@pytest.fixture
+def folder(request, crawl):
+    """The folder of the crawl that a test names in its parameter `crawl`."""
+    return request.getfixturevalue(crawl)
+
+
 @pytest.fixture(scope="session")
 def screened_census(spark):
     """A census per folder whose costly early stages are computed once for all tests."""

@@ -52,9 +52,9 @@ def results(request, spark, screened_census):
     ("name", "crawl"),
     [(name, "odd") for name in DEFINITIONS] + [(name, "small") for name in STAGES],
 )
-def test_query_matches_its_definition(request, results, name, crawl):
+def test_query_matches_its_definition(results, name, crawl, folder):
     definition, settings = DEFINITIONS[name]
-    expected = defined(definition, request.getfixturevalue(crawl), settings)
+    expected = defined(definition, folder, settings)
     assert expected.num_rows > 0
     assert_same_rows(results[name, crawl].result(), expected)
 

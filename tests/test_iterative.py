@@ -1,13 +1,16 @@
 """Results that no single SQL statement gives, against plain loops."""
 
 import random
+from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from shopcensus import Settings
+from shopcensus.audits import queries as audits
 from shopcensus.audits.masking import iterated_price_fences
+from shopcensus.columns import CATEGORY_MONTH
 from shopcensus.reports.price_index import geary_khamis_index
 from shopcensus.reports.queries import multilateral_price_index
 from tests.compare import defined
@@ -48,6 +51,16 @@ def test_price_fences_are_repeated_until_nothing_falls_out(request, spark, crowd
     assert max(row.rounds for row in found) > 3
 
 
+def test_repeated_fences_cover_every_category_and_month_of_a_faulty_crawl(spark, odd):
+    groups = defaultdict(list)
+    for row in defined("gap_month_impute", odd).to_pylist():
+        if row["price"] is not None:
+            groups[tuple(row[column] for column in CATEGORY_MONTH)].append(row["price"])
+    for row in audits.iterated_price_fences(spark, odd).collect():
+        assert row[4:] == pytest.approx(screened_repeatedly(groups.pop(row[:4]), iqrs=1.5))
+    assert not groups
+
+
 def test_fences_so_tight_that_they_keep_nothing_end_the_repeats(spark, half_crowded):
     found = check_fences(spark, {f"{n}": [n, n + 1] for n in range(12)}, iqrs=0)
     assert {row.kept_rows for row in found} == {0}

@@ -26,6 +26,20 @@ def error(predicted, actual, scale=np.log1p):
     return np.sqrt(np.mean((scale(predicted) - scale(actual)) ** 2))
 
 
+@pytest.mark.parametrize(
+    ("model", "prediction", "cases"),
+    [
+        (queries.units_forecast_model, "forecast_units", "forecast_cases"),
+        (queries.gap_month_model, "imputed_units", "gap_cases"),
+        (queries.title_category_model, "predicted_parent", "category_cases"),
+        (queries.listing_price_model, "expected_price", "price_cases"),
+        (queries.shop_exit_model, "exit_risk", "exit_cases"),
+    ],
+)
+def test_every_case_among_faulty_rows_gets_a_prediction(spark, odd, model, prediction, cases):
+    assert len(checked(model(spark, odd), prediction, cases, odd)) > 0
+
+
 def test_the_forecast_beats_repeating_the_last_month(spark, large):
     result = queries.units_forecast_model(spark, large)
     rows = checked(result, "forecast_units", "forecast_cases", large).dropna()
@@ -66,9 +80,10 @@ def test_shops_that_leave_get_the_higher_risk(spark, large):
     assert (gone[:, None] > stayed).mean() > 0.65
 
 
-def test_segments_gather_shops_of_similar_shape(spark, small, shared_stages):
-    found = queries.shop_segments(spark, small).toPandas().set_index("shop_id").sort_index()
-    facts = defined("clean_item_months", small).to_pandas().query("omset > 0")
+@pytest.mark.parametrize("crawl", ["odd", "small"])
+def test_segments_gather_shops_of_similar_shape(spark, folder, shared_stages):
+    found = queries.shop_segments(spark, folder).toPandas().set_index("shop_id").sort_index()
+    facts = defined("clean_item_months", folder).to_pandas().query("omset > 0")
     monthly = facts.pivot_table("omset", "shop_id", "yearmonth", aggfunc="sum", fill_value=0)
     shapes = monthly.div(monthly.sum(axis=1), axis=0)
     means = shapes.groupby(found.segment).mean()

@@ -3,7 +3,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from shopcensus.reports.queries import directory_survey_sample
 from shopcensus.reports.regions import stratified_sample
+from tests.compare import defined
 from tests.rows import table, values
 
 # The size of each stratum, and how many of its shops are to be drawn.
@@ -43,3 +45,11 @@ def test_the_draw_depends_on_the_seed_alone(request, directory):
     assert values(stratified_sample(directory, seed=1), "shop_id") != first
     request.getfixturevalue("half_crowded")
     assert values(stratified_sample(directory.orderBy(F.desc("shop_id"))), "shop_id") == first
+
+
+def test_the_weights_add_up_to_the_directory_of_a_faulty_crawl(spark, odd, shared_stages):
+    listed = defined("directory_shops", odd).select(["shop_id", "provinsi", "umkm"])
+    shops = {tuple(row.values()) for row in listed.to_pylist()}
+    drawn = directory_survey_sample(spark, odd).collect()
+    assert {row[:3] for row in drawn} < shops
+    assert sum(row.sample_weight for row in drawn) == pytest.approx(len(shops))

@@ -18,14 +18,15 @@ def is_near_quantile(estimate, values, share):
     return ordered[lowest - 1] <= estimate <= ordered[highest - 1]
 
 
-def test_price_quartiles_are_near_the_true_ones(spark, large):
+@pytest.mark.parametrize("crawl", ["odd", "large"])
+def test_price_quartiles_are_near_the_true_ones(spark, folder):
     prices = run_sql(
         f"SELECT {', '.join(CATEGORY_MONTH)}, list(price) AS prices "
         f"FROM ({sqlspec.statement('gap_month_impute')}) WHERE price IS NOT NULL GROUP BY ALL",
-        large,
+        folder,
     )
     groups = {tuple(row.values())[:4]: row["prices"] for row in prices.to_pylist()}
-    for row in queries.approx_price_fences(spark, large).collect():
+    for row in queries.approx_price_fences(spark, folder).collect():
         own = groups.pop(row[:4])
         assert row.priced_rows == len(own)
         assert is_near_quantile(row.price_q1, own, 0.25)
@@ -35,16 +36,17 @@ def test_price_quartiles_are_near_the_true_ones(spark, large):
     assert not groups
 
 
-def test_threshold_quantiles_are_near_the_true_ones(spark, small, shared_stages):
+@pytest.mark.parametrize("crawl", ["odd", "small"])
+def test_threshold_quantiles_are_near_the_true_ones(spark, folder, shared_stages):
     def column(name, measure, keys):
-        return defined(name, small).to_pandas().drop_duplicates(keys)[measure]
+        return defined(name, folder).to_pandas().drop_duplicates(keys)[measure]
 
     measures = {
         "variance": column("item_seasonal_variance", "variance", ["shop_id", "item_id"]),
         "perc_range": column("item_price_range", "perc_range", ["shop_id", "item_id"]),
         "annual_turnover": column("shop_directory", "annual_turnover", ["shop_id"]),
     }
-    found = queries.approx_threshold_quantiles(spark, small).collect()
+    found = queries.approx_threshold_quantiles(spark, folder).collect()
     assert len({(row.measure, row.percent) for row in found}) == len(found) == 24
     for row in found:
         assert row.value_count == len(measures[row.measure])
@@ -74,12 +76,13 @@ def test_summaries_of_separate_deliveries_combine(spark, odd):
     check_listing_counts(counts.listing_counts(first.union(second)), odd)
 
 
-def test_heavy_shops_are_found_and_light_ones_are_not(spark, large):
-    sizes = defined("busiest_shops", large).to_pandas().set_index("shop_id").scrapes
-    found = queries.approx_heavy_shops(spark, large).toPandas().set_index("shop_id")
+@pytest.mark.parametrize("crawl", ["odd", "large"])
+def test_heavy_shops_are_found_and_light_ones_are_not(spark, folder):
+    sizes = defined("busiest_shops", folder).to_pandas().set_index("shop_id").scrapes
+    found = queries.approx_heavy_shops(spark, folder).toPandas().set_index("shop_id")
     shares = sizes / sizes.sum()
     assert shares[found.index].min() >= 0.001
-    assert shares.drop(found.index).max() < 0.002
+    assert (shares.drop(found.index) < 0.002).all()
     assert (found.total_scrapes == sizes.sum()).all()
     assert ((found.scrapes - sizes[found.index]).abs() <= 0.001 * sizes.sum()).all()
 
