@@ -24,7 +24,7 @@ def gap_split_backtest(census: Census, hidden_month: str) -> DataFrame:
     rollup = census.stored("monthly_rollup")
     visible = rollup.filter(~F.col("yearmonth").eqNullSafe(hidden_month))
     truth = _sole_estimates(
-        census.monthly_sales,
+        monthly_sales(rollup, census.items, census.settings),
         hidden_month,
         parent_name=F.col("parent_name"),
         actual=F.col("m_sold_adj"),

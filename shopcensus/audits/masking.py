@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shopcensus.columns import CATEGORY_MONTH
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup, union_all
+from shopcensus.operators.joins import in_few_files, lookup, union_all
 from shopcensus.operators.outliers import (
     FENCE_TOLERANCE,
     beyond_fences,
@@ -76,7 +76,7 @@ def _settle_across_tasks(counts: DataFrame, iqrs: float) -> DataFrame:
             *quartile_columns("price", price),
         )
         *_, low, high = fence_columns("price", iqrs)
-        passes.append(materialize(quartiles.select("*", low, high), "fences"))
+        passes.append(materialize(in_few_files(quartiles).select("*", low, high), "fences"))
         loses_prices = beyond_fences("lowest", "price") | beyond_fences("highest", "price")
         unsettled = passes[-1].filter(loses_prices)
         if unsettled.isEmpty():

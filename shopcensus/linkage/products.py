@@ -19,7 +19,7 @@ from shopcensus.functions.text import title_words
 from shopcensus.linkage.history import latest_entries, with_price_at_the_time
 from shopcensus.operators.components import connected_components
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup
+from shopcensus.operators.joins import in_few_files, lookup
 from shopcensus.operators.quantiles import medians
 from shopcensus.sources.scratch import materialize
 
@@ -99,7 +99,7 @@ def product_prices(catalog: DataFrame, snapshots: DataFrame) -> DataFrame:
     """
     latest = with_price_at_the_time(latest_entries(catalog, ["name"]), snapshots)
     entries = materialize(latest.select(*LISTING, "parent_name", "name", "price"), "entries")
-    products = match_products(entries, materialize(sales_talk(catalog), "sales_talk"))
+    products = match_products(entries, materialize(in_few_files(sales_talk(catalog)), "words"))
     listings = materialize(entries.join(products, LISTING, "left"), "product_listings")
 
     matched = listings.filter(known("product_id"))

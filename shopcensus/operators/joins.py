@@ -23,6 +23,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return rows.join(renamed, same_key, how).drop(*(f"_table_{key}" for key in keys))
 
 
+def in_few_files(table: DataFrame) -> DataFrame:
+    """Ready a small summary of a large table to be stored and then looked up.
+
+    Spark sizes a stored table by its files, and a tiny one from every task would add up to too
+    much for a broadcast.
+    """
+    return table.hint("rebalance")
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")

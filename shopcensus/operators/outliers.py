@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shopcensus.columns import CATEGORY_MONTH
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup
+from shopcensus.operators.joins import in_few_files, lookup
 from shopcensus.operators.quantiles import quantile, rank_values
 from shopcensus.operators.sales import SERIES_ORDER
 from shopcensus.settings import DEFAULTS, Settings
@@ -61,7 +61,7 @@ def category_month_fences(growth: DataFrame, settings: Settings = DEFAULTS) -> D
         *quartile_columns("price", F.when(is_price, value)),
         *quartile_columns("growth", F.when(~is_price, value)),
     )
-    return quartiles.select(
+    return in_few_files(quartiles).select(
         *CATEGORY_MONTH,
         "item_rows",
         *fence_columns("price", settings.fence_iqrs),

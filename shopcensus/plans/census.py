@@ -33,7 +33,7 @@ class Census:
     def __init__(self, inputs: Inputs, settings: Settings = DEFAULTS):
         self.inputs = inputs
         self.settings = settings
-        self._stored: set[str] = set()
+        self._stored: frozenset[str] = frozenset()
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Census:
@@ -45,7 +45,7 @@ class Census:
         if not isinstance(getattr(type(self), table, None), cached_property):
             raise ValueError(f"the census has no table {table!r}")
         setattr(self, table, rows)
-        self._stored.add(table)
+        self._stored |= {table}
 
     def stored(self, table: str) -> DataFrame:
         """A table that is cheap to read many times: it is computed now, unless it has been."""

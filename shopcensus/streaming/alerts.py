@@ -78,8 +78,10 @@ class RecycledListings(_ListingAlerts):
         return values.groupBy(*LISTING, "field", "value").agg(F.min("seen_at").alias("seen_at"))
 
     def _counts(self, values: DataFrame) -> DataFrame:
+        # Counting the times makes this read the same columns as `_times`, so they share a shuffle.
+        times = {field: F.when(F.col("field") == field, F.col("seen_at")) for field in self.limits}
         counts = values.groupBy(*LISTING).agg(
-            *(F.count_if(F.col("field") == field).alias(f"c_{field}") for field in self.limits)
+            *(F.count(time).alias(f"c_{field}") for field, time in times.items())
         )
         return counts.filter(all_of(F.col(f"c_{field}") >= n for field, n in self.limits.items()))
 

@@ -74,12 +74,7 @@ def screened_census(spark):
         census.stored("active_items")
         return census
 
-    def fresh_copy(folder):
-        census = copy.copy(screened(folder))
-        census._stored = set(census._stored)
-        return census
-
-    return fresh_copy
+    return lambda folder: copy.copy(screened(folder))
 
 
 @pytest.fixture

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 
 from shopcensus import Census, Inputs, Settings
 from shopcensus.columns import SCRAPE
-from shopcensus.jobs import build, crawl_load, export, store
+from shopcensus.jobs import build, crawl_load, deliveries, export, store
+from shopcensus.sources import schemas
 from shopcensus.sources.inputs import SchemaError
 from shopcensus.sources.tables import Table
 from tests.compare import assert_same_rows, defined
 from tests.market import write_tables
-from tests.rows import table, values
+from tests.rows import census_of, scrape, table, values
 
 
 def files_in(folder):
@@ -85,6 +86,30 @@ def test_loading_lines_again_adds_only_the_new_ones(spark, odd, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/quarantine"), bad)
 
 
+def test_a_delivery_replaces_whole_scrapes_and_can_be_merged_again(spark, tmp_path):
+    stored = deliveries.snapshot_table(spark, str(tmp_path))
+    old = [scrape("2020-01-01", 1, 9), scrape("2020-02-01", 2, 9), scrape(None, 3, 9)]
+    stored.create(table(spark, schemas.SNAPSHOTS, old * 2))
+    new = [scrape("2020-02-01", 4, 9), scrape("2020-02-01", 5, 9), scrape("2019-01-01", 6, 9)]
+    delivery = table(spark, schemas.SNAPSHOTS, [*new, *new, scrape(None, 7, 9)])
+    settled = [*[(1, "stored")] * 2, *[(3, "stored")] * 2, (4, "replaced"), (5, "replaced")]
+    for origin in ("inserted", "replaced"):
+        merged = deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine")
+        assert values(merged, "sold", "origin") == [*settled, (6, origin)]
+        assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "sold") == [7]
+
+
+def test_an_item_whose_only_sale_is_withdrawn_leaves_the_monthly_sales(spark, tmp_path):
+    census = census_of(spark, *(scrape("2020-01-11", 41, 41, item_id=item) for item in (1, 2)))
+    snapshots, stored = census.inputs.snapshots, deliveries.sales_table(spark, str(tmp_path))
+    stored.create(census.monthly_sales)
+    delivery = table(spark, schemas.SNAPSHOTS, [scrape("2020-01-11", 0, 0)])
+    for expected in ([(1, "delete", 32, None)], []):
+        changes = deliveries.refresh_monthly_sales(stored, snapshots, delivery)
+        assert values(changes, "item_id", "change", "old_units", "new_units") == expected
+        assert values(stored.read(), "item_id") == [2]
+
+
 def test_a_store_follows_a_delivery_and_a_second_run_changes_nothing(spark, odd, tmp_path):
     inputs, path = Inputs(spark, odd), str(tmp_path / "store")
     current = {

@@ -10,6 +10,7 @@ from shopcensus.audits import counters, screens
 from shopcensus.audits.inputs import month_coverage
 from shopcensus.columns import LISTING
 from shopcensus.jobs.build import STAGES
+from shopcensus.operators.outliers import category_month_fences
 from shopcensus.reports import market
 from shopcensus.sources.inputs import CENSUS_INPUTS
 from shopcensus.sources.scratch import materialize
@@ -91,6 +92,18 @@ def test_no_stage_needs_python_all_pairs_or_a_single_task(spark, odd):
         assert not re.search("Python|Arrow|Cartesian|NestedLoop|SinglePartition", plan), stage
 
 
+def test_the_fences_are_stored_in_one_file_however_many_tasks_made_them(spark, census):
+    tiny_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "40k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "40k",
+    }
+    spread = F.col("price") + F.col("offset")
+    growth = census.sales_growth.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(99))))
+    with spark_settings(spark, tiny_tasks):
+        fences = materialize(category_month_fences(growth.withColumn("price", spread)), "fences")
+    assert len(fences.inputFiles()) == 1
+
+
 def test_a_scan_reads_only_the_columns_and_rows_that_it_needs(census):
     scan = physical_plan(month_coverage(census.inputs.snapshots)).split("FileScan")[1]
     assert "ReadSchema: struct<shop_id:bigint,item_id:bigint,scraper_timestamp:timestamp>" in scan
