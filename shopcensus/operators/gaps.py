@@ -47,11 +47,10 @@ def _slots(sales: DataFrame, gap_month: str) -> DataFrame:
 
     shop, month = F.col("shop_id"), F.col("yearmonth")
     copies = F.when(keyed, F.col("_copies")).otherwise(1)
-    generated = F.concat(
-        slots(copies, F.when(keyed, shop), F.when(keyed, month), filled=True),
-        slots(~keyed, shop, month, filled=False),
-        slots(F.col("_adds_gap"), shop, F.lit(gap_month), filled=False),
-    )
+    estimates = slots(copies, F.when(keyed, shop), F.when(keyed, month), filled=True)
+    vacated = slots(~keyed, shop, month, filled=False)
+    placeholder = slots(F.col("_adds_gap"), shop, F.lit(gap_month), filled=False)
+    generated = F.concat(estimates, vacated, placeholder)
     return counted.select("item_id", *_VALUES, F.inline(generated)).select(
         *LISTING_MONTH,
         *(F.when(F.col("filled"), F.col(name)).alias(name) for name in _VALUES),

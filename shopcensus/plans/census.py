@@ -48,7 +48,10 @@ class Census:
         self._stored |= {table}
 
     def stored(self, table: str) -> DataFrame:
-        """A table that is cheap to read many times: it is computed now, unless it has been."""
+        """A table that is cheap to read many times: it is computed now, unless it has been.
+
+        Tables that are first asked for after this call read the stored copy too.
+        """
         if table not in self._stored:
             self.use_stored(table, materialize(getattr(self, table), table))
         return getattr(self, table)
