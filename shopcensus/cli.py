@@ -14,7 +14,7 @@ from shopcensus.jobs.export import export_directory
 from shopcensus.jobs.store import update_store
 from shopcensus.session import open_session
 from shopcensus.settings import DEFAULTS, Settings
-from shopcensus.sources.inputs import Inputs
+from shopcensus.sources.inputs import Inputs, SchemaError
 from shopcensus.sources.tables import Table
 from shopcensus.streaming.alerts import PriceSwings, RecycledListings
 from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
@@ -147,5 +147,11 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, in the active session if there is one."""
-    args = _parser().parse_args(argv)
-    args.run(SparkSession.getActiveSession() or open_session(), args)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.run is _stream and args.job == "coverage" and args.inputs is None:
+        parser.error("the coverage job needs --inputs")
+    try:
+        args.run(SparkSession.getActiveSession() or open_session(), args)
+    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")

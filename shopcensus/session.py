@@ -26,6 +26,9 @@ _OPTIONS = {
 
 
 def open_session(options: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or join a session. The defaults only add speed: any session gives the same results."""
+    """Start or join a session, with `options` taking precedence over the library's own.
+
+    Those only add speed: any session gives the same results.
+    """
     builder = SparkSession.builder.appName("shopcensus")
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()

@@ -25,6 +25,25 @@ def test_a_query_is_written_by_its_name(spark, odd, tmp_path):
     assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), defined("crawl_month_coverage", odd))
 
 
+def test_sales_are_estimated_once_and_then_only_resumed(spark, odd, tmp_path, capsys):
+    main(["estimate", odd, str(tmp_path)])
+    totals = capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        main(["estimate", odd, str(tmp_path)])
+    assert "already holds monthly_rollup" in capsys.readouterr().err
+    main(["estimate", odd, str(tmp_path), "--resume"])
+    assert "202008" in totals
+    assert capsys.readouterr().out == totals
+
+
+def test_loaded_lines_can_feed_a_stream(spark, odd, tmp_path):
+    main(["load", odd, f"{tmp_path}/loaded"])
+    main(["stream", "coverage", f"{tmp_path}/loaded/snapshots", str(tmp_path), "--inputs", odd])
+    coverage = Table(spark, f"{tmp_path}/coverage").read().collect()
+    statuses = defined("crawl_file_load", odd)["status"].to_pylist()
+    assert sum(row.scrapes for row in coverage) == statuses.count("ok")
+
+
 def test_bad_settings_are_refused_with_their_reason(tmp_path, capsys):
     (tmp_path / "settings.json").write_text('{"first_month": "202101"}')
     with pytest.raises(SystemExit):
