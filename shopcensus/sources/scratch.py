@@ -1,6 +1,5 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -14,18 +13,14 @@ _APPLICATION_FOLDERS: dict[tuple[str, str], OwnFolder] = {}
 _BLOCK_FOLDER: ContextVar[OwnFolder | None] = ContextVar("block_folder", default=None)
 
 
-def _shared_folder(spark: SparkSession) -> str:
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    return f"file://{tempfile.gettempdir()}"
+def shared_folder(spark: SparkSession) -> str:
+    """The checkpoint folder or, failing that, one in the warehouse, which executors share too."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
-    shared = _shared_folder(spark)
+    shared = shared_folder(spark)
     run = (spark.sparkContext.applicationId, shared)
     if run not in _APPLICATION_FOLDERS:
         _APPLICATION_FOLDERS[run] = OwnFolder(spark, shared)

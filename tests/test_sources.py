@@ -13,7 +13,7 @@ from shopcensus.sources.csv_files import read_csv, write_csv
 from shopcensus.sources.files import Files
 from shopcensus.sources.inputs import SchemaError
 from shopcensus.sources.json_lines import parse_lines
-from shopcensus.sources.scratch import materialize, scratch_path, short_lived
+from shopcensus.sources.scratch import materialize, shared_folder, short_lived
 from shopcensus.sources.tables import Table, append_new
 from tests.compare import assert_same_rows
 from tests.rows import at, table, values
@@ -53,10 +53,10 @@ def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
     assert materialize(lasting, "copy").count() == 3
 
 
-def test_a_cluster_must_name_a_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch_path(SimpleNamespace(conf={}, sparkContext=context), "numbers")
+def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
+    context = SimpleNamespace(getCheckpointDir=lambda: None)
+    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context)
+    assert shared_folder(session) == "hdfs:///tables/_scratch"
 
 
 def test_a_table_is_not_created_twice(spark, tmp_path):
