@@ -1,11 +1,40 @@
 """DataFrame idioms that several operators share."""
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def document_key() -> Column:
+    """What tells documents apart even if ids are null or repeat. Unlike an id, it is never null."""
+    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+
+
+def unused_name(rows: DataFrame) -> str:
+    """A name for a passing column that clashes with none of the caller's."""
+    taken = {column.lower() for column in rows.columns}
+    return next(name for number in count() if (name := f"_passing_{number}") not in taken)
+
+
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each action's shuffle files as it ends, for steps that store their results.
+
+    They would otherwise pile up on the executors until a garbage collection happens to find them.
+    """
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
     """Add the fields of a struct as columns, in place of any input columns with their `names`.

@@ -4,8 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcensus.llm import packing, token_store
+from shopcensus.llm.decontamination import mark_leaks
 from shopcensus.llm.language_id import train_identifier
+from shopcensus.llm.licences import train_scanner
+from shopcensus.llm.line_dedup import remove_repeated_lines
 from shopcensus.llm.quality import judge_quality
+from shopcensus.llm.simhash import near_duplicate_classes
 from shopcensus.sources.scratch import scratch_path
 
 STORED_END_ID = 2
@@ -16,6 +20,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _texts(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "documents").select("doc_id", "text")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's language, learned from the three quarters that are not `held_out`."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
@@ -26,20 +34,43 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's word counts, compression ratios and verdict."""
-    return judge_quality(read_table(spark, folder, "documents").select("doc_id", "text")).select(
+    return judge_quality(_texts(spark, folder)).select(
         *("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"),
         *("base_failed", "kept", "reason", "ratio"),
         *("n_chunks", "n_repetitive_chunks", "n_incompressible_chunks"),
     )
 
 
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document without the lines that repeat earlier ones, and what those lines repeat."""
+    edited = remove_repeated_lines(_texts(spark, folder))
+    return edited.withColumn("n_removed", F.size("removed_lines"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's SimHash fingerprint and its class of near duplicates."""
+    return near_duplicate_classes(_texts(spark, folder))
+
+
+def document_licences(spark: SparkSession, folder: str) -> DataFrame:
+    """The licences that each document names, with the paragraphs that do so."""
+    docs = _texts(spark, folder)
+    return train_scanner(docs).scan(docs).drop("text")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document holds benchmark items, and which."""
+    marked = mark_leaks(_texts(spark, folder), read_table(spark, folder, "benchmark"))
+    return marked.select("doc_id", "contaminated", F.size("leaks").alias("n_leaks"), "leaks")
+
+
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return packing.place_pieces(packing.cut_pieces(read_table(spark, folder, "documents")))
+    return packing.place_pieces(packing.cut_pieces(_texts(spark, folder)))
 
 
 def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     """Write all documents to a token store, and list what reading it back finds."""
     path = scratch_path(spark, "tokens")
-    token_store.write_tokens(read_table(spark, folder, "documents"), path, STORED_END_ID)
+    token_store.write_tokens(_texts(spark, folder), path, STORED_END_ID)
     return token_store.token_manifest(spark, path)
