@@ -31,7 +31,7 @@ MIN_SIMILARITY = 0.8
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 _WORD_BREAK = "[^a-z0-9]+"
 _WEIGHT_BUCKETS = 1024
-_EXAMPLES_PER_FAMILY = 300
+_EXAMPLES_PER_FAMILY = 200
 _DROPPED_WORDS_PERCENT = 5
 # One example in so many is held out for calibration.
 _FOLDS = 5
@@ -185,8 +185,9 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
     A variation gets an opening and an ending, may lose words if it is long, and in half the cases
     stands within a paragraph of the background.
     """
+    # Long passages of different families can differ in a single word, so they need the most copies.
     seeds = [
-        {"label": label, "seed": text, "copies": -(-_EXAMPLES_PER_FAMILY // len(texts))}
+        {"label": label, "seed": text, "copies": _EXAMPLES_PER_FAMILY // len(texts) + len(text) // 3}
         for label, texts in enumerate([LOOK_ALIKES, *wording.templates[1:]])
         for text in texts
     ]

@@ -132,19 +132,21 @@ def _with_signatures(lines: DataFrame, closeness: Closeness) -> DataFrame:
     return with_fields(lines, let(codes, signatures), [])
 
 
-def _earlier_matches(
-    seekers: DataFrame, partners: DataFrame, texts: DataFrame, closeness: Closeness
-) -> DataFrame:
-    """Each seeking `place` with the first matching partner in its buckets that precedes it."""
+def _candidates(seekers: DataFrame, partners: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each seeking `place` with the earlier partners in its buckets that may be its `original`."""
     own, other = F.col("member"), F.col("partner")
     flipped = F.bit_count(own["parities"].bitwiseXOR(other["parities"]))
-    pairs = (
+    return (
         lookup(seekers, partners.withColumnRenamed("member", "partner"), ["bucket"], "inner")
         .filter((other["place"] < own["place"]) & (own["indexed"] | other["indexed"]))
         .filter(flipped <= 4 * closeness.max_edits)
         .select(own["place"].alias("place"), other["place"].alias("original"))
         .distinct()
     )
+
+
+def _verified(pairs: DataFrame, texts: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each `place` with the first `original` that is close enough, and the `edits` between them."""
     originals = texts.selectExpr("place AS original", "text AS original_text")
     pairs = pairs.join(texts.select("place", "text"), "place").join(originals, "original")
     distance = banded_distance(F.col("text"), F.col("original_text"), closeness.max_edits)
@@ -175,9 +177,9 @@ def _near_repeats(
     members = materialize(members, "buckets")
     # Most lines of a large group of near copies match its first, and then need no other partner.
     leaders = members.groupBy("bucket").agg(F.min("member").alias("member"))
-    led = materialize(_earlier_matches(members, leaders, texts, closeness), "near-lines")
+    led = materialize(_verified(_candidates(members, leaders, closeness), texts, closeness), "led")
     unsettled = without_keys_of(members.withColumn("place", F.col("member.place")), led, ["place"])
-    return led.unionByName(_earlier_matches(unsettled.drop("place"), members, texts, closeness))
+    return led.unionByName(_verified(_candidates(unsettled, members, closeness), texts, closeness))
 
 
 def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
