@@ -1,7 +1,7 @@
-"""Small builders for conditions and labels."""
+"""Small builders for conditions, labels and local values."""
 
 import operator
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from functools import reduce
 
 from pyspark.sql import Column
@@ -22,3 +22,8 @@ def first_label(cases: Mapping[str, Column], otherwise: str | None = None) -> Co
     """The first label whose condition holds; a null condition does not hold."""
     labels = [F.when(condition, label) for label, condition in cases.items()]
     return F.coalesce(*labels, F.lit(otherwise))
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """`body(value)`, with `value` evaluated once however often the body uses it."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
