@@ -1,5 +1,7 @@
 """Comparing Spark results with their SQL definitions, run by DuckDB."""
 
+from pathlib import Path
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -8,15 +10,15 @@ from pyspark.sql import DataFrame
 
 from shopcensus import sqlspec
 from shopcensus.settings import DEFAULTS, Settings
-from shopcensus.sources.inputs import TABLES
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of a statement over the input tables in a folder."""
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for table in TABLES:
-            database.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
+        for file in Path(folder).glob("*.parquet"):
+            if file.stem in sql:
+                database.execute(f"CREATE VIEW {file.stem} AS FROM '{file}'")
         return pa.table(database.sql(sql))
 
 

@@ -1,5 +1,4 @@
 import copy
-import os
 from functools import cache
 
 import pytest
@@ -10,6 +9,7 @@ from shopcensus.operators import groups
 from shopcensus.session import open_session
 from tests.market import odd_market, write_tables
 from tests.plans import spark_settings
+from tests.samples import sample_folder
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -37,13 +37,13 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def small():
     """The folder of a small, realistic crawl."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large():
     """The folder of a crawl that is large enough to judge models and sketches by."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return sample_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

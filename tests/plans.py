@@ -3,12 +3,15 @@
 import io
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+_PRINTING = Lock()
+
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
+    with _PRINTING, redirect_stdout(io.StringIO()) as printed:
         rows.explain()
     return printed.getvalue()
 

@@ -21,6 +21,7 @@ STAGES = [name for name in DEFINITIONS if QUERIES[name].__module__.endswith("pla
 MAIN_QUERIES = [name for name in QUERIES if ".explore." not in QUERIES[name].__module__]
 ROWS_WITHOUT_INPUT = {
     "input_quality_report": 23,
+    "stage_table_publish": 46,
     "screening_funnel": 7,
     "threshold_sensitivity": 25,
     "shop_entry_exit": 12,
@@ -35,7 +36,8 @@ def results(request, spark, screened_census):
 
     On tables this small most of the time goes into planning, so the cases run side by side.
     """
-    tests = [item for item in request.session.items if "results" in item.fixturenames]
+    own = [item for item in request.session.items if item.module is request.module]
+    tests = [item for item in own if "results" in item.fixturenames]
     cases = [(test.callspec.params["name"], test.callspec.params["crawl"]) for test in tests]
     folders = {crawl: request.getfixturevalue(crawl) for _, crawl in cases}
 
