@@ -1,44 +1,105 @@
 """Rounded ratios and variances that do not depend on floating-point noise.
 
-The screens compare rounded figures with thresholds, so a value that is mathematically on a half
-must round away from zero in every run. For whole inputs (units always, prices usually) the result
-is exact. Fractional or enormous ones get a double that is nudged clear of its noise.
+The screens compare rounded figures with thresholds, so a figure must round as its exact value does,
+halves away from zero. A double counts as the decimal number that it prints as. Floating point gives
+an estimate, and where that is too near a half to tell, cross-multiplying whole numbers settles it.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_FLOAT_NOISE = 1e-13
-# Below this, one division of whole doubles lands on a half only if the true quotient does.
-_EXACT_DOUBLES = 2.0**52
+from shopcensus.functions.logic import let
 
+_WHOLE = "decimal(38,0)"
+# From here on a double has no fraction left to round.
+_WHOLE_DOUBLES = 2.0**52
+# Squares of 36 digits fit no Spark type, so they are multiplied out in groups of digits.
+_GROUPS, _GROUP_DIGITS = 9, 4
 
-def _is_whole(value: Column) -> Column:
-    return value == F.rint(value)
 
+def _product(*factors: Column | int) -> Column:
+    """A product of whole numbers, null if it has over 38 digits."""
+    return reduce(F.try_multiply, (F.lit(factor).cast(_WHOLE) for factor in factors))
 
-def _product(*factors: Column) -> Column:
-    return reduce(F.try_multiply, factors)
 
+def _scaled(value: Column, largest: Column, digits: int) -> Column:
+    """`value` as a whole number, its decimal point moved to where `largest` has so many digits."""
+    text = value.cast("string")
+    exponent = F.zeroifnull(F.split_part(text, F.lit("E"), F.lit(2)).try_cast("int"))
+    moved = exponent + (digits - 1) - F.floor(F.log10(largest))
+    return F.concat_ws("E", F.substring_index(text, "E", 1), moved).try_cast(_WHOLE)
 
-def _round_estimate(value: Column, places: int) -> Column:
-    return F.round(value * (1 + _FLOAT_NOISE) + F.signum(value) * _FLOAT_NOISE, places)
+
+def _rounded(estimate: Column, places: int, reaches: Callable[[Column], Column]) -> Column:
+    """Round a figure of at least 0; `reaches(n)` says if it has n halves of its last place."""
+    steps = estimate * 10**places
+    doubtful = (F.abs(steps % 1 - 0.5) < 1e-6 + steps * 1e-10) & (steps < _WHOLE_DOUBLES)
+    below = F.floor(steps)
+    settled = F.when(doubtful, below + reaches(2 * below + 1).cast("int"))
+    return F.coalesce(settled, F.rint(steps)) / 10**places
+
+
+def _rounded_share(high: Column, low: Column, whole: Column, per: int, places: int) -> Column:
+    """(high - low) / whole * per, rounded; null if `whole` is 0."""
+
+    def reaches(halves: Column) -> Column:
+        largest = F.greatest(F.abs(high), F.abs(low), F.abs(whole))
+        upper, lower, divisor = (_scaled(value, largest, 32) for value in (high, low, whole))
+        return _product(F.abs(upper - lower), 2 * per * 10**places) >= _product(F.abs(divisor), halves)
+
+    estimate = F.try_divide(high - low, whole) * per
+    # Adding zero turns a negative zero into a plain one.
+    return F.signum(estimate) * _rounded(F.abs(estimate), places, reaches) + 0.0
 
 
 def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
     """The rounded quotient of two doubles; null if the denominator is 0."""
-    scaled = numerator * 10**places
-    is_exact = _is_whole(numerator) & _is_whole(denominator) & (F.abs(scaled) < _EXACT_DOUBLES)
-    return F.when(is_exact, F.round(F.try_divide(scaled, denominator)) / 10**places).otherwise(
-        _round_estimate(F.try_divide(numerator, denominator), places)
-    )
+    return _rounded_share(numerator, F.lit(0.0), denominator, 1, places)
 
 
 def range_percent(low: Column, high: Column) -> Column:
     """How far the lowest price lies below the highest, in percent to two places."""
-    return rounded_ratio((high - low) * 100, high, 2)
+    return _rounded_share(high, low, high, 100, 2)
+
+
+def _squares_outweigh(months: Column, of_squares: Column, of_total: Column) -> Column:
+    """Whether of_squares * Σ weight * value² ≥ of_total * (Σ weight * value)², by long multiplication."""
+    places, zero = F.sequence(F.lit(0), F.lit(_GROUPS - 1)), F.lit(0).cast(_WHOLE)
+    largest = F.greatest(F.array_max(months["value"]), -F.array_min(months["value"]))
+
+    def in_groups(month: Column) -> Column:
+        width = _GROUPS * _GROUP_DIGITS
+        digits = F.lpad(_scaled(F.abs(month["value"]), largest, width).cast("string"), width, "0")
+        sign, size = F.signum(month["value"]).cast("long"), F.lit(_GROUP_DIGITS)
+        groups = F.transform(places, lambda at: sign * digits.substr(at * size + 1, size).cast("long"))
+        return month.withField("groups", groups)
+
+    def total(terms: Column, term: Callable[[Column], Column]) -> Column:
+        return F.aggregate(terms, zero, lambda so_far, one: F.try_add(so_far, term(one)))
+
+    def compare(grouped: Column) -> Column:
+        def squared(group: Callable[[Column], Column], column: Column) -> Column:
+            return total(places, lambda at: _product(group(at), group(column - at)))
+
+        def group_of(month: Column) -> Callable[[Column], Column]:
+            return lambda at: F.coalesce(F.get(month["groups"], at), F.lit(0))
+
+        def group_of_total(at: Column) -> Column:
+            return total(grouped, lambda month: _product(month["weight"], group_of(month)(at)))
+
+        def carry_on(lead: Column, column: Column) -> Column:
+            squares = total(grouped, lambda one: _product(one["weight"], squared(group_of(one), column)))
+            gain = _product(of_squares, squares) - _product(of_total, squared(group_of_total, column))
+            # No later column can make up for a lead of this size.
+            decided = F.abs(lead) > 1e33
+            return F.when(decided, lead).otherwise(F.try_add(_product(lead, 10**_GROUP_DIGITS), gain))
+
+        return F.aggregate(F.sequence(F.lit(0), F.lit(2 * _GROUPS - 2)), zero, carry_on) >= 0
+
+    return let(F.transform(months, in_groups), compare)
 
 
 def index_variance(value: Column, places: int, weight: Column | None = None) -> Column:
@@ -48,28 +109,23 @@ def index_variance(value: Column, places: int, weight: Column | None = None) ->
     counts all months, also those without a value. With N the weight of the months that have one
     and Q their weighted sum of squares, the variance is M²(NQ - S²) / (NS)². It is null if S is 0.
     """
-    weights = [] if weight is None else [weight]
-    months = F.count("*")
-    count = F.count(value) if weight is None else F.sum(F.when(value.isNotNull(), weight))
-
-    mean_square = count * F.sum(_product(value, value, *weights))
-    excess = F.try_divide(mean_square, F.sum(_product(value, *weights)) ** 2) - 1
-    estimate = excess * F.try_divide(months, count) ** 2
-
-    # The same in 38-digit integers, where any overflow gives null.
-    whole = F.when(_is_whole(value), value.try_cast("long")).cast("decimal(38,0)")
-    square = _product(whole, whole, *weights)
-    total = F.try_sum(_product(whole, *weights))
-    spread = F.try_subtract(_product(F.try_sum(square), count), _product(total, total))
-    halves = F.call_function(
-        "div",
-        _product(spread, months * months * (2 * 10**places)),
-        _product(total, total, count, count),
-    )
-    is_exact = (
-        (F.count(square) == F.count(value))
-        & (total != 0)
-        & (estimate * 10**places < _EXACT_DOUBLES)
+    weight = F.lit(1) if weight is None else weight
+    month = F.when(value.isNotNull(), F.struct(value.alias("value"), weight.alias("weight")))
+    count = F.sum(F.when(value.isNotNull(), weight))
+    excess = F.try_divide(count * F.sum(value * value * weight), F.sum(value * weight) ** 2) - 1
+    sums = F.struct(
+        (F.abs(excess) * F.try_divide(F.count("*"), count) ** 2).alias("estimate"),
+        F.count("*").alias("m"),
+        count.alias("n"),
+        F.collect_list(month).alias("months"),
     )
-    exact = F.when(is_exact, F.round(halves / 2) / 10**places)
-    return F.coalesce(exact, _round_estimate(estimate, places))
+
+    def rounded(own: Column) -> Column:
+        def reaches(halves: Column) -> Column:
+            scale = _product(own["m"] * own["m"], 2 * 10**places)
+            of_total = scale + _product(halves, own["n"], own["n"])
+            return _squares_outweigh(own["months"], _product(scale, own["n"]), of_total)
+
+        return _rounded(own["estimate"], places, reaches)
+
+    return let(sums, rounded)

@@ -60,6 +60,7 @@ def test_variances_round_their_exact_value(spark, places, weighted):
     series += [[x, x, 2 * x] for x in (0.1, 0.7, 1, 3, 10**7 + 1, 10**15 + 1, 1e18, 1e30)]
     # These lie closer to that half than a double can tell.
     series += [[10**15, 10**15, 2 * 10**15 + off] for off in (-1, 1)]
+    series += [[x, x, math.nextafter(2 * x, to)] for x in (0.1, 1234.56, 1e-9, 1e30) for to in (0, 9e99)]
     cases = [[(value, draw.randint(1, 3) if weighted else 1) for value in own] for own in series]
     rows = [
         {"key": key, "value": None if value is None else float(value), "weight": weight}
@@ -76,6 +77,8 @@ def test_variances_round_their_exact_value(spark, places, weighted):
 def test_price_ranges_round_their_exact_value(spark):
     pairs = [(low, high) for high in (800, 4_000, 20_000) for low in range(-50, 1_100)]
     pairs += [(low / 100, 40) for low in range(1, 400)] + [(399e13, 2e17)]
+    pairs += [(5.005000000001, 100), (1.995000000001, 100)]
+    pairs += [(math.nextafter(low, to), 100) for low in (5.005, 1.995, -0.005) for to in (-9, 9)]
     rows = table(spark, "low double, high double", [{"low": a, "high": b} for a, b in pairs])
     ranges = rows.withColumn("percent", exact.range_percent(F.col("low"), F.col("high")))
     for low, high, percent in ranges.collect():
