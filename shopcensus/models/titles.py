@@ -1,9 +1,9 @@
 """Learning a listing's category and price from the words of its title.
 
-Words are hashed into a fixed number of features, so the models do not grow with the data.
+The category model is a table of word counts that titles are joined to, so it may have any number of
+words and categories. The price model hashes words into a fixed number of features.
 """
 
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
@@ -14,11 +14,12 @@ from shopcensus.functions.logic import known
 from shopcensus.functions.text import title_words
 from shopcensus.linkage.history import latest_entries, with_price_at_the_time
 from shopcensus.models.training import split_by, training_rows
+from shopcensus.operators.joins import lookup
 from shopcensus.sources.scratch import materialize
 
 HASHED_FEATURES = 2**15
-# The classifier holds a weight per feature and category, so it tells only this many of them apart.
-MAX_CATEGORIES = 256
+# A word's frequency in a category is blended with so much of its frequency in all titles.
+_SMOOTHING = 0.5
 # The effect of a word on price is shrunk as if this many listings had shown it to have none.
 _PRIOR_LISTINGS = 10
 
@@ -28,24 +29,50 @@ def _hashed(rows: DataFrame, terms: Column, features: int) -> DataFrame:
     return hashing.transform(rows.withColumn("terms", terms)).drop("terms")
 
 
-def predict_categories(catalog: DataFrame, features: int = HASHED_FEATURES) -> DataFrame:
+def _points(log_odds: Column) -> Column:
+    """Whole numbers add up alike in any order, so equal titles get equal scores."""
+    return F.round(log_odds * 1e6).cast("long")
+
+
+def _word_evidence(training: DataFrame) -> DataFrame:
+    """For each `word` and each `label` that it was seen with: its `evidence`, and the label's `prior`.
+
+    Evidence is relative to a label that never had the word, for which it is the same whatever the
+    label. So of the labels that share no word with a title only the commonest can win. That one
+    stands under the empty word, which every title is given.
+    """
+    labelled = training.select(F.col("parent_name").alias("label"), F.explode("words").alias("word"))
+    counts = materialize(labelled.groupBy("label", "word").count(), "word_counts")
+    listings = F.sum(F.when(F.col("word") == "", F.col("count")))
+    labels = counts.groupBy("label").agg(F.sum("count").alias("in_label"), _points(F.log(listings)).alias("prior"))
+    words = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
+    total, commonest = labels.agg(F.sum("in_label"), F.max(F.struct("prior", "label"))["label"]).first()
+    lift = F.col("count") / F.col("in_label") * F.lit(total) / F.col("of_word")
+    evidence = F.when(F.col("word") != "", _points(F.log1p(lift * (1 / _SMOOTHING - 1)))).otherwise(0)
+    return (
+        lookup(lookup(counts, labels, ["label"]), words, ["word"])
+        .filter((F.col("word") != "") | (F.col("label") == F.lit(commonest)))
+        .select("word", "label", "prior", evidence.alias("evidence"))
+    )
+
+
+def predict_categories(catalog: DataFrame) -> DataFrame:
     """Each listing's top-level category as filed, and as naive Bayes reads it from its title.
 
     Listings without a category have the split 'unlabelled'.
     """
     split = F.when(F.col("parent_name") != "", split_by("item_id")).otherwise("unlabelled")
-    listings = _hashed(latest_entries(catalog, ["name"]), title_words("name"), features)
-    examples = materialize(
-        listings.select(*LISTING, "parent_name", split.alias("split"), "features"), "titles"
+    listing = [*LISTING, "parent_name", "split"]
+    entries = latest_entries(catalog, ["name"]).withColumn("split", split)
+    examples = materialize(entries.select(*listing, F.array_append(title_words("name"), "").alias("words")), "titles")
+    evidence = materialize(_word_evidence(training_rows(examples)), "evidence")
+    return (
+        lookup(examples.select(*listing, F.explode("words").alias("word")), evidence, ["word"])
+        .groupBy(*listing, "label")
+        .agg((F.max("prior") + F.sum("evidence")).alias("score"))
+        .groupBy(*listing)
+        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_parent"))
     )
-    training, predicted = training_rows(examples), F.lit(None).cast("string")
-    commonest = training.groupBy("parent_name").count().orderBy(F.desc("count"), "parent_name")
-    if names := [name for name, _ in commonest.take(MAX_CATEGORIES)]:
-        label = F.array_position(F.lit(names), F.col("parent_name")) - 1
-        labelled = training.withColumn("label", label).filter("label >= 0")
-        examples = NaiveBayes(smoothing=0.01).fit(labelled).transform(examples)
-        predicted = F.get(F.lit(names), F.col("prediction").cast("int"))
-    return examples.select(*LISTING, "parent_name", "split", predicted.alias("predicted_parent"))
 
 
 def expected_prices(
