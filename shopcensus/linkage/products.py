@@ -1,13 +1,14 @@
 """Matching listings of one product across shops, to judge prices against like for like.
 
-A title is reduced to its set of words, less the sales talk. Two titles name the same product if
-these sets are equal, or if one is the other plus a single word and no other title extends it
-differently: "case X12 slim" joins "case X12", but "case X12 red" and "case X12 blue" stay apart.
-Words with a digit are sizes and model numbers, and may never differ.
-
-A set is identified by the XOR of its words' hashes, so the set without any one word is one more
-XOR away. Matching is therefore an equi-join that grows with the number of words, and no two titles
-are ever compared.
+A title is reduced to its words, less the sales talk. Its brand and model codes are its identity,
+which may never differ: that keeps a product apart from the next model and from imitations. Of the
+other words each title may lose two, and two titles match if they then agree and each has kept most
+of its weight. That covers added, dropped, swapped and misspelt words. Other titles matter only
+for learning which words are brands or sales talk.
+
+A set of words is identified by the XOR of their hashes, so each way of losing words is a key, and a
+title is linked to the first title under each of its keys. No two titles are ever compared, however
+many offer one product.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -19,75 +20,150 @@ from shopcensus.functions.text import title_words
 from shopcensus.linkage.history import latest_entries, with_price_at_the_time
 from shopcensus.operators.components import connected_components
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import in_few_files, lookup
+from shopcensus.operators.joins import in_few_files, lookup, union_all
 from shopcensus.operators.quantiles import medians
 from shopcensus.sources.scratch import materialize
 
-# Shorter titles, like "Custom order", do not identify a product.
-MIN_WORDS = 3
-# A word is sales talk if this many listings, and this share of all that use it, have been seen
-# both with and without it.
+# A model code weighs as much as so many other words, and a match keeps this share of the weight.
+CODE_WEIGHT = 4
+MIN_KEPT_SHARE = 0.7
+# Brands of at least so many letters are recognised despite a typo.
+MIN_TYPO_LETTERS = 5
+# A word is sales talk if this many products, and this share of all reworded ones that use it, have
+# been seen both with and without it.
 MIN_EDITS = 3
-MIN_EDIT_SHARE = 0.5
+MIN_EDIT_SHARE = 0.75
 # A price is odd if it is this many times above or below the median of at least so many prices.
 ODD_PRICE_FACTOR = 3
 MIN_PRICES = 3
 
 
-def _has_digit(word: str) -> Column:
-    return F.col(word).rlike(r"\p{N}")
+def _has_digit(word: Column) -> Column:
+    return word.rlike(r"\p{N}")
+
+
+def _is_code(word: Column) -> Column:
+    return word.rlike(r"^\p{L}+\p{N}")
+
+
+def _title_words() -> Column:
+    """The words of `name`, without a seller's name after a bar and with "X-12" read as "X12"."""
+    unsigned = F.regexp_replace("name", r"\s\|(\s+[^\s|\p{N}]+){1,3}\s*$", "")
+    return title_words(F.regexp_replace(unsigned, r"(?<=\p{L})-(?=\p{N})", ""))
 
 
 def sales_talk(catalog: DataFrame) -> DataFrame:
-    """The words, like "promo" or "new", that sellers add and remove while the product stays."""
-    product = [*LISTING, *CATEGORY]
-    titles = catalog.filter(known(*LISTING, "name")).select(*product, "name").distinct()
-    versions = titles.groupBy(*product).agg(F.count("*").alias("titles"))
-    words = titles.select(*product, F.explode(title_words("name")).alias("word"))
-    uses = lookup(words.groupBy(*product, "word").count(), versions, product)
+    """The words, like "promo" or "new", that sellers add and remove while the product stays.
+
+    Here titles are taken for one product if they agree in their first word and their model codes
+    or, having no code, in their listing and category.
+    """
+    named = catalog.filter(known(*LISTING, "name")).select(*LISTING, *CATEGORY, "name").distinct()
+    codes = F.filter("words", _is_code)
+    by_code = F.when(F.size(codes) > 0, F.xxhash64(F.get("words", 0), codes))
+    product = F.coalesce(by_code, F.xxhash64(*LISTING, *CATEGORY)).alias("product")
+    titles = named.withColumn("words", _title_words()).select(product, "words").distinct()
+    reworded = titles.groupBy("product").agg(F.count("*").alias("titles")).filter("titles > 1")
+    words = titles.select("product", F.explode("words").alias("word"))
+    uses = lookup(words.groupBy("product", "word").count(), reworded, ["product"], "inner")
     edits = F.count_if(F.col("count") < F.col("titles"))
     is_talk = (edits >= MIN_EDITS) & (edits >= F.count("*") * MIN_EDIT_SHARE)
     judged = uses.groupBy("word").agg(is_talk.alias("is_talk"))
-    return judged.filter(F.col("is_talk") & ~_has_digit("word")).select("word")
+    return judged.filter(F.col("is_talk") & ~_has_digit(F.col("word"))).select("word")
+
+
+def _words(entries: DataFrame, ignored: DataFrame) -> DataFrame:
+    """The telling words of each distinct `title`, which stands as its hash, with their `place`."""
+    titles = entries.select("name").distinct()
+    placed = F.posexplode(_title_words()).alias("place", "word")
+    words = titles.select(F.xxhash64("name").alias("title"), placed)
+    return lookup(words, ignored, ["word"], "left_anti")
 
 
-def _word_sets(entries: DataFrame, ignored: DataFrame) -> DataFrame:
-    """Per listing, the `signature` of its words and the hashes of those that may be left out."""
-    words = entries.select(*LISTING, "parent_name", F.explode(title_words("name")).alias("word"))
-    word_hash = F.xxhash64("word")
-    sets = (
-        lookup(words, ignored, ["word"], "left_anti")
-        .groupBy(*LISTING, "parent_name")
+def _brands(words: DataFrame) -> DataFrame:
+    """The `brand` that each `word` names, rightly or with a typo, and how many titles it `opens`.
+
+    A brand is a word that opens at least half of the titles that hold it.
+    """
+    word = F.col("word")
+    plain = words.filter(~_has_digit(word))
+    openers = plain.groupBy("title").agg(F.min_by(word, "place").alias("word"))
+    uses = union_all([plain.select(word), openers]).groupBy(word)
+    opens = F.count("title")
+    uses = uses.agg(opens.alias("opens"), (2 * opens >= F.count("*") - opens).alias("is_brand"))
+
+    # Words one slip apart share a spelling with at most one letter left out.
+    places = F.sequence(F.lit(1), F.length(word) + 1)
+    shortened = F.transform(places, lambda at: F.xxhash64(F.overlay(word, F.lit(""), at, 1)))
+    variants = F.when(F.length(word) >= MIN_TYPO_LETTERS, shortened)
+    spelled = uses.withColumn("variant", F.explode(variants.otherwise(F.array(F.xxhash64(word)))))
+    commonest = F.max(F.struct("opens", word.alias("brand"))).alias("named")
+    brands = spelled.filter("is_brand").groupBy("variant").agg(commonest)
+    named = lookup(spelled, brands, ["variant"], "inner").groupBy("word")
+    return named.agg(F.max("named").alias("named")).select("word", "named.*")
+
+
+def _descriptions(words: DataFrame) -> DataFrame:
+    """Per title, the `signature` and `weight` of its words, and the hashes of the `optional` ones.
+
+    Of several brands the best known counts, and without any the first plain word stands for it.
+    Without a model code, a title's sizes and other numbers belong to its identity.
+    """
+    word, number = F.coalesce("brand", "word"), _has_digit(F.col("word"))
+    prominence = F.struct("opens", -F.col("place"), F.xxhash64(word).alias("hash"))
+    titles = (
+        lookup(words, _brands(words), ["word"])
+        .groupBy("title")
         .agg(
-            F.count("*").alias("words"),
-            F.bit_xor(word_hash).alias("signature"),
-            F.collect_list(F.when(~_has_digit("word"), word_hash)).alias("optional"),
+            F.collect_set(F.xxhash64(word)).alias("words"),
+            F.max(F.when(~number, prominence))["hash"].alias("brand"),
+            F.collect_list(F.when(_is_code(word), F.xxhash64(word))).alias("codes"),
+            F.collect_list(F.when(number, F.xxhash64(word))).alias("numbers"),
         )
     )
-    return sets.filter(F.col("words") >= MIN_WORDS)
+    has_code = F.size("codes") > 0
+    identity = F.array_append(F.when(has_code, F.col("codes")).otherwise(F.col("numbers")), F.col("brand"))
+    optional = F.array_except("words", identity)
+    return titles.select(
+        "title",
+        has_code.alias("has_code"),
+        F.aggregate(optional, F.xxhash64(F.sort_array(identity)), lambda a, b: a.bitwiseXOR(b)).alias("signature"),
+        (F.size("words") + (CODE_WEIGHT - 1) * F.size("codes")).alias("weight"),
+        optional.alias("optional"),
+    )
 
 
-def _specific_titles(sets: DataFrame) -> DataFrame:
-    """The signatures that are mostly filed in one top-level category, as a shipping fee is not."""
-    filings = sets.groupBy("signature", "parent_name").count()
+def _specific(listings: DataFrame) -> DataFrame:
+    """The signatures with a model code or mostly filed in one top-level category, as a fee is not."""
+    filings = listings.groupBy("signature", "has_code", "parent_name").count()
     agree = (2 * F.max("count") >= F.sum("count")).alias("agree")
-    return filings.groupBy("signature").agg(agree).filter("agree").select("signature")
+    return filings.groupBy("signature", "has_code").agg(agree).filter("has_code OR agree")
+
+
+def _links(descriptions: DataFrame) -> DataFrame:
+    """Edges from each signature to the least one with which it shares a key."""
+    words = F.col("optional")
+    pairs = F.flatten(F.transform(words, lambda a, at: F.transform(F.slice(words, 1, at), lambda b: a.bitwiseXOR(b))))
+    losses = (
+        F.when(F.col("weight") - lost >= MIN_KEPT_SHARE * F.col("weight"), hashes).otherwise(F.array())
+        for lost, hashes in enumerate([F.array(F.lit(0).cast("long")), words, pairs])
+    )
+    keys = descriptions.select(F.col("signature").alias("b"), F.explode(F.concat(*losses)).alias("lost"))
+    keys = keys.select("b", F.col("b").bitwiseXOR(F.col("lost")).alias("key"))
+    shared = keys.groupBy("key").agg(F.min("b").alias("a"), F.max("b").alias("last")).filter("a != last")
+    return lookup(keys, shared, ["key"], "inner").select("a", "b").distinct()
 
 
 def match_products(entries: DataFrame, ignored: DataFrame) -> DataFrame:
     """The `product_id` of each listing whose title, less the `ignored` words, names a product."""
-    sets = materialize(_word_sets(entries, ignored), "word_sets")
-    titles = materialize(_specific_titles(sets), "titles")
-    signature = F.col("signature")
-    extensions = (
-        sets.select(signature, F.explode("optional").alias("word"))
-        .groupBy(signature.bitwiseXOR(F.col("word")).alias("a"))
-        .agg(F.min(signature).alias("b"), F.max(signature).alias("rival"))
-    )
-    edges = extensions.filter("b = rival").drop("rival").join(titles.toDF("a"), "a", "left_semi")
-    linked = connected_components(edges).withColumnRenamed("node", "signature")
-    products = titles.join(linked, "signature", "left")
-    return lookup(sets, products, ["signature"], "inner").select(
+    descriptions = materialize(_descriptions(materialize(_words(entries, ignored), "words")), "titles")
+    titled = entries.select(*LISTING, "parent_name", F.xxhash64("name").alias("title"))
+    listings = lookup(titled, descriptions, ["title"], "inner")
+    specific = materialize(_specific(listings).select("signature"), "signatures")
+    distinct = descriptions.select("signature", "weight", F.sort_array("optional").alias("optional")).distinct()
+    linked = connected_components(_links(distinct.join(specific, "signature")))
+    products = specific.join(linked.withColumnRenamed("node", "signature"), "signature", "left")
+    return lookup(listings, products, ["signature"], "inner").select(
         *LISTING, F.coalesce("component", "signature").alias("product_id")
     )
 

@@ -1,10 +1,11 @@
 """Components and product matching against brute force, and the edges of the listing history."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+from shopcensus import Inputs
 from shopcensus.linkage import history, products, queries
 from shopcensus.operators import components
 from shopcensus.sources import schemas
@@ -48,25 +49,58 @@ def test_components_of_a_long_chain_a_hub_and_a_random_graph(spark, monkeypatch,
     assert set(listed) == expected
 
 
-def test_products_match_as_comparing_all_titles_would(spark):
-    draw = random.Random(2)
-    vocabulary = [*"pot pan lid red blue slim wide steel".split(), "x12", "x13", "1kg", "promo"]
-    titles = {item: draw.choices(vocabulary, k=draw.randint(0, 7)) for item in range(300)}
-    sets = {item: frozenset(words) - {"promo"} for item, words in titles.items()}
-    sets = {item: words for item, words in sets.items() if len(words) >= products.MIN_WORDS}
-    edges = []
-    for item, words in sets.items():
-        longer = {other for other in sets.values() if len(other - words) == 1 and other > words}
-        longer = {other for other in longer if min(other - words).isalpha()}
-        same = {words} | (longer if len(longer) == 1 else set())
-        edges += [(item, other) for other in sets if sets[other] in same]
-
-    entries = [entry(None, " ".join(words), item_id=item) for item, words in titles.items()]
+def products_of(spark, titles):
+    entries = [entry(None, title, item_id=item) for item, title in enumerate(titles)]
     ignored = table(spark, "word string", [{"word": "promo"}])
     found = products.match_products(table(spark, schemas.CATALOG, entries), ignored)
+    return partition(dict(values(found, "item_id", "product_id")))
+
+
+def test_products_match_as_comparing_all_titles_would(spark):
+    draw = random.Random(2)
+    vocabulary = "pot pan lid red blue slim wide steel tall cast iron oval flat deep".split()
+    identities = [(brand, code) for brand in ("acme", "zenit") for code in ("x12", "x13", "1kg", "")]
+    titles = [(draw.choice(identities), set(draw.sample(vocabulary, draw.randint(0, 8)))) for _ in range(200)]
+
+    def match(one, other):
+        (brand, code), shared = one[0], len(one[1] & other[1])
+        kept = shared + 1 + {"": 0, "1kg": 1}.get(code, 4)
+        lost = max(len(one[1]), len(other[1])) - shared
+        return other[0] == (brand, code) and lost <= 2 and kept >= 0.7 * (kept + lost)
+
+    edges = [(a, b) for a in range(200) for b in range(200) if match(titles[a], titles[b])]
     expected = partition(smallest_reachable(edges))
-    assert 1 < len(expected) < len(set(sets.values()))
-    assert partition(dict(values(found, "item_id", "product_id"))) == expected
+    assert len(identities) < len(expected) < 150
+    assert products_of(spark, [" ".join(["promo", *own, *words]) for own, words in titles]) == expected
+
+
+def test_rewording_keeps_a_match_and_another_model_or_brand_breaks_it(spark):
+    reworded = [
+        "Acmeco steel coffee mill X12",
+        "Acmeco steel coffee grinder X12",
+        "Acmeco steel cofee mill X-12",
+        "Acmeco steel coffee mill X12 original import",
+        "Acmeco steel coffee mill X12 genuine | Corner Shop",
+        "x12 coffee mill, steel, Acemco",
+    ]
+    others = ["Acmeco steel coffee mill X13", "Zenit steel coffee mill X12", "Acme X12", "Acme X12"]
+    expected = [range(6), [6], [7], [8, 9]]
+    assert products_of(spark, reworded + others) == set(map(frozenset, expected))
+
+
+def test_matches_agree_with_the_pairs_that_people_compared(spark, small):
+    offers = spark.read.parquet(f"{small}/search_offers.parquet").select(schemas.CATALOG.names)
+    catalog = Inputs(spark, small).catalog.union(offers)
+    found = products.match_products(history.latest_entries(catalog, ["name"]), products.sales_talk(catalog))
+    product = {(row.shop_id, row.item_id): row.product_id for row in found.collect()}
+    outcomes = Counter(
+        (product[a] == product[b], review.same_product)
+        for review in spark.read.parquet(f"{small}/match_reviews.parquet").collect()
+        if (a := (review.shop_id_a, review.item_id_a)) in product
+        and (b := (review.shop_id_b, review.item_id_b)) in product
+    )
+    assert outcomes[True, True] > 0.97 * (outcomes[True, True] + outcomes[True, False])
+    assert outcomes[True, True] > 0.9 * (outcomes[True, True] + outcomes[False, True])
 
 
 def test_a_title_that_is_filed_all_over_the_market_is_no_product(spark):
@@ -100,7 +134,7 @@ def test_a_price_is_judged_against_the_same_product_in_other_shops(spark):
         (3, 4, 110, True),
         (4, 4, 110, False),
         (5, 1, 500, False),
-        (6, None, None, False),
+        (6, 1, 5, False),
     ]
 
 
