@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcensus.columns import CATEGORY, LISTING, LISTING_MONTH
+from shopcensus.columns import CATEGORY, ITEM, LISTING, LISTING_MONTH, MONTHLY_ROW
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
+from shopcensus.operators.joins import lookup
 from shopcensus.operators.sales import SERIES_ORDER
 from shopcensus.settings import DEFAULTS, Settings, shift_month
 
@@ -19,25 +20,45 @@ def missed_units(days: Column, days_in_own_month: Column, units: Column) -> Colu
     return F.round(F.try_divide(days - days_in_own_month, days) * units)
 
 
-def _slots(sales: DataFrame, gap_month: str) -> DataFrame:
+def _counted(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
+    """Add how many `_copies` of each estimate the spine has, and whether it `_adds_gap`."""
+    in_gap = F.col("yearmonth").eqNullSafe(gap_month)
+    by_month = Window.partitionBy("item_id", "shop_id").orderBy("yearmonth")
+    listing = by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_gap = F.max(in_gap & known(*LISTING_MONTH)).over(listing)
+    adds_gap = (F.row_number().over(by_month) == 1) & ~has_gap
+
+    def in_one_task(part: DataFrame) -> DataFrame:
+        copies = F.count("*").over(by_month.rangeBetween(0, 0)) + in_gap.cast("int")
+        return part.repartition(*ITEM).withColumns({"_copies": copies, "_adds_gap": adds_gap})
+
+    def across_tasks(part: DataFrame) -> DataFrame:
+        category = F.struct(*CATEGORY)
+        months = part.groupBy(*LISTING_MONTH).agg(
+            (F.count("*") + in_gap.cast("int")).alias("_copies"), F.min(category).alias("_first")
+        )
+        return (
+            lookup(part, months.withColumn("_adds_gap", adds_gap), LISTING_MONTH)
+            .withColumn("_adds_gap", F.col("_adds_gap") & (category == F.col("_first")))
+            .drop("_first")
+            .repartition(_tasks(part), *MONTHLY_ROW)
+        )
+
+    return items.split(sales, in_one_task, across_tasks)
+
+
+def _tasks(rows: DataFrame) -> int:
+    """Naming the number keeps Spark from merging partitions whose rows are about to multiply."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _slots(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
     """The rows of `gap_spine`, except that detached estimates still carry their item id.
 
-    Each row counts how often it has to appear and generates its own slots, so the table is read
-    once and keeps its partitioning. A window here spans one listing's months and categories.
+    Each row generates its own slots. So ordinary items keep their partitioning, and the rows of a
+    crowded one are spread over all tasks before they multiply.
     """
-    listing = Window.partitionBy("item_id", "shop_id")
-    by_month = listing.orderBy("yearmonth")
-    in_gap = F.col("yearmonth").eqNullSafe(gap_month)
-    keyed = known(*LISTING_MONTH)
-    counted = sales.withColumns(
-        {
-            "_copies": F.count("*").over(by_month.rangeBetween(0, 0)) + in_gap.cast("int"),
-            "_adds_gap": (F.row_number().over(by_month) == 1)
-            & ~F.max(in_gap & keyed).over(
-                by_month.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-            ),
-        }
-    )
+    counted, keyed = _counted(sales, items, gap_month), known(*LISTING_MONTH)
 
     def slots(times: Column, shop: Column, month: Column, filled: bool) -> Column:
         slot = F.struct(
@@ -63,7 +84,7 @@ def _detach(slots: DataFrame) -> DataFrame:
     return slots.withColumn("item_id", item).drop("_detached")
 
 
-def gap_spine(sales: DataFrame, gap_month: str) -> DataFrame:
+def gap_spine(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
     """The observed months of every listing, with a placeholder for the gap month.
 
     Every row opens a slot for its listing and month, every listing opens one for the gap month,
@@ -71,13 +92,13 @@ def gap_spine(sales: DataFrame, gap_month: str) -> DataFrame:
     each estimate k times, and once more in the gap month. A slot with a null key stays empty, and
     the estimate that opened it is detached: it goes on with no shop, item or month.
     """
-    return _detach(_slots(sales, gap_month))
+    return _detach(_slots(sales, items, gap_month))
 
 
 def with_donors(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
     """The spine with the `following` row of each item id, from which a gap can be filled."""
     donated = ["yearmonth", *_BORROWED, *_SPLIT_INPUTS]
-    slots = _slots(items.gather(sales), gap_month)
+    slots = _slots(sales, items, gap_month)
     return _detach(items.neighbours(slots, SERIES_ORDER, of=donated))
 
 

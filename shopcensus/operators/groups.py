@@ -21,27 +21,19 @@ from shopcensus.sources.scratch import materialize
 Step = Callable[[DataFrame], DataFrame]
 
 MIN_CROWDED_ROWS = 100_000
+MAX_ORDINARY_ROWS = 5_000_000
+_MOST_NAMED_GROUPS = 50_000
 _SAMPLED_ROWS_AT_MINIMUM = 100
-# Spark would broadcast a table of this size whole, so none of its groups is too much for a task.
-_SMALL_TABLE_BYTES = 10 * 2**20
-
-
-def _reads_little(rows: DataFrame) -> bool:
-    """Whether Spark knows all sources of `rows` to be small. PySpark has no call for this."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    sizes = (sources.apply(index).stats().sizeInBytes() for index in range(sources.size()))
-    return sum(sizes) <= _SMALL_TABLE_BYTES
 
 
 def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the large groups that would fill over half a task, if any.
+    """A condition that holds for the groups that are too large for a task, if there are any.
 
-    Sizes are estimated from a thin sample of the key columns. There cannot be more than two such
-    groups per task, which bounds the list of their hashes.
+    Those are the large groups that would fill over half a task, and all above `MAX_ORDINARY_ROWS`.
+    Sizes are estimated from a thin sample of the key columns. If there are too many such groups to
+    name, all groups count as crowded.
     """
-    if _reads_little(rows):
-        return None
-    most = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     fraction = min(1.0, _SAMPLED_ROWS_AT_MINIMUM / MIN_CROWDED_ROWS)
     fingerprint = F.xxhash64(*keys)
     # The rollup adds the size of the whole sample as a row without a fingerprint.
@@ -52,12 +44,15 @@ def find_crowded(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         .count()
         .filter(F.col("count") >= MIN_CROWDED_ROWS * fraction)
         .orderBy(F.desc("count"))
-        .take(most + 1)
+        .take(_MOST_NAMED_GROUPS + 1)
     )
     sizes = dict(largest)
-    total = sizes.pop(None, 0)
-    crowded = [group for group, size in sizes.items() if size * most > total]
-    return fingerprint.isin(crowded) if crowded else None
+    limit = min(sizes.pop(None, 0) / (2 * tasks), MAX_ORDINARY_ROWS * fraction)
+    crowded = [str(group) for group, size in sizes.items() if size > limit]
+    if len(crowded) == _MOST_NAMED_GROUPS:
+        return F.lit(True)
+    columns = ", ".join(f"`{key}`" for key in keys)
+    return F.expr(f"xxhash64({columns}) IN ({', '.join(crowded)})") if crowded else None
 
 
 def _slice(rows: DataFrame, order: Sequence[str]) -> DataFrame:

@@ -52,3 +52,9 @@ def clean_item_months(flagged: DataFrame, settings: Settings = DEFAULTS) -> Data
     """The facts that count towards turnover, with a readable month label."""
     sound = flagged.filter(~F.col("is_price_anom")).drop("is_price_anom")
     return sound.withColumn("year_month", month_label(settings))
+
+
+def screen_prices(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The facts of the listings that pass all screens of price range and category drift."""
+    flagged = price_anomaly_flags(item_price_range(facts, settings), settings)
+    return clean_item_months(flagged, settings)

@@ -21,8 +21,9 @@ def rank_values(
     `weight` counts the value's rows (0 for null), `running` adds the weights up in ascending
     order and `total` is their sum. The aggregates `also` are taken over the value's rows.
     """
-    counts = rows.groupBy(*groups.keys, *within, value).agg(F.count(value).alias("weight"), *also)
-    return groups.running_sum(groups.gather(counts), [value], F.col("weight"), within)
+    by_value = groups.gather(rows).groupBy(*groups.keys, *within, value)
+    counts = by_value.agg(F.count(value).alias("weight"), *also)
+    return groups.running_sum(counts, [value], F.col("weight"), within)
 
 
 def quantile(value: Column, share: float) -> Column:
@@ -36,5 +37,5 @@ def quantile(value: Column, share: float) -> Column:
 
 def medians(rows: DataFrame, groups: Groups, value: str) -> DataFrame:
     """One row per group with the exact median of `value`, under the same name."""
-    ranked = rank_values(groups.gather(rows.select(*groups.keys, value)), groups, value)
+    ranked = rank_values(rows.select(*groups.keys, value), groups, value)
     return ranked.groupBy(*groups.keys).agg(quantile(F.col(value), 0.5).alias(value))

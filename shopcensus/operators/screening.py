@@ -24,14 +24,16 @@ def _score(fails: Column) -> Column:
 
 
 def item_activity_flags(index: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Test each listing for steady activity: not seasonal, and observed in enough months."""
+    """Test each listing for steady activity: not seasonal, and observed in enough months.
+
+    If the seasonal `index` already carries each listing's `variance`, that is not computed again.
+    """
+    figures = [*LISTING, "variance", "c_yearmonth", "average_in_ayear"]
+    listings = index.select(figures).distinct() if "variance" in index.columns else item_statistics(index)
     seasonal = F.col("variance") > settings.max_seasonal_variance
     short_lived = F.col("c_yearmonth") < settings.min_months
-    return item_statistics(index).select(
-        *LISTING,
-        "variance",
-        "c_yearmonth",
-        "average_in_ayear",
+    return listings.select(
+        *figures,
         seasonal.alias("is_seasonal_item"),
         short_lived.alias("is_count_yearmonth_not_app"),
         _score(seasonal).alias("score_seasonal_item"),
@@ -81,7 +83,7 @@ def listing_variants(
     selling = clean_sales.select(*LISTING).distinct()
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        variants = part.repartition(*LISTING).distinct().join(selling, LISTING)
+        variants = part.distinct().join(selling, LISTING)
         return _with_title_count(with_category_counts(variants))
 
     def across_tasks(part: DataFrame) -> DataFrame:
@@ -107,6 +109,12 @@ def recycled_listing_flags(variants: DataFrame, settings: Settings = DEFAULTS) -
     )
 
 
+def listing_votes(recycled: DataFrame) -> DataFrame:
+    """The flags of each listing's variants as one row, which is all that later screens need."""
+    votes = F.sum("score_item_ganti2").alias("score_item_ganti2")
+    return recycled.groupBy(*LISTING, "is_items_not_unique").agg(votes)
+
+
 def shop_identity_score(recycled: DataFrame) -> DataFrame:
     """Let every variant vote on its shop. A tie fails."""
     votes = F.sum("score_item_ganti2")
@@ -138,14 +146,18 @@ def active_items(shops: DataFrame, activity: DataFrame, recycled: DataFrame) ->
 
 
 def active_item_months(
-    clean_sales: DataFrame, items: DataFrame, settings: Settings = DEFAULTS
+    clean_sales: DataFrame, items: DataFrame, listings: Groups, settings: Settings = DEFAULTS
 ) -> DataFrame:
     """The distinct monthly facts of active listings in the reporting period.
 
-    One shuffle by listing serves this step and the price screens after it. However often a listing
-    was scraped, its rows are by now bounded by its months and categories.
+    For ordinary `listings`, one shuffle serves this step and the price screens after it. The copies
+    of a crowded one's rows are removed where they lie, before anything gathers the listing.
     """
     facts = clean_sales.filter(known(*LISTING) & in_period(settings)).select(
         *LISTING, *CATEGORY, "yearmonth", "price", "m_sold_adj_final", "omset"
     )
-    return facts.repartition(*LISTING).distinct().join(items, LISTING)
+    return listings.split(
+        facts,
+        lambda part: part.repartition(*LISTING).distinct().join(items, LISTING),
+        lambda part: lookup(part.distinct(), items, LISTING, "left_semi"),
+    )

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopcensus.columns import LISTING
 from shopcensus.operators import (
     directory,
     gaps,
@@ -22,6 +24,9 @@ from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import Inputs
 from shopcensus.sources.scratch import materialize
 
+# Independent stages may be stored from several threads.
+_STORED_LOCK = Lock()
+
 
 class Census:
     """The tables of one run, as properties that build only what they depend on.
@@ -45,7 +50,8 @@ class Census:
         if not isinstance(getattr(type(self), table, None), cached_property):
             raise ValueError(f"the census has no table {table!r}")
         setattr(self, table, rows)
-        self._stored |= {table}
+        with _STORED_LOCK:
+            self._stored |= {table}
 
     def stored(self, table: str) -> DataFrame:
         """A table that is cheap to read many times: it is computed now, unless it has been.
@@ -65,6 +71,11 @@ class Census:
             return rollup.item_groups(self.monthly_sales)
         return rollup.item_groups(self.inputs.snapshots)
 
+    @property
+    def listings(self) -> Groups:
+        """Which listings are crowded: those of the crowded item ids."""
+        return Groups(LISTING, self.items.crowded)
+
     @cached_property
     def monthly_rollup(self) -> DataFrame:
         return rollup.roll_up(rollup.scrape_tallies(self.inputs.snapshots), self.items)
@@ -119,7 +130,9 @@ class Census:
 
     @cached_property
     def item_activity_flags(self) -> DataFrame:
-        return screening.item_activity_flags(self.item_seasonal_index, self.settings)
+        profiled = "item_seasonal_profile" in self._stored
+        index = self.item_seasonal_profile if profiled else self.item_seasonal_index
+        return screening.item_activity_flags(index, self.settings)
 
     @cached_property
     def shop_activity_score(self) -> DataFrame:
@@ -133,9 +146,14 @@ class Census:
     def recycled_listing_flags(self) -> DataFrame:
         return screening.recycled_listing_flags(self.listing_variants, self.settings)
 
+    @cached_property
+    def listing_votes(self) -> DataFrame:
+        return screening.listing_votes(self.recycled_listing_flags)
+
     @cached_property
     def shop_identity_score(self) -> DataFrame:
-        return screening.shop_identity_score(self.recycled_listing_flags)
+        voted = "listing_votes" in self._stored
+        return screening.shop_identity_score(self.listing_votes if voted else self.recycled_listing_flags)
 
     @cached_property
     def active_shops(self) -> DataFrame:
@@ -144,12 +162,15 @@ class Census:
     @cached_property
     def active_items(self) -> DataFrame:
         activity = self.stored("item_activity_flags")
-        recycled = self.stored("recycled_listing_flags")
+        flagged = "recycled_listing_flags" in self._stored
+        recycled = self.recycled_listing_flags if flagged else self.stored("listing_votes")
         return screening.active_items(self.active_shops, activity, recycled)
 
     @cached_property
     def active_item_months(self) -> DataFrame:
-        return screening.active_item_months(self.outlier_filter, self.active_items, self.settings)
+        return screening.active_item_months(
+            self.outlier_filter, self.active_items, self.listings, self.settings
+        )
 
     # Profiling revenue and prices.
 
@@ -189,9 +210,7 @@ class Census:
         """`clean_item_months` without the shop variance, which costs a join and screens nothing."""
         if "clean_item_months" in self._stored:
             return self.clean_item_months.drop("variance")
-        ranged = prices.item_price_range(self.active_item_months, self.settings)
-        flagged = prices.price_anomaly_flags(ranged, self.settings)
-        return prices.clean_item_months(flagged, self.settings)
+        return prices.screen_prices(self.active_item_months, self.settings)
 
     @cached_property
     def shop_turnover(self) -> DataFrame:

@@ -19,7 +19,7 @@ def monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
 def gap_spine(spark: SparkSession, folder: str) -> DataFrame:
     """The observed months of every listing, with a placeholder for the missed month."""
     census = Census.of(spark, folder)
-    return gaps.gap_spine(census.monthly_sales, census.settings.gap_month)
+    return gaps.gap_spine(census.monthly_sales, census.items, census.settings.gap_month)
 
 
 def gap_month_impute(spark: SparkSession, folder: str) -> DataFrame:

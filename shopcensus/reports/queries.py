@@ -83,5 +83,4 @@ def business_directory(spark: SparkSession, folder: str) -> DataFrame:
 def relisting_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop, the revenue left out only because its products moved to new item ids."""
     census = Census.of(spark, folder)
-    families = relisted_families(census.inputs.catalog)
-    return sizes.relisting_losses(census.outlier_filter, census.item_activity_flags, families)
+    return sizes.relisting_losses(census, relisted_families(census.inputs.catalog))

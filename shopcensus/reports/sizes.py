@@ -5,8 +5,11 @@ from pyspark.sql import functions as F
 
 from shopcensus.columns import LISTING, SHOP
 from shopcensus.functions.dates import first_day
+from shopcensus.operators import prices
 from shopcensus.operators.directory import distinct_shops, size_tier
+from shopcensus.operators.joins import lookup, with_keys_of
 from shopcensus.operators.screening import active_item_months
+from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 
 
@@ -50,17 +53,28 @@ def business_directory(
     )
 
 
-def relisting_losses(
-    clean_sales: DataFrame, activity: DataFrame, families: DataFrame, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Per shop, the even sellers with too few months whose relisted family has enough of them."""
-    brief = activity.filter("is_count_yearmonth_not_app AND NOT is_seasonal_item")
-    lasting = families.filter(
-        (F.col("family_items") > 1) & (F.col("family_months") >= settings.min_months)
+def relisting_losses(census: Census, families: DataFrame) -> DataFrame:
+    """Per shop, the listings that would count if a family's months of clean sales counted together.
+
+    Such a listing has too few months of its own and passes every other screen: it sells evenly, was
+    not recycled, keeps its price and category, and its shop has a profile and passes the identity test.
+    """
+    settings, family = census.settings, [*SHOP, "family_id"]
+    members = families.filter("family_items > 1").select(*LISTING, "family_id")
+    months = census.stored("item_seasonal_index").join(members, LISTING)
+    lasting = months.groupBy(*family).agg(F.count_distinct("yearmonth").alias("months"))
+    relisted = lookup(members, lasting.filter(F.col("months") >= settings.min_months), family, "left_semi")
+    lost = (
+        census.item_activity_flags.filter("is_count_yearmonth_not_app AND NOT is_seasonal_item")
+        .select(*LISTING)
+        .join(relisted, LISTING, "left_semi")
+        .join(census.stored("listing_votes").filter("NOT is_items_not_unique"), LISTING, "left_semi")
     )
-    lost = brief.select(*LISTING).join(lasting, LISTING, "left_semi")
+    for shops in (census.shop_identity_score.filter("NOT is_parameter_3_not_inc"), census.inputs.profiles):
+        lost = with_keys_of(lost, shops, SHOP)
+    facts = active_item_months(census.outlier_filter, lost, census.listings, settings)
     return (
-        active_item_months(clean_sales, lost, settings)
+        prices.screen_prices(facts, settings)
         .groupBy(*SHOP)
         .agg(F.count_distinct("item_id").alias("listings"), F.sum("omset").alias("revenue"))
     )

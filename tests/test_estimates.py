@@ -109,13 +109,13 @@ def test_a_gap_in_december_is_filled_from_january(spark):
 
 def test_a_month_with_two_categories_fills_four_slots(spark):
     census = census_of(spark, scrape("2020-03-01", 1, 1), scrape("2020-03-09", 1, 2, sub_name="X"))
-    spine = gaps.gap_spine(census.monthly_sales, "202008")
+    spine = gaps.gap_spine(census.monthly_sales, census.items, "202008")
     assert values(spine, "yearmonth") == ["202003"] * 4 + ["202008"]
 
 
 def test_an_estimate_without_a_shop_loses_all_its_keys(spark):
     census = census_of(spark, scrape("2020-03-01", 6, 6, shop_id=None))
-    spine = gaps.gap_spine(census.monthly_sales, "202008")
+    spine = gaps.gap_spine(census.monthly_sales, census.items, "202008")
     assert values(spine, "item_id", "yearmonth", "m_sold") == [
         (None, None, 6),
         (1, "202003", None),

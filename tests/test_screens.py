@@ -3,7 +3,9 @@
 import pytest
 
 from shopcensus import Settings
+from shopcensus.columns import LISTING
 from shopcensus.operators import directory, prices, revenue, screening, seasonality
+from shopcensus.operators.groups import Groups
 from shopcensus.sources import schemas
 from tests.rows import FACTS, entry, table, values
 
@@ -75,7 +77,8 @@ def test_an_active_shop_whose_steady_listing_is_recycled_has_no_facts(spark):
     )
     items = screening.active_items(shops, activity, recycled)
     assert values(items, "shop_id", "item_id") == [(1, None)]
-    assert screening.active_item_months(sales_of(spark, {1: [1], None: [1]}), items).isEmpty()
+    sales = sales_of(spark, {1: [1], None: [1]})
+    assert screening.active_item_months(sales, items, Groups(LISTING)).isEmpty()
 
 
 def test_price_ranges_are_kept_flagged_or_dropped(spark):

@@ -1,6 +1,7 @@
 """Hot keys: they are found, they are spread over tasks, and they change no result."""
 
 import random
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -9,8 +10,9 @@ from pyspark.sql import functions as F
 
 from shopcensus import Census
 from shopcensus.cli import named_queries
-from shopcensus.columns import CATEGORY, ITEM
+from shopcensus.columns import CATEGORY, ITEM, LISTING
 from shopcensus.operators import gaps, rollup, sales, screening
+from shopcensus.operators import groups as grouping
 from shopcensus.operators.groups import Groups, _slice
 from shopcensus.operators.joins import lookup
 from shopcensus.operators.quantiles import quantile, rank_values
@@ -87,6 +89,38 @@ def test_only_a_group_that_would_swamp_a_task_is_crowded(spark):
     assert values(skewed.filter(crowded).distinct(), "key") == [None]
 
 
+def test_a_huge_group_in_a_tiny_file_is_crowded(spark, tmp_path):
+    spark.range(30_000_000).select(F.lit(7).alias("key")).write.parquet(f"{tmp_path}/rows")
+    assert sum(file.stat().st_size for file in tmp_path.glob("rows/*.parquet")) < 2**20
+    assert Groups.measure(spark.read.parquet(f"{tmp_path}/rows"), ["key"]).crowded is not None
+
+
+def test_a_group_above_the_ceiling_is_crowded_however_small_its_share(spark, monkeypatch):
+    rows = spark.range(8_000_000).select(F.expr("if(id < 800000, -1 - id % 2, id % 100) AS key"))
+    monkeypatch.setattr(grouping, "MAX_ORDINARY_ROWS", 200_000)
+    assert values(rows.filter(Groups.measure(rows, ["key"]).crowded).distinct(), "key") == [-2, -1]
+    monkeypatch.setattr(grouping, "_MOST_NAMED_GROUPS", 1)
+    assert rows.filter(~Groups.measure(rows, ["key"]).crowded).isEmpty()
+
+
+def test_no_task_gets_most_rows_of_a_crowded_listing(spark):
+    estimates = spark.range(0, 300, 1, 1).selectExpr(
+        *("1L AS shop_id", "1L AS item_id", "'202003' AS yearmonth"),
+        *(f"string(id) AS {level}" for level in CATEGORY),
+        *(f"1D AS {name}" for name in ("price", "m_sold", "m_sold_adj", "day_1st", "days_m_sold")),
+    )
+    spine = gaps.gap_spine(estimates, Groups.all_crowded(ITEM), "202008")
+    sizes = values(spine.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) == 300 * 300 + 1
+    assert max(sizes) < sum(sizes) / 4
+
+    facts = spine.withColumns({"m_sold_adj_final": F.lit(1.0), "omset": F.lit(1.0)})
+    listing = table(spark, "shop_id long, item_id long", [{}])
+    months = screening.active_item_months(facts, listing, Groups.all_crowded(LISTING))
+    assert not re.search(r"hashpartitioning\(shop_id#\w+, item_id#\w+, \d", physical_plan(months))
+    assert months.count() == 300
+
+
 def test_scrapes_without_a_shop_crowd_the_null_item_id(spark):
     snapshots = spark.range(3_000_000).select(
         F.when(F.col("id") % 3 > 0, 1).alias("shop_id"),
@@ -147,7 +181,7 @@ def test_a_listing_with_very_many_titles_is_counted_without_a_set_of_them(spark)
 
 def test_slicing_changes_no_stage(spark, odd, half_crowded):
     census = Census.of(spark, odd)
-    for stage in ("monthly_sales", "outlier_filter", "listing_variants"):
+    for stage in ("monthly_sales", "outlier_filter", "listing_variants", "active_item_months"):
         assert_same_rows(getattr(census, stage), defined(stage, odd))
 
 
