@@ -8,9 +8,10 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopcensus.jobs.build import build_directory, estimate_sales
+from shopcensus.jobs.build import StaleTableError, build_directory, estimate_sales
 from shopcensus.jobs.crawl_load import load_crawl_lines
 from shopcensus.jobs.export import export_directory
+from shopcensus.jobs.publish import publish_stages
 from shopcensus.jobs.store import update_store
 from shopcensus.session import open_session
 from shopcensus.settings import DEFAULTS, Settings
@@ -81,6 +82,11 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
     changes.groupBy("change").count().show()
 
 
+def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build all stages and publish them as tables of a database in the session's catalog."""
+    publish_stages(Inputs(spark, args.inputs), args.database, args.output, args.settings, args.replace)
+
+
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:
     """Write a stored directory as ranked CSV files per size tier."""
     export_directory(Table(spark, args.table).read(), args.output)
@@ -94,7 +100,8 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Follow a folder of arriving Parquet files with a streaming job."""
-    _STREAMS[args.job](spark, args).start(args.inbox, args.every).awaitTermination()
+    job = _STREAMS[args.job](spark, args)
+    job.start(args.inbox, args.every, args.batch_bytes).awaitTermination()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -117,6 +124,9 @@ _ARGUMENTS = {
     "inbox": {"help": "folder in which Parquet files arrive"},
     "job": {"choices": list(_STREAMS)},
     "--every": {"help": "keep running at an interval like '5 minutes' instead of catching up once"},
+    "--batch-bytes": {"type": int, "help": "work off a backlog in batches of about this size"},
+    "database": {"help": "database that holds the published tables"},
+    "--replace": {"action": "store_true", "help": "move existing tables to the new edition"},
     "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of settings"},
     "--resume": {"action": "store_true", "help": "reuse the stages that a stopped run finished"},
     "--directory-only": {"action": "store_true", "help": "store only the last stage"},
@@ -125,9 +135,10 @@ _COMMANDS = {
     _build: ["inputs", "output", "--settings", "--resume", "--directory-only"],
     _estimate: ["inputs", "output", "--settings", "--resume"],
     _update: ["inputs", "output", "--settings"],
+    _publish: ["inputs", "database", "output", "--settings", "--replace"],
     _export: ["table", "output"],
     _load: ["inputs", "output"],
-    _stream: ["job", "inbox", "output", "--every", "--settings", "--inputs"],
+    _stream: ["job", "inbox", "output", "--every", "--batch-bytes", "--settings", "--inputs"],
     _query: ["name", "inputs", "output"],
 }
 
@@ -153,5 +164,5 @@ def main(argv: Sequence[str] | None = None) -> None:
         parser.error("the coverage job needs --inputs")
     try:
         args.run(SparkSession.getActiveSession() or open_session(), args)
-    except (FileExistsError, FileNotFoundError, SchemaError) as error:
+    except (FileExistsError, FileNotFoundError, SchemaError, StaleTableError) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")

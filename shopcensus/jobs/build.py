@@ -1,6 +1,9 @@
 """Running the census stage by stage, with every stage kept as a table."""
 
+import json
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,16 +18,15 @@ from shopcensus.sources.scratch import short_lived
 from shopcensus.sources.tables import Table
 
 SALES_STAGES = ("monthly_rollup", "monthly_sales", "gap_month_impute", "outlier_filter")
-STAGES = (
-    *SALES_STAGES,
+_ACTIVITY_STAGES = (
     "item_seasonal_index",
     "item_seasonal_variance",
     "item_seasonal_profile",
     "item_activity_flags",
     "shop_activity_score",
-    "listing_variants",
-    "recycled_listing_flags",
-    "shop_identity_score",
+)
+_IDENTITY_STAGES = ("listing_variants", "recycled_listing_flags", "shop_identity_score")
+_SELECTION_STAGES = (
     "active_shops",
     "active_items",
     "active_item_months",
@@ -33,11 +35,21 @@ STAGES = (
     "shop_revenue_variance",
     "item_price_range",
     "price_anomaly_flags",
-    "shop_revenue_volatility",
-    "clean_item_months",
-    "shop_directory",
 )
-_PARTITIONING = {"outlier_filter": ["yearmonth"]}
+# Phases follow each other. The branches of one phase need nothing of each other.
+_PHASES = (
+    (SALES_STAGES,),
+    (_ACTIVITY_STAGES, _IDENTITY_STAGES),
+    (_SELECTION_STAGES,),
+    (("shop_revenue_volatility",), ("clean_item_months", "shop_directory")),
+)
+STAGES = tuple(stage for phase in _PHASES for branch in phase for stage in branch)
+_FIRST_READERS = dict(zip(CENSUS_INPUTS, ("monthly_rollup", "listing_variants", "shop_directory")))
+_PARTITIONING = {"outlier_filter": "yearmonth"}
+
+
+class StaleTableError(ValueError):
+    """A stored table was made with other settings or from other inputs than the present run's."""
 
 
 @dataclass(frozen=True)
@@ -49,36 +61,55 @@ class StoredStage:
     reused: bool
 
 
+def _inputs_of(stage: str) -> list[str]:
+    earlier = STAGES[: STAGES.index(stage) + 1]
+    return [name for name, reader in _FIRST_READERS.items() if reader in earlier]
+
+
 def store_stages(
-    census: Census, output: str, stages: Sequence[str] = STAGES, resume: bool = False
+    census: Census,
+    output: str,
+    stages: Sequence[str] = STAGES,
+    resume: bool = False,
+    partitioned: bool = True,
 ) -> list[StoredStage]:
     """Store each stage as the table `<output>/<stage>`, from which the later ones then read.
 
     A finished table is never written again. It stops the job before anything is written, unless
-    `resume` is set and it was built with the same settings. What a stopped run left unfinished is
-    ignored and built anew.
+    `resume` is set and it was built with the same settings from the same input rows. What a stopped
+    run left unfinished is ignored and built anew. The clean sales are `partitioned` by month.
     """
-    spark = census.inputs.spark
+    spark, layouts = census.inputs.spark, _PARTITIONING if partitioned else {}
     tables = {
-        stage: Table(spark, f"{output}/{stage}", partition_by=_PARTITIONING.get(stage, []))
-        for stage in stages
+        stage: Table(spark, f"{output}/{stage}", partition_by=layouts.get(stage)) for stage in stages
     }
     finished = [stage for stage, table in tables.items() if table.exists()]
     if finished and not resume:
         raise FileExistsError(f"{output} already holds {', '.join(finished)}")
-    for stage in finished:
-        if Settings.from_json(tables[stage].note()) != census.settings:
-            raise ValueError(f"{tables[stage].path} was built with other settings")
-
-    stored = []
-    for stage, table in tables.items():
-        if stage in finished:
-            rows = table.read()
-        else:
-            rows = table.create(getattr(census, stage), note=census.settings.to_json())
-        census.use_stored(stage, rows)
-        stored.append(StoredStage(stage, rows, reused=stage in finished))
-    return stored
+
+    def origin(stage: str) -> dict[str, str]:
+        rows = {name: fingerprints[name].result() for name in _inputs_of(stage)}
+        return {"settings": census.settings.to_json(), **rows}
+
+    def store(branch: Sequence[str]) -> None:
+        for stage in branch:
+            if stage in finished:
+                census.use_stored(stage, tables[stage].read())
+            elif stage in tables:
+                rows = tables[stage].create(getattr(census, stage), json.dumps(origin(stage)))
+                census.use_stored(stage, rows)
+
+    with ThreadPoolExecutor() as pool:
+        needed = {name for stage in stages for name in _inputs_of(stage)}
+        fingerprints = {name: pool.submit(census.inputs.fingerprint, name) for name in needed}
+        for stage in finished:
+            noted = json.loads(tables[stage].note())
+            if changed := [name for name, value in origin(stage).items() if noted[name] != value]:
+                raise StaleTableError(f"{tables[stage].path} was built with other {changed[0]}")
+        for phase in _PHASES:
+            for branch in [pool.submit(copy_context().run, store, branch) for branch in phase]:
+                branch.result()
+    return [StoredStage(stage, getattr(census, stage), stage in finished) for stage in stages]
 
 
 def build_directory(

@@ -7,11 +7,14 @@ it was applied. So a job that was stopped is simply run again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcensus.columns import ITEM, MONTHLY_ROW, SCRAPE, SHOP
+from shopcensus.columns import ITEM, LISTING_MONTH, MONTHLY_ROW, SCRAPE, SHOP
+from shopcensus.functions.dates import scrape_month
 from shopcensus.functions.logic import first_label, known
 from shopcensus.operators import rollup, sales
+from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup, side_by_side, with_keys_of, without_keys_of
 from shopcensus.settings import DEFAULTS, Settings
+from shopcensus.sources.pruning import in_months_of
 from shopcensus.sources.scratch import materialize
 from shopcensus.sources.tables import Table, append_new
 
@@ -20,8 +23,8 @@ _TURNOVER_NOISE = 1e-9
 
 
 def snapshot_table(spark: SparkSession, store: str) -> Table:
-    """All scrapes so far. A delivery replaces a scrape as a whole."""
-    return Table(spark, f"{store}/listing_snapshots", key=SCRAPE)
+    """All scrapes so far, by month. A delivery replaces a scrape as a whole."""
+    return Table(spark, f"{store}/listing_snapshots", key=SCRAPE, partition_by=scrape_month())
 
 
 def sales_table(spark: SparkSession, store: str) -> Table:
@@ -44,19 +47,46 @@ def with_delivery(snapshots: DataFrame, delivery: DataFrame) -> DataFrame:
     return without_keys_of(snapshots, accepted, SCRAPE).unionByName(accepted)
 
 
-def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
+def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
     """Replace or add the delivered scrapes, and set aside rows that lack a listing or a time.
 
-    Returns the table as read back, with each row's `origin`: 'stored', 'replaced' or 'inserted'.
+    Only files that hold a replaced scrape are written again. Returns the accepted rows.
     """
-    before = table.read()
     append_new(delivery.filter(~known(*SCRAPE)), quarantine, key=delivery.columns)
-    scrapes = table.upsert(_accepted(delivery)).select(*SCRAPE)
+    return table.upsert(_accepted(delivery))
+
+
+def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
+    """Store a delivery, and return the table as read back with each row's `origin`.
+
+    That is 'stored', 'replaced' or 'inserted'. Only files near a delivered scrape are joined.
+    """
+    before = table.near(delivery.filter(known(*SCRAPE)))
+    scrapes = store_delivery(table, delivery, quarantine).select(*SCRAPE)
     replaced = with_keys_of(before, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
     origins = side_by_side(SCRAPE, scrapes, replaced).select(
         *SCRAPE, first_label({"replaced": F.col("replaced")}, "inserted").alias("origin")
     )
-    return lookup(table.read(), origins, SCRAPE).fillna({"origin": "stored"})
+    touched, untouched = table.split(scrapes)
+    merged = lookup(touched, origins, SCRAPE).unionByName(untouched, allowMissingColumns=True)
+    return merged.fillna({"origin": "stored"})
+
+
+def revise_sales(
+    table: Table, rolled_up: DataFrame, touched: DataFrame, settings: Settings = DEFAULTS
+) -> tuple[DataFrame, DataFrame]:
+    """Store new estimates for the item ids of the `touched` listing-months; return old and new.
+
+    `rolled_up` is the new rollup of those listing-months. The other months of each series are taken
+    from the stored estimates, so their scrapes are not needed.
+    """
+    if table.exists():
+        old = materialize(table.matching(touched), "old_sales")
+    else:
+        old = sales.monthly_sales(rolled_up.limit(0), Groups(ITEM), settings)
+    series = rolled_up.unionByName(without_keys_of(old.select(rolled_up.columns), touched, LISTING_MONTH))
+    items = Groups.measure(old.select(*ITEM).union(touched.select(*ITEM)), ITEM)
+    return old, table.upsert(sales.monthly_sales(series, items, settings), remove=touched)
 
 
 def refresh_monthly_sales(
@@ -64,15 +94,15 @@ def refresh_monthly_sales(
 ) -> DataFrame:
     """Estimate the delivered item ids again and store them; return the estimates that changed.
 
-    `snapshots` may be taken before or after the delivery was merged into it.
+    Of `snapshots`, only the delivered listings' scrapes in the delivered months are needed. They
+    may be taken before or after the delivery was merged into them.
     """
-    delivered = delivery.filter(known(*SCRAPE))
-    history = with_delivery(with_keys_of(snapshots, delivered, ITEM), delivered)
-    items = rollup.item_groups(snapshots.unionByName(delivered))
-    months = rollup.roll_up(rollup.scrape_tallies(history), items)
-    old = with_keys_of(table.read(), delivered, ITEM)
-    new = table.upsert(sales.monthly_sales(months, items, settings), remove=delivered)
-    return sales_changes(old, new)
+    delivered = delivery.filter(known(*SCRAPE)).withColumn("yearmonth", scrape_month())
+    in_months = snapshots.withColumn("yearmonth", scrape_month()).filter(in_months_of(delivered))
+    scrapes = with_delivery(with_keys_of(in_months, delivered, LISTING_MONTH), delivered)
+    tallies = materialize(rollup.scrape_tallies(scrapes), "tallies")
+    rolled_up = rollup.roll_up(tallies, Groups.measure(tallies, ITEM))
+    return sales_changes(*revise_sales(table, rolled_up, delivered, settings))
 
 
 def sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -94,16 +124,22 @@ def sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     return changes.filter(known("change"))
 
 
+def store_directory(table: Table, directory: DataFrame) -> None:
+    """Make the published table equal `directory`, replacing only the shops that differ."""
+    signed = table.read().withColumn("copies", F.lit(-1)).unionByName(directory.withColumn("copies", F.lit(1)))
+    gains = signed.groupBy(*directory.columns).agg(F.sum("copies").alias("gain"))
+    differing = materialize(gains.filter("gain != 0").select(*SHOP), "changed_shops")
+    table.upsert(with_keys_of(directory, differing, SHOP), remove=differing)
+
+
 def refresh_directory(table: Table, directory: DataFrame) -> DataFrame:
-    """Make the published table equal `directory`, rewriting only the shops that differ.
+    """Publish a new `directory`, and return what happened to each shop.
 
-    `directory` has to be computed in full, because late scrapes move the category fences and so
-    can change any shop. Returns what happened to each shop.
+    It has to be computed in full, because late scrapes move the category fences and so can change
+    any shop.
     """
-    old, new = table.read(), materialize(directory, "new_directory")
-    signed = old.withColumn("copies", F.lit(-1)).unionByName(new.withColumn("copies", F.lit(1)))
-    differing = signed.groupBy(*new.columns).agg(F.sum("copies").alias("gain")).filter("gain != 0")
-    table.upsert(with_keys_of(new, differing, SHOP), remove=differing)
+    old = table.read()
+    store_directory(table, materialize(directory, "new_directory"))
     return directory_changes(old, table.read())
 
 

@@ -1,8 +1,11 @@
 """Trial runs of the jobs: each reads the inputs in a folder and writes to scratch space."""
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from shopcensus.jobs import build, crawl_load, deliveries, export, profiles
+from shopcensus.jobs import build, crawl_load, deliveries, export, profiles, publish
 from shopcensus.jobs.store import update_store
 from shopcensus.plans.census import Census
 from shopcensus.settings import Settings
@@ -46,6 +49,21 @@ def sales_estimate_job(spark: SparkSession, folder: str) -> DataFrame:
     return build.estimate_sales(Inputs(spark, folder), scratch_path(spark, "sales"))
 
 
+def stage_table_publish(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the stages, replace them after the delivery, and return the sizes of both editions.
+
+    A second session measures them, knowing only the database's name.
+    """
+    inputs, database = Inputs(spark, folder), f"census_{uuid4().hex[:12]}"
+    merged = deliveries.with_delivery(inputs.snapshots, inputs.delivery)
+    output, sizes = scratch_path(spark, "published"), scratch_path(spark, "sizes")
+    for edition, sources in enumerate([inputs, Inputs(spark, folder, listing_snapshots=merged)], 1):
+        publish.publish_stages(sources, database, output, replace=edition > 1)
+        measured = publish.published_sizes(spark.newSession(), database)
+        measured.select(F.lit(edition).alias("edition"), "*").write.mode("append").parquet(sizes)
+    return spark.read.parquet(sizes)
+
+
 def directory_export(spark: SparkSession, folder: str) -> DataFrame:
     """Write the ranked directory as CSV files per size tier and return them as read back."""
     directory = Census.of(spark, folder).stored("shop_directory")

@@ -1,12 +1,20 @@
 """The recurring job: take a delivery all the way from the snapshots to the published directory."""
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame
 
+from shopcensus.columns import LISTING, SCRAPE
+from shopcensus.functions.logic import known
 from shopcensus.jobs import deliveries, profiles
+from shopcensus.jobs.build import StaleTableError
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
-from shopcensus.sources.scratch import short_lived
+from shopcensus.sources.scratch import materialize, short_lived
+from shopcensus.sources.tables import Table
+
+_UPDATE_INPUTS = ("snapshot_delivery", "profile_recrawls", "listing_catalog")
 
 
 def _stored_census(inputs: Inputs, store: str, settings: Settings) -> Census:
@@ -24,7 +32,10 @@ def _stored_census(inputs: Inputs, store: str, settings: Settings) -> Census:
 
 
 def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> None:
-    """Create those of the store's snapshot, sales, profile and directory tables that it lacks."""
+    """Create those of the store's snapshot, sales, profile and directory tables that it lacks.
+
+    A store keeps its settings for good, since an update estimates only some items again.
+    """
     inputs.check(*CENSUS_INPUTS)
     first_rows = {
         deliveries.snapshot_table: lambda: inputs.snapshots,
@@ -36,25 +47,34 @@ def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Non
         table = table_in(inputs.spark, store)
         if not table.exists():
             with short_lived(inputs.spark):
-                table.create(rows())
+                table.create(rows(), note=settings.to_json())
+        elif Settings.from_json(table.note()) != settings:
+            raise StaleTableError(f"{table.path} was built with other settings")
 
 
 def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Apply the delivery and the recrawls to all tables, and return what happened to each shop.
 
-    A new store is filled from the other inputs first. A stopped run is simply repeated.
+    A new store is filled from the other inputs first. A stopped run is simply repeated. The report
+    is kept in `<store>/changes` before the directory changes, so a repeated run returns it again.
     """
-    inputs.check("snapshot_delivery", "profile_recrawls")
+    inputs.check(*_UPDATE_INPUTS)
     fill_store(inputs, store, settings)
     spark, delivery = inputs.spark, inputs.delivery
+    update = sha256(" ".join(map(inputs.fingerprint, _UPDATE_INPUTS)).encode()).hexdigest()[:16]
+    report = Table(spark, f"{store}/changes/{update}")
 
-    snapshots = deliveries.snapshot_table(spark, store)
-    sales = deliveries.sales_table(spark, store)
-    deliveries.refresh_monthly_sales(sales, snapshots.read(), delivery, settings)
-    deliveries.merge_delivery(snapshots, delivery, f"{store}/quarantine/snapshots")
-    profiles.upsert_profiles(
-        profiles.profile_table(spark, store), inputs.recrawls, f"{store}/quarantine/profiles"
-    )
     with short_lived(spark):
-        directory = _stored_census(inputs, store, settings).shop_directory
-        return deliveries.refresh_directory(deliveries.directory_table(spark, store), directory)
+        snapshots = deliveries.snapshot_table(spark, store)
+        touched = snapshots.near(delivery.filter(known(*SCRAPE)), by=LISTING)
+        deliveries.refresh_monthly_sales(deliveries.sales_table(spark, store), touched, delivery, settings)
+        deliveries.store_delivery(snapshots, delivery, f"{store}/quarantine/snapshots")
+        profiles.upsert_profiles(
+            profiles.profile_table(spark, store), inputs.recrawls, f"{store}/quarantine/profiles"
+        )
+        published = deliveries.directory_table(spark, store)
+        directory = materialize(_stored_census(inputs, store, settings).shop_directory, "directory")
+        if not report.exists():
+            report.create(deliveries.directory_changes(published.read(), directory))
+        deliveries.store_directory(published, directory)
+    return report.read()

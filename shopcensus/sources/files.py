@@ -39,16 +39,17 @@ class Files:
             stream.close()
         self.rename(draft, path)
 
+    def remove(self, path: str) -> None:
+        """Remove a file or folder, which the caller must itself have made in this run."""
+        self._system.delete(self._path(path), True)
+
     def rename(self, source: str, target: str) -> None:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not rename {source} to {target}")
 
 
 class OwnFolder(Files):
-    """A new folder with a random name under `parent`: the only thing the library ever removes.
-
-    It goes when the application ends, if not before.
-    """
+    """A new folder with a random name under `parent`. It goes when the application ends at the latest."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)
@@ -57,6 +58,6 @@ class OwnFolder(Files):
         self._system.mkdirs(self._made)
         self._system.deleteOnExit(self._made)
 
-    def remove(self) -> None:
-        self._system.delete(self._made, True)
+    def free(self) -> None:
+        self.remove(self.path)
         self._system.cancelDeleteOnExit(self._made)

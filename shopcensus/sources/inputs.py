@@ -1,6 +1,7 @@
 """The scraper's tables, checked against their declared schemas."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopcensus.sources import schemas
@@ -64,6 +65,15 @@ class Inputs:
         for name in names:
             self.table(name)
 
+    def fingerprint(self, name: str) -> str:
+        """A digest of a table's rows, wherever and in whichever order they lie. It costs a scan."""
+        rows = self.table(name)
+        # Hashing skips nulls, so which values are missing is hashed too.
+        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
+        sums = F.count("*"), F.bit_xor("digest"), F.sum(F.shiftright("digest", 44))
+        totals = rows.select(digest.alias("digest")).agg(*sums).first()
+        return "-".join(f"{(total or 0) % 2**64:x}" for total in totals)
+
     @property
     def snapshots(self) -> DataFrame:
         """One row per scrape of a listing, with its sales counters and price."""

@@ -42,7 +42,7 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _BLOCK_FOLDER.reset(outer)
-        folder.remove()
+        folder.free()
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

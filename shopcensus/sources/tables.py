@@ -1,40 +1,59 @@
 """Stored Parquet tables that a stopped job cannot leave half changed.
 
-Nothing here overwrites or removes a file. A `Table` changes by gaining a numbered folder, which
-counts only once its manifest is there, so readers see the state before a write or after it.
+A write puts its files into a new numbered folder, and counts only once a manifest lists them beside
+the earlier files that remain. So readers see the state before a write or after it.
 """
 
 import json
 import secrets
+from collections import deque
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from shopcensus.operators.joins import lookup, union_all, with_keys_of, without_keys_of
+from shopcensus.operators.joins import union_all, with_keys_of, without_keys_of
 from shopcensus.sources.files import Files
+from shopcensus.sources.scratch import materialize
 
-MAX_PENDING_CHANGES = 32
-_MANIFEST = "_manifest.json"
-_PREFIX = "version="
+# How many of its latest versions a long-running writer leaves to readers that are still at work.
+KEPT_VERSIONS = 3
+_AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
 
 
-@dataclass(frozen=True)
-class _Version:
+class _Part(NamedTuple):
+    """A file with its partition and, per key column, its least and greatest value and any null.
+
+    A table without a key lists whole folders instead.
+    """
+
+    path: str
+    partition: str | None = None
+    extents: dict[str, list] | None = None
+
+    @property
+    def folder(self) -> str:
+        return self.path.partition("/")[0]
+
+
+class _Version(NamedTuple):
     number: int
-    is_whole: bool
     schema: dict
     key: list[str]
-    partition_by: list[str]
     note: str
+    parts: list[_Part]
+
+
+def _meet(one: Sequence, other: Sequence) -> bool:
+    (low, high, has_null), (other_low, other_high, other_null) = one, other
+    overlap = None not in (low, other_low) and low <= other_high and other_low <= high
+    return overlap or (has_null and other_null)
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
-    if partition_by:
-        # Few, evenly sized files per partition, however uneven the partitions are.
-        rows = rows.hint("rebalance", *partition_by)
     # Under the default attempt id, Hadoop would also commit the tasks of an earlier, killed append.
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer.mode(mode).partitionBy(*partition_by).parquet(path)
@@ -43,9 +62,9 @@ def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -
 class Table:
     """A table at `path`, for one writer at a time. Readers need nothing but the path.
 
-    A version holds either the whole table or just a change to it, so an update costs what it
-    changes. Reading applies the changes, and once there are many they are folded into a new whole
-    version.
+    Reading is a plain scan. Files are split by `partition_by`, a column or expression that the
+    key determines, and sorted by the key. So a lookup opens only the files near its keys, and an
+    update rewrites only those that hold one.
     """
 
     def __init__(
@@ -53,145 +72,208 @@ class Table:
         spark: SparkSession,
         path: str,
         key: Sequence[str] = (),
-        partition_by: Sequence[str] = (),
+        partition_by: str | Column | None = None,
     ):
         self.path = path
         self._spark = spark
         self._key = list(key)
-        self._partition_by = list(partition_by)
         self._files = Files(spark, path)
+        self._partitioning = {} if partition_by is None else {"period": partition_by}
+        if isinstance(partition_by, str):
+            self._partitioning = {partition_by: F.col(partition_by)}
+        self._own_versions: deque[_Version] = deque()
+        self._own_parts: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._versions())
+        return self._latest() is not None
 
     def note(self) -> str:
-        """What the latest writer noted about its version."""
-        return self._existing_versions()[-1].note
+        """What the table's creator, or its latest append, noted."""
+        return self._current().note
 
     def read(self) -> DataFrame:
         """The rows as they are now. Later writes do not affect the DataFrame."""
-        whole, *changes = self._existing_versions()
-        rows = self._scan([whole]).drop("version")
-        if not changes:
-            return rows
-        changed = self._scan(changes)
-        if not whole.key:
-            return rows.unionByName(changed.drop("version"))
-        latest = changed.groupBy(*whole.key).agg(F.max("version").alias("version"))
-        if len(changes) > 1:
-            changed = lookup(changed, latest, [*whole.key, "version"], "left_semi")
-        current = changed.filter(~F.col("_removed")).select(rows.columns)
-        return lookup(rows, latest, whole.key, "left_anti").unionByName(current)
+        version = self._current()
+        return self._scan(version, version.parts)
+
+    def plain_folder(self) -> str:
+        """The ordinary Parquet folder with just the rows of a table that was never changed."""
+        version = self._current()
+        if any(part.folder != _folder(version.number) for part in version.parts):
+            raise ValueError(f"{self.path} lies in several folders")
+        return f"{self.path}/{_folder(version.number)}"
+
+    def split(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that `near` opens, and all other rows."""
+        version = self._current()
+        near = self._parts_near(version, keys, self._key)
+        return self._scan(version, near), self._scan(version, _except(version.parts, near))
+
+    def near(self, keys: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the files in the partitions of `keys` that may hold their key, or `by` of it."""
+        version = self._current()
+        return self._scan(version, self._parts_near(version, keys, by or self._key))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key occurs in `keys`."""
+        return with_keys_of(self.near(keys), keys, self._key)
 
     def create(self, rows: DataFrame, note: str = "") -> DataFrame:
         """Store a new table and return it as read back. Fails if there is one already."""
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
-        return self._add_version(rows, is_whole=True, note=note)
+        return self._add_version(None, rows, [], note)
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """In one step, drop all rows with a key in `remove` or `rows`, and add `rows`.
 
-        Several rows may share a key, and null is a key like any other. Returns `rows` as stored.
+        Several rows may share a key, and null is a key like any other. Returns a copy of `rows`.
         """
         if not self._key:
             raise ValueError("an upsert needs a key")
-        if not self._prepare_change():
-            return self.create(rows)
-        change = rows.withColumn("_removed", F.lit(False))
-        if remove is not None:
-            removed = remove.select(*self._key).distinct().withColumn("_removed", F.lit(True))
-            change = union_all([change, removed])
-        stored = self._add_version(change, is_whole=False)
-        return stored.filter(~F.col("_removed")).drop("_removed")
+        rows, version = materialize(rows, "upserted"), self._latest()
+        keys = union_all(side.select(self._key) for side in (rows, remove) if side is not None)
+        holding = self._parts_holding(version, keys) if version else []
+        survivors = [without_keys_of(self._scan(version, holding), keys, self._key)] if holding else []
+        self._add_version(version, union_all([rows, *survivors]), holding, version.note if version else "")
+        return rows
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a stream's batch, unless it is the one added last. Returns the batch as stored."""
-        if self._key:
-            raise ValueError("a table with a key changes by upsert")
-        note = f"batch {batch_id}"
-        latest = self._versions()[-1:]
-        if latest and latest[0].note == note:
-            return self._scan(latest).drop("version")
-        return self._add_version(rows, is_whole=not self._prepare_change(), note=note)
-
-    def compact(self) -> None:
-        """Fold all changes into a whole version: one plain Parquet folder."""
-        latest = self._existing_versions()[-1]
-        writer = Table(self._spark, self.path, latest.key, latest.partition_by)
-        writer._add_version(self.read(), is_whole=True, note=latest.note)
+        note, version = f"batch {batch_id}", self._latest()
+        if version and version.note == note:
+            return self._added_rows(version)
+        return self._add_version(version, rows, [], note)
+
+    def retire(self) -> None:
+        """Remove what this very object wrote and none of its last `KEPT_VERSIONS` still lists."""
+        while len(self._own_versions) > KEPT_VERSIONS:
+            self._files.remove(self._manifest(self._own_versions.popleft().number))
+        listed = {part.path for version in self._own_versions for part in version.parts}
+        for folder, paths in list(self._own_parts.items()):
+            for path in paths - listed if paths & listed else [folder]:
+                self._files.remove(f"{self.path}/{path}")
+            paths &= listed
+            if not paths:
+                del self._own_parts[folder]
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned versions, which can go once no reader still uses them."""
-        needed = [version.number for version in self._existing_versions()]
-        earlier = (number for number in self._numbers() if number < needed[-1])
-        return [self._folder(number) for number in earlier if number not in needed]
-
-    def _prepare_change(self) -> bool:
-        """Make room for one more change; False if there is no table to change yet."""
-        versions = self._versions()
-        if versions and versions[0].key != self._key:
-            raise ValueError(f"{self.path} has the key {versions[0].key}, not {self._key}")
-        if len(versions) > MAX_PENDING_CHANGES:
-            self.compact()
-        return bool(versions)
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{_PREFIX}{number}"
-
-    def _numbers(self) -> list[int]:
-        names = self._files.names_in(self.path)
-        return sorted(int(name.removeprefix(_PREFIX)) for name in names if name.startswith(_PREFIX))
-
-    def _versions(self) -> list[_Version]:
-        """The latest finished whole version and the finished changes after it, in order."""
-        versions = []
-        for number in reversed(self._numbers()):
-            manifest = f"{self._folder(number)}/{_MANIFEST}"
-            if self._files.exists(manifest):
-                versions.insert(0, _Version(**json.loads(self._files.read_text(manifest))))
-                if versions[0].is_whole:
-                    break
-        return versions
-
-    def _existing_versions(self) -> list[_Version]:
-        if versions := self._versions():
-            return versions
+        """Superseded and abandoned folders, which can go once no reader still uses them."""
+        version = self._current()
+        earlier = set(map(_folder, range(version.number))) - {part.folder for part in version.parts}
+        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name in earlier]
+
+    def _manifest(self, number: int) -> str:
+        return f"{self.path}/_manifests/{number}.json"
+
+    def _latest(self) -> _Version | None:
+        names = self._files.names_in(f"{self.path}/_manifests")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not numbers:
+            return None
+        version = _Version(**json.loads(self._files.read_text(self._manifest(max(numbers)))))
+        if self._key and version.key != self._key:
+            raise ValueError(f"{self.path} has the key {version.key}, not {self._key}")
+        return version._replace(parts=[_Part(*part) for part in version.parts])
+
+    def _current(self) -> _Version:
+        if version := self._latest():
+            return version
         raise FileNotFoundError(f"{self.path} holds no finished table")
 
-    def _add_version(self, rows: DataFrame, is_whole: bool, note: str = "") -> DataFrame:
-        number = max(self._numbers(), default=0) + 1
-        schema = rows.schema.jsonValue()
-        version = _Version(number, is_whole, schema, self._key, self._partition_by, note)
-        _write(rows, self._folder(number), self._partition_by, "errorifexists")
-        self._files.publish_text(f"{self._folder(number)}/{_MANIFEST}", json.dumps(asdict(version)))
-        return self._scan([version]).drop("version")
-
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        schema = StructType.fromJson(versions[-1].schema).add("version", "long")
+    def _extents(self, rows: DataFrame, file: Column) -> list[_Part]:
+        """What range of keys the rows cover per file and partition."""
+        types, extents = dict(rows.dtypes), []
+        for column in self._key:
+            value = _AS_NUMBER.get(types[column], F.col)(column)
+            extents.append(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())))
+        partition = next(iter(self._partitioning.values()), F.lit(None))
+        found = rows.groupBy(file, partition.cast("string")).agg(*extents).collect()
+        return [_Part(path, partition, dict(zip(self._key, own))) for path, partition, *own in found]
+
+    def _parts_near(self, version: _Version, keys: DataFrame, by: Sequence[str]) -> list[_Part]:
+        wanted = {found.partition: found.extents for found in self._extents(keys, F.lit(""))}
+        return [
+            part
+            for part in version.parts
+            if part.partition in wanted
+            and all(_meet(part.extents[column], wanted[part.partition][column]) for column in by)
+        ]
+
+    def _parts_holding(self, version: _Version, keys: DataFrame) -> list[_Part]:
+        if not (near := self._parts_near(version, keys, self._key)):
+            return []
+        located = self._scan(version, near).select(*self._key, _file().alias("_file"))
+        files = with_keys_of(located, keys, self._key).select("_file").distinct().collect()
+        holding = {unquote(file) for (file,) in files}
+        return [part for part in near if part.path in holding]
+
+    def _add_version(
+        self, before: _Version | None, rows: DataFrame, replaced: list[_Part], note: str
+    ) -> DataFrame:
+        number = before.number + 1 if before else 1
+        while self._files.exists(f"{self.path}/{_folder(number)}"):
+            number += 1
+        laid_out, order = rows.withColumns(self._partitioning), [*self._partitioning, *self._key]
+        if self._key:
+            laid_out = laid_out.repartitionByRange(*order).sortWithinPartitions(*order)
+        elif order:
+            # Few, evenly sized files per partition, however uneven the partitions are.
+            laid_out = laid_out.hint("rebalance", *order)
+        _write(laid_out, f"{self.path}/{_folder(number)}", list(self._partitioning), "errorifexists")
+
+        added = [_Part(_folder(number))]
+        version = _Version(number, rows.schema.jsonValue(), self._key, note, added)
+        if self._key:
+            files = self._extents(self._scan(version, added), _file())
+            added = [part._replace(path=unquote(part.path)) for part in files]
+        version = version._replace(parts=_except(before.parts if before else [], replaced) + added)
+        self._files.publish_text(self._manifest(number), json.dumps(version._asdict()))
+        self._own_versions.append(version)
+        self._own_parts[_folder(number)] = {part.path for part in added}
+        return self._added_rows(version)
+
+    def _added_rows(self, version: _Version) -> DataFrame:
+        folder = _folder(version.number)
+        has_rows = any(part.folder == folder for part in version.parts)
+        return self._scan(version, [_Part(folder)] if has_rows else [])
+
+    def _scan(self, version: _Version, parts: list[_Part]) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(self._folder(version.number) for version in versions))
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        return reader.parquet(*(f"{self.path}/{part.path}" for part in parts)).select(schema.names)
+
+
+def _folder(number: int) -> str:
+    return f"version={number}"
+
+
+def _file() -> Column:
+    """A row's file below its table's folder, escaped as in a URL."""
+    return F.concat(F.lit("version="), F.substring_index("_metadata.file_path", "/version=", -1))
 
 
-def in_months_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Prune a table that is split by month to the months of `rows`, of which there are few."""
-    months = [month for (month,) in rows.select("yearmonth").distinct().collect()]
-    undated = F.isnull("yearmonth") & F.lit(None in months)
-    return stored.filter(F.col("yearmonth").isin(months) | undated)
+def _except(parts: list[_Part], others: list[_Part]) -> list[_Part]:
+    paths = {part.path for part in others}
+    return [part for part in parts if part.path not in paths]
 
 
-def append_new(rows: DataFrame, path: str, key: Sequence[str], by_month: bool = False) -> None:
+def append_new(
+    rows: DataFrame,
+    path: str,
+    key: Sequence[str],
+    partition_by: Sequence[str] = (),
+    among: Column | None = None,
+) -> None:
     """Append to a plain Parquet folder the rows whose key it lacks, so that a rerun adds nothing.
 
-    `rows` is read several times. With `by_month` the folder is split by `yearmonth`, which the
-    key must determine, and only the months of `rows` are searched.
+    `rows` is read several times. Only the stored rows that meet the condition `among` are searched.
     """
     spark = rows.sparkSession
     if Files(spark, path).exists(path):
         stored = spark.read.schema(rows.schema).parquet(path)
-        candidates = in_months_of(stored, rows) if by_month else stored
+        candidates = stored if among is None else stored.filter(among)
         # Narrowing the stored keys first spares them a shuffle whenever `rows` is small.
         rows = without_keys_of(rows, with_keys_of(candidates, rows, key), key)
-    _write(rows, path, ["yearmonth"] if by_month else [], "append")
+    _write(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by, "append")

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from shopcensus.columns import LISTING, SCRAPE
 from shopcensus.functions.exact import range_percent
 from shopcensus.functions.logic import all_of, first_label, known
-from shopcensus.operators.joins import with_keys_of
+from shopcensus.operators.joins import lookup, with_keys_of
 from shopcensus.operators.screening import recycling_limits
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources import schemas
-from shopcensus.sources.tables import Table
+from shopcensus.sources.scratch import materialize
 from shopcensus.streaming.job import StreamJob
 
 
@@ -20,7 +20,7 @@ class _ListingAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
         self.settings = settings
-        self.alerts = Table(spark, f"{output}/alerts", key=LISTING)
+        self.alerts = self.table("alerts", LISTING)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -53,15 +53,16 @@ class PriceSwings(_ListingAlerts):
 class RecycledListings(_ListingAlerts):
     """Alerts on listings that have shown enough titles and categories to count as recycled.
 
-    Each batch logs when it first saw each value of a listing. A limit of n values is met when the
-    n-th of them appears, and `recycled_at` is when the last limit is.
+    A batch logs a listing's value only if it is new or earlier than known, so the log grows with the
+    distinct values and not with the scrapes. A limit of n values is met when the n-th of them
+    appears, and `recycled_at` is when the last limit is.
     """
 
     schema = schemas.CATALOG
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output, settings)
-        self.sightings = Table(spark, f"{output}/sightings")
+        self.sightings = self.table("sightings", LISTING)
         self.limits = {field: n for field, n in sorted(recycling_limits(settings).items()) if n}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -69,8 +70,15 @@ class RecycledListings(_ListingAlerts):
         return values.filter(known("value")).withColumnRenamed("scraper_timestamp", "seen_at")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.sightings.append(self._first_sightings(batch), batch_id)
-        values = self._first_sightings(with_keys_of(self.sightings.read(), arrived, LISTING))
+        seen = materialize(self._first_sightings(batch), "sightings")
+        logged = seen.limit(0)
+        if self.sightings.exists():
+            logged = materialize(self.sightings.matching(seen), "logged")
+        compared = lookup(seen, logged.withColumnRenamed("seen_at", "logged_at"), [*LISTING, "field", "value"])
+        earliest = compared.groupBy(*seen.columns).agg(F.min("logged_at").alias("logged_at"))
+        news = earliest.filter("logged_at IS NULL OR seen_at < logged_at").drop("logged_at")
+        arrived = self.sightings.append(news, batch_id)
+        values = self._first_sightings(with_keys_of(logged, arrived, LISTING).unionByName(arrived))
         self.alerts.upsert(self._counts(values).join(self._times(values), LISTING))
 
     @staticmethod

@@ -8,10 +8,13 @@ from shopcensus.functions import dates
 from shopcensus.functions.logic import known
 from shopcensus.operators.directory import home_provinces
 from shopcensus.operators.joins import lookup, union_all, with_keys_of
+from shopcensus.sources.pruning import in_days_of
 from shopcensus.sources.scratch import materialize
-from shopcensus.sources.tables import Table, in_months_of
 from shopcensus.streaming.job import StreamJob
 
+# The tallies are split into stretches of so many slots: ten days at the usual pause.
+_SLOTS_PER_PARTITION = 480
+
 
 class CrawlVisits(StreamJob):
     """Keeps the table `visits`: each run of a shop's scrapes with no pause above `pause_minutes`.
@@ -24,8 +27,9 @@ class CrawlVisits(StreamJob):
     def __init__(self, spark: SparkSession, output: str, pause_minutes: int = 30):
         super().__init__(spark, output)
         self.pause_micros = pause_minutes * 60 * dates.MICROS_PER_SECOND
-        self.tallies = Table(spark, f"{output}/tallies")
-        self.visits = Table(spark, f"{output}/visits", key=[*SHOP, "visit_start"])
+        self.tallies = self.table("tallies", ["slot", *SHOP], F.floor(F.col("slot") / _SLOTS_PER_PARTITION))
+        month = dates.month_key(dates.utc_date("visit_start"))
+        self.visits = self.table("visits", ["visit_start", *SHOP], month)
 
     def _slot(self, time: str) -> Column:
         return F.floor(F.unix_seconds(time) / (self.pause_micros // dates.MICROS_PER_SECOND))
@@ -41,13 +45,10 @@ class CrawlVisits(StreamJob):
             F.count("*").alias("scrapes"),
         )
         spans = materialize(self._affected_spans(self.tallies.append(tallies, batch_id)), "spans")
-        (earliest,) = spans.agg(F.min(self._slot("first"))).first()
-        # Parquet's statistics let the scan skip the batches that ended before this.
-        logged = self.tallies.read().filter(F.col("slot") >= F.lit(earliest))
         slot = F.explode(F.sequence(self._slot("first"), self._slot("last"))).alias("slot")
         slots = spans.select(*SHOP, "visit_start", slot).distinct()
         visits = (
-            lookup(logged, slots, [*SHOP, "slot"], "inner")
+            lookup(self.tallies.near(slots), slots, [*SHOP, "slot"], "inner")
             .groupBy(*SHOP, "visit_start")
             .agg(
                 F.max("last").alias("visit_end"),
@@ -64,7 +65,10 @@ class CrawlVisits(StreamJob):
             F.min("first").alias("first"), F.max("last").alias("last")
         )
         if self.visits.exists():
-            stored = with_keys_of(self.visits.read(), arrived, SHOP)
+            # A tally ends less than one pause after its first scrape, and reaches one pause further.
+            margin = 2 * self.pause_micros // dates.MICROS_PER_SECOND
+            nearby = in_days_of(arrived, "first", "visit_start", "visit_end", margin)
+            stored = with_keys_of(self.visits.read().filter(nearby), arrived, SHOP)
             ends = F.col("visit_start").alias("first"), F.col("visit_end").alias("last")
             spans = union_all([spans, stored.select(*SHOP, *ends)])
 
@@ -93,8 +97,8 @@ class ProvinceCoverage(StreamJob):
     def __init__(self, spark: SparkSession, output: str, profiles: DataFrame):
         super().__init__(spark, output)
         self.provinces = home_provinces(profiles)
-        self.tallies = Table(spark, f"{output}/tallies", partition_by=["yearmonth"])
-        self.coverage = Table(spark, f"{output}/coverage", key=["scrape_date"])
+        self.tallies = self.table("tallies", ["scrape_date"], dates.month_key("scrape_date"))
+        self.coverage = self.table("coverage", ["scrape_date"])
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(
@@ -107,10 +111,8 @@ class ProvinceCoverage(StreamJob):
         tallies = batch.groupBy(*SHOP, "scrape_date").agg(
             F.count("*").alias("scrapes"),
             F.count_if("is_incomplete").alias("incomplete"),
-            dates.month_key("scrape_date").alias("yearmonth"),
         )
-        arrived = self.tallies.append(tallies, batch_id)
-        days = with_keys_of(in_months_of(self.tallies.read(), arrived), arrived, ["scrape_date"])
+        days = self.tallies.matching(self.tallies.append(tallies, batch_id))
         self.coverage.upsert(
             lookup(days, self.provinces, SHOP)
             .groupBy("provinsi", "scrape_date")

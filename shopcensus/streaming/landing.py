@@ -5,27 +5,30 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from shopcensus.functions.counters import is_usable
 from shopcensus.functions.dates import scrape_month
+from shopcensus.sources.pruning import in_days_of, in_months_of
 from shopcensus.sources.scratch import materialize
-from shopcensus.sources.tables import Table, append_new
+from shopcensus.sources.tables import append_new
 from shopcensus.streaming.job import StreamJob
 
 
 class SnapshotLanding(StreamJob):
     """Appends usable rows to the Parquet folder `landed`, and the others to `quarantine`.
 
-    A repeat can come at any time, so a batch is checked against the landed rows of its months.
+    A repeat can come at any time, so a batch is checked against the landed rows of its days.
     `dropDuplicates` would have to keep a second copy of the whole table as state.
     """
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.landed = f"{output}/landed"
-        self.quarantine = Table(spark, f"{output}/quarantine")
+        self.quarantine = self.table("quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.filter(~is_usable()), batch_id)
         usable = batch.filter(is_usable()).distinct().withColumn("yearmonth", scrape_month())
-        append_new(materialize(usable, "usable"), self.landed, self.schema.names, by_month=True)
+        usable, time = materialize(usable, "usable"), "scraper_timestamp"
+        nearby = in_months_of(usable) & in_days_of(usable, time, first=time, last=time)
+        append_new(usable, self.landed, self.schema.names, ["yearmonth"], among=nearby)
 
     def result(self) -> DataFrame:
         schema = StructType([*self.schema, StructField("yearmonth", StringType())])

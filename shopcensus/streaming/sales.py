@@ -5,11 +5,11 @@ from abc import abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.columns import ITEM, LISTING_MONTH, MONTHLY_ROW
-from shopcensus.operators import rollup, sales
+from shopcensus.jobs.deliveries import revise_sales
+from shopcensus.operators import rollup
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import with_keys_of, without_keys_of
 from shopcensus.settings import DEFAULTS, Settings
-from shopcensus.sources.tables import Table, in_months_of
+from shopcensus.sources.scratch import materialize
 from shopcensus.streaming.job import StreamJob
 
 
@@ -18,16 +18,15 @@ class _MonthlyTallies(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tallies = Table(spark, f"{output}/tallies", partition_by=["yearmonth"])
+        self.tallies = self.table("tallies", LISTING_MONTH, "yearmonth")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rollup.scrape_tallies(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id)
-        logged = in_months_of(self.tallies.read(), arrived)
-        touched = with_keys_of(logged, arrived, LISTING_MONTH)
-        self.publish(rollup.roll_up(touched, Groups.measure(logged, ITEM)), arrived)
+        touched = materialize(self.tallies.matching(arrived), "tallies")
+        self.publish(rollup.roll_up(touched, Groups.measure(touched, ITEM)), arrived)
 
     @abstractmethod
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
@@ -39,7 +38,7 @@ class MonthlyRollup(_MonthlyTallies):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.rollup = Table(spark, f"{output}/monthly_rollup", key=LISTING_MONTH)
+        self.rollup = self.table("monthly_rollup", LISTING_MONTH, "yearmonth")
 
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
         self.rollup.upsert(revised)
@@ -58,16 +57,10 @@ class MonthlySales(_MonthlyTallies):
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
         self.settings = settings
-        self.estimates = Table(spark, f"{output}/monthly_sales", key=ITEM)
+        self.estimates = self.table("monthly_sales", ITEM)
 
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
-        series, item_ids = revised, arrived.select(*ITEM)
-        if self.estimates.exists():
-            stored = self.estimates.read().select(revised.columns)
-            others = without_keys_of(with_keys_of(stored, arrived, ITEM), arrived, LISTING_MONTH)
-            series, item_ids = series.unionByName(others), item_ids.union(stored.select(*ITEM))
-        items = Groups.measure(item_ids, ITEM)
-        self.estimates.upsert(sales.monthly_sales(series, items, self.settings))
+        revise_sales(self.estimates, revised, arrived, self.settings)
 
     def result(self) -> DataFrame:
         return self.estimates.read().select(*MONTHLY_ROW, "price", "m_sold", "m_sold_adj", "omset")

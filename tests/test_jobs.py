@@ -2,6 +2,7 @@
 
 import csv
 from pathlib import Path
+from urllib.parse import unquote
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from shopcensus import Census, Inputs, Settings
 from shopcensus.columns import SCRAPE
-from shopcensus.jobs import build, crawl_load, deliveries, export, store
+from shopcensus.jobs import build, crawl_load, deliveries, export, publish, store
 from shopcensus.sources import schemas
 from shopcensus.sources.inputs import SchemaError
 from shopcensus.sources.tables import Table
 from tests.compare import assert_same_rows, defined
 from tests.market import write_tables
+from tests.plans import physical_plan, spark_settings
 from tests.rows import census_of, scrape, table, values
 
 
@@ -34,6 +36,9 @@ def test_a_build_that_fails_in_a_stage_resumes_from_there(spark, odd, tmp_path):
         build.build_directory(Inputs(spark, odd), output)
     with pytest.raises(ValueError, match="other settings"):
         build.build_directory(Inputs(spark, odd), output, Settings(min_months=2), resume=True)
+    fewer = Inputs(spark, odd).snapshots.filter("shop_id != 3")
+    with pytest.raises(build.StaleTableError, match="other listing_snapshots"):
+        build.build_directory(Inputs(spark, odd, listing_snapshots=fewer), output, resume=True)
     assert files_in(output) == before
     assert build.open_for_sql(spark, output) == list(build.STAGES[:9])
     agrees = "SELECT bool_and(day_1st <=> days_elapsed(scraper_timestamp)) FROM monthly_sales"
@@ -57,6 +62,22 @@ def test_a_faulty_input_stops_the_build_before_it_writes(spark, tmp_path):
     assert not (tmp_path / "output").exists()
 
 
+def test_published_tables_hold_one_edition_by_name_and_by_location(spark, odd, small, tmp_path):
+    def publish_from(folder, **options):
+        publish.publish_stages(Inputs(spark, folder), "market", f"{tmp_path}/a b", stages=stages, **options)
+        reader = spark.newSession()
+        for stage in stages:
+            details = dict(row[:2] for row in reader.sql(f"DESCRIBE EXTENDED market.{stage}").collect())
+            for rows in (reader.table(f"market.{stage}"), reader.read.parquet(unquote(details["Location"]))):
+                assert_same_rows(rows, defined(stage, folder))
+
+    stages = ["monthly_rollup", "outlier_filter"]
+    publish_from(small)
+    with pytest.raises(FileExistsError, match="market already holds monthly_rollup"):
+        publish_from(odd)
+    publish_from(odd, replace=True)
+
+
 def test_the_export_has_ranked_files_per_tier(spark, tmp_path):
     shops = [(1, 9e9, 5), (1, 9e9, 5), (2, 7, 1), (3, 7, 1), (4, 7, 2), (5, 8, 9), (6, 0, 1)]
     rows = [
@@ -99,6 +120,24 @@ def test_a_delivery_replaces_whole_scrapes_and_can_be_merged_again(spark, tmp_pa
         assert values(spark.read.parquet(f"{tmp_path}/quarantine"), "sold") == [7]
 
 
+def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alone(spark, tmp_path):
+    def months_in(rows):
+        return sorted({Path(file).parent.name[-2:] for file in rows.inputFiles()})
+
+    stored = deliveries.snapshot_table(spark, str(tmp_path))
+    stored.create(table(spark, schemas.SNAPSHOTS, [scrape(f"2020-0{n}-09", n, 9) for n in range(1, 7)]))
+    delivery = table(spark, schemas.SNAPSHOTS, [scrape("2020-02-09", 7, 9), scrape("2020-08-01", 8, 9)])
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = physical_plan(deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine"))
+        assert "Exchange" not in physical_plan(stored.read())
+    joined, passed_through = plan.rsplit("\n   +- ", 1)
+    assert "(5 paths)" in passed_through and "(5 paths)" not in joined
+    assert "Exchange" not in passed_through
+    touched, untouched = stored.split(delivery)
+    assert (months_in(touched), months_in(untouched)) == (["02", "08"], ["01", "03", "04", "05", "06"])
+    assert all("version=1" in file for file in untouched.inputFiles())
+
+
 def test_an_item_whose_only_sale_is_withdrawn_leaves_the_monthly_sales(spark, tmp_path):
     census = census_of(spark, *(scrape("2020-01-11", 41, 41, item_id=item) for item in (1, 2)))
     snapshots, stored = census.inputs.snapshots, deliveries.sales_table(spark, str(tmp_path))
@@ -133,7 +172,10 @@ def test_a_store_follows_a_delivery_and_a_second_run_changes_nothing(spark, odd,
             assert_same_rows(Table(spark, f"{path}/{name}").read().drop("recrawled"), rows)
         assert_same_rows(spark.read.parquet(f"{path}/quarantine/snapshots"), keyless)
         assert spark.read.parquet(f"{path}/quarantine/profiles").count() == shop_ids.count(None) > 0
-        return set(values(changes, "change"))
+        return values(changes, *changes.columns)
 
-    assert update() > {"same"}
-    assert update() == {"same"}
+    report = update()
+    assert {row[1] for row in report} > {"same"}
+    assert update() == report
+    with pytest.raises(build.StaleTableError, match="other settings"):
+        store.update_store(inputs, path, Settings(short_counter_days=7))

@@ -8,14 +8,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopcensus import Inputs
-from shopcensus.sources import schemas, tables
+from shopcensus.sources import schemas
 from shopcensus.sources.csv_files import read_csv, write_csv
 from shopcensus.sources.files import Files
 from shopcensus.sources.inputs import SchemaError
 from shopcensus.sources.json_lines import parse_lines
+from shopcensus.sources.pruning import in_days_of, in_months_of
 from shopcensus.sources.scratch import materialize, shared_folder, short_lived
 from shopcensus.sources.tables import Table, append_new
 from tests.compare import assert_same_rows
+from tests.plans import physical_plan
 from tests.rows import at, table, values
 
 
@@ -60,17 +62,16 @@ def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
 
 
 def test_a_table_is_not_created_twice(spark, tmp_path):
-    stored = Table(spark, str(tmp_path / "a table"), partition_by=["yearmonth"])
+    stored = Table(spark, str(tmp_path / "a table"), partition_by="yearmonth")
     stored.create(pairs(spark, (1, "202001"), (2, None)))
     with pytest.raises(FileExistsError):
         stored.create(pairs(spark, (3, "202001")))
     assert contents(stored) == [(1, "202001"), (2, None)]
 
 
-@pytest.mark.parametrize("max_pending", [1, 32], ids=["compacting", "not compacting"])
-def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, monkeypatch, max_pending):
-    monkeypatch.setattr(tables, "MAX_PENDING_CHANGES", max_pending)
-    stored = Table(spark, str(tmp_path), key=["key"])
+@pytest.mark.parametrize("partition", [None, "concat('50% of: ', key % 2)"])
+def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, partition):
+    stored = Table(spark, str(tmp_path), key=["key"], partition_by=partition and F.expr(partition))
     first = stored.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d"), *[(5, "e")] * 2))
     stored.upsert(pairs(spark, (1, "f"), (3, "g")), remove=pairs(spark, (1, ""), (2, "")))
     stored.upsert(pairs(spark, (None, "h"), (None, "i")), remove=pairs(spark, (3, "")))
@@ -78,7 +79,30 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, monkeypatch, max
     expected = [(None, "h"), (None, "i"), (1, "f"), (2, "j"), (5, "e"), (5, "e")]
     assert contents(Table(spark, str(tmp_path))) == expected
     assert first.count() == 6
-    assert bool(stored.obsolete_folders()) == (max_pending == 1)
+    assert f"{tmp_path}/version=1" in stored.obsolete_folders()
+    assert "Exchange" not in physical_plan(stored.read())
+
+
+def test_only_files_that_hold_a_key_are_written_again(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), key=["key"])
+    stored.create(pairs(spark, (1, "a"), (9, "b")))
+    stored.upsert(pairs(spark, (20, "c"), (None, "d")))
+    low, high = sorted(stored.read().inputFiles())
+    assert stored.near(pairs(spark, (9, ""), (19, ""))).inputFiles() == [low]
+    assert stored.near(pairs(spark, (None, ""))).inputFiles() == [high]
+    stored.upsert(pairs(spark, (5, "e"), (20, "f")))
+    assert {low, high} & set(stored.read().inputFiles()) == {low}
+
+
+def test_a_writer_retires_what_it_superseded_of_its_own_and_nothing_else(spark, tmp_path):
+    Table(spark, str(tmp_path), key=["key"]).create(pairs(spark, (1, "earlier run")))
+    stored = Table(spark, str(tmp_path), key=["key"])
+    stored.upsert(pairs(spark, (2, "lasting")))
+    for month in "abcd":
+        stored.upsert(pairs(spark, (1, month)))
+        stored.retire()
+    assert contents(stored) == [(1, "d"), (2, "lasting")]
+    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("12456")
 
 
 def test_a_write_that_stops_early_changes_nothing(spark, tmp_path, monkeypatch):
@@ -109,20 +133,24 @@ def test_a_repeated_batch_is_appended_once(spark, tmp_path):
     assert contents(log) == [(7, "a"), (7, "a")]
 
 
-def test_compacting_by_path_alone_keeps_the_layout_and_the_last_batch(spark, tmp_path):
-    log = Table(spark, str(tmp_path), partition_by=["yearmonth"])
-    log.append(pairs(spark, (1, "a")), batch_id=0)
-    log.append(pairs(spark, (2, "b")), batch_id=1)
-    Table(spark, str(tmp_path)).compact()
-    log.append(pairs(spark, (2, "b")), batch_id=1)
-    assert contents(log) == [(1, "a"), (2, "b")]
-    assert (tmp_path / "version=3" / "yearmonth=a").is_dir()
+def test_the_days_of_a_batch_are_covered_by_a_few_spans(spark):
+    def days(*numbers):
+        return spark.range(1).select(F.explode(F.lit(list(numbers))).alias("day")).withColumn(
+            "time", F.timestamp_seconds(F.col("day") * 86_400 + 600)
+        )
+
+    scattered = [-900, *range(0, 90, 3), 500]
+    nearby = in_days_of(days(*scattered), "time", first="time", last="time")
+    found = values(days(*scattered, -901, -1, 200, 501).filter(nearby), "day")
+    assert found == scattered
+    assert str(nearby).count(">=") == 16
 
 
 def test_only_new_keys_are_appended(spark, tmp_path):
     path = str(tmp_path / "landed")
-    append_new(pairs(spark, (1, "202001"), (2, None)), path, ["key"], by_month=True)
-    append_new(pairs(spark, (1, "202001"), (2, None), (3, "202002")), path, ["key"], by_month=True)
+    first = pairs(spark, (1, "202001"), (2, None))
+    for rows in (first, first.union(pairs(spark, (3, "202002")))):
+        append_new(rows, path, ["key"], ["yearmonth"], among=in_months_of(rows))
     assert values(spark.read.parquet(path), "key") == [1, 2, 3]
 
 

@@ -1,9 +1,16 @@
 """The streaming jobs between batches: replays after a crash, and rows that come late."""
 
+import os
+from pathlib import Path
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopcensus import Inputs
+from shopcensus.sources.tables import KEPT_VERSIONS, Table
 from shopcensus.streaming.alerts import PriceSwings, RecycledListings
 from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
 from shopcensus.streaming.landing import SnapshotLanding
@@ -98,3 +105,54 @@ def test_a_price_alert_is_replaced_as_it_worsens(spark, tmp_path, deliver):
     assert values(first, "perc_range", "severity") == [(98, "flag")]
     worse = deliver(job, scrape(None, None, None, price=1))
     assert values(worse, "perc_range", "severity") == [(99, "drop")]
+
+
+@pytest.fixture
+def rows_opened(monkeypatch):
+    """The number of rows in the files behind each scan of a stored table."""
+    sizes, scan = [], Table._scan
+
+    def counting(*arguments):
+        rows = scan(*arguments)
+        files = (file.removeprefix("file://") for file in rows.inputFiles())
+        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", counting)
+    return sizes
+
+
+def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp_path, rows_opened):
+    class Measured(RecycledListings):
+        def apply(self, batch, batch_id):
+            rows_opened.clear()
+            super().apply(batch, batch_id)
+            costs.append(sum(rows_opened))
+
+    costs, inbox = [], tmp_path / "inbox"
+    inbox.mkdir()
+    # Ten listings in turn, of which each shows four more products in each of its four batches.
+    for batch in range(40):
+        names = [f"{batch} {n}" for n in range(4)]
+        rows = [entry("2020-01-01", n, sub_name=n, sub_sub_name=n, shop_id=1, item_id=batch // 4) for n in names]
+        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(Measured.schema)), inbox / f"{batch}.parquet")
+        os.utime(inbox / f"{batch}.parquet", (batch, batch))
+    job = Measured(spark, f"{tmp_path}/out")
+    job.start(str(inbox), batch_bytes=1).awaitTermination()
+
+    assert costs == costs[:4] * 10
+    assert values(job.result(), "item_id", "c_name") == [(item, 16) for item in range(10)]
+    assert len(job.alerts.obsolete_folders()) < KEPT_VERSIONS
+    for stored in (job.alerts, job.sightings):
+        assert len(list(Path(stored.path).glob("_manifests/*.json"))) == KEPT_VERSIONS
+
+
+@pytest.mark.parametrize("kind", [MonthlySales, ProvinceCoverage])
+def test_a_batch_opens_no_file_of_unrelated_history(spark, tmp_path, deliver, rows_opened, kind):
+    profiles = [table(spark, "shop_id long, provinsi string", [])] if kind is ProvinceCoverage else []
+    job = kind(spark, f"{tmp_path}/out", *profiles)
+    deliver(job, *(scrape("2020-01-05", 1, 1, shop_id=n, item_id=n) for n in range(100, 200)))
+    table(spark, job.schema, [scrape("2020-01-20", 1, 1)]).write.mode("append").parquet(f"{tmp_path}/inbox")
+    rows_opened.clear()
+    job.start(f"{tmp_path}/inbox").awaitTermination()
+    assert max(rows_opened) == 1
