@@ -20,28 +20,37 @@ def _distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.bitwise_count((left ^ right).view(np.uint64)).astype(np.int64)
 
 
+def _edge(fingerprints: np.ndarray, parent: np.ndarray, child: np.ndarray) -> np.ndarray:
+    return parent * (_BITS + 1) + _distance(fingerprints[parent], fingerprints[child])
+
+
+def grow(fingerprints: np.ndarray, root_of: np.ndarray) -> np.ndarray:
+    """Each node's parent in the tree whose first node `root_of` names for it. A root is its own."""
+    parents = root_of.copy()
+    waiting = np.flatnonzero(root_of != np.arange(len(root_of)))
+    while len(waiting):
+        # The first node that wants an edge takes it, and the others sink below that node.
+        wanted = _edge(fingerprints, parents[waiting], waiting)
+        _, first, edge_of = np.unique(wanted, return_index=True, return_inverse=True)
+        takers, waiting = np.delete(waiting[first][edge_of], first), np.delete(waiting, first)
+        parents[waiting] = takers
+    return parents
+
+
 class Forest:
-    """One tree for each run of `fingerprints`, whose first node `root_of` names for every node."""
+    """The trees that `parents` describes, with their edges sorted by parent and distance."""
 
-    def __init__(self, fingerprints: np.ndarray, root_of: np.ndarray):
+    def __init__(self, fingerprints: np.ndarray, parents: np.ndarray):
+        children = np.flatnonzero(parents != np.arange(len(parents)))
+        edges = _edge(fingerprints, parents[children], children)
+        order = np.argsort(edges)
         self._fingerprints = fingerprints
-        waiting = np.flatnonzero(root_of != np.arange(len(root_of)))
-        parents, edges, children = root_of[waiting], [waiting[:0]], [waiting[:0]]
-        while len(waiting):
-            wanted = parents * (_BITS + 1) + _distance(fingerprints[waiting], fingerprints[parents])
-            # The first node that wants an edge takes it, and the others sink below that node.
-            taken, first, edge_of = np.unique(wanted, return_index=True, return_inverse=True)
-            edges.append(taken)
-            children.append(waiting[first])
-            parents = np.delete(children[-1][edge_of], first)
-            waiting = np.delete(waiting, first)
-        order = np.argsort(np.concatenate(edges))
-        self._edges, self._children = np.concatenate(edges)[order], np.concatenate(children)[order]
+        self._edges, self._children = edges[order], children[order]
 
     def search(
         self, queries: np.ndarray, roots: np.ndarray, radius: int
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """All (query, node) positions within the radius, each query searching its own root's tree."""
+        """All (query, node) positions within the radius, each query searching its root's tree."""
         pending = [(np.arange(len(queries)), roots)]
         while pending:
             query, node = pending.pop()
@@ -59,7 +68,7 @@ class Forest:
 
 
 def spanning_links(
-    nodes: np.ndarray, root_of: np.ndarray, queries: np.ndarray, roots: np.ndarray, radius: int
+    nodes: np.ndarray, parents: np.ndarray, queries: np.ndarray, roots: np.ndarray, radius: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of fingerprints that connect just what the matches of the queries connect.
 
@@ -67,7 +76,7 @@ def spanning_links(
     """
     values, numbers = np.unique(np.concatenate([nodes, queries]), return_inverse=True)
     leader = np.arange(len(values))
-    for query, node in Forest(nodes, root_of).search(queries, roots, radius):
+    for query, node in Forest(nodes, parents).search(queries, roots, radius):
         a, b = numbers[len(nodes) + query], numbers[node]
         while (apart := leader[a] != leader[b]).any():
             a, b = leader[a[apart]], leader[b[apart]]

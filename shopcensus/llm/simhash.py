@@ -3,8 +3,8 @@
 One tree over a whole corpus would fit no machine, and sending every query to every shard would be
 quadratic. So the bits are cut into blocks, and shards are keyed by all but `max_distance` of them:
 two close fingerprints agree on at least one such key and meet in that shard (Manku and others,
-2007). A shard too large for one tree is dealt over several, and each of these trees is sent to all
-the shard's later parts. Trees travel through the shuffle, so no machine ever holds all fingerprints.
+2007). Each shard's fingerprints search its tree. A shard too large for one tree is dealt over
+several, which are broadcast to its other parts as long as they are few enough, and shuffled if not.
 """
 
 from collections.abc import Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from shopcensus.llm.batches import limit_batches, map_texts
-from shopcensus.llm.bk_trees import spanning_links
+from shopcensus.llm.bk_trees import grow, spanning_links
 from shopcensus.llm.frames import document_key, unused_name
 from shopcensus.operators.components import connected_components
 from shopcensus.operators.joins import lookup
@@ -37,12 +37,14 @@ _MOST_SHARDS_PER_FINGERPRINT = 128
 class Likeness:
     """Documents link if their fingerprints differ in at most `max_distance` bits.
 
-    `tree_size` is about the most fingerprints in one tree. It changes the plan, never the result.
+    `tree_size` is about the most fingerprints in one tree, and `broadcast_size` the most in all
+    trees that are broadcast. These two change the plan, never the result.
     """
 
     shingle_words: int = 4
     max_distance: int = 4
-    tree_size: int = 2048
+    tree_size: int = 1024
+    broadcast_size: int = 1_000_000
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.tree_size) < 1 or not 0 <= self.max_distance < _BITS:
@@ -77,7 +79,7 @@ def with_fingerprints(docs: DataFrame, shingle_words: int = Likeness.shingle_wor
 
 
 def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
-    """Bit masks of which one at least misses all the bits in which two close fingerprints differ."""
+    """Bit masks of which at least one misses every bit in which two close fingerprints differ."""
     blocks = max_distance + 1
     while (
         fingerprints > _WANTED_SHARD_SIZE * 2 ** (_BITS * (blocks - max_distance) / blocks)
@@ -89,55 +91,78 @@ def shard_masks(fingerprints: int, max_distance: int) -> list[int]:
     return np.array(masks, np.uint64).view(np.int64).tolist()
 
 
-def _searches(distinct: DataFrame, likeness: Likeness) -> DataFrame:
-    """Rows of bounded size that each hold the `nodes` of a tree and the `queries` to run on it."""
+def _roots(lists: pa.ListArray) -> np.ndarray:
+    return lists.offsets.to_numpy()[:-1].astype(np.int64)
+
+
+def _grow_trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        nodes = batch["nodes"]
+        root_of = _roots(nodes)[nodes.value_parent_indices()]
+        parents = (grow(nodes.values.to_numpy(), root_of) - root_of).astype(np.int32)
+        yield batch.append_column("parents", pa.ListArray.from_arrays(nodes.offsets, parents))
+
+
+def _shard_trees(distinct: DataFrame, likeness: Likeness) -> DataFrame:
+    """A row of bounded size per tree: its `shard`, which `part` of its `parts`, and its `nodes`."""
     masks = shard_masks(distinct.count(), likeness.max_distance)
     fingerprint = F.col("fingerprint")
     shards = F.array(*(F.xxhash64(F.lit(mask), fingerprint.bitwiseAND(mask)) for mask in masks))
     members = distinct.select(fingerprint, F.explode(shards).alias("shard"))
     parts = F.ceil(F.count("*") / likeness.tree_size).alias("parts")
     large = members.groupBy("shard").agg(parts).filter("parts > 1")
-    return (
+    trees = (
         lookup(members, materialize(large, "large-shards"), ["shard"])
         .fillna({"parts": 1})
-        .withColumn("own", F.pmod(F.xxhash64(fingerprint), "parts"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .groupBy("shard", F.least("own", "other"), F.greatest("own", "other"))
-        .agg(
-            F.collect_list(F.when(F.expr("own <= other"), fingerprint)).alias("nodes"),
-            F.collect_list(F.when(F.expr("own >= other"), fingerprint)).alias("queries"),
-        )
-        .select("nodes", "queries")
+        .groupBy("shard", "parts", F.pmod(F.xxhash64(fingerprint), "parts").alias("part"))
+        .agg(F.collect_list(fingerprint).alias("nodes"))
     )
+    limit_batches(distinct.sparkSession)
+    fields = "shard long, parts long, part long, nodes array<long>, parents array<int>"
+    return materialize(trees.mapInArrow(_grow_trees, fields), "trees")
+
+
+def _searches(trees: DataFrame, likeness: Likeness) -> DataFrame:
+    """Each tree with `queries`: its own fingerprints, and those of each later part of its shard."""
+    own = trees.selectExpr("nodes", "parents", "nodes AS queries")
+    split = trees.filter("parts > 1")
+    if not (size := split.agg(F.sum(F.size("nodes"))).first()[0]):
+        return own
+    earlier = "explode(sequence(0, part - 1)) AS part"
+    asking = split.filter("part > 0").selectExpr("shard", earlier, "nodes AS queries")
+    if size <= likeness.broadcast_size:
+        # Searching costs far more than its bytes suggest, so Spark must not merge these partitions.
+        tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        asking, split = asking.repartition(tasks, "part", "queries"), F.broadcast(split)
+    return own.unionByName(asking.join(split, ["shard", "part"]).select(own.columns))
 
 
 def _links(searches: DataFrame, radius: int) -> DataFrame:
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, queries = batch.columns
-            sizes = nodes.value_lengths().to_numpy()
-            roots = np.cumsum(sizes) - sizes
+        for nodes, parents, queries in (batch.columns for batch in batches):
+            roots = _roots(nodes)
             ends = spanning_links(
-                nodes.flatten().to_numpy(),
-                np.repeat(roots, sizes),
-                queries.flatten().to_numpy(),
-                np.repeat(roots, queries.value_lengths().to_numpy()),
+                nodes.values.to_numpy(),
+                parents.values.to_numpy() + roots[nodes.value_parent_indices()],
+                queries.values.to_numpy(),
+                roots[queries.value_parent_indices()],
                 radius,
             )
             yield pa.record_batch(list(ends), ["a", "b"])
 
-    limit_batches(searches.sparkSession)
-    return searches.filter(F.size("nodes") > 0).mapInArrow(search, "a long, b long")
+    return searches.mapInArrow(search, "a long, b long")
 
 
 def _classes(docs: DataFrame, likeness: Likeness) -> tuple[DataFrame, DataFrame]:
     """Each row's `doc`, `fingerprint` and `component`, and each component's `first` document."""
-    rows = with_fingerprints(docs.select(document_key().alias("doc"), "text"), likeness.shingle_words)
-    rows = materialize(rows.drop("text"), "fingerprints")
-    distinct = materialize(rows.select("fingerprint").distinct(), "distinct-fingerprints")
-    components = connected_components(_links(_searches(distinct, likeness), likeness.max_distance))
-    rows = lookup(rows, components.withColumnRenamed("node", "fingerprint"), ["fingerprint"])
-    rows = materialize(rows.withColumn("component", F.coalesce("component", "fingerprint")), "classes")
+    keyed = docs.select(document_key().alias("doc"), "text")
+    rows = materialize(with_fingerprints(keyed, likeness.shingle_words).drop("text"), "simhashes")
+    distinct = materialize(rows.select("fingerprint").distinct(), "distinct-simhashes")
+    links = _links(_searches(_shard_trees(distinct, likeness), likeness), likeness.max_distance)
+    components = connected_components(links).withColumnRenamed("node", "fingerprint")
+    rows = lookup(rows, components, ["fingerprint"])
+    component = F.coalesce("component", "fingerprint")
+    rows = materialize(rows.withColumn("component", component), "classes")
     first = F.min(F.struct(F.col("doc.doc_id").isNull(), "doc"))["doc"]
     return rows, rows.groupBy("component").agg(first.alias("first"))
 

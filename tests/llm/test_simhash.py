@@ -17,8 +17,12 @@ def plain_fingerprint(text):
     lowered = re.sub("[A-Z]", lambda letter: letter[0].lower(), text or "")
     words = re.findall(r"[^\x20\x09-\x0D]+", lowered)
     shingles = [words[at : at + 4] for at in range(max(len(words) - 3, bool(words)))]
-    hashes = np.array([xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64)
-    return sum(1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & 1) > len(hashes))
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(" ".join(s).encode(), 42) for s in shingles], np.uint64
+    )
+    return sum(
+        1 << bit for bit in range(64) if 2 * np.sum(hashes >> np.uint64(bit) & 1) > len(hashes)
+    )
 
 
 def plain_classes(fingerprints):
@@ -37,8 +41,21 @@ def corpus():
         for _ in range(25):
             words[draw.randrange(300)] = prose(draw.random(), 1)
             rows.append((draw.randrange(10**9), " ".join(words)))
-    rows += [(1, None), (2, ""), (3, " \t\x0b"), (4, "Two WÖRDS"), (5, "two\nwÖrds"), (6, "two wörds")]
-    rows += [(7, prose("long", 70_000)), (8, "a\xa0b c d e"), (8, "other"), (9, "same"), (9, "same")]
+    rows += [
+        (1, None),
+        (2, ""),
+        (3, " \t\x0b"),
+        (4, "Two WÖRDS"),
+        (5, "two\nwÖrds"),
+        (6, "two wörds"),
+    ]
+    rows += [
+        (7, prose("long", 70_000)),
+        (8, "a\xa0b c d e"),
+        (8, "other"),
+        (9, "same"),
+        (9, "same"),
+    ]
     return rows + [(None, "same"), (None, "only nulls")]
 
 
@@ -47,14 +64,15 @@ def test_a_search_finds_what_comparing_with_every_node_finds(monkeypatch):
     draw = np.random.default_rng(0)
     nodes, queries = (draw.integers(-(2**11), 2**11, size) for size in (300, 90))
     root_of, roots = np.repeat([0, 1, 100], [1, 99, 200]), np.repeat([0, 1, 100], 30)
-    found = [pair for part in bk_trees.Forest(nodes, root_of).search(queries, roots, 3) for pair in zip(*part)]
+    forest = bk_trees.Forest(nodes, bk_trees.grow(nodes, root_of))
+    found = [pair for part in forest.search(queries, roots, 3) for pair in zip(*part)]
     near = np.bitwise_count((queries[:, None] ^ nodes).view(np.uint64)) <= 3
     assert sorted(found) == list(zip(*np.nonzero(near & (roots[:, None] == root_of))))
 
 
 def test_a_dense_group_gives_fewer_links_than_fingerprints():
     group, zeros = np.arange(1024), np.zeros(1024, np.int64)
-    leaders, members = bk_trees.spanning_links(group, zeros, group, zeros, 4)
+    leaders, members = bk_trees.spanning_links(group, bk_trees.grow(group, zeros), group, zeros, 4)
     assert (leaders.tolist(), members.tolist()) == ([0] * 1023, list(range(1, 1024)))
 
 
@@ -67,8 +85,12 @@ def test_close_fingerprints_share_a_shard_at_any_size(fingerprints, shards):
         assert any(flipped & mask == 0 for mask in masks)
 
 
-@pytest.mark.parametrize("tree_size", [2048, 2], ids=["whole shards", "split shards"])
-def test_classes_are_those_of_comparing_all_fingerprints(spark, tree_size):
+@pytest.mark.parametrize(
+    "likeness",
+    [Likeness(), Likeness(tree_size=2), Likeness(tree_size=2, broadcast_size=0)],
+    ids=["whole shards", "broadcast trees", "shuffled trees"],
+)
+def test_classes_are_those_of_comparing_all_fingerprints(spark, likeness):
     rows = [(doc_id, plain_fingerprint(text)) for doc_id, text in corpus()]
     classes, expected = plain_classes([fingerprint for _, fingerprint in rows]), []
     for own in classes:
@@ -77,7 +99,7 @@ def test_classes_are_those_of_comparing_all_fingerprints(spark, tree_size):
         expected += [(doc_id, f"{fingerprint:016x}", first) for doc_id, fingerprint in members]
     assert any((a ^ b).bit_count() > 4 for own in classes for a, b in combinations(own, 2))
     docs = with_clashes(frame(spark, corpus()), "fingerprint", "doc", "component")
-    found = simhash.near_duplicate_classes(docs, Likeness(tree_size=tree_size)).collect()
+    found = simhash.near_duplicate_classes(docs, likeness).collect()
     assert sorted(map(tuple, found), key=str) == sorted(expected, key=str)
 
 
