@@ -60,7 +60,8 @@ class _Filter:
 
     def admits(self, key: Column) -> Column:
         def is_set(number: Column) -> Column:
-            return F.getbit(self.words[self.shape.word(key, number)], self.shape.bit(key, number)) == 1
+            word = self.words[self.shape.word(key, number)]
+            return F.getbit(word, self.shape.bit(key, number)) == 1
 
         return F.forall(self.shape.hash_numbers(), is_set)
 
@@ -72,12 +73,12 @@ class BloomCascade:
     levels: tuple[_Filter, ...]
 
     @classmethod
-    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 32 * 2**20) -> BloomCascade:
+    def build(cls, listed: DataFrame, universe: DataFrame, max_bytes: int = 2**24) -> BloomCascade:
         """The cascade that tells the `listed` keys from all others of the `universe`.
 
         Both have a column `key`, in which nulls and repeats are ignored. The universe is scanned
         twice and only its false positives are shuffled. The filters travel with the tasks, so a
-        list that needs more than `max_bytes` (some ten million keys) is refused.
+        list that needs more than `max_bytes` (a few million keys) is refused.
         """
         listed, universe = (keys.select("key").dropna() for keys in (listed, universe))
         levels: list[_Filter] = []
@@ -99,7 +100,8 @@ class BloomCascade:
             admitted.withColumn("listed", F.lit(False))
         )
         with short_lived(listed.sparkSession):
-            unsettled = materialize(sides.groupBy("key").agg(F.max("listed").alias("listed")), "keys")
+            distinct = sides.groupBy("key").agg(F.max("listed").alias("listed"))
+            unsettled = materialize(distinct, "keys")
             side = ~F.col("listed")
             while count := unsettled.filter(side).count():
                 admits = add_level(unsettled.filter(side), count, _LATER_ERROR_RATE)
@@ -107,7 +109,7 @@ class BloomCascade:
         return cls(tuple(levels))
 
     def contains(self, key: Column) -> Column:
-        """Whether a key is listed: exact for keys of the list or the universe, and false for null."""
+        """Whether a key is listed: exact for keys of the list or the universe, false for null."""
         listed = F.lit(False)
         for level in reversed(self.levels):
             listed = level.admits(key) & ~listed

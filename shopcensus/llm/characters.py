@@ -78,7 +78,8 @@ _STANDS_ALONE = 1 << 21
 def _word_character(character: str) -> int:
     if unicodedata.category(character)[0] not in "LMN":
         return 0
-    return ord(character.lower()[0]) | _STANDS_ALONE * (unicodedata.east_asian_width(character) == "W")
+    is_wide = unicodedata.east_asian_width(character) == "W"
+    return ord(character.lower()[0]) | _STANDS_ALONE * is_wide
 
 
 def word_hashes(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:

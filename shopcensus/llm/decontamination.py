@@ -47,7 +47,8 @@ class LeakRules:
     long_run: int = 13
 
     def __post_init__(self) -> None:
-        if not _TERM_WORDS <= self.retrieval_words <= self.passage_overlap <= self.passage_words / 2:
+        widths = [_TERM_WORDS, self.retrieval_words, self.passage_overlap, self.passage_words / 2]
+        if widths != sorted(widths):
             raise ValueError("need 2 <= retrieval_words <= passage_overlap <= passage_words / 2")
 
 
@@ -84,14 +85,15 @@ class _ItemIndex:
         # Dividing by each item's own threshold makes the threshold 1 for all of them.
         by_position = np.split((weights / times)[posting_of], np.cumsum(lengths)[:-1])
         self._thresholds = np.array([self._least_run_score(own) for own in by_position])
-        self._index = BlockMaxIndex(terms, items, weights / self._thresholds[items], _BLOCK_POSTINGS)
+        shares = weights / self._thresholds[items]
+        self._index = BlockMaxIndex(terms, items, shares, _BLOCK_POSTINGS)
 
     def _least_run_score(self, weights: np.ndarray) -> float:
         width = min(self._rules.retrieval_words - _TERM_WORDS + 1, len(weights))
         return windows(weights, width).sum(axis=1).min() * (1 - 1e-9)
 
     def _retrieve(self, words: np.ndarray, borders: np.ndarray) -> dict[tuple[int, int], float]:
-        """The best BM25 score of each (document, item) for which a passage reaches the threshold."""
+        """The best BM25 score of each (document, item) with a passage above the threshold."""
         stride = self._rules.passage_words - self._rules.passage_overlap
         doc, at, hashes = _terms(words, borders)
         term = find_sorted(self._vocabulary, hashes)
@@ -102,7 +104,8 @@ class _ItemIndex:
         pairs = np.union1d(pairs, pairs[in_overlap] - len(self._vocabulary))
 
         best = defaultdict(float)
-        for passage, item, score in self._index.search(*np.divmod(pairs, len(self._vocabulary)), 1.0):
+        queries = np.divmod(pairs, len(self._vocabulary))
+        for passage, item, score in self._index.search(*queries, threshold=1.0):
             found = int(np.searchsorted(first_passages, passage, "right")) - 1, item
             best[found] = max(best[found], score * self._thresholds[item])
         return best
@@ -116,7 +119,8 @@ class _ItemIndex:
             if not (width := min(rules.shingle_words, len(part))):
                 overlaps.append(None)
                 continue
-            covered = np.count_nonzero(np.convolve(_found_shingles(part, document, width), np.ones(width)))
+            found = _found_shingles(part, document, width)
+            covered = np.count_nonzero(np.convolve(found, np.ones(width)))
             overlaps.append(covered / len(part))
             shared += covered * (overlaps[-1] >= rules.min_overlap)
 

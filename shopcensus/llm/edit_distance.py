@@ -9,14 +9,15 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopcensus.llm.frames import let
+from shopcensus.functions.logic import let
+from shopcensus.llm.frames import record
 
 # The band and the carry out of it must fit a signed 64-bit integer.
 MAX_LIMIT = 30
 
 
 def _pair(longer: Column, shorter: Column) -> Column:
-    return F.struct(longer.alias("longer"), shorter.alias("shorter"))
+    return record(longer=longer, shorter=shorter)
 
 
 def _trim_and_turn(pair: Column) -> Column:
@@ -41,9 +42,7 @@ def _any_of(*bits: Column) -> Column:
 
 def _column(rises: Column, falls: Column, distance: Column) -> Column:
     """The band's cells that are one more, and one less, than the cell above."""
-    return F.struct(
-        rises.cast("long").alias("rises"), falls.cast("long").alias("falls"), distance.alias("distance")
-    )
+    return record(rises=rises.cast("long"), falls=falls.cast("long"), distance=distance)
 
 
 def _scan(characters: Column, limit: int) -> Column:
@@ -84,7 +83,8 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     """The Levenshtein distance in code points; null if it exceeds `limit` or a string is null."""
     if not 0 <= limit <= MAX_LIMIT:
         raise ValueError(f"limit must lie between 0 and {MAX_LIMIT}")
-    pair = F.when(F.length(left) >= F.length(right), _pair(left, right)).otherwise(_pair(right, left))
+    in_order = F.length(left) >= F.length(right)
+    pair = F.when(in_order, _pair(left, right)).otherwise(_pair(right, left))
 
     def characters(core: Column) -> Column:
         texts = core["longer"], core["shorter"]

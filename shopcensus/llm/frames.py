@@ -1,7 +1,7 @@
 """DataFrame idioms that several operators share."""
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from itertools import count
 
@@ -13,7 +13,7 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeat. Unlike an id, it is never null."""
-    return F.struct(F.col("doc_id").alias("doc_id"), F.xxhash64("text").alias("text_hash"))
+    return record(doc_id=F.col("doc_id"), text_hash=F.xxhash64("text"))
 
 
 def unused_name(rows: DataFrame) -> str:
@@ -36,7 +36,7 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
-def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFrame:
+def with_fields(rows: DataFrame, struct: Column, names: Sequence[str] = ()) -> DataFrame:
     """Add the fields of a struct as columns, in place of any input columns with their `names`.
 
     Going through a generator makes Spark evaluate the struct once, even under a filter on a field.
@@ -44,9 +44,9 @@ def with_fields(rows: DataFrame, struct: Column, names: Sequence[str]) -> DataFr
     return rows.drop(*names).select("*", F.inline(F.array(struct)))
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)`, with `value` evaluated once however often the body uses it."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
+def record(**fields: Column) -> Column:
+    """A struct of the named fields, in their order."""
+    return F.struct(*(value.alias(name) for name, value in fields.items()))
 
 
 def constant(value: object, data_type: str) -> Column:
@@ -56,4 +56,5 @@ def constant(value: object, data_type: str) -> Column:
 
 def constant_rows(spark: SparkSession, rows: Sequence[dict], fields: str) -> DataFrame:
     """A small table that, unlike one from `createDataFrame`, is scanned without a Python worker."""
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{fields}>>")))
+    listed = constant(list(rows), f"array<struct<{fields}>>")
+    return spark.range(1, numPartitions=1).select(F.inline(listed))

@@ -17,10 +17,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopcensus.functions.logic import let
 from shopcensus.llm import kneser_ney
 from shopcensus.llm.batches import limit_batches, map_texts, utf8
 from shopcensus.llm.characters import PADDING, character_grams
-from shopcensus.llm.frames import constant, let
+from shopcensus.llm.frames import constant
 from shopcensus.sources.scratch import materialize, short_lived
 
 UNDETERMINED = "und"
@@ -158,7 +159,8 @@ def _best_sharpness(scored: DataFrame) -> float:
 def _entropy_limits(scored: DataFrame, false_rejections: float) -> dict[tuple[str, int], float]:
     """Per language and length band, the entropy that few held-out texts exceed."""
     band = _length_band(F.col("scored_chars")).alias("band")
-    histogram = scored.groupBy("lang", band, (F.ceil(F.col("own") * 100) / 100).alias("bits")).count()
+    bits = (F.ceil(F.col("own") * 100) / 100).alias("bits")
+    histogram = scored.groupBy("lang", band, bits).count()
     group = Window.partitionBy("lang", "band")
     limits = (
         histogram.withColumn("texts", F.sum("count").over(group))

@@ -35,7 +35,8 @@ def _gnu(identifier: str, name: str, versions: tuple[str, ...]) -> Family:
 
 
 def _creative_commons(family: str, *variants: tuple[str, str]) -> Family:
-    names = [name for code, terms in variants for name in (f"CC {code}", f"Creative Commons {terms}")]
+    names = [f"CC {code}" for code, _ in variants]
+    names += [f"Creative Commons {terms}" for _, terms in variants]
     return Family(family, tuple(f"CC-{code}" for code, _ in variants), tuple(names))
 
 
@@ -49,7 +50,7 @@ FAMILIES = (
             "All rights reserved",
             "Proprietary and confidential",
             "Unauthorized copying of this file, via any medium, is strictly prohibited",
-            "No part of this publication may be reproduced, distributed, or transmitted in any form",
+            "No part of this publication may be reproduced, distributed, or transmitted",
         ),
     ),
     _creative_commons(
@@ -126,7 +127,7 @@ OPENINGS = (
     "The text is available",
     "Copyright (c) the authors. Published",
 )
-ENDINGS = (".", " license.", ", version 2.0.", ", version 3.", " 4.0.", " 4.0 International License.")
+ENDINGS = (".", " license.", ", version 2.0.", ", version 3.", " 4.0.", " 4.0 International.")
 
 # Made-up sentences that use the words of licences without granting one.
 LOOK_ALIKES = (

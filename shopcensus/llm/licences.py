@@ -12,7 +12,7 @@ import re
 import zlib
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import chain, pairwise
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
@@ -20,18 +20,19 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcensus.llm.frames import constant, constant_rows, let, with_fields
+from shopcensus.functions.logic import let
+from shopcensus.llm.frames import constant, constant_rows, record, with_fields
 from shopcensus.llm.licence_texts import ENDINGS, FAMILIES, LOOK_ALIKES, OPENINGS, Family
 from shopcensus.sources.scratch import materialize, short_lived
 
 UNKNOWN = "unknown"
 MIN_SIMILARITY = 0.8
 
-# A paragraph ends at a blank line or at a line that ends a sentence, so wrapped lines stay together.
+# A paragraph ends at a blank line or with a line that ends a sentence: wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 _WORD_BREAK = "[^a-z0-9]+"
 _WEIGHT_BUCKETS = 1024
-_EXAMPLES_PER_FAMILY = 200
+_FAMILY_EXAMPLES = 200
 _DROPPED_WORDS_PERCENT = 5
 # One example in so many is held out for calibration.
 _FOLDS = 5
@@ -52,7 +53,8 @@ def _paragraphs() -> Column:
 
 def _probability(logits: Column, chosen: Column, temperature: float = 1.0) -> Column:
     def odds_against(own: Column) -> Column:
-        return F.aggregate(logits, F.lit(0.0), lambda odds, x: odds + F.exp((x - own) / temperature))
+        odds = F.transform(logits, lambda logit: F.exp((logit - own) / temperature))
+        return F.aggregate(odds, F.lit(0.0), lambda total, one: total + one)
 
     return 1 / let(chosen, odds_against)
 
@@ -63,7 +65,7 @@ class _Wording:
     def __init__(self, families: Sequence[Family]):
         self.classes = [UNKNOWN, *(family.family for family in families)]
         self.templates = [[], *([*family.notices(), *family.passages] for family in families)]
-        texts = [*(text for own in self.templates for text in own), *OPENINGS, *ENDINGS, *LOOK_ALIKES]
+        texts = [*chain(*self.templates), *OPENINGS, *ENDINGS, *LOOK_ALIKES]
         self.words = sorted({word for text in texts for word in _words(text)})
         self.vocabulary = self.words + sorted({pair for text in texts for pair in _pairs(text)})
 
@@ -87,10 +89,11 @@ class _Wording:
 
         def compare(template: Column) -> Column:
             shared = F.size(F.array_intersect(template["pairs"], grams))
-            similarity = (shared / F.size(template["pairs"])).alias("similarity")
-            return F.struct(similarity, shared.alias("shared"), template["text"].alias("template"))
+            similarity = shared / F.size(template["pairs"])
+            return record(similarity=similarity, shared=shared, template=template["text"])
 
-        return F.array_max(F.transform(F.flatten(by_class) if label is None else by_class[label], compare))
+        templates = F.flatten(by_class) if label is None else by_class[label]
+        return F.array_max(F.transform(templates, compare))
 
 
 @dataclass(frozen=True, eq=False)
@@ -125,17 +128,17 @@ class LicenceScanner:
         def predict(logits: Column) -> Column:
             label = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
             probability = _probability(logits, F.array_max(logits), self.temperature)
-            return F.when(label > 0, F.struct(label.alias("label"), probability.alias("probability")))
+            return F.when(label > 0, record(label=label, probability=probability))
 
         def confirm(grams: Column, prediction: Column) -> Column:
             def report(closest: Column) -> Column:
-                return F.struct(
-                    number.alias("paragraph"),
-                    constant(self.wording.classes, "array<string>")[prediction["label"]].alias("family"),
-                    prediction["probability"].alias("probability"),
-                    closest["template"].alias("template"),
-                    closest["similarity"].alias("similarity"),
-                    (closest["similarity"] >= MIN_SIMILARITY).alias("confirmed"),
+                return record(
+                    paragraph=number,
+                    family=constant(self.wording.classes, "array<string>")[prediction["label"]],
+                    probability=prediction["probability"],
+                    template=closest["template"],
+                    similarity=closest["similarity"],
+                    confirmed=closest["similarity"] >= MIN_SIMILARITY,
                 )
 
             finding = let(self.wording.closest_template(grams, prediction["label"]), report)
@@ -160,7 +163,7 @@ class LicenceScanner:
             confirmed = F.filter(findings, lambda finding: finding["confirmed"])["family"]
             licences = F.array_intersect(constant(self.wording.classes, "array<string>"), confirmed)
             licence = F.coalesce(F.get(licences, 0), F.lit(UNKNOWN))
-            return F.struct(licence.alias("licence"), licences.alias("licences"), findings.alias("findings"))
+            return record(licence=licence, licences=licences, findings=findings)
 
         findings = F.array_compact(F.transform(_paragraphs(), self._finding))
         return with_fields(docs, let(findings, summarise), ["licence", "licences", "findings"])
@@ -187,7 +190,7 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
     """
     # Long passages of different families can differ in a single word, so they need the most copies.
     seeds = [
-        {"label": label, "seed": text, "copies": _EXAMPLES_PER_FAMILY // len(texts) + len(text) // 3}
+        {"label": label, "seed": text, "copies": _FAMILY_EXAMPLES // len(texts) + len(text) // 3}
         for label, texts in enumerate([LOOK_ALIKES, *wording.templates[1:]])
         for text in texts
     ]
@@ -197,7 +200,8 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
         return F.pmod(F.hash("seed", "copy", F.lit(purpose)), F.lit(choices))
 
     words = F.split("seed", " ")
-    worn = F.filter(words, lambda _, at: (F.size(words) < 10) | (draw(at, 100) >= _DROPPED_WORDS_PERCENT))
+    is_short = F.size(words) < 10
+    worn = F.filter(words, lambda _, at: is_short | (draw(at, 100) >= _DROPPED_WORDS_PERCENT))
     opening = constant(OPENINGS, "array<string>")[draw(-1, len(OPENINGS))]
     ending = constant(ENDINGS, "array<string>")[draw(-2, len(ENDINGS))]
     varied = (
@@ -233,11 +237,13 @@ def train_scanner(
 
     At most `background_size` paragraphs are drawn from the `text` of `docs`, which may be empty. A
     fifth of the examples is held out to choose the temperature, and the probability below which a
-    paragraph stays 'unknown': one half, or more if over `false_alarms` of the unknown ones reach it.
+    paragraph stays 'unknown': a half, or more if over `false_alarms` of the unknown ones reach it.
     """
     wording = _Wording(families)
     vectorizer = CountVectorizerModel.from_vocabulary(wording.vocabulary, "grams", "features")
-    regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=40)
+    regression = LogisticRegression(
+        family="multinomial", regParam=1e-4, standardization=False, maxIter=40
+    )
     with short_lived(docs.sparkSession):
         background = materialize(_background(docs, wording, background_size), "background")
         # The examples are few, and one sorted partition makes the fit quick and repeatable.
@@ -246,6 +252,8 @@ def train_scanner(
         examples = vectorizer.transform(examples)
         model = regression.fit(examples.filter("NOT held"))
         held = model.transform(examples.filter("held"))
-        calibration = _calibrate(held.withColumn("logits", vector_to_array("rawPrediction")), false_alarms)
+        held = held.withColumn("logits", vector_to_array("rawPrediction"))
+        calibration = _calibrate(held, false_alarms)
     weights = dict(zip(wording.vocabulary, model.coefficientMatrix.toArray().T.round(4).tolist()))
-    return LicenceScanner(wording, model.interceptVector.toArray().round(4).tolist(), weights, *calibration)
+    intercepts = model.interceptVector.toArray().round(4).tolist()
+    return LicenceScanner(wording, intercepts, weights, *calibration)

@@ -15,8 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopcensus.functions.logic import let
 from shopcensus.llm.edit_distance import banded_distance
-from shopcensus.llm.frames import document_key, let, shuffles_freed, unused_name, with_fields
+from shopcensus.llm.frames import document_key, record, shuffles_freed, unused_name, with_fields
 from shopcensus.operators.joins import lookup, with_keys_of, without_keys_of
 from shopcensus.sources.scratch import materialize, scratch_path, short_lived
 
@@ -54,7 +55,8 @@ def _probe_keys(text: Column, length: Column, closeness: Closeness) -> Column:
         other = length - shorter_by
         edits = closeness.edits(F.greatest(other, F.lit(0)))
         for segment in range(closeness.max_edits + 1):
-            start, stop = ((other / (edits + 1) * n + 0.5).cast("int") for n in (segment, segment + 1))
+            width = other / (edits + 1)
+            start, stop = ((width * border + 0.5).cast("int") for border in (segment, segment + 1))
             for shift in range(-segment, segment + 1):
                 needed = max(shorter_by, segment + abs(shorter_by - shift))
                 if needed <= closeness.max_edits:
@@ -66,7 +68,7 @@ def _probe_keys(text: Column, length: Column, closeness: Closeness) -> Column:
 
 def _occurrences(docs: DataFrame, closeness: Closeness) -> DataFrame:
     """Every line that is not blank, as its `place`, its hashes and its probe `keys`."""
-    keyed = with_fields(docs.select("doc_id", "text"), F.struct(document_key().alias("doc")), [])
+    keyed = with_fields(docs.select("doc_id", "text"), record(doc=document_key()))
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
     text = F.col("text")
     return (
@@ -98,10 +100,11 @@ def _segment_hits(occurrences: DataFrame, closeness: Closeness) -> DataFrame:
 
 def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The `line`, `place` and `text` of the given lines."""
-    wanted = lines.groupBy("place.doc").agg(F.collect_list(F.struct("line", "place")).alias("wanted"))
+    listed = F.collect_list(F.struct("line", "place")).alias("wanted")
+    wanted = lines.groupBy("place.doc").agg(listed)
 
     def pick(texts: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("text", texts[one["place"]["line_no"]]))
+        return F.transform("wanted", lambda one: one.withField("text", texts[one.place.line_no]))
 
     joined = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
     return joined.select(F.inline(let(F.split("text", "\n"), pick))).dropDuplicates(["place"])
@@ -126,10 +129,10 @@ def _with_signatures(lines: DataFrame, closeness: Closeness) -> DataFrame:
         bits = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), bit)
         parities = F.aggregate(bits, F.lit(0).cast("long"), lambda seen, one: seen.bitwiseXOR(one))
         projections = F.array(*map(projection, range(classes)))
-        return F.struct(projections.alias("projections"), parities.alias("parities"))
+        return record(projections=projections, parities=parities)
 
     codes = F.transform(F.split("text", ""), lambda character: F.ascii(character))
-    return with_fields(lines, let(codes, signatures), [])
+    return with_fields(lines, let(codes, signatures))
 
 
 def _candidates(seekers: DataFrame, partners: DataFrame, closeness: Closeness) -> DataFrame:
@@ -150,9 +153,10 @@ def _verified(pairs: DataFrame, texts: DataFrame, closeness: Closeness) -> DataF
     originals = texts.selectExpr("place AS original", "text AS original_text")
     pairs = pairs.join(texts.select("place", "text"), "place").join(originals, "original")
     distance = banded_distance(F.col("text"), F.col("original_text"), closeness.max_edits)
+    allowed = closeness.edits(F.least(F.length("text"), F.length("original_text")))
     return (
-        with_fields(pairs, F.struct(distance.alias("edits")), [])
-        .filter(F.col("edits") <= closeness.edits(F.least(F.length("text"), F.length("original_text"))))
+        with_fields(pairs, record(edits=distance))
+        .filter(F.col("edits") <= allowed)
         .groupBy("place")
         .agg(F.min(F.struct("original", "edits")).alias("match"))
         .select("place", "match.*")
@@ -188,7 +192,8 @@ def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
     path = scratch_path(spark, "repeated-lines")
     with short_lived(spark), shuffles_freed(spark):
         occurrences = materialize(_occurrences(docs, closeness), "lines")
-        firsts = occurrences.groupBy(*_LINE).agg(F.min("place").alias("place"), F.count("*").alias("n"))
+        by_line = occurrences.groupBy(*_LINE)
+        firsts = by_line.agg(F.min("place").alias("place"), F.count("*").alias("n"))
         firsts = materialize(firsts, "first-lines")
         originals = firsts.filter("n > 1").select(*_LINE, F.col("place").alias("original"))
         copies = lookup(occurrences, originals, _LINE).filter("place != original")
@@ -209,9 +214,9 @@ def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
     """Take from each `text` the lines that match any earlier line, and add `removed_lines`.
 
-    Lines end at "\\n" and are ordered by `doc_id`, then by their number from 0. The earlier line may
-    be in the same document and may itself be removed, so no two lines that remain match. Each entry
-    of `removed_lines` names the line, an earlier one that it repeats and the edits between them.
+    Lines end at "\\n" and are ordered by `doc_id`, then by their number from 0. The earlier line
+    may be in the same document and may itself be removed, so no two lines that remain match. Each
+    entry of `removed_lines` names the line, an earlier one that it repeats and their edit distance.
 
     Blank lines always stay, and so do null and empty texts. A text that loses every line becomes
     empty. Null ids come first, and documents that share an id are ordered by a hash of their texts.

@@ -110,8 +110,9 @@ def cut_pieces(
             sizes = np.diff(borders)
             doc, number = ranges(np.zeros_like(sizes), -(-sizes // capacity))
             cuts = np.append(borders[doc] + number * capacity, len(ids))
-            buffers = [(cuts * _ID_BYTES).astype(np.int32), ids.astype("<u4")]
-            packed = pa.Array.from_buffers(pa.binary(), len(doc), [None, *map(pa.py_buffer, buffers)])
+            offsets, data = (cuts * _ID_BYTES).astype(np.int32), ids.astype("<u4")
+            buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+            packed = pa.Array.from_buffers(pa.binary(), len(doc), buffers)
             yield pa.record_batch(
                 [batch["doc_id"].take(doc), number * capacity, np.diff(cuts), sizes[doc], packed],
                 ["doc_id", "start", "length", "doc_tokens", "ids"],
@@ -145,14 +146,17 @@ def place_pieces(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFram
     )
 
 
-def build_sequences(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0) -> DataFrame:
+def build_sequences(
+    pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, pad_id: int = 0
+) -> DataFrame:
     """Pack the pieces into one row per `sequence_id`, ready for training.
 
     `ids` holds `capacity` little-endian 32-bit integers: `n_tokens` real ones, then padding.
-    `pieces` lists the offset, length, document and start of each, from which attention masks follow.
+    `pieces` lists the offset, length, document and start of each, for making attention masks.
     """
     pieces = materialize(pieces, "piece-ids")
-    placed = lookup(place_pieces(pieces, capacity), pieces.select(*_PIECE, "ids").distinct(), _PIECE)
+    contents = pieces.select(*_PIECE, "ids").distinct()
+    placed = lookup(place_pieces(pieces, capacity), contents, _PIECE)
     parts = F.sort_array(F.collect_list(F.struct("offset", "length", "doc_id", "start", "ids")))
     joined = F.aggregate("parts", F.lit(b""), lambda ids, part: F.concat(ids, part["ids"]))
     padding = F.lit(pad_id.to_bytes(_ID_BYTES, "little"))

@@ -1,4 +1,4 @@
-"""Formatting preference pairs as one prompt and two masked completions, in DataFrame operations only.
+"""Formatting preference pairs as one prompt and two masked completions, without leaving the JVM.
 
 The chosen and the rejected conversation of a pair usually begin alike. Their longest common prefix
 of turns is rendered once, as the prompt. What follows on each side is its completion, with a mask
@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shopcensus.llm.frames import with_fields
+from shopcensus.llm.frames import record, with_fields
 from shopcensus.operators.joins import lookup, with_keys_of
 from shopcensus.sources.scratch import materialize
 
@@ -41,21 +41,18 @@ class ChatTemplate:
     def mask(self, turns: Column) -> Column:
         """The trained spans of the rendered turns, in code points from 0, the end excluded."""
 
-        def state(at: Column, spans: Column) -> Column:
-            return F.struct(at.alias("at"), spans.alias("spans"))
-
         def after(before: Column, turn: Column) -> Column:
             start = before["at"] + len(self.opening + self.after_role) + F.length(turn["role"])
             end = start + F.length(turn["text"]) + len(self.closing)
-            longer = F.array_append(before["spans"], F.struct(start.alias("start"), end.alias("end")))
+            longer = F.array_append(before["spans"], record(start=start, end=end))
             spans = F.when(turn["role"] == self.trained_role, longer).otherwise(before["spans"])
-            return state(end + len(self.after_turn), spans)
+            return record(at=end + len(self.after_turn), spans=spans)
 
-        nothing = state(F.lit(0), F.array().cast("array<struct<start: int, end: int>>"))
+        nothing = record(at=F.lit(0), spans=F.array().cast("array<struct<start: int, end: int>>"))
         return F.aggregate(turns, nothing, after, lambda last: last["spans"])
 
     def forged_in(self, turns: Column) -> Column:
-        """Whether a role or text holds a marker, which a tokenizer would take for a turn's border."""
+        """Whether a role or text holds a marker, which a tokenizer would take for a real one."""
 
         def forged(turn: Column) -> Column:
             written = F.concat_ws(" ", turn["role"], turn["text"])
@@ -86,17 +83,19 @@ def _parts(turns: DataFrame) -> DataFrame:
     if later.isEmpty():
         return first
     long_pairs = with_keys_of(first, later, ["pair_id"]).drop("forked").unionByName(later)
-    forks = long_pairs.filter("chosen != rejected").groupBy("pair_id").agg(F.min("part").alias("fork"))
+    differing = long_pairs.filter("chosen != rejected")
+    forks = differing.groupBy("pair_id").agg(F.min("part").alias("fork"))
     forked = F.coalesce(F.col("fork") < F.col("part"), F.lit(False))
-    return first.unionByName(lookup(later, forks, ["pair_id"]).withColumn("forked", forked).drop("fork"))
+    later = lookup(later, forks, ["pair_id"]).withColumn("forked", forked)
+    return first.unionByName(later.drop("fork"))
 
 
 def format_preferences(
     turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
 ) -> DataFrame:
-    """One row per `pair_id` with its `prompt`, its `chosen` and `rejected` completion and their masks.
+    """Per `pair_id`, its `prompt` and its `chosen` and `rejected` completions with their masks.
 
-    `turns` has a row per `pair_id`, `side` ('chosen' or 'rejected') and `turn`, the position from 0,
+    `turns` has a row per `pair_id`, `side` ('chosen' or 'rejected') and `turn`, a position from 0,
     with a `role` and a `text`. Other columns and sides are ignored. Turns are common if role and
     text are equal. `status` is 'ok', or else the first that holds of 'identical', 'no_reply' (a
     side has nothing to train on), 'no_prompt' and 'forged_marker'.
@@ -106,7 +105,7 @@ def format_preferences(
     refer to their own row.
 
     A null text is empty, a null role is 'unknown', a null position comes first, and null ids form
-    one pair. Repeated rows count once. Different turns at one position are ordered by role and text.
+    one pair. Repeated rows count once. Different turns at one position go by role, then by text.
     """
     cleaned = turns.filter(F.col("side").isin(*_SIDES)).select(
         *("pair_id", "side", "turn"),
@@ -116,7 +115,7 @@ def format_preferences(
     )
     same = F.array_append(F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right)), False)
     common = F.when(F.col("forked"), 0).otherwise(F.array_position(same, False) - 1).cast("int")
-    parts = with_fields(_parts(cleaned), F.struct(common.alias("prompt_turns")), [])
+    parts = with_fields(_parts(cleaned), record(prompt_turns=common))
     split = parts.select(
         *("pair_id", "part", "prompt_turns"),
         F.slice("chosen", 1, "prompt_turns").alias("prompt"),

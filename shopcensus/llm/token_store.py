@@ -81,7 +81,7 @@ def token_manifest(spark: SparkSession, path: str) -> DataFrame:
     follow each other as they lie in the files.
     """
     limit_batches(spark)
-    place = F.col("_metadata.file_name").alias("file"), F.col("_metadata.file_block_start").alias("at")
+    place = F.expr("_metadata.file_name AS file"), F.expr("_metadata.file_block_start AS at")
     fields = "doc_id long, n_tokens long, file string, at long, ids_crc32 long, row long"
     checked = read_tokens(spark, path).select("*", *place).mapInArrow(_checksums, fields)
     summed = Groups.all_crowded().running_sum(

@@ -1,22 +1,24 @@
-"""Judging URLs by allow and block rules and a list of blocked domains, in DataFrame operations only.
+"""Judging URLs by allow and block rules and a list of blocked domains, without leaving the JVM.
 
 Each URL is turned into the few keys under which a rule or a listed domain could fit it. A Bloom
 filter cascade over all such keys of the corpus answers exactly, so the pages are neither joined nor
 shuffled, and a host that holds most of them costs nothing extra.
 """
 
+from math import ceil
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopcensus.functions.logic import let
 from shopcensus.llm.bloom_cascade import BloomCascade
-from shopcensus.llm.frames import constant, let, with_fields
+from shopcensus.llm.frames import constant, record, unused_name, with_fields
+from shopcensus.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
 _LISTED = "listed"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
-_ADDED = ("host", "path", "rule", "verdict", "blocked_domain")
 
 
 def _lower(text: Column | str) -> Column:
@@ -25,7 +27,7 @@ def _lower(text: Column | str) -> Column:
 
 def _address() -> Column:
     host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), _HOST_AND_PATH, n) for n in (1, 2))
-    return F.struct(_lower(host).alias("host"), path.alias("path"))
+    return record(host=_lower(host), path=path)
 
 
 def _key(entry: Column) -> Column:
@@ -51,20 +53,41 @@ def _shapes(entries: DataFrame) -> Column:
     return constant([shape.asDict() for shape in shapes], fields)
 
 
-def _candidates(address: Column, shapes: Column) -> Column:
-    """The entry of each shape that would fit the address, comparable by precedence."""
+def _candidates(shapes: Column) -> Column:
+    """The entry of each shape that would fit `host` and `path`, comparable by precedence."""
 
     def fitting(shape: Column) -> Column:
-        host = F.call_function("substring_index", address["host"], F.lit("."), -shape["labels"])
-        path = F.left(address["path"], shape["chars"])
-        lengths = (F.length(host) + F.length(path)).alias("chars"), F.length(host).alias("host_chars")
-        return F.struct(*lengths, shape["kind"].alias("kind"), host.alias("host"), path.alias("path"))
+        host = F.call_function("substring_index", F.col("host"), F.lit("."), -shape["labels"])
+        path = F.left("path", shape["chars"])
+        lengths = {"chars": F.length(host) + F.length(path), "host_chars": F.length(host)}
+        return record(**lengths, kind=shape["kind"], host=host, path=path)
 
     return F.transform(shapes, fitting)
 
 
+def _with_fitting(
+    pages: DataFrame, name: str, entries: DataFrame, cascade_entries: int
+) -> DataFrame:
+    """Add as `name` the entries that fit each page, testing against one cascade after another."""
+    candidates = _candidates(_shapes(entries))
+    universe = pages.select(F.explode(F.transform(candidates, _key)).alias("key"))
+    keys = entries.select(_key(F.struct("*")).alias("key"))
+    cascades = max(1, ceil(keys.count() / cascade_entries))
+    for number in range(cascades):
+        own_keys = keys.filter(F.pmod(F.hash("key"), F.lit(cascades)) == number)
+        is_listed = BloomCascade.build(own_keys, universe).contains
+        fitting = F.filter(candidates, lambda entry: let(_key(entry), is_listed))
+        if number:
+            pages, fitting = materialize(pages, "urls"), F.concat(name, fitting)
+        pages = pages.withColumn(name, fitting)
+    return pages
+
+
 def judge_urls(
-    pages: DataFrame, rules: DataFrame, blocked_domains: DataFrame | None = None
+    pages: DataFrame,
+    rules: DataFrame,
+    blocked_domains: DataFrame | None = None,
+    cascade_entries: int = 2_000_000,
 ) -> DataFrame:
     """Add the `host` and `path` of each `url`, its `rule`, `verdict` and `blocked_domain`.
 
@@ -76,24 +99,16 @@ def judge_urls(
     a URL is blocked if its host is, or lies under, a `domain` of `blocked_domains`. A rule's null
     path fits any path; entries without a host or verdict are ignored, and repeats count once.
 
-    The cascade is exact for the rows of `pages` only, so reading them again must give the same rows.
+    A cascade is exact for the rows of `pages` only, so reading them again must give the same rows.
+    It holds about `cascade_entries`; a longer list takes several, and the pages a pass for each.
     """
-    entries = _entries(rules, blocked_domains)
-    shapes = _shapes(entries)
-    keys = let(_address(), lambda address: F.transform(_candidates(address, shapes), _key))
-    cascade = BloomCascade.build(
-        entries.select(_key(F.struct("*")).alias("key")), pages.select(F.explode(keys).alias("key"))
-    )
-
-    def judge(address: Column) -> Column:
-        def decide(fitting: Column) -> Column:
-            rule = F.array_max(F.filter(fitting, lambda entry: entry["kind"] != _LISTED))
-            domain = F.array_max(F.filter(fitting, lambda entry: entry["kind"] == _LISTED))["host"]
-            verdict = F.coalesce(rule["kind"], F.when(domain.isNull(), ALLOW).otherwise(BLOCK))
-            values = address["host"], address["path"], F.concat(rule["host"], rule["path"])
-            return F.struct(*(v.alias(name) for v, name in zip((*values, verdict, domain), _ADDED)))
-
-        candidates = _candidates(address, shapes)
-        return let(F.filter(candidates, lambda entry: let(_key(entry), cascade.contains)), decide)
-
-    return with_fields(pages, let(_address(), judge), _ADDED)
+    entries = materialize(_entries(rules, blocked_domains), "url-rules")
+    name, addressed = unused_name(pages), with_fields(pages, _address(), ["host", "path"])
+    rule = F.array_max(F.filter(name, lambda entry: entry["kind"] != _LISTED))
+    domain = F.array_max(F.filter(name, lambda entry: entry["kind"] == _LISTED))["host"]
+    verdicts = {
+        "rule": F.concat(rule["host"], rule["path"]),
+        "verdict": F.coalesce(rule["kind"], F.when(domain.isNull(), ALLOW).otherwise(BLOCK)),
+        "blocked_domain": domain,
+    }
+    return _with_fitting(addressed, name, entries, cascade_entries).withColumns(verdicts).drop(name)

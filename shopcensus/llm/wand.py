@@ -39,7 +39,7 @@ class BlockMaxIndex:
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> list[tuple[int, int, float]]:
-        """Every (query, item, score) that reaches the threshold, for distinct (query, term) pairs."""
+        """Every (query, item, score) that reaches the threshold, given distinct (query, term)."""
         found, bar = [], threshold - _ROUNDING
         at, live = self._seek(terms, 0)
         while live.any():
@@ -60,7 +60,8 @@ class BlockMaxIndex:
             scored = promising[query_of] & live & (self._items[at] == pivot)
             scores = np.bincount(query_of[scored], self._weights[at[scored]], len(starts))
             good = promising & (scores >= threshold)
-            found.extend(zip(queries[starts[good]].tolist(), pivots[good].tolist(), scores[good].tolist()))
+            hits = queries[starts[good]], pivots[good], scores[good]
+            found.extend(zip(*(column.tolist() for column in hits)))
 
             # The block bound holds until one of these blocks ends or another list joins in.
             changes = np.where(leading, self._block_last[block] + 1, items)

@@ -26,9 +26,13 @@ def prose(seed: object, words: int = 60, lang: str = "aa") -> str:
     return " ".join(made)
 
 
-def frame(spark: SparkSession, rows: list[tuple], fields: str = "doc_id long, text string") -> DataFrame:
+def frame(
+    spark: SparkSession, rows: list[tuple], fields: str = "doc_id long, text string"
+) -> DataFrame:
     schema = StructType.fromDDL(fields)
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
+    table = pa.Table.from_pylist(
+        [dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema)
+    )
     return spark.createDataFrame(table, schema).coalesce(2)
 
 

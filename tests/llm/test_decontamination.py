@@ -45,7 +45,13 @@ def test_planted_leaks_are_found_and_chance_overlaps_are_not(spark, shard_bytes)
     questions = {n: prose(n, 30, "bb") for n in range(8)} | {8: prose(8, 400, "bb")}
     answers = {n: prose(n, 12, "cc") for n in questions}
     items = [(n, questions[n], answers[n]) for n in questions]
-    items += [items[1], (11, *items[1][1:]), (20, None, None), (21, "ka", "ki"), (None, prose("x", 7, "cc"), "")]
+    items += [
+        items[1],
+        (11, *items[1][1:]),
+        (20, None, None),
+        (21, "ka", "ki"),
+        (None, prose("x", 7, "cc"), ""),
+    ]
     expected = {
         f"{prose(1)} {questions[0].upper().replace(' ', ', ')}\nAnswer: {answers[0]}": [0],
         questions[1]: [1, 11],
@@ -55,18 +61,28 @@ def test_planted_leaks_are_found_and_chance_overlaps_are_not(spark, shard_bytes)
         " ".join(questions[6].split()[:9]): [],
         " ".join(reversed(questions[7].split())): [],
         f"{prose('x', 7, 'cc')} ka ki": [None],
-        **{f"{prose(4, at)} {' '.join(questions[8].split()[at : at + 13])}": [8] for at in range(80, 135)},
+        **{
+            f"{prose(4, at)} {' '.join(questions[8].split()[at : at + 13])}": [8]
+            for at in range(80, 135)
+        },
         None: [],
         "": [],
     }
-    docs = with_clashes(frame(spark, [(None, text) for text in [*expected, questions[1]]]), "leaks", "score")
+    docs = with_clashes(
+        frame(spark, [(None, text) for text in [*expected, questions[1]]]), "leaks", "score"
+    )
     found = mark_leaks(docs, frame(spark, items, ITEMS), shard_bytes=shard_bytes).collect()
     assert len(found) == len(expected) + 1
     for row in found:
         assert [leak.item_id for leak in row.leaks] == expected[row.text]
         assert (row.contaminated, row.score) == (bool(row.leaks), "own")
     overlaps = {leak.item_id: tuple(leak[2:]) for row in found for leak in row.leaks}
-    assert [overlaps[n] for n in (0, 1, 2, None)] == [(1, 1, 30), (1, 0, 30), (0, 1, 12), (1, None, 7)]
+    assert [overlaps[n] for n in (0, 1, 2, None)] == [
+        (1, 1, 30),
+        (1, 0, 30),
+        (0, 1, 12),
+        (1, None, 7),
+    ]
 
 
 def test_scores_are_bm25_and_the_last_sentence_is_the_answer(spark):
@@ -78,7 +94,10 @@ def test_scores_are_bm25_and_the_last_sentence_is_the_answer(spark):
         holders, times = sum(pair in bag for bag in bags), bags[2][pair]
         saturation = times + 1.2 * (0.25 + 0.75 * bags[2].total() / mean)
         score += math.log(1 + (5.5 - holders) / (holders + 0.5)) * times * 2.2 / saturation
-    marked = mark_leaks(frame(spark, [(1, question)]), frame(spark, list(enumerate(texts)), "item_id long, text string"))
+    marked = mark_leaks(
+        frame(spark, [(1, question)]),
+        frame(spark, list(enumerate(texts)), "item_id long, text string"),
+    )
     assert marked.first().leaks == [(2, pytest.approx(score), 1, 0, 26)]
     assert "Exchange" not in physical_plan(marked)
 

@@ -46,7 +46,10 @@ def test_probabilities_follow_the_definition_and_add_up_to_one():
 def test_only_letters_count_and_texts_stay_apart():
     grams, sequence, starts = character_grams(["Ab, 1 É".encode(), b"", b"c\xff"], 2)
     spelled = ["".join(map(chr, gram)) for gram in grams[sequence]]
-    per_text = [[gram for gram in part if "\0" not in gram] for part in np.split(np.array(spelled, object), starts[1:])]
+    per_text = [
+        [gram for gram in part if "\0" not in gram]
+        for part in np.split(np.array(spelled, object), starts[1:])
+    ]
     assert per_text == [[" a", "ab", "b ", " é", "é "], [], [" c", "c "]]
 
 
@@ -68,11 +71,17 @@ def test_learned_languages_are_accepted_and_others_rejected(spark, identifier):
         "very long": prose(6, 2000, "bb").upper() * 200,
         None: prose(7, 30, "cc"),
     }
-    docs = with_clashes(frame(spark, [*known, *odd.items()], "doc_id string, text string"), "SCORE", "lang")
+    docs = with_clashes(
+        frame(spark, [*known, *odd.items()], "doc_id string, text string"), "SCORE", "lang"
+    )
     found = by_id(identifier.identify(docs))
     assert list(identifier.models) == list(LEARNED)
     for name, _ in known:
-        assert (found[name].lang_pred, found[name].accepted, found[name].lang) == (name[:2], True, "own")
+        assert (
+            found[name].lang_pred,
+            found[name].accepted,
+            found[name].lang,
+        ) == (name[:2], True, "own")
         assert 0.9 < found[name].score <= 1
     for name in ("null", "empty", "no letter"):
         row = found[name]
@@ -99,7 +108,9 @@ def test_nothing_is_learned_from_nothing(spark, identifier):
 
 
 def test_held_out_documents_of_a_realistic_corpus_are_identified(spark, small):
-    found = queries.document_languages(spark, small).join(queries.read_table(spark, small, "documents"), "doc_id")
+    found = queries.document_languages(spark, small).join(
+        queries.read_table(spark, small, "documents"), "doc_id"
+    )
     held = found.filter("held_out").toPandas()
     assert len(held) > 200
     assert (held.lang_pred == held.lang).mean() > 0.98

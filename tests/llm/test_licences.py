@@ -75,10 +75,19 @@ def test_a_prediction_without_its_template_is_not_confirmed(spark, scanner):
 
 def test_odd_rows_and_a_scanner_trained_without_a_corpus(spark):
     both = "Released under the MIT License.\r\nAll rights reserved.\n\nLicense: MIT"
-    rows = [(1, None), (2, ""), (None, both), (None, both), (3, f"{prose(3, 200_000)} under the GPL")]
+    rows = [
+        (1, None),
+        (2, ""),
+        (None, both),
+        (None, both),
+        (3, f"{prose(3, 200_000)} under the GPL"),
+    ]
     bare = train_scanner(frame(spark, []))
     found = bare.scan(with_clashes(frame(spark, rows), "Licence", "findings", "label")).collect()
     assert [row.licences for row in found] == [[], [], *[["proprietary", "mit"]] * 2, ["gpl"]]
-    assert [(row.licence, row.label) for row in found[1:3]] == [("unknown", "own"), ("proprietary", "own")]
+    assert [(row.licence, row.label) for row in found[1:3]] == [
+        ("unknown", "own"),
+        ("proprietary", "own"),
+    ]
     assert [finding.paragraph for finding in found[2].findings] == [0, 1, 2]
     assert bare.scan(frame(spark, [])).collect() == []

@@ -31,8 +31,12 @@ def levenshtein(left, right):
 
 def test_the_banded_distance_is_the_edit_distance_up_to_its_limit(spark):
     draw, limits = random.Random(1), (0, 1, 2, 5, 30)
-    texts = ["".join(draw.choices(ALPHABET[: 2 + n % 4], k=n % 9 * (1 + n % 17))) for n in range(1200)]
-    rows = [(text, edited(draw, text, draw.randrange(9))) for text in texts] + [(None, ""), ("", None)]
+    texts = [
+        "".join(draw.choices(ALPHABET[: 2 + n % 4], k=n % 9 * (1 + n % 17))) for n in range(1200)
+    ]
+    rows = [
+        (text, edited(draw, text, draw.randrange(9))) for text in texts
+    ] + [(None, ""), ("", None)]
     distances = F.array(*(banded_distance(F.col("a"), F.col("b"), limit) for limit in limits))
     compared = frame(spark, rows, "a string, b string").select(F.levenshtein("a", "b"), distances)
     for true, found in compared.collect():
@@ -51,7 +55,9 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness):
         comparable = left.strip() and right.strip() and abs(len(left) - len(right)) <= allowed
         return comparable and levenshtein(left, right) <= allowed
 
-    gone = {divmod(n, 5) for n, line in enumerate(lines) if any(close(line, old) for old in lines[:n])}
+    gone = {
+        divmod(n, 5) for n, line in enumerate(lines) if any(close(line, old) for old in lines[:n])
+    }
     rows = [(doc_id, "\n".join(own)) for doc_id, own in reversed(docs.items())]
     result = remove_repeated_lines(frame(spark, rows), closeness)
     found = by_id(result)
@@ -62,7 +68,9 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness):
         assert (other_id, other_no) < (doc_id, line_no)
         assert levenshtein(docs[doc_id][line_no], docs[other_id][other_no]) == edits
     for doc_id, own in docs.items():
-        assert found[doc_id].text == "\n".join(x for n, x in enumerate(own) if (doc_id, n) not in gone)
+        assert found[doc_id].text == "\n".join(
+            x for n, x in enumerate(own) if (doc_id, n) not in gone
+        )
     assert_no_python(result)
 
 

@@ -32,7 +32,9 @@ def test_the_prompt_is_the_common_prefix_and_masks_cover_the_replies(spark, part
     starts = [turns(9) for _ in range(150)]
     pairs = [(start + turns(3) + start, start + turns(3) + start) for start in starts]
     rows = [row for pair_id, pair in enumerate(pairs) for row in rows_of(pair_id, *pair)]
-    formatted = format_preferences(frame(spark, draw.sample(rows, len(rows)) + rows[:99], TURNS), part_turns=part_turns)
+    formatted = format_preferences(
+        frame(spark, draw.sample(rows, len(rows)) + rows[:99], TURNS), part_turns=part_turns
+    )
     parts = defaultdict(list)
     for row in sorted(formatted.collect(), key=lambda row: row.part):
         parts[row.pair_id].append(row)

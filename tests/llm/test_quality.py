@@ -33,10 +33,26 @@ def counter(words):
 
 def test_word_counts_match_their_definition(spark, small):
     draw = random.Random(4)
-    pieces = ["a ", "a ", "b\n", "é🔥 ", "#$ ", "\n", "\t", "\x0b", "\x1c", "\xa0", "\r", "<|>", "*%& "]
+    pieces = [
+        "a ",
+        "a ",
+        "b\n",
+        "é🔥 ",
+        "#$ ",
+        "\n",
+        "\t",
+        "\x0b",
+        "\x1c",
+        "\xa0",
+        "\r",
+        "<|>",
+        "*%& ",
+    ]
     rows = [(-n, "".join(draw.choices(pieces[: 2 + n % 12], k=n % 70))) for n in range(1, 300)]
     rows += [(None, None), (-300, ""), (-301, "x y " * 3), (-301, "x y " * 3)]
-    docs = frame(spark, rows).union(queries.read_table(spark, small, "documents").select("doc_id", "text"))
+    docs = frame(spark, rows).union(
+        queries.read_table(spark, small, "documents").select("doc_id", "text")
+    )
     with duckdb.connect() as database:
         database.register("documents", docs.toArrow())
         expected = pa.table(database.sql(WORD_COUNTS_SQL))
@@ -76,5 +92,7 @@ def test_limits_follow_the_length():
 def test_a_ratio_on_a_limit_passes_and_no_rows_give_none(spark):
     text = prose(1)
     ratio = len(zstandard.compress(text.encode(), 3)) / len(text)
-    assert judge_quality(frame(spark, [(1, text)]), QualityRules(bands=((1, ratio, ratio),))).first().kept
+    assert judge_quality(
+        frame(spark, [(1, text)]), QualityRules(bands=((1, ratio, ratio),))
+    ).first().kept
     assert judge_quality(frame(spark, [])).collect() == []

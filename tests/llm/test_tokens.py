@@ -36,7 +36,12 @@ def checksum(ids):
 def test_encoding_by_word_gives_the_ids_of_the_whole_text(file, monkeypatch):
     monkeypatch.setattr(tokens, "_REMEMBERED_WORDS", 300)
     draw = random.Random(1)
-    pieces = [*"   \n\n\t\r\x00\x1c\x7f.,.'sab1é\xa0\x85\u2003\u3000\u1680新²🔥-", "'ll", "The", ".\n"]
+    pieces = [
+        *"   \n\n\t\r\x00\x1c\x7f.,.'sab1é\xa0\x85\u2003\u3000\u1680新²🔥-",
+        "'ll",
+        "The",
+        ".\n",
+    ]
     texts = ["".join(draw.choices(pieces, k=draw.randrange(25))) for _ in range(6000)]
     texts += ["", " ", "x <|endoftext|> y"]
     path, plain = os.path.join(os.environ["TOKENIZER_DIR"], file), plain_tokenizer(file)
@@ -71,7 +76,9 @@ def test_the_plan_is_as_tight_as_placing_each_piece_in_the_shortest_sequence(his
 def test_a_plan_for_a_trillion_pieces_stays_small():
     patterns = packing.plan_patterns({length: 10**9 + length for length in range(1, 1025)}, 1024)
     assert len(patterns) <= 3 * 1024
-    assert sum(p.used * p.sequences for p in patterns) > 0.99 * 1024 * sum(p.sequences for p in patterns)
+    assert sum(p.used * p.sequences for p in patterns) > 0.99 * 1024 * sum(
+        p.sequences for p in patterns
+    )
 
 
 def test_every_id_lies_in_exactly_one_place(spark, ids_of):
@@ -100,7 +107,9 @@ def test_sequences_hold_their_pieces_and_then_padding(spark, ids_of):
     for row in sequences:
         real = [i for p in row.pieces for i in expected[p.doc_id][p.start : p.start + p.length]]
         assert np.frombuffer(row.ids, "<u4").tolist() == real + [5] * (64 - row.n_tokens)
-    assert sum(row.n_tokens for row in sequences) == sum(len(expected[doc_id]) for doc_id, _ in docs)
+    assert sum(row.n_tokens for row in sequences) == sum(
+        len(expected[doc_id]) for doc_id, _ in docs
+    )
 
 
 def test_stored_tokens_come_back_in_the_order_of_their_ids(spark, tmp_path, ids_of, many_slices):
@@ -114,12 +123,19 @@ def test_stored_tokens_come_back_in_the_order_of_their_ids(spark, tmp_path, ids_
     assert Counter((row["doc_id"], *row["ids"]) for row in stored) == expected
 
     starts = accumulate((len(row["ids"]) for row in stored), initial=0)
-    listed = [(row["doc_id"], at, len(row["ids"]), checksum(row["ids"])) for row, at in zip(stored, starts)]
-    assert sorted(token_store.token_manifest(spark, path).collect(), key=lambda row: row.start) == listed
+    listed = [
+        (row["doc_id"], at, len(row["ids"]), checksum(row["ids"]))
+        for row, at in zip(stored, starts)
+    ]
+    assert sorted(
+        token_store.token_manifest(spark, path).collect(), key=lambda row: row.start
+    ) == listed
 
 
 def test_a_file_has_indexed_stripes_that_tasks_read_apart(spark, tmp_path):
-    path, docs = str(tmp_path / "tokens"), [(2 * number, prose(number, 40)) for number in range(4000)]
+    path, docs = str(tmp_path / "tokens"), [
+        (2 * number, prose(number, 40)) for number in range(4000)
+    ]
     token_store.write_tokens(frame(spark, docs), path, 2, stripe_bytes=2**16, index_stride=1000)
     (file,) = tmp_path.glob("tokens/*.orc")
     stored = orc.ORCFile(file)
@@ -127,7 +143,9 @@ def test_a_file_has_indexed_stripes_that_tasks_read_apart(spark, tmp_path):
     assert stored.nstripes > 2
 
     hadoop, reader = spark._jsc.hadoopConfiguration(), spark._jvm.org.apache.orc.OrcFile
-    opened = reader.createReader(spark._jvm.org.apache.hadoop.fs.Path(str(file)), reader.readerOptions(hadoop))
+    opened = reader.createReader(
+        spark._jvm.org.apache.hadoop.fs.Path(str(file)), reader.readerOptions(hadoop)
+    )
     footer = " ".join(opened.rows().readStripeFooter(opened.getStripes()[0]).toString().split())
     assert "kind: ROW_INDEX column: 1" in footer
     assert "kind: BLOOM_FILTER_UTF8 column: 1" in footer

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.errors import PySparkException
@@ -26,7 +27,9 @@ BLOCKED = ["b.test", "a.invalid", "c.a.invalid"]
 
 
 def plain_verdict(url):
-    host, path = found.groups() if (found := re.search("://([^/?#]*)([^?#]*)", url or "")) else ("", "")
+    host, path = found.groups() if (
+        found := re.search("://([^/?#]*)([^?#]*)", url or "")
+    ) else ("", "")
     host = re.sub("[A-Z]", lambda letter: letter[0].lower(), host)
     fitting = [
         (len(domain + start), len(domain), verdict, domain + start)
@@ -50,10 +53,31 @@ def test_the_cascade_is_exact_over_its_universe_and_small(spark):
         BloomCascade.build(listed, universe, max_bytes=100)
 
 
-def test_verdicts_are_those_of_trying_every_rule(spark):
+@pytest.mark.parametrize("cascade_entries", [100, 5], ids=["one cascade", "two cascades"])
+def test_verdicts_are_those_of_trying_every_rule(spark, cascade_entries):
     draw = random.Random(6)
-    starts, labels = ["http://", "x://", "://", "", "http:/"], ["a.", "b.", "B.", "c.", "xa.", ".", "É."]
-    ends = ["", "/", "/en", "/en/", "/EN/", "/en/x/y", "/é1", "?to=://a.test/en/", "#/en/", ":80/en/", "/en/\n"]
+    starts, labels = ["http://", "x://", "://", "", "http:/"], [
+        "a.",
+        "b.",
+        "B.",
+        "c.",
+        "xa.",
+        ".",
+        "É.",
+    ]
+    ends = [
+        "",
+        "/",
+        "/en",
+        "/en/",
+        "/EN/",
+        "/en/x/y",
+        "/é1",
+        "?to=://a.test/en/",
+        "#/en/",
+        ":80/en/",
+        "/en/\n",
+    ]
     urls = [
         "".join([draw.choice(starts), *draw.choices(labels, k=draw.randrange(4))])
         + draw.choice(["test", "TEST", "invalid", "contest"])
@@ -63,10 +87,15 @@ def test_verdicts_are_those_of_trying_every_rule(spark):
     urls += [None, "", f"http://{'x.' * 50_000}a.test/en/{'y' * 100_000}"]
     odd_rules = [RULES[0], (None, "/", "block"), ("", "", "block"), ("test", "/e", None)]
     rules = frame(spark, [*RULES[:-1], ("C.b.invalid", None, "allow"), *odd_rules], RULE_FIELDS)
-    pages = with_clashes(frame(spark, [(url,) for url in urls], "url string"), "Host", "key", "verdict")
-    judged = judge_urls(pages, rules, frame(spark, [(d,) for d in [*BLOCKED, None]], "domain string"))
-    found = judged.select("url", "key", "host", "path", "rule", "verdict", "blocked_domain").collect()
-    assert found == [(url, "own", *plain_verdict(url)) for url in urls]
+    pages = with_clashes(
+        frame(spark, [(url,) for url in urls], "url string"), "Host", "key", "verdict"
+    )
+    blocked = frame(spark, [(domain,) for domain in [*BLOCKED, None]], "domain string")
+    judged = judge_urls(pages, rules, blocked, cascade_entries)
+    found = judged.select(
+        "url", "key", "host", "path", "rule", "verdict", "blocked_domain"
+    ).collect()
+    assert Counter(found) == Counter((url, "own", *plain_verdict(url)) for url in urls)
     assert len({row.rule for row in found}) == 7
     assert not re.search("Join|Exchange", physical_plan(judged))
     assert_no_python(judged)
@@ -74,7 +103,11 @@ def test_verdicts_are_those_of_trying_every_rule(spark):
 
 def test_empty_tables_and_unknown_verdicts(spark):
     pages = frame(spark, [("http://a.test/en/",)], "url string")
-    assert judge_urls(pages, frame(spark, [], RULE_FIELDS)).select("rule", "verdict").first() == (None, "allow")
-    assert judge_urls(frame(spark, [], "url string"), frame(spark, RULES, RULE_FIELDS)).collect() == []
+    assert judge_urls(
+        pages, frame(spark, [], RULE_FIELDS)
+    ).select("rule", "verdict").first() == (None, "allow")
+    assert judge_urls(
+        frame(spark, [], "url string"), frame(spark, RULES, RULE_FIELDS)
+    ).collect() == []
     with pytest.raises(PySparkException, match="must allow or block"):
         judge_urls(pages, frame(spark, [("test", "/", "deny")], RULE_FIELDS))
