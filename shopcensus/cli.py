@@ -84,7 +84,8 @@ def _update(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build all stages and publish them as tables of a database in the session's catalog."""
-    publish_stages(Inputs(spark, args.inputs), args.database, args.output, args.settings, args.replace)
+    inputs = Inputs(spark, args.inputs)
+    publish_stages(inputs, args.database, args.output, args.settings, args.replace)
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> None:

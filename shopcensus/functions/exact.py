@@ -48,7 +48,8 @@ def _rounded_share(high: Column, low: Column, whole: Column, per: int, places: i
     def reaches(halves: Column) -> Column:
         largest = F.greatest(F.abs(high), F.abs(low), F.abs(whole))
         upper, lower, divisor = (_scaled(value, largest, 32) for value in (high, low, whole))
-        return _product(F.abs(upper - lower), 2 * per * 10**places) >= _product(F.abs(divisor), halves)
+        dividend = _product(F.abs(upper - lower), 2 * per * 10**places)
+        return dividend >= _product(F.abs(divisor), halves)
 
     estimate = F.try_divide(high - low, whole) * per
     # Adding zero turns a negative zero into a plain one.
@@ -66,16 +67,19 @@ def range_percent(low: Column, high: Column) -> Column:
 
 
 def _squares_outweigh(months: Column, of_squares: Column, of_total: Column) -> Column:
-    """Whether of_squares * Σ weight * value² ≥ of_total * (Σ weight * value)², by long multiplication."""
+    """Whether of_squares * Σ weight * value² ≥ of_total * (Σ weight * value)².
+
+    Both sides are multiplied out column by column, from the most significant one down.
+    """
     places, zero = F.sequence(F.lit(0), F.lit(_GROUPS - 1)), F.lit(0).cast(_WHOLE)
     largest = F.greatest(F.array_max(months["value"]), -F.array_min(months["value"]))
 
     def in_groups(month: Column) -> Column:
         width = _GROUPS * _GROUP_DIGITS
         digits = F.lpad(_scaled(F.abs(month["value"]), largest, width).cast("string"), width, "0")
-        sign, size = F.signum(month["value"]).cast("long"), F.lit(_GROUP_DIGITS)
-        groups = F.transform(places, lambda at: sign * digits.substr(at * size + 1, size).cast("long"))
-        return month.withField("groups", groups)
+        groups = F.regexp_extract_all(digits, F.lit("." * _GROUP_DIGITS), 0).cast("array<long>")
+        sign = F.signum(month["value"]).cast("long")
+        return month.withField("groups", F.transform(groups, lambda group: sign * group))
 
     def total(terms: Column, term: Callable[[Column], Column]) -> Column:
         return F.aggregate(terms, zero, lambda so_far, one: F.try_add(so_far, term(one)))
@@ -91,11 +95,14 @@ def _squares_outweigh(months: Column, of_squares: Column, of_total: Column) -> C
             return total(grouped, lambda month: _product(month["weight"], group_of(month)(at)))
 
         def carry_on(lead: Column, column: Column) -> Column:
-            squares = total(grouped, lambda one: _product(one["weight"], squared(group_of(one), column)))
-            gain = _product(of_squares, squares) - _product(of_total, squared(group_of_total, column))
+            def weighted_square(month: Column) -> Column:
+                return _product(month["weight"], squared(group_of(month), column))
+
+            left = _product(of_squares, total(grouped, weighted_square))
+            right = _product(of_total, squared(group_of_total, column))
+            widened = F.try_add(_product(lead, 10**_GROUP_DIGITS), F.try_subtract(left, right))
             # No later column can make up for a lead of this size.
-            decided = F.abs(lead) > 1e33
-            return F.when(decided, lead).otherwise(F.try_add(_product(lead, 10**_GROUP_DIGITS), gain))
+            return F.when(F.abs(lead) > 1e33, lead).otherwise(widened)
 
         return F.aggregate(F.sequence(F.lit(0), F.lit(2 * _GROUPS - 2)), zero, carry_on) >= 0
 

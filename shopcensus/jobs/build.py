@@ -81,7 +81,8 @@ def store_stages(
     """
     spark, layouts = census.inputs.spark, _PARTITIONING if partitioned else {}
     tables = {
-        stage: Table(spark, f"{output}/{stage}", partition_by=layouts.get(stage)) for stage in stages
+        stage: Table(spark, f"{output}/{stage}", partition_by=layouts.get(stage))
+        for stage in stages
     }
     finished = [stage for stage, table in tables.items() if table.exists()]
     if finished and not resume:

@@ -84,7 +84,8 @@ def revise_sales(
         old = materialize(table.matching(touched), "old_sales")
     else:
         old = sales.monthly_sales(rolled_up.limit(0), Groups(ITEM), settings)
-    series = rolled_up.unionByName(without_keys_of(old.select(rolled_up.columns), touched, LISTING_MONTH))
+    other_months = without_keys_of(old.select(rolled_up.columns), touched, LISTING_MONTH)
+    series = rolled_up.unionByName(other_months)
     items = Groups.measure(old.select(*ITEM).union(touched.select(*ITEM)), ITEM)
     return old, table.upsert(sales.monthly_sales(series, items, settings), remove=touched)
 
@@ -126,7 +127,8 @@ def sales_changes(old: DataFrame, new: DataFrame) -> DataFrame:
 
 def store_directory(table: Table, directory: DataFrame) -> None:
     """Make the published table equal `directory`, replacing only the shops that differ."""
-    signed = table.read().withColumn("copies", F.lit(-1)).unionByName(directory.withColumn("copies", F.lit(1)))
+    old = table.read().withColumn("copies", F.lit(-1))
+    signed = old.unionByName(directory.withColumn("copies", F.lit(1)))
     gains = signed.groupBy(*directory.columns).agg(F.sum("copies").alias("gain"))
     differing = materialize(gains.filter("gain != 0").select(*SHOP), "changed_shops")
     table.upsert(with_keys_of(directory, differing, SHOP), remove=differing)

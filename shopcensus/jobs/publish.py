@@ -44,10 +44,12 @@ def publish_stages(
     with short_lived(spark):
         stored = store_stages(Census(inputs, settings), edition, stages, partitioned=False)
     for stage in stored:
-        if stage.name in taken and spark.table(_name(database, stage.name)).dtypes != stage.rows.dtypes:
+        name = _name(database, stage.name)
+        if stage.name in taken and spark.table(name).dtypes != stage.rows.dtypes:
             raise FileExistsError(f"{database}.{stage.name} is a table with other columns")
     for stage in stored:
-        name, path = _name(database, stage.name), Table(spark, f"{edition}/{stage.name}").plain_folder()
+        name = _name(database, stage.name)
+        path = Table(spark, f"{edition}/{stage.name}").plain_folder()
         if stage.name in taken:
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
         else:

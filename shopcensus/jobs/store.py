@@ -67,7 +67,8 @@ def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> D
     with short_lived(spark):
         snapshots = deliveries.snapshot_table(spark, store)
         touched = snapshots.near(delivery.filter(known(*SCRAPE)), by=LISTING)
-        deliveries.refresh_monthly_sales(deliveries.sales_table(spark, store), touched, delivery, settings)
+        sales = deliveries.sales_table(spark, store)
+        deliveries.refresh_monthly_sales(sales, touched, delivery, settings)
         deliveries.store_delivery(snapshots, delivery, f"{store}/quarantine/snapshots")
         profiles.upsert_profiles(
             profiles.profile_table(spark, store), inputs.recrawls, f"{store}/quarantine/profiles"

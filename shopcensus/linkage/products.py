@@ -42,6 +42,10 @@ def _has_digit(word: Column) -> Column:
     return word.rlike(r"\p{N}")
 
 
+def _xor(one: Column, other: Column) -> Column:
+    return one.bitwiseXOR(other)
+
+
 def _is_code(word: Column) -> Column:
     return word.rlike(r"^\p{L}+\p{N}")
 
@@ -122,19 +126,20 @@ def _descriptions(words: DataFrame) -> DataFrame:
         )
     )
     has_code = F.size("codes") > 0
-    identity = F.array_append(F.when(has_code, F.col("codes")).otherwise(F.col("numbers")), F.col("brand"))
-    optional = F.array_except("words", identity)
+    numbers = F.when(has_code, F.col("codes")).otherwise(F.col("numbers"))
+    identity = F.sort_array(F.array_append(numbers, F.col("brand")))
+    optional = F.sort_array(F.array_except("words", identity))
     return titles.select(
         "title",
         has_code.alias("has_code"),
-        F.aggregate(optional, F.xxhash64(F.sort_array(identity)), lambda a, b: a.bitwiseXOR(b)).alias("signature"),
+        F.aggregate(optional, F.xxhash64(identity), _xor).alias("signature"),
         (F.size("words") + (CODE_WEIGHT - 1) * F.size("codes")).alias("weight"),
         optional.alias("optional"),
     )
 
 
 def _specific(listings: DataFrame) -> DataFrame:
-    """The signatures with a model code or mostly filed in one top-level category, as a fee is not."""
+    """The signatures that have a model code or, unlike a fee, mostly one top-level category."""
     filings = listings.groupBy("signature", "has_code", "parent_name").count()
     agree = (2 * F.max("count") >= F.sum("count")).alias("agree")
     return filings.groupBy("signature", "has_code").agg(agree).filter("has_code OR agree")
@@ -142,25 +147,31 @@ def _specific(listings: DataFrame) -> DataFrame:
 
 def _links(descriptions: DataFrame) -> DataFrame:
     """Edges from each signature to the least one with which it shares a key."""
-    words = F.col("optional")
-    pairs = F.flatten(F.transform(words, lambda a, at: F.transform(F.slice(words, 1, at), lambda b: a.bitwiseXOR(b))))
+    words, weight, signature = F.col("optional"), F.col("weight"), F.col("signature")
+
+    def with_each_earlier(word: Column, at: Column) -> Column:
+        return F.transform(F.slice(words, 1, at), lambda earlier: _xor(word, earlier))
+
+    pairs = F.flatten(F.transform(words, with_each_earlier))
     losses = (
-        F.when(F.col("weight") - lost >= MIN_KEPT_SHARE * F.col("weight"), hashes).otherwise(F.array())
+        F.when(weight - lost >= MIN_KEPT_SHARE * weight, hashes).otherwise(F.array())
         for lost, hashes in enumerate([F.array(F.lit(0).cast("long")), words, pairs])
     )
-    keys = descriptions.select(F.col("signature").alias("b"), F.explode(F.concat(*losses)).alias("lost"))
-    keys = keys.select("b", F.col("b").bitwiseXOR(F.col("lost")).alias("key"))
-    shared = keys.groupBy("key").agg(F.min("b").alias("a"), F.max("b").alias("last")).filter("a != last")
-    return lookup(keys, shared, ["key"], "inner").select("a", "b").distinct()
+    keys = descriptions.withColumn("lost", F.explode(F.concat(*losses))).select(
+        signature.alias("b"), _xor(signature, F.col("lost")).alias("key")
+    )
+    ends = keys.groupBy("key").agg(F.min("b").alias("a"), F.max("b").alias("last"))
+    return lookup(keys, ends.filter("a != last"), ["key"], "inner").select("a", "b").distinct()
 
 
 def match_products(entries: DataFrame, ignored: DataFrame) -> DataFrame:
     """The `product_id` of each listing whose title, less the `ignored` words, names a product."""
-    descriptions = materialize(_descriptions(materialize(_words(entries, ignored), "words")), "titles")
+    words = materialize(_words(entries, ignored), "words")
+    descriptions = materialize(_descriptions(words), "titles")
     titled = entries.select(*LISTING, "parent_name", F.xxhash64("name").alias("title"))
     listings = lookup(titled, descriptions, ["title"], "inner")
     specific = materialize(_specific(listings).select("signature"), "signatures")
-    distinct = descriptions.select("signature", "weight", F.sort_array("optional").alias("optional")).distinct()
+    distinct = descriptions.select("signature", "weight", "optional").distinct()
     linked = connected_components(_links(distinct.join(specific, "signature")))
     products = specific.join(linked.withColumnRenamed("node", "signature"), "signature", "left")
     return lookup(listings, products, ["signature"], "inner").select(

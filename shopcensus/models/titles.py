@@ -34,21 +34,25 @@ def _points(log_odds: Column) -> Column:
     return F.round(log_odds * 1e6).cast("long")
 
 
+def _best_label(by: str) -> Column:
+    return F.max(F.struct(by, "label"))["label"]
+
+
 def _word_evidence(training: DataFrame) -> DataFrame:
-    """For each `word` and each `label` that it was seen with: its `evidence`, and the label's `prior`.
+    """The `evidence` of each `word` for each `label` that it was seen with, and that one's `prior`.
 
     Evidence is relative to a label that never had the word, for which it is the same whatever the
     label. So of the labels that share no word with a title only the commonest can win. That one
     stands under the empty word, which every title is given.
     """
-    labelled = training.select(F.col("parent_name").alias("label"), F.explode("words").alias("word"))
+    labelled = training.selectExpr("parent_name AS label", "explode(words) AS word")
     counts = materialize(labelled.groupBy("label", "word").count(), "word_counts")
-    listings = F.sum(F.when(F.col("word") == "", F.col("count")))
-    labels = counts.groupBy("label").agg(F.sum("count").alias("in_label"), _points(F.log(listings)).alias("prior"))
+    prior = _points(F.log(F.sum(F.when(F.col("word") == "", F.col("count")))))
+    labels = counts.groupBy("label").agg(F.sum("count").alias("in_label"), prior.alias("prior"))
     words = counts.groupBy("word").agg(F.sum("count").alias("of_word"))
-    total, commonest = labels.agg(F.sum("in_label"), F.max(F.struct("prior", "label"))["label"]).first()
+    total, commonest = labels.agg(F.sum("in_label"), _best_label("prior")).first()
     lift = F.col("count") / F.col("in_label") * F.lit(total) / F.col("of_word")
-    evidence = F.when(F.col("word") != "", _points(F.log1p(lift * (1 / _SMOOTHING - 1)))).otherwise(0)
+    evidence = _points(F.log1p(lift * (1 / _SMOOTHING - 1))) * (F.col("word") != "").cast("int")
     return (
         lookup(lookup(counts, labels, ["label"]), words, ["word"])
         .filter((F.col("word") != "") | (F.col("label") == F.lit(commonest)))
@@ -64,14 +68,15 @@ def predict_categories(catalog: DataFrame) -> DataFrame:
     split = F.when(F.col("parent_name") != "", split_by("item_id")).otherwise("unlabelled")
     listing = [*LISTING, "parent_name", "split"]
     entries = latest_entries(catalog, ["name"]).withColumn("split", split)
-    examples = materialize(entries.select(*listing, F.array_append(title_words("name"), "").alias("words")), "titles")
+    words = F.array_append(title_words("name"), "").alias("words")
+    examples = materialize(entries.select(*listing, words), "titles")
     evidence = materialize(_word_evidence(training_rows(examples)), "evidence")
     return (
         lookup(examples.select(*listing, F.explode("words").alias("word")), evidence, ["word"])
         .groupBy(*listing, "label")
         .agg((F.max("prior") + F.sum("evidence")).alias("score"))
         .groupBy(*listing)
-        .agg(F.max(F.struct("score", "label"))["label"].alias("predicted_parent"))
+        .agg(_best_label("score").alias("predicted_parent"))
     )
 
 

@@ -29,7 +29,8 @@ def item_activity_flags(index: DataFrame, settings: Settings = DEFAULTS) -> Data
     If the seasonal `index` already carries each listing's `variance`, that is not computed again.
     """
     figures = [*LISTING, "variance", "c_yearmonth", "average_in_ayear"]
-    listings = index.select(figures).distinct() if "variance" in index.columns else item_statistics(index)
+    profiled = "variance" in index.columns
+    listings = index.select(figures).distinct() if profiled else item_statistics(index)
     seasonal = F.col("variance") > settings.max_seasonal_variance
     short_lived = F.col("c_yearmonth") < settings.min_months
     return listings.select(

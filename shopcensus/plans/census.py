@@ -153,7 +153,8 @@ class Census:
     @cached_property
     def shop_identity_score(self) -> DataFrame:
         voted = "listing_votes" in self._stored
-        return screening.shop_identity_score(self.listing_votes if voted else self.recycled_listing_flags)
+        votes = self.listing_votes if voted else self.recycled_listing_flags
+        return screening.shop_identity_score(votes)
 
     @cached_property
     def active_shops(self) -> DataFrame:

@@ -57,21 +57,23 @@ def relisting_losses(census: Census, families: DataFrame) -> DataFrame:
     """Per shop, the listings that would count if a family's months of clean sales counted together.
 
     Such a listing has too few months of its own and passes every other screen: it sells evenly, was
-    not recycled, keeps its price and category, and its shop has a profile and passes the identity test.
+    not recycled and keeps its price and category, and its shop has a profile and a sound identity.
     """
     settings, family = census.settings, [*SHOP, "family_id"]
     members = families.filter("family_items > 1").select(*LISTING, "family_id")
     months = census.stored("item_seasonal_index").join(members, LISTING)
-    lasting = months.groupBy(*family).agg(F.count_distinct("yearmonth").alias("months"))
-    relisted = lookup(members, lasting.filter(F.col("months") >= settings.min_months), family, "left_semi")
+    spans = months.groupBy(*family).agg(F.count_distinct("yearmonth").alias("months"))
+    lasting = spans.filter(F.col("months") >= settings.min_months)
+    relisted = lookup(members, lasting, family, "left_semi")
+    unrecycled = census.stored("listing_votes").filter("NOT is_items_not_unique")
     lost = (
         census.item_activity_flags.filter("is_count_yearmonth_not_app AND NOT is_seasonal_item")
         .select(*LISTING)
         .join(relisted, LISTING, "left_semi")
-        .join(census.stored("listing_votes").filter("NOT is_items_not_unique"), LISTING, "left_semi")
+        .join(unrecycled, LISTING, "left_semi")
     )
-    for shops in (census.shop_identity_score.filter("NOT is_parameter_3_not_inc"), census.inputs.profiles):
-        lost = with_keys_of(lost, shops, SHOP)
+    sound_shops = census.shop_identity_score.filter("NOT is_parameter_3_not_inc")
+    lost = with_keys_of(lost, with_keys_of(sound_shops, census.inputs.profiles, SHOP), SHOP)
     facts = active_item_months(census.outlier_filter, lost, census.listings, settings)
     return (
         prices.screen_prices(facts, settings)

@@ -49,7 +49,7 @@ class Files:
 
 
 class OwnFolder(Files):
-    """A new folder with a random name under `parent`. It goes when the application ends at the latest."""
+    """A new folder with a random name under `parent`, removed when the application ends."""
 
     def __init__(self, spark: SparkSession, parent: str):
         super().__init__(spark, parent)

@@ -1,4 +1,4 @@
-"""Conditions that let a scan skip the stored months and days that a batch has nothing to do with."""
+"""Conditions that let a scan skip the stored months and days that a batch does not touch."""
 
 from functools import reduce
 from operator import or_
@@ -16,7 +16,9 @@ def in_months_of(rows: DataFrame) -> Column:
     return F.col("yearmonth").isin(months) | (F.isnull("yearmonth") & F.lit(None in months))
 
 
-def in_days_of(rows: DataFrame, time: str, first: str, last: str, margin_seconds: int = 0) -> Column:
+def in_days_of(
+    rows: DataFrame, time: str, first: str, last: str, margin_seconds: int = 0
+) -> Column:
     """Holds wherever `first` to `last` comes within the margin of a day of the `time` of `rows`.
 
     The days are joined into a few spans across their shortest gaps, so that the condition stays

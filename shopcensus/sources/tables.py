@@ -111,7 +111,7 @@ class Table:
         return self._scan(version, near), self._scan(version, _except(version.parts, near))
 
     def near(self, keys: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the files in the partitions of `keys` that may hold their key, or `by` of it."""
+        """The rows of the files in the partitions of `keys` that may match them `by` the key."""
         version = self._current()
         return self._scan(version, self._parts_near(version, keys, by or self._key))
 
@@ -134,9 +134,13 @@ class Table:
             raise ValueError("an upsert needs a key")
         rows, version = materialize(rows, "upserted"), self._latest()
         keys = union_all(side.select(self._key) for side in (rows, remove) if side is not None)
-        holding = self._parts_holding(version, keys) if version else []
-        survivors = [without_keys_of(self._scan(version, holding), keys, self._key)] if holding else []
-        self._add_version(version, union_all([rows, *survivors]), holding, version.note if version else "")
+        holding, note, written = [], "", rows
+        if version:
+            holding, note = self._parts_holding(version, keys), version.note
+        if holding:
+            survivors = without_keys_of(self._scan(version, holding), keys, self._key)
+            written = rows.unionByName(survivors)
+        self._add_version(version, written, holding, note)
         return rows
 
     def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
@@ -162,7 +166,8 @@ class Table:
         """Superseded and abandoned folders, which can go once no reader still uses them."""
         version = self._current()
         earlier = set(map(_folder, range(version.number))) - {part.folder for part in version.parts}
-        return [f"{self.path}/{name}" for name in self._files.names_in(self.path) if name in earlier]
+        present = self._files.names_in(self.path)
+        return [f"{self.path}/{name}" for name in present if name in earlier]
 
     def _manifest(self, number: int) -> str:
         return f"{self.path}/_manifests/{number}.json"
@@ -190,7 +195,7 @@ class Table:
             extents.append(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())))
         partition = next(iter(self._partitioning.values()), F.lit(None))
         found = rows.groupBy(file, partition.cast("string")).agg(*extents).collect()
-        return [_Part(path, partition, dict(zip(self._key, own))) for path, partition, *own in found]
+        return [_Part(row[0], row[1], dict(zip(self._key, row[2:]))) for row in found]
 
     def _parts_near(self, version: _Version, keys: DataFrame, by: Sequence[str]) -> list[_Part]:
         wanted = {found.partition: found.extents for found in self._extents(keys, F.lit(""))}
@@ -221,7 +226,7 @@ class Table:
         elif order:
             # Few, evenly sized files per partition, however uneven the partitions are.
             laid_out = laid_out.hint("rebalance", *order)
-        _write(laid_out, f"{self.path}/{_folder(number)}", list(self._partitioning), "errorifexists")
+        _write(laid_out, f"{self.path}/{_folder(number)}", list(self._partitioning), "error")
 
         added = [_Part(_folder(number))]
         version = _Version(number, rows.schema.jsonValue(), self._key, note, added)
@@ -276,4 +281,6 @@ def append_new(
         candidates = stored if among is None else stored.filter(among)
         # Narrowing the stored keys first spares them a shuffle whenever `rows` is small.
         rows = without_keys_of(rows, with_keys_of(candidates, rows, key), key)
-    _write(rows.hint("rebalance", *partition_by) if partition_by else rows, path, partition_by, "append")
+    if partition_by:
+        rows = rows.hint("rebalance", *partition_by)
+    _write(rows, path, partition_by, "append")

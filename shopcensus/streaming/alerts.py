@@ -53,7 +53,7 @@ class PriceSwings(_ListingAlerts):
 class RecycledListings(_ListingAlerts):
     """Alerts on listings that have shown enough titles and categories to count as recycled.
 
-    A batch logs a listing's value only if it is new or earlier than known, so the log grows with the
+    A batch logs a listing's value only if it is new or earlier than known, so the log grows with
     distinct values and not with the scrapes. A limit of n values is met when the n-th of them
     appears, and `recycled_at` is when the last limit is.
     """
@@ -74,7 +74,8 @@ class RecycledListings(_ListingAlerts):
         logged = seen.limit(0)
         if self.sightings.exists():
             logged = materialize(self.sightings.matching(seen), "logged")
-        compared = lookup(seen, logged.withColumnRenamed("seen_at", "logged_at"), [*LISTING, "field", "value"])
+        known_times = logged.withColumnRenamed("seen_at", "logged_at")
+        compared = lookup(seen, known_times, [*LISTING, "field", "value"])
         earliest = compared.groupBy(*seen.columns).agg(F.min("logged_at").alias("logged_at"))
         news = earliest.filter("logged_at IS NULL OR seen_at < logged_at").drop("logged_at")
         arrived = self.sightings.append(news, batch_id)

@@ -27,7 +27,8 @@ class CrawlVisits(StreamJob):
     def __init__(self, spark: SparkSession, output: str, pause_minutes: int = 30):
         super().__init__(spark, output)
         self.pause_micros = pause_minutes * 60 * dates.MICROS_PER_SECOND
-        self.tallies = self.table("tallies", ["slot", *SHOP], F.floor(F.col("slot") / _SLOTS_PER_PARTITION))
+        stretch = F.floor(F.col("slot") / _SLOTS_PER_PARTITION)
+        self.tallies = self.table("tallies", ["slot", *SHOP], stretch)
         month = dates.month_key(dates.utc_date("visit_start"))
         self.visits = self.table("visits", ["visit_start", *SHOP], month)
 
@@ -65,7 +66,7 @@ class CrawlVisits(StreamJob):
             F.min("first").alias("first"), F.max("last").alias("last")
         )
         if self.visits.exists():
-            # A tally ends less than one pause after its first scrape, and reaches one pause further.
+            # A tally ends within a pause of its first scrape, and reaches one pause further.
             margin = 2 * self.pause_micros // dates.MICROS_PER_SECOND
             nearby = in_days_of(arrived, "first", "visit_start", "visit_end", margin)
             stored = with_keys_of(self.visits.read().filter(nearby), arrived, SHOP)

@@ -60,7 +60,9 @@ def test_variances_round_their_exact_value(spark, places, weighted):
     series += [[x, x, 2 * x] for x in (0.1, 0.7, 1, 3, 10**7 + 1, 10**15 + 1, 1e18, 1e30)]
     # These lie closer to that half than a double can tell.
     series += [[10**15, 10**15, 2 * 10**15 + off] for off in (-1, 1)]
-    series += [[x, x, math.nextafter(2 * x, to)] for x in (0.1, 1234.56, 1e-9, 1e30) for to in (0, 9e99)]
+    series += [
+        [x, x, math.nextafter(2 * x, to)] for x in (0.1, 1234.56, 1e-9, 1e30) for to in (0, 9e99)
+    ]
     cases = [[(value, draw.randint(1, 3) if weighted else 1) for value in own] for own in series]
     rows = [
         {"key": key, "value": None if value is None else float(value), "weight": weight}

@@ -64,11 +64,18 @@ def test_a_faulty_input_stops_the_build_before_it_writes(spark, tmp_path):
 
 def test_published_tables_hold_one_edition_by_name_and_by_location(spark, odd, small, tmp_path):
     def publish_from(folder, **options):
-        publish.publish_stages(Inputs(spark, folder), "market", f"{tmp_path}/a b", stages=stages, **options)
+        publish.publish_stages(
+            Inputs(spark, folder), "market", f"{tmp_path}/a b", stages=stages, **options
+        )
         reader = spark.newSession()
         for stage in stages:
-            details = dict(row[:2] for row in reader.sql(f"DESCRIBE EXTENDED market.{stage}").collect())
-            for rows in (reader.table(f"market.{stage}"), reader.read.parquet(unquote(details["Location"]))):
+            details = dict(
+                row[:2] for row in reader.sql(f"DESCRIBE EXTENDED market.{stage}").collect()
+            )
+            for rows in (
+                reader.table(f"market.{stage}"),
+                reader.read.parquet(unquote(details["Location"])),
+            ):
                 assert_same_rows(rows, defined(stage, folder))
 
     stages = ["monthly_rollup", "outlier_filter"]
@@ -125,8 +132,12 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alon
         return sorted({Path(file).parent.name[-2:] for file in rows.inputFiles()})
 
     stored = deliveries.snapshot_table(spark, str(tmp_path))
-    stored.create(table(spark, schemas.SNAPSHOTS, [scrape(f"2020-0{n}-09", n, 9) for n in range(1, 7)]))
-    delivery = table(spark, schemas.SNAPSHOTS, [scrape("2020-02-09", 7, 9), scrape("2020-08-01", 8, 9)])
+    stored.create(
+        table(spark, schemas.SNAPSHOTS, [scrape(f"2020-0{n}-09", n, 9) for n in range(1, 7)])
+    )
+    delivery = table(
+        spark, schemas.SNAPSHOTS, [scrape("2020-02-09", 7, 9), scrape("2020-08-01", 8, 9)]
+    )
     with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = physical_plan(deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine"))
         assert "Exchange" not in physical_plan(stored.read())
@@ -134,7 +145,10 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alon
     assert "(5 paths)" in passed_through and "(5 paths)" not in joined
     assert "Exchange" not in passed_through
     touched, untouched = stored.split(delivery)
-    assert (months_in(touched), months_in(untouched)) == (["02", "08"], ["01", "03", "04", "05", "06"])
+    assert (months_in(touched), months_in(untouched)) == (
+        ["02", "08"],
+        ["01", "03", "04", "05", "06"],
+    )
     assert all("version=1" in file for file in untouched.inputFiles())
 
 

@@ -59,8 +59,13 @@ def products_of(spark, titles):
 def test_products_match_as_comparing_all_titles_would(spark):
     draw = random.Random(2)
     vocabulary = "pot pan lid red blue slim wide steel tall cast iron oval flat deep".split()
-    identities = [(brand, code) for brand in ("acme", "zenit") for code in ("x12", "x13", "1kg", "")]
-    titles = [(draw.choice(identities), set(draw.sample(vocabulary, draw.randint(0, 8)))) for _ in range(200)]
+    identities = [
+        (brand, code) for brand in ("acme", "zenit") for code in ("x12", "x13", "1kg", "")
+    ]
+    titles = [
+        (draw.choice(identities), set(draw.sample(vocabulary, draw.randint(0, 8))))
+        for _ in range(200)
+    ]
 
     def match(one, other):
         (brand, code), shared = one[0], len(one[1] & other[1])
@@ -71,7 +76,9 @@ def test_products_match_as_comparing_all_titles_would(spark):
     edges = [(a, b) for a in range(200) for b in range(200) if match(titles[a], titles[b])]
     expected = partition(smallest_reachable(edges))
     assert len(identities) < len(expected) < 150
-    assert products_of(spark, [" ".join(["promo", *own, *words]) for own, words in titles]) == expected
+    assert products_of(
+        spark, [" ".join(["promo", *own, *words]) for own, words in titles]
+    ) == expected
 
 
 def test_rewording_keeps_a_match_and_another_model_or_brand_breaks_it(spark):
@@ -91,7 +98,9 @@ def test_rewording_keeps_a_match_and_another_model_or_brand_breaks_it(spark):
 def test_matches_agree_with_the_pairs_that_people_compared(spark, small):
     offers = spark.read.parquet(f"{small}/search_offers.parquet").select(schemas.CATALOG.names)
     catalog = Inputs(spark, small).catalog.union(offers)
-    found = products.match_products(history.latest_entries(catalog, ["name"]), products.sales_talk(catalog))
+    found = products.match_products(
+        history.latest_entries(catalog, ["name"]), products.sales_talk(catalog)
+    )
     product = {(row.shop_id, row.item_id): row.product_id for row in found.collect()}
     outcomes = Counter(
         (product[a] == product[b], review.same_product)

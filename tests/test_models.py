@@ -64,7 +64,10 @@ def test_titles_tell_the_category_better_than_guessing_the_commonest(spark, larg
 
 
 def test_every_one_of_many_categories_can_be_predicted(spark):
-    rows = [entry("2020-01-01", f"new thing{n % 301}", item_id=n, parent_name=str(n % 301)) for n in range(903)]
+    rows = [
+        entry("2020-01-01", f"new thing{n % 301}", item_id=n, parent_name=str(n % 301))
+        for n in range(903)
+    ]
     predicted = titles.predict_categories(table(spark, schemas.CATALOG, rows))
     pairs = set(values(predicted, "parent_name", "predicted_parent"))
     assert pairs == {(str(n), str(n)) for n in range(301)}

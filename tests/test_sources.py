@@ -57,7 +57,9 @@ def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
 
 def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
     context = SimpleNamespace(getCheckpointDir=lambda: None)
-    session = SimpleNamespace(conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context)
+    session = SimpleNamespace(
+        conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context
+    )
     assert shared_folder(session) == "hdfs:///tables/_scratch"
 
 

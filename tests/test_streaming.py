@@ -134,8 +134,13 @@ def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp
     # Ten listings in turn, of which each shows four more products in each of its four batches.
     for batch in range(40):
         names = [f"{batch} {n}" for n in range(4)]
-        rows = [entry("2020-01-01", n, sub_name=n, sub_sub_name=n, shop_id=1, item_id=batch // 4) for n in names]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(Measured.schema)), inbox / f"{batch}.parquet")
+        rows = [
+            entry("2020-01-01", n, sub_name=n, sub_sub_name=n, shop_id=1, item_id=batch // 4)
+            for n in names
+        ]
+        pq.write_table(
+            pa.Table.from_pylist(rows, to_arrow_schema(Measured.schema)), inbox / f"{batch}.parquet"
+        )
         os.utime(inbox / f"{batch}.parquet", (batch, batch))
     job = Measured(spark, f"{tmp_path}/out")
     job.start(str(inbox), batch_bytes=1).awaitTermination()
@@ -149,10 +154,14 @@ def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp
 
 @pytest.mark.parametrize("kind", [MonthlySales, ProvinceCoverage])
 def test_a_batch_opens_no_file_of_unrelated_history(spark, tmp_path, deliver, rows_opened, kind):
-    profiles = [table(spark, "shop_id long, provinsi string", [])] if kind is ProvinceCoverage else []
+    profiles = [
+        table(spark, "shop_id long, provinsi string", [])
+    ] if kind is ProvinceCoverage else []
     job = kind(spark, f"{tmp_path}/out", *profiles)
     deliver(job, *(scrape("2020-01-05", 1, 1, shop_id=n, item_id=n) for n in range(100, 200)))
-    table(spark, job.schema, [scrape("2020-01-20", 1, 1)]).write.mode("append").parquet(f"{tmp_path}/inbox")
+    table(
+        spark, job.schema, [scrape("2020-01-20", 1, 1)]
+    ).write.mode("append").parquet(f"{tmp_path}/inbox")
     rows_opened.clear()
     job.start(f"{tmp_path}/inbox").awaitTermination()
     assert max(rows_opened) == 1
