@@ -1,6 +1,7 @@
 """Encoding documents as token ids with a vocabulary of the `tokenizers` library."""
 
 import os
+from codecs import charmap_decode
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -14,12 +15,13 @@ from shopcensus.llm.batches import limit_batches, utf8
 
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 # How many distinct words a task remembers the ids of before it starts afresh.
-_REMEMBERED_WORDS = 500_000
-_ENCODED_AT_ONCE = 4096
+_REMEMBERED_WORDS = 1_000_000
 
-# The first UTF-8 bytes of characters that are certainly not white space.
-_STARTS_WORD = np.zeros(256, bool)
-_STARTS_WORD[0x21:0x7F] = _STARTS_WORD[0xC3:0xE1] = _STARTS_WORD[0xE4:] = True
+# Byte-level vocabularies write these bytes as the characters from U+0100 on, the rest as Latin-1.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_BYTE_SPELLING = "".join(
+    chr(0x100 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 def read_vocabulary(path: str | None = None) -> str:
@@ -29,25 +31,36 @@ def read_vocabulary(path: str | None = None) -> str:
 
 
 def _keeps_words_apart(tokenizer: Tokenizer) -> bool:
-    """Whether a space before a word always starts a new token, whatever surrounds it."""
+    """Whether no token can span one of the cuts that `_split_words` makes."""
     splitter = tokenizer.pre_tokenizer
     return (
         isinstance(splitter, pre_tokenizers.ByteLevel)
         and splitter.use_regex
+        and not splitter.add_prefix_space
         and tokenizer.normalizer is None
         and all(token.special for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 
 def _split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """The texts cut before each space that leads a word, and the borders of each text's words."""
+    """The texts cut into words, and the borders of each text's words.
+
+    A cut goes before a space that is certainly not followed by white space, between a small ASCII
+    letter and a comma or full stop, and after a lone line break that follows a full stop.
+    """
     texts = texts.cast(pa.large_binary())
     _, offsets, data = texts.buffers()
     borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
     content = np.frombuffer(data, np.uint8, borders[-1])
     is_cut = np.zeros(len(content) + 1, bool)
-    spaces = np.flatnonzero(content[:-1] == ord(" "))
-    is_cut[spaces] = _STARTS_WORD[content[spaces + 1]]
+    byte, following = content[:-1], content[1:]
+    # White space beyond ASCII starts with one of the bytes C2, E1, E2 and E3.
+    doubtful = (following == 0xC2) | ((following >= 0xE1) & (following <= 0xE3))
+    visible = (following > ord(" ")) & ~doubtful
+    is_cut[:-2] = (byte == ord(" ")) & visible
+    stops = (following == ord(",")) | (following == ord("."))
+    is_cut[1:-1] |= (byte >= ord("a")) & (byte <= ord("z")) & stops
+    is_cut[2:-1] |= (byte[:-1] == ord(".")) & (byte[1:] == ord("\n")) & visible[1:]
     is_cut[: borders[0]], is_cut[borders] = False, True
     cuts = np.flatnonzero(is_cut)
     words = pa.Array.from_buffers(texts.type, len(cuts) - 1, [None, pa.py_buffer(cuts), data])
@@ -62,7 +75,6 @@ class Encoder:
     """
 
     def __init__(self, vocabulary: str, end_id: int):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(vocabulary)
         self._tokenizer.encode_special_tokens = True
         self._tokenizer.no_truncation()
@@ -75,12 +87,17 @@ class Encoder:
         self._words = pa.array([], pa.large_binary())
         self._word_ids = pa.array([], pa.list_(pa.int32()))
 
-    def _tokenize(self, texts: pa.Array) -> Iterator[pa.Array]:
-        for start in range(0, len(texts), _ENCODED_AT_ONCE):
-            part = texts.slice(start, _ENCODED_AT_ONCE).to_pylist()
-            decoded = [text.decode(errors="replace") for text in part]
-            encoded = self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)
-            yield pa.array([encoding.ids for encoding in encoded], pa.list_(pa.int32()))
+    def _tokenize(self, texts: pa.Array) -> pa.Array:
+        merge = self._tokenizer.model.tokenize
+
+        def ids(raw: bytes) -> list[int]:
+            text = raw.decode(errors="replace")
+            if self._by_word and text.removeprefix(" ").isalpha():
+                # Nothing is left to split, so the word goes straight to the tokenizer's merges.
+                return [token.id for token in merge(charmap_decode(raw, None, _BYTE_SPELLING)[0])]
+            return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+        return pa.array(map(ids, texts.to_pylist()), pa.list_(pa.int32()))
 
     def _recall(self, distinct: pa.Array) -> pa.Array:
         if len(self._words) > _REMEMBERED_WORDS:
@@ -89,7 +106,7 @@ class Encoder:
         new = distinct.filter(at < 0)
         at[at < 0] = len(self._words) + np.arange(len(new))
         self._words = pa.concat_arrays([self._words, new])
-        self._word_ids = pa.concat_arrays([self._word_ids, *self._tokenize(new)])
+        self._word_ids = pa.concat_arrays([self._word_ids, self._tokenize(new)])
         return self._word_ids.take(at)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -100,7 +117,7 @@ class Encoder:
             lists = self._recall(numbered.dictionary).take(numbered.indices)
             borders = lists.offsets.to_numpy()[word_borders]
         else:
-            lists = pa.concat_arrays(list(self._tokenize(texts)))
+            lists = self._tokenize(texts)
             borders = lists.offsets.to_numpy()
         ids = np.insert(lists.values.to_numpy(), borders[1:], self._end_id)
         return ids, borders + np.arange(len(borders))
