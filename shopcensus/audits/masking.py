@@ -19,7 +19,7 @@ from shopcensus.operators.outliers import (
     quartile_columns,
 )
 from shopcensus.settings import DEFAULTS, Settings
-from shopcensus.sources.scratch import materialize
+from shopcensus.sources.scratch import materialize, materialize_result
 
 _OUTCOME = {
     "rounds": "int",
@@ -108,8 +108,9 @@ def iterated_price_fences(sales: DataFrame, settings: Settings = DEFAULTS) -> Da
     counts = materialize(
         priced.groupBy(*CATEGORY_MONTH, "price").agg(F.count("*").alias("weight")), "price_counts"
     )
+    spark, iqrs = sales.sparkSession, settings.fence_iqrs
     return Groups.measure(counts, CATEGORY_MONTH).split(
         counts,
-        lambda part: _settle_in_one_task(part, settings.fence_iqrs),
-        lambda part: _settle_across_tasks(part, settings.fence_iqrs),
+        lambda part: _settle_in_one_task(part, iqrs),
+        lambda part: materialize_result(spark, "fences", lambda: _settle_across_tasks(part, iqrs)),
     )

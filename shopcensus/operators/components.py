@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.operators.joins import lookup
-from shopcensus.sources.scratch import materialize
+from shopcensus.sources.scratch import materialize, materialize_result
 
 # How many Arrow batches of edges a task holds in memory at once.
 _BATCHES_AT_ONCE = 100
@@ -60,11 +60,7 @@ def _contract(edges: DataFrame, roots: DataFrame, within: Sequence[str]) -> Data
     return edges.filter("a != b").select(*within, *ordered).distinct()
 
 
-def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Each `node` of the edges (`a`, `b`) with its `component`, the smallest node it can reach.
-
-    The columns `within` name separate graphs, whose node ids may overlap.
-    """
+def _components(edges: DataFrame, within: Sequence[str]) -> DataFrame:
     renamings = []
     edges = materialize(edges, "edges")
     for step in count():
@@ -83,3 +79,11 @@ def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFr
     roots = materialize(roots, "roots")
     smallest = roots.groupBy(*within, "root").agg(F.min("node").alias("component"))
     return lookup(roots, smallest, [*within, "root"]).drop("root")
+
+
+def connected_components(edges: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+    """Each `node` of the edges (`a`, `b`) with its `component`, the smallest node it can reach.
+
+    The columns `within` name separate graphs, whose node ids may overlap.
+    """
+    return materialize_result(edges.sparkSession, "components", lambda: _components(edges, within))

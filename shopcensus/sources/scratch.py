@@ -1,6 +1,6 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -45,13 +45,22 @@ def short_lived(spark: SparkSession) -> Iterator[None]:
         folder.free()
 
 
+def _store(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` once, now, and return them as a scan of shared storage.
 
     The result survives the loss of any executor. As Parquet it also lets each reader skip the
     columns it doesn't need, and gives Spark a true size to choose join strategies by.
     """
-    spark = rows.sparkSession
+    return _store(rows, scratch_path(rows.sparkSession, label))
+
+
+def materialize_result(spark: SparkSession, label: str, work: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what `work` returns, and free the scratch space that it took on the way."""
     path = scratch_path(spark, label)
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    with short_lived(spark):
+        return _store(work(), path)

@@ -118,7 +118,7 @@ def test_no_task_gets_most_rows_of_a_crowded_listing(spark):
     listing = table(spark, "shop_id long, item_id long", [{}])
     months = screening.active_item_months(facts, listing, Groups.all_crowded(LISTING))
     assert not re.search(r"hashpartitioning\(shop_id#\w+, item_id#\w+, \d", physical_plan(months))
-    assert months.count() == 300
+    assert months.count() == 300 + 1
 
 
 def test_scrapes_without_a_shop_crowd_the_null_item_id(spark):

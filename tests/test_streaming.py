@@ -16,6 +16,7 @@ from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
 from shopcensus.streaming.landing import SnapshotLanding
 from shopcensus.streaming.sales import MonthlyRollup, MonthlySales
 from tests.compare import assert_same_rows, defined
+from tests.plans import spark_settings
 from tests.rows import at, entry, scrape, table, values
 
 
@@ -143,7 +144,9 @@ def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp
         )
         os.utime(inbox / f"{batch}.parquet", (batch, batch))
     job = Measured(spark, f"{tmp_path}/out")
-    job.start(str(inbox), batch_bytes=1).awaitTermination()
+    few_jobs = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.enabled": "false"}
+    with spark_settings(spark, few_jobs):
+        job.start(str(inbox), batch_bytes=1).awaitTermination()
 
     assert costs == costs[:4] * 10
     assert values(job.result(), "item_id", "c_name") == [(item, 16) for item in range(10)]
