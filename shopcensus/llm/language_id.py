@@ -22,6 +22,7 @@ from shopcensus.llm import kneser_ney
 from shopcensus.llm.batches import limit_batches, map_texts, utf8
 from shopcensus.llm.characters import PADDING, character_grams
 from shopcensus.llm.frames import constant
+from shopcensus.operators.joins import lookup
 from shopcensus.sources.scratch import materialize, short_lived
 
 UNDETERMINED = "und"
@@ -31,6 +32,7 @@ Models = dict[str, list[kneser_ney.Level]]
 _LENGTH_BORDERS = (64, 512, 4096)
 # One text in so many is held out for calibration.
 _FOLDS = 10
+_RARITY_STEPS_PER_BIT = 32
 _SHARPNESS_CHOICES = [2.0**exponent for exponent in range(-5, 3)]
 # The chance that a label is wrong. Without it, one such text would flatten every score.
 _LABEL_NOISE = 0.01
@@ -134,9 +136,12 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
 def _commonest(counts: DataFrame, max_grams: int) -> pa.Table:
     """At most `max_grams` counts: those that are the largest shares of their languages."""
     totals = counts.groupBy("lang").agg(F.sum("all_texts").alias("total"))
-    share = F.col("all_texts") / F.col("total")
-    if counts.count() > max_grams:
-        counts = counts.join(totals, "lang").orderBy(share.desc(), "lang", "gram").limit(max_grams)
+    rarity = F.floor(_RARITY_STEPS_PER_BIT * F.log2(F.col("total") / F.col("all_texts")))
+    graded = lookup(counts, totals, ["lang"]).select(*counts.columns, rarity.alias("rarity"))
+    kept = 0
+    for step, grams in sorted(graded.groupBy("rarity").count().collect()):
+        if (kept := kept + grams) > max_grams:
+            return graded.filter(F.col("rarity") < step).toArrow()
     return counts.toArrow()
 
 
@@ -187,7 +192,7 @@ def train_identifier(
         raise ValueError("order must be at least 2")
     held = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
     labelled = docs.filter(F.col("lang").isNotNull() & _has_letter())
-    labelled = labelled.select("text", "lang", held.alias("held"))
+    labelled = labelled.select("text", F.col("lang").cast("string"), held.alias("held"))
     with short_lived(docs.sparkSession):
         counts = _commonest(materialize(_count_grams(labelled, order), "grams"), max_grams)
         trial = _estimate(counts, "fitting_texts", order)

@@ -19,7 +19,7 @@ from shopcensus.functions.logic import let
 from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.frames import document_key, record, shuffles_freed, unused_name, with_fields
 from shopcensus.operators.joins import lookup, with_keys_of, without_keys_of
-from shopcensus.sources.scratch import materialize, scratch_path, short_lived
+from shopcensus.sources.scratch import materialize, materialize_result
 
 _NOT_BLANK = r"\S"
 # Two 64-bit hashes stand for a line's text. The first alone is its handle in the segment join.
@@ -188,27 +188,21 @@ def _near_repeats(
 
 def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
     """Each `doc` that loses lines, with the list of them."""
-    spark, docs = docs.sparkSession, docs.select("doc_id", "text")
-    path = scratch_path(spark, "repeated-lines")
-    with short_lived(spark), shuffles_freed(spark):
-        occurrences = materialize(_occurrences(docs, closeness), "lines")
-        by_line = occurrences.groupBy(*_LINE)
-        firsts = by_line.agg(F.min("place").alias("place"), F.count("*").alias("n"))
-        firsts = materialize(firsts, "first-lines")
-        originals = firsts.filter("n > 1").select(*_LINE, F.col("place").alias("original"))
-        copies = lookup(occurrences, originals, _LINE).filter("place != original")
-        repeats = _near_repeats(docs, occurrences, firsts, closeness).unionByName(
-            copies.select("place", "original", F.lit(0).alias("edits"))
-        )
-        entry = F.struct(
-            F.col("place.line_no").alias("line_no"),
-            F.col("original.doc.doc_id").alias("original_doc_id"),
-            F.col("original.line_no").alias("original_line_no"),
-            "edits",
-        )
-        listed = repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set(entry)).alias("lines"))
-        listed.write.parquet(path)
-    return spark.read.schema(listed.schema).parquet(path)
+    occurrences = materialize(_occurrences(docs, closeness), "lines")
+    firsts = occurrences.groupBy(*_LINE).agg(F.min("place").alias("place"), F.count("*").alias("n"))
+    firsts = materialize(firsts, "first-lines")
+    originals = firsts.filter("n > 1").select(*_LINE, F.col("place").alias("original"))
+    copies = lookup(occurrences, originals, _LINE).filter("place != original")
+    repeats = _near_repeats(docs, occurrences, firsts, closeness).unionByName(
+        copies.select("place", "original", F.lit(0).alias("edits"))
+    )
+    entry = record(
+        line_no=F.col("place.line_no"),
+        original_doc_id=F.col("original.doc.doc_id"),
+        original_line_no=F.col("original.line_no"),
+        edits=F.col("edits"),
+    )
+    return repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set(entry)).alias("lines"))
 
 
 def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
@@ -222,9 +216,10 @@ def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -
     empty. Null ids come first, and documents that share an id are ordered by a hash of their texts.
     Rows that agree in id and text count as one document and are all edited alike.
     """
-    name = unused_name(docs)
-    repeats = _repeats_by_document(docs, closeness).select(F.struct("doc", "lines").alias(name))
-    removed = F.col(name)["lines"]
+    spark, name = docs.sparkSession, unused_name(docs)
+    with shuffles_freed(spark):
+        listed = materialize_result(spark, "repeats", lambda: _repeats_by_document(docs, closeness))
+    repeats, removed = listed.select(F.struct("*").alias(name)), F.col(name)["lines"]
 
     def remaining(lines: Column) -> Column:
         numbers = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), removed["line_no"])
