@@ -6,6 +6,7 @@ from shopcensus.audits import backtest, counters, masking, screens
 from shopcensus.audits.inputs import key_coverage, month_coverage, quality_report
 from shopcensus.audits.spellings import standard_spellings
 from shopcensus.columns import CATEGORY, PLACE
+from shopcensus.operators.joins import union_all
 from shopcensus.plans.census import Census
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
 
@@ -29,7 +30,9 @@ def crawl_month_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_spellings(spark: SparkSession, folder: str) -> DataFrame:
     """Each scraped category with its usual spelling; a misspelt one gets fences of its own."""
-    return standard_spellings(Inputs(spark, folder).snapshots, CATEGORY)
+    inputs = Inputs(spark, folder)
+    filed = union_all([inputs.snapshots, inputs.catalog, inputs.catalog_delivery])
+    return standard_spellings(filed, CATEGORY)
 
 
 def place_spellings(spark: SparkSession, folder: str) -> DataFrame:

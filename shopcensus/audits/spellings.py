@@ -1,4 +1,4 @@
-"""Names of categories and places that differ only in case or spacing.
+"""Names of categories and places that differ only in how they are written.
 
 The census compares text exactly, so each such spelling forms a group of its own. The table built
 here can be joined to an input to mend them before a run.
@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopcensus.functions.text import tidy_title
+from shopcensus.functions.text import spelling_key
 from shopcensus.operators.joins import lookup
 from shopcensus.sources.scratch import materialize
 
@@ -19,7 +19,7 @@ def standard_spellings(rows: DataFrame, levels: Sequence[str]) -> DataFrame:
 
     A name's usual form is its commonest spelling under the same ancestors, the first on a tie.
     """
-    tidied = {f"_tidy_{level}": tidy_title(level) for level in levels}
+    tidied = {f"_tidy_{level}": spelling_key(level) for level in levels}
     counted = rows.groupBy(*levels).agg(F.count("*").alias("row_count"))
     paths = mended = materialize(counted.withColumns(tidied), "paths")
     for depth, level in enumerate(levels, start=1):

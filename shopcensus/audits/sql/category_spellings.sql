@@ -3,13 +3,20 @@ WITH paths AS (
         parent_name, sub_name, sub_sub_name,
         count(*) AS row_count,
         [
-            trim(regexp_replace(
-                translate(part, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                ' +', ' ', 'g'
-            ), ' ')
+            regexp_replace(replace(strip_accents(translate(
+                lower(part),
+                array_to_string([chr(code::INT + 65248) FOR code IN range(33, 127)], ''),
+                array_to_string([chr(code::INT) FOR code IN range(33, 127)], '')
+            )), '&', 'and'), '[\s\pZ\pP]', '', 'g')
             FOR part IN [parent_name, sub_name, sub_sub_name]
         ] AS tidy
-    FROM listing_snapshots
+    FROM (
+        SELECT parent_name, sub_name, sub_sub_name FROM listing_snapshots
+        UNION ALL
+        SELECT parent_name, sub_name, sub_sub_name FROM listing_catalog
+        UNION ALL
+        SELECT parent_name, sub_name, sub_sub_name FROM catalog_delivery
+    )
     GROUP BY parent_name, sub_name, sub_sub_name
 ), weighed AS (
     SELECT

@@ -3,10 +3,11 @@ WITH paths AS (
         provinsi, kabupaten, kecamatan,
         count(*) AS row_count,
         [
-            trim(regexp_replace(
-                translate(part, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
-                ' +', ' ', 'g'
-            ), ' ')
+            regexp_replace(replace(strip_accents(translate(
+                lower(part),
+                array_to_string([chr(code::INT + 65248) FOR code IN range(33, 127)], ''),
+                array_to_string([chr(code::INT) FOR code IN range(33, 127)], '')
+            )), '&', 'and'), '[\s\pZ\pP]', '', 'g')
             FOR part IN [provinsi, kabupaten, kecamatan]
         ] AS tidy
     FROM shop_profiles

@@ -1,4 +1,4 @@
-"""Bringing listing titles to comparable forms."""
+"""Bringing titles and names to comparable forms."""
 
 import string
 import unicodedata
@@ -26,11 +26,19 @@ def tidy_title(title: Column | str) -> Column:
     return F.trim(F.regexp_replace(lowered, " {2,}", " "))
 
 
-def title_words(title: Column | str) -> Column:
-    """The distinct words of a title, regardless of case, accents, letter width and symbols."""
-    forms, lowered = _plain_forms(), F.lower(title)
+def _folded(text: Column | str) -> Column:
+    forms, lowered = _plain_forms(), F.lower(text)
     folded = F.regexp_replace(
         F.translate(lowered, "".join(forms), "".join(forms.values())), r"\p{M}", ""
     )
-    plain = F.when(F.octet_length(title) == F.length(title), lowered).otherwise(folded)
-    return F.array_distinct(F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
+    return F.when(F.octet_length(text) == F.length(text), lowered).otherwise(folded)
+
+
+def title_words(title: Column | str) -> Column:
+    """The distinct words of a title, regardless of case, accents, letter width and symbols."""
+    return F.array_distinct(F.regexp_extract_all(_folded(title), F.lit(r"[\p{L}\p{N}]+"), 0))
+
+
+def spelling_key(name: Column | str) -> Column:
+    """A name regardless of case, accents, letter width, spacing, punctuation and '&' for 'and'."""
+    return F.regexp_replace(F.replace(_folded(name), F.lit("&"), F.lit("and")), r"[\s\pZ\pP]", "")
