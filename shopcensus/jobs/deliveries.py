@@ -27,6 +27,11 @@ def snapshot_table(spark: SparkSession, store: str) -> Table:
     return Table(spark, f"{store}/listing_snapshots", key=SCRAPE, partition_by=scrape_month())
 
 
+def catalog_table(spark: SparkSession, store: str) -> Table:
+    """All scraped titles and categories so far, kept and delivered just like the snapshots."""
+    return Table(spark, f"{store}/listing_catalog", key=SCRAPE, partition_by=scrape_month())
+
+
 def sales_table(spark: SparkSession, store: str) -> Table:
     """The monthly sales. One scrape can revise any row of its item id, so that is the key."""
     return Table(spark, f"{store}/monthly_sales", key=ITEM)

@@ -2,7 +2,7 @@
 
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.columns import LISTING, SCRAPE
 from shopcensus.functions.logic import known
@@ -14,16 +14,15 @@ from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
 from shopcensus.sources.scratch import materialize, short_lived
 from shopcensus.sources.tables import Table
 
-_UPDATE_INPUTS = ("snapshot_delivery", "profile_recrawls", "listing_catalog")
+_UPDATE_INPUTS = ("snapshot_delivery", "catalog_delivery", "profile_recrawls")
 
 
-def _stored_census(inputs: Inputs, store: str, settings: Settings) -> Census:
+def _stored_census(spark: SparkSession, store: str, settings: Settings) -> Census:
     """The census of the store's tables, which starts from its monthly sales."""
-    spark = inputs.spark
     current = Inputs(
         spark,
         listing_snapshots=deliveries.snapshot_table(spark, store).read(),
-        listing_catalog=inputs.catalog,
+        listing_catalog=deliveries.catalog_table(spark, store).read(),
         shop_profiles=profiles.profile_table(spark, store).read(),
     )
     census = Census(current, settings)
@@ -32,28 +31,30 @@ def _stored_census(inputs: Inputs, store: str, settings: Settings) -> Census:
 
 
 def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> None:
-    """Create those of the store's snapshot, sales, profile and directory tables that it lacks.
+    """Create the snapshot, catalog, sales, profile and directory tables that the store lacks.
 
     A store keeps its settings for good, since an update estimates only some items again.
     """
     inputs.check(*CENSUS_INPUTS)
+    spark = inputs.spark
     first_rows = {
         deliveries.snapshot_table: lambda: inputs.snapshots,
+        deliveries.catalog_table: lambda: inputs.catalog,
         deliveries.sales_table: lambda: Census(inputs, settings).monthly_sales,
         profiles.profile_table: lambda: profiles.as_first_crawl(inputs.profiles),
-        deliveries.directory_table: lambda: _stored_census(inputs, store, settings).shop_directory,
+        deliveries.directory_table: lambda: _stored_census(spark, store, settings).shop_directory,
     }
     for table_in, rows in first_rows.items():
-        table = table_in(inputs.spark, store)
+        table = table_in(spark, store)
         if not table.exists():
-            with short_lived(inputs.spark):
+            with short_lived(spark):
                 table.create(rows(), note=settings.to_json())
         elif Settings.from_json(table.note()) != settings:
             raise StaleTableError(f"{table.path} was built with other settings")
 
 
 def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Apply the delivery and the recrawls to all tables, and return what happened to each shop.
+    """Apply the deliveries and the recrawls to all tables, and return what happened to each shop.
 
     A new store is filled from the other inputs first. A stopped run is simply repeated. The report
     is kept in `<store>/changes` before the directory changes, so a repeated run returns it again.
@@ -70,11 +71,13 @@ def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> D
         sales = deliveries.sales_table(spark, store)
         deliveries.refresh_monthly_sales(sales, touched, delivery, settings)
         deliveries.store_delivery(snapshots, delivery, f"{store}/quarantine/snapshots")
+        catalog = deliveries.catalog_table(spark, store)
+        deliveries.store_delivery(catalog, inputs.catalog_delivery, f"{store}/quarantine/catalog")
         profiles.upsert_profiles(
             profiles.profile_table(spark, store), inputs.recrawls, f"{store}/quarantine/profiles"
         )
         published = deliveries.directory_table(spark, store)
-        directory = materialize(_stored_census(inputs, store, settings).shop_directory, "directory")
+        directory = materialize(_stored_census(spark, store, settings).shop_directory, "directory")
         if not report.exists():
             report.create(deliveries.directory_changes(published.read(), directory))
         deliveries.store_directory(published, directory)

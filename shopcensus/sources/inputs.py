@@ -11,6 +11,7 @@ TABLES = {
     "listing_catalog": schemas.CATALOG,
     "shop_profiles": schemas.PROFILES,
     "snapshot_delivery": schemas.SNAPSHOTS,
+    "catalog_delivery": schemas.CATALOG,
     "profile_recrawls": schemas.RECRAWLS,
     "crawl_lines": schemas.CRAWL_LINES,
 }
@@ -94,6 +95,11 @@ class Inputs:
         """The next batch of snapshots: new, late and re-sent scrapes."""
         return self.table("snapshot_delivery")
 
+    @property
+    def catalog_delivery(self) -> DataFrame:
+        """The catalog rows that come with the delivery."""
+        return self.table("catalog_delivery")
+
     @property
     def recrawls(self) -> DataFrame:
         """Shop profiles that were read again."""

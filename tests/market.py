@@ -107,6 +107,7 @@ def odd_market(seed: int) -> dict[str, list[dict]]:
         "snapshot_delivery": _spoil(draw, late + recent, 0.02),
         "profile_recrawls": _spoil(draw, [_profile(draw, n // 2) for n in range(90, 150)], 0.1),
         "crawl_lines": _crawl_lines(draw, _spoil(draw, stored[:150], 0.05)),
+        "catalog_delivery": _spoil(draw, late + recent, 0.02),
     }
 
 

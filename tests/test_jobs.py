@@ -167,7 +167,7 @@ def test_a_store_follows_a_delivery_and_a_second_run_changes_nothing(spark, odd,
     inputs, path = Inputs(spark, odd), str(tmp_path / "store")
     current = {
         "listing_snapshots": defined("snapshot_delivery_merge", odd).drop_columns("origin"),
-        "listing_catalog": defined("checked_catalog", odd),
+        "listing_catalog": defined("merged_catalog", odd),
         "shop_profiles": defined("shop_profile_upsert", odd).drop_columns("action"),
     }
     rebuilt = write_tables(tmp_path, {name: rows.to_pylist() for name, rows in current.items()})
