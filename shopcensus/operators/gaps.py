@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shopcensus.columns import CATEGORY, ITEM, LISTING, LISTING_MONTH, MONTHLY_ROW
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup
+from shopcensus.operators.joins import lookup, spread
 from shopcensus.operators.sales import SERIES_ORDER
 from shopcensus.settings import DEFAULTS, Settings, shift_month
 
@@ -37,21 +37,13 @@ def _counted(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
         months = part.groupBy(*LISTING_MONTH).agg(
             (F.count("*") + in_gap.cast("int")).alias("_copies"), F.min(category).alias("_first")
         )
-        return (
-            lookup(part, months.withColumn("_adds_gap", adds_gap), LISTING_MONTH)
-            .withColumn("_adds_gap", F.col("_adds_gap") & (category == F.col("_first")))
-            .drop("_first")
-            .repartition(_tasks(part), *MONTHLY_ROW)
-        )
+        counted = lookup(part, months.withColumn("_adds_gap", adds_gap), LISTING_MONTH)
+        is_first = F.col("_adds_gap") & (category == F.col("_first"))
+        return spread(counted.withColumn("_adds_gap", is_first).drop("_first"), *MONTHLY_ROW)
 
     return items.split(sales, in_one_task, across_tasks)
 
 
-def _tasks(rows: DataFrame) -> int:
-    """Naming the number keeps Spark from merging partitions whose rows are about to multiply."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _slots(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
     """The rows of `gap_spine`, except that detached estimates still carry their item id.
 

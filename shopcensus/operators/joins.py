@@ -32,6 +32,14 @@ def in_few_files(table: DataFrame) -> DataFrame:
     return table.hint("rebalance")
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal rows over all tasks, for a next step that costs far more than their bytes suggest.
+
+    Naming the number of partitions keeps adaptive execution from merging them.
+    """
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def with_keys_of(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in `other`."""
     return lookup(rows, other.select(*keys).distinct(), keys, "left_semi")
