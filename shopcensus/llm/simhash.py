@@ -22,7 +22,7 @@ from shopcensus.llm.batches import limit_batches, map_texts
 from shopcensus.llm.bk_trees import grow, spanning_links
 from shopcensus.llm.frames import document_key, unused_name
 from shopcensus.operators.components import connected_components
-from shopcensus.operators.joins import lookup
+from shopcensus.operators.joins import lookup, spread
 from shopcensus.sources.scratch import materialize
 
 _BITS = 64
@@ -131,9 +131,7 @@ def _searches(trees: DataFrame, likeness: Likeness) -> DataFrame:
     earlier = "explode(sequence(0, part - 1)) AS part"
     asking = split.filter("part > 0").selectExpr("shard", earlier, "nodes AS queries")
     if size <= likeness.broadcast_size:
-        # Searching costs far more than its bytes suggest, so Spark must not merge these partitions.
-        tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        asking, split = asking.repartition(tasks, "part", "queries"), F.broadcast(split)
+        asking, split = spread(asking, "part", "queries"), F.broadcast(split)
     return own.unionByName(asking.join(split, ["shard", "part"]).select(own.columns))
 
 
@@ -190,5 +188,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """
     name = unused_name(docs)
     firsts = _classes(docs, likeness)[1].select(F.col("first").alias(name))
-    keyed = docs.withColumn(name, document_key()).dropDuplicates([name])
+    # With exactly the stored type, the join can reuse the shuffle that removed the repeats.
+    key = document_key().cast(firsts.schema[name].dataType)
+    keyed = docs.withColumn(name, key).dropDuplicates([name])
     return keyed.join(firsts, name, "left_semi").drop(name)

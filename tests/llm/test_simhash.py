@@ -11,6 +11,7 @@ import xxhash
 from shopcensus.llm import bk_trees, simhash
 from shopcensus.llm.simhash import Likeness
 from tests.llm.corpus import frame, prose, with_clashes
+from tests.plans import physical_plan, spark_settings
 
 
 def plain_fingerprint(text):
@@ -105,7 +106,9 @@ def test_classes_are_those_of_comparing_all_fingerprints(spark, likeness):
 
 def test_one_row_of_each_class_stays_with_its_columns(spark):
     docs = with_clashes(frame(spark, corpus()[-13:]), "fingerprint", "first")
-    kept = simhash.drop_near_duplicates(docs)
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        kept = simhash.drop_near_duplicates(docs)
+        assert physical_plan(kept).partition("Coalesce")[0].count("Exchange") == 1
     assert kept.columns == docs.columns
     assert sorted((row.doc_id for row in kept.collect()), key=str) == [1, 4, 6, 7, 8, 8, 9, None]
 
