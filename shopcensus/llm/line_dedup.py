@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 from shopcensus.functions.logic import let
 from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.frames import document_key, record, shuffles_freed, unused_name, with_fields
-from shopcensus.operators.joins import lookup, with_keys_of, without_keys_of
+from shopcensus.operators.joins import lookup, spread, with_keys_of, without_keys_of
 from shopcensus.sources.scratch import materialize, materialize_result
 
 _NOT_BLANK = r"\S"
 # Two 64-bit hashes stand for a line's text. The first alone is its handle in the segment join.
 _LINE = ("line", "line_check")
+_PARTNERS_PER_TASK = 1024
 
 
 @dataclass(frozen=True)
@@ -135,13 +136,37 @@ def _with_signatures(lines: DataFrame, closeness: Closeness) -> DataFrame:
     return with_fields(lines, let(codes, signatures))
 
 
-def _candidates(seekers: DataFrame, partners: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each seeking `place` with the earlier partners in its buckets that may be its `original`."""
+def _buckets(hits: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each `member` of a `bucket` of several lines, with its `size` and its first as `partner`."""
+    members = (
+        hits.join(texts, "line")
+        .withColumn("projection", F.explode("projections"))
+        .select(
+            F.xxhash64("key", "projection").alias("bucket"),
+            F.struct("place", "indexed", "parities").alias("member"),
+        )
+    )
+    summary = F.min("member").alias("partner"), F.count("*").alias("size")
+    shared = members.groupBy("bucket").agg(*summary).filter("size > 1")
+    return lookup(members, shared, ["bucket"], "inner")
+
+
+def _with_all_partners(seekers: DataFrame, members: DataFrame) -> DataFrame:
+    """Let each seeker meet every member of its bucket; a large bucket is dealt over many tasks."""
+    salts = F.ceil(F.col("size") / _PARTNERS_PER_TASK).cast("int")
+    salt = F.pmod(F.hash("member"), salts).alias("salt")
+    partners = members.select("bucket", salt, F.col("member").alias("partner"))
+    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
+    seekers, keys = seekers.select("bucket", "member", every_salt), ["bucket", "salt"]
+    return spread(seekers, *keys).join(spread(partners, *keys), keys)
+
+
+def _candidates(meetings: DataFrame, closeness: Closeness) -> DataFrame:
+    """Each member's `place` with those earlier partners that may be its `original`."""
     own, other = F.col("member"), F.col("partner")
     flipped = F.bit_count(own["parities"].bitwiseXOR(other["parities"]))
     return (
-        lookup(seekers, partners.withColumnRenamed("member", "partner"), ["bucket"], "inner")
-        .filter((other["place"] < own["place"]) & (own["indexed"] | other["indexed"]))
+        meetings.filter((other["place"] < own["place"]) & (own["indexed"] | other["indexed"]))
         .filter(flipped <= 4 * closeness.max_edits)
         .select(own["place"].alias("place"), other["place"].alias("original"))
         .distinct()
@@ -170,20 +195,12 @@ def _near_repeats(
     hits = materialize(_segment_hits(occurrences, closeness), "segment-hits")
     texts = _fetch_texts(docs, with_keys_of(firsts, hits, ["line"]))
     texts = materialize(_with_signatures(texts, closeness), "line-texts")
-    members = (
-        hits.join(texts, "line")
-        .withColumn("projection", F.explode("projections"))
-        .select(
-            F.xxhash64("key", "projection").alias("bucket"),
-            F.struct("place", "indexed", "parities").alias("member"),
-        )
-    )
-    members = materialize(members, "buckets")
+    members = materialize(_buckets(hits, texts), "buckets")
     # Most lines of a large group of near copies match its first, and then need no other partner.
-    leaders = members.groupBy("bucket").agg(F.min("member").alias("member"))
-    led = materialize(_verified(_candidates(members, leaders, closeness), texts, closeness), "led")
+    led = materialize(_verified(_candidates(members, closeness), texts, closeness), "led")
     unsettled = without_keys_of(members.withColumn("place", F.col("member.place")), led, ["place"])
-    return led.unionByName(_verified(_candidates(unsettled, members, closeness), texts, closeness))
+    others = _candidates(_with_all_partners(unsettled, members), closeness)
+    return led.unionByName(_verified(others, texts, closeness))
 
 
 def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:

@@ -44,7 +44,8 @@ def test_the_banded_distance_is_the_edit_distance_up_to_its_limit(spark):
 
 
 @pytest.mark.parametrize("closeness", [Closeness(), Closeness(max_edits=3, chars_per_edit=4)])
-def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness):
+def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_PARTNERS_PER_TASK", 2)
     draw = random.Random(2)
     bases = ["".join(draw.choices(ALPHABET, k=length)) for length in [*range(34)]]
     lines = [edited(draw, draw.choice(bases), draw.randrange(5)) for _ in range(400)]
