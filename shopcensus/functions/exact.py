@@ -46,10 +46,13 @@ def _rounded_share(high: Column, low: Column, whole: Column, per: int, places: i
     """(high - low) / whole * per, rounded; null if `whole` is 0."""
 
     def reaches(halves: Column) -> Column:
+        def compare(scaled: Column) -> Column:
+            dividend = _product(F.abs(scaled[0] - scaled[1]), 2 * per * 10**places)
+            return dividend >= _product(F.abs(scaled[2]), halves)
+
         largest = F.greatest(F.abs(high), F.abs(low), F.abs(whole))
-        upper, lower, divisor = (_scaled(value, largest, 32) for value in (high, low, whole))
-        dividend = _product(F.abs(upper - lower), 2 * per * 10**places)
-        return dividend >= _product(F.abs(divisor), halves)
+        scaled = F.transform(F.array(high, low, whole), lambda value: _scaled(value, largest, 32))
+        return let(scaled, compare)
 
     estimate = F.try_divide(high - low, whole) * per
     # Adding zero turns a negative zero into a plain one.

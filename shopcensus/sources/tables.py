@@ -56,6 +56,7 @@ def _meet(one: Sequence, other: Sequence) -> bool:
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
     # Under the default attempt id, Hadoop would also commit the tasks of an earlier, killed append.
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
+    writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
@@ -247,7 +248,8 @@ class Table:
     def _scan(self, version: _Version, parts: list[_Part]) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{part.path}" for part in parts)).select(schema.names)
+        rows = reader.parquet(*(f"{self.path}/{part.path}" for part in parts))
+        return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
 def _folder(number: int) -> str:
