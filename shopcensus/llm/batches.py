@@ -9,19 +9,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from shopcensus.llm.frames import with_fields
+from shopcensus.llm.frames import set_default, with_fields
 
-_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 2 * 2**20
 
 
 def limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small, unless the session has its own limit.
-
-    The arrays that the operators derive from a batch take some tens of bytes per character.
-    """
-    if spark.conf.get(_BATCH_SETTING, None) is None:
-        spark.conf.set(_BATCH_SETTING, str(_BATCH_BYTES))
+    """Keep Arrow batches small: the arrays derived from one take tens of bytes per character."""
+    set_default(spark, "spark.sql.execution.arrow.maxBytesPerBatch", _BATCH_BYTES)
 
 
 def utf8(text: Column | str = "text") -> Column:

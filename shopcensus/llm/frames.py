@@ -22,6 +22,12 @@ def unused_name(rows: DataFrame) -> str:
     return next(name for number in count() if (name := f"_passing_{number}") not in taken)
 
 
+def set_default(spark: SparkSession, setting: str, value: int) -> None:
+    """Give a setting a value, unless the session has its own."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 @contextmanager
 def shuffles_freed(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each action's shuffle files as it ends, for steps that store their results.

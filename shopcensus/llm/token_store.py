@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcensus.llm.batches import limit_batches
+from shopcensus.llm.frames import set_default
 from shopcensus.llm.tokens import encode_documents
 from shopcensus.operators.groups import Groups
 from shopcensus.sources.scratch import materialize
 
 _SCHEMA = "doc_id long, n_tokens long, ids array<int>"
+# Spark would hold thousands of rows at once, at eight bytes per id, as if they were short.
+_ROWS_AT_ONCE = 128
 
 
 def write_tokens(
@@ -35,6 +38,7 @@ def write_tokens(
     A null or empty text is the end id alone. Rows that share an id are all written, in the order of
     their texts' hashes. Other columns are ignored, and no rows give an empty store.
     """
+    set_default(docs.sparkSession, "spark.sql.orc.columnarWriterBatchSize", _ROWS_AT_ONCE)
     order = [F.col("doc_id"), F.xxhash64("text")]
     # Sorting samples its input, so it comes first: the texts are then encoded only once.
     ordered = docs.select("doc_id", "text").repartitionByRange(*order).sortWithinPartitions(*order)
@@ -43,8 +47,7 @@ def write_tokens(
         # This version of the format has the second, bit-packing kind of run-length encoding.
         "orc.write.format": "0.12",
         "orc.stripe.size": stripe_bytes,
-        # Rows are long, so the writer must look at a stripe's size more often than it would.
-        "orc.rows.between.memory.checks": 256,
+        "orc.rows.between.memory.checks": _ROWS_AT_ONCE,
         "orc.create.index": True,
         "orc.row.index.stride": index_stride,
         "orc.bloom.filter.columns": "doc_id",
@@ -58,6 +61,7 @@ def read_tokens(spark: SparkSession, path: str, doc_ids: Sequence[int] | None =
 
     Any filter on `doc_id` reaches the files' indexes.
     """
+    set_default(spark, "spark.sql.orc.columnarReaderBatchSize", _ROWS_AT_ONCE)
     stored = spark.read.schema(_SCHEMA).orc(path)
     return stored if doc_ids is None else stored.filter(F.col("doc_id").isin(list(doc_ids)))
 
