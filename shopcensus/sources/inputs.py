@@ -37,6 +37,15 @@ def conform(rows: DataFrame, schema: StructType, name: str) -> DataFrame:
     return rows if rows.columns == schema.names else rows.select(schema.names)
 
 
+def digest(rows: DataFrame) -> str:
+    """A summary of the rows, wherever and in whichever order they lie. It costs a scan."""
+    rows = rows.toDF(*(f"_{number}" for number in range(len(rows.columns))))
+    # Hashing skips nulls, so which values are missing is hashed too.
+    hashed = rows.select(F.xxhash64(*rows.columns, *map(F.isnull, rows.columns)).alias("hash"))
+    totals = hashed.agg(F.count("*"), F.bit_xor("hash"), F.sum(F.shiftright("hash", 44))).first()
+    return "-".join(f"{(total or 0) % 2**64:x}" for total in totals)
+
+
 class Inputs:
     """The input tables of a run, each opened and checked when it is first used.
 
@@ -67,13 +76,8 @@ class Inputs:
             self.table(name)
 
     def fingerprint(self, name: str) -> str:
-        """A digest of a table's rows, wherever and in whichever order they lie. It costs a scan."""
-        rows = self.table(name)
-        # Hashing skips nulls, so which values are missing is hashed too.
-        digest = F.xxhash64(*rows.columns, *map(F.isnull, rows.columns))
-        sums = F.count("*"), F.bit_xor("digest"), F.sum(F.shiftright("digest", 44))
-        totals = rows.select(digest.alias("digest")).agg(*sums).first()
-        return "-".join(f"{(total or 0) % 2**64:x}" for total in totals)
+        """The `digest` of an input's rows."""
+        return digest(self.table(name))
 
     @property
     def snapshots(self) -> DataFrame:

@@ -249,7 +249,8 @@ class Table:
         schema = StructType.fromJson(version.schema)
         reader = self._spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*(f"{self.path}/{part.path}" for part in parts))
-        return rows if rows.columns == schema.names else rows.select(schema.names)
+        quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        return rows if rows.columns == schema.names else rows.select(quoted)
 
 
 def _folder(number: int) -> str:

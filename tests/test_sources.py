@@ -11,7 +11,7 @@ from shopcensus import Inputs
 from shopcensus.sources import schemas
 from shopcensus.sources.csv_files import read_csv, write_csv
 from shopcensus.sources.files import Files
-from shopcensus.sources.inputs import SchemaError
+from shopcensus.sources.inputs import SchemaError, digest
 from shopcensus.sources.json_lines import parse_lines
 from shopcensus.sources.pruning import in_days_of, in_months_of
 from shopcensus.sources.scratch import materialize, shared_folder, short_lived
@@ -41,6 +41,14 @@ def test_extra_and_reordered_input_columns_do_no_harm(spark, odd):
     assert Inputs(spark, shop_profiles=shuffled).profiles.columns == profiles.columns
 
 
+def test_a_digest_follows_the_rows_but_not_their_order_or_column_names(spark):
+    rows = [(1, "a"), (2, None)]
+    reordered = pairs(spark, *reversed(rows)).toDF("a.b", "hash")
+    assert digest(reordered) == digest(pairs(spark, *rows))
+    variants = [rows, [], rows * 2, [(1, "a"), (2, "")], [(2, "a"), (1, None)]]
+    assert len({digest(pairs(spark, *variant)) for variant in variants}) == len(variants)
+
+
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     (file,) = materialize(spark.range(3, numPartitions=1), "numbers").inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file
@@ -122,6 +130,11 @@ def test_a_write_that_stops_early_changes_nothing(spark, tmp_path, monkeypatch):
     assert stored.obsolete_folders() == [f"{tmp_path}/version=2"]
 
 
+def test_a_table_keeps_awkward_column_names(spark, tmp_path):
+    stored = Table(spark, str(tmp_path)).create(pairs(spark, (1, "a")).toDF("a.b", "c`d"))
+    assert stored.first().asDict() == {"a.b": 1, "c`d": "a"}
+
+
 def test_a_table_keeps_its_key(spark, tmp_path):
     Table(spark, str(tmp_path), key=["key"]).create(pairs(spark, (1, "a")))
     with pytest.raises(ValueError, match="has the key"):
