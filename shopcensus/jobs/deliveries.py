@@ -64,16 +64,16 @@ def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFr
 def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
     """Store a delivery, and return the table as read back with each row's `origin`.
 
-    That is 'stored', 'replaced' or 'inserted'. Only files near a delivered scrape are joined.
+    That is 'stored', 'replaced' or 'inserted'. Only the files that changed are joined for it.
     """
-    before = table.near(delivery.filter(known(*SCRAPE)))
+    before = table.version()
     scrapes = store_delivery(table, delivery, quarantine).select(*SCRAPE)
-    replaced = with_keys_of(before, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
+    old, new, untouched = table.since(before)
+    replaced = with_keys_of(old, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
     origins = side_by_side(SCRAPE, scrapes, replaced).select(
         *SCRAPE, first_label({"replaced": F.col("replaced")}, "inserted").alias("origin")
     )
-    touched, untouched = table.split(scrapes)
-    merged = lookup(touched, origins, SCRAPE).unionByName(untouched, allowMissingColumns=True)
+    merged = lookup(new, origins, SCRAPE).unionByName(untouched, allowMissingColumns=True)
     return merged.fillna({"origin": "stored"})
 
 

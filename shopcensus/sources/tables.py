@@ -105,11 +105,16 @@ class Table:
             raise ValueError(f"{self.path} lies in several folders")
         return f"{self.path}/{_folder(version.number)}"
 
-    def split(self, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that `near` opens, and all other rows."""
-        version = self._current()
-        near = self._parts_near(version, keys, self._key)
-        return self._scan(version, near), self._scan(version, _except(version.parts, near))
+    def version(self) -> int:
+        """The number of the latest finished write."""
+        return self._current().number
+
+    def since(self, number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows of the files that were dropped, added and kept since an earlier `version`."""
+        then, now = self._load(number), self._current()
+        dropped, added = _except(then.parts, now.parts), _except(now.parts, then.parts)
+        kept = _except(now.parts, added)
+        return self._scan(then, dropped), self._scan(now, added), self._scan(now, kept)
 
     def near(self, keys: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
         """The rows of the files in the partitions of `keys` that may match them `by` the key."""
@@ -176,9 +181,10 @@ class Table:
     def _latest(self) -> _Version | None:
         names = self._files.names_in(f"{self.path}/_manifests")
         numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        if not numbers:
-            return None
-        version = _Version(**json.loads(self._files.read_text(self._manifest(max(numbers)))))
+        return self._load(max(numbers)) if numbers else None
+
+    def _load(self, number: int) -> _Version:
+        version = _Version(**json.loads(self._files.read_text(self._manifest(number))))
         if self._key and version.key != self._key:
             raise ValueError(f"{self.path} has the key {version.key}, not {self._key}")
         return version._replace(parts=[_Part(*part) for part in version.parts])

@@ -144,7 +144,8 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alon
     joined, passed_through = plan.rsplit("\n   +- ", 1)
     assert "(5 paths)" in passed_through and "(5 paths)" not in joined
     assert "Exchange" not in passed_through
-    touched, untouched = stored.split(delivery)
+    dropped, touched, untouched = stored.since(1)
+    assert months_in(dropped) == ["02"]
     assert (months_in(touched), months_in(untouched)) == (
         ["02", "08"],
         ["01", "03", "04", "05", "06"],
@@ -152,6 +153,18 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alon
     assert all("version=1" in file for file in untouched.inputFiles())
 
 
+def test_a_late_scrape_does_not_draw_the_files_around_it_into_a_join(spark, tmp_path):
+    stored = deliveries.snapshot_table(spark, str(tmp_path))
+    first, late, last = (scrape(f"2020-02-0{day}", day, 9) for day in (1, 2, 3))
+    stored.create(table(spark, schemas.SNAPSHOTS, [first, last]))
+    delivery = table(spark, schemas.SNAPSHOTS, [late])
+    around = stored.near(delivery).inputFiles()
+    merged = deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine")
+    assert values(merged, "sold", "origin") == [(1, "stored"), (2, "inserted"), (3, "stored")]
+    dropped, added, kept = stored.since(1)
+    assert (dropped.inputFiles(), values(added, "sold"), kept.inputFiles()) == ([], [2], around)
+
+
 def test_an_item_whose_only_sale_is_withdrawn_leaves_the_monthly_sales(spark, tmp_path):
     census = census_of(spark, *(scrape("2020-01-11", 41, 41, item_id=item) for item in (1, 2)))
     snapshots, stored = census.inputs.snapshots, deliveries.sales_table(spark, str(tmp_path))
