@@ -2,13 +2,14 @@
 
 import json
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# HotSpot never compiles a method with more bytes of code than this.
+_LARGEST_COMPILED_METHOD = 8000
 
 
 def document_key() -> Column:
@@ -29,17 +30,26 @@ def set_default(spark: SparkSession, setting: str, value: int) -> None:
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+def _with_setting(spark: SparkSession, setting: str, value: int | bool) -> Iterator[None]:
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
+def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each action's shuffle files as it ends, for steps that store their results.
 
     They would otherwise pile up on the executors until a garbage collection happens to find them.
     """
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+    return _with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
+
+
+def methods_compiled(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark split a stage's code where one method for all of it would run interpreted."""
+    return _with_setting(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
 
 
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str] = ()) -> DataFrame:

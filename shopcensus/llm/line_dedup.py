@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from shopcensus.functions.logic import let
 from shopcensus.llm.edit_distance import banded_distance
-from shopcensus.llm.frames import document_key, record, shuffles_freed, unused_name, with_fields
+from shopcensus.llm.frames import (
+    document_key,
+    methods_compiled,
+    record,
+    shuffles_freed,
+    unused_name,
+    with_fields,
+)
 from shopcensus.operators.joins import lookup, spread, with_keys_of, without_keys_of
 from shopcensus.sources.scratch import materialize, materialize_result
 
@@ -234,7 +241,7 @@ def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -
     Rows that agree in id and text count as one document and are all edited alike.
     """
     spark, name = docs.sparkSession, unused_name(docs)
-    with shuffles_freed(spark):
+    with shuffles_freed(spark), methods_compiled(spark):
         listed = materialize_result(spark, "repeats", lambda: _repeats_by_document(docs, closeness))
     repeats, removed = listed.select(F.struct("*").alias(name)), F.col(name)["lines"]
 

@@ -106,3 +106,19 @@ def test_large_groups_of_lines_are_not_compared_in_pairs(spark, monkeypatch):
     found = remove_repeated_lines(frame(spark, list(enumerate(near_copies + same_opening))))
     assert {row.text for row in found.collect()} == {"", near_copies[0], *same_opening}
     assert 1499 <= sum(verified) < 3 * 3000
+
+
+def test_the_search_runs_in_compilable_methods_and_restores_the_session(spark, monkeypatch):
+    def settings():
+        names = "codegen.hugeMethodLimit", "classic.shuffleDependency.fileCleanup.enabled"
+        return [spark.conf.get(f"spark.sql.{name}") for name in names]
+
+    def stopped(*_):
+        raise InterruptedError(settings())
+
+    before = settings()
+    monkeypatch.setattr(line_dedup, "materialize", stopped)
+    with pytest.raises(InterruptedError) as stop:
+        remove_repeated_lines(frame(spark, [(1, "text")]))
+    assert stop.value.args == (["8000", "true"],)
+    assert settings() == before
