@@ -93,3 +93,15 @@ def banded_distance(left: Column, right: Column, limit: int) -> Column:
     core = let(let(pair, _trim_and_turn), _trim_and_turn)
     distance = let(let(core, characters), lambda split: _scan(split, limit))
     return F.when(left.isNotNull() & right.isNotNull(), distance)
+
+
+def distance_within(left: Column, right: Column, limit: Column) -> Column:
+    """Like `banded_distance` for a limit of any size per row, by Spark's cell-by-cell band."""
+
+    def measure(core: Column) -> Column:
+        distance = F.call_function("levenshtein", core["longer"], core["shorter"], limit)
+        return let(distance, lambda edits: F.when(edits >= 0, edits))
+
+    in_order = F.length(left) >= F.length(right)
+    pair = F.when(in_order, _pair(left, right)).otherwise(_pair(right, left))
+    return let(let(let(pair, _trim_and_turn), _trim_and_turn), measure)

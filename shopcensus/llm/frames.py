@@ -52,6 +52,11 @@ def methods_compiled(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_setting(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
 
 
+def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have Spark join two sides where they lie if both were dealt by one of the join's keys."""
+    return _with_setting(spark, "spark.sql.requireAllClusterKeysForCoPartition", False)
+
+
 def with_fields(rows: DataFrame, struct: Column, names: Sequence[str] = ()) -> DataFrame:
     """Add the fields of a struct as columns, in place of any input columns with their `names`.
 

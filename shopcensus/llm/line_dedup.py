@@ -8,6 +8,9 @@ could be such a survivor.
 Only hashes take part in that join, and the index has one row per key, so it makes no pairs yet: it
 finds the few lines that share a segment with another. Their texts are fetched, their buckets are
 divided further, and the pairs that remain are verified by a banded edit distance.
+
+That takes a fixed number of keys per line, and so a fixed `max_edits`. Without one, every distinct
+line goes through the join of `segment_join`, whose segments grow in number with the line.
 """
 
 from dataclasses import dataclass
@@ -16,40 +19,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.functions.logic import let
-from shopcensus.llm.edit_distance import banded_distance
+from shopcensus.llm.edit_distance import banded_distance, distance_within
 from shopcensus.llm.frames import (
     document_key,
+    joins_in_place,
     methods_compiled,
     record,
     shuffles_freed,
     unused_name,
     with_fields,
 )
-from shopcensus.operators.joins import lookup, spread, with_keys_of, without_keys_of
+from shopcensus.llm.segment_join import plan_passes, possible_matches
+from shopcensus.operators.joins import lookup, spread, union_all, with_keys_of, without_keys_of
 from shopcensus.sources.scratch import materialize, materialize_result
 
 _NOT_BLANK = r"\S"
 # Two 64-bit hashes stand for a line's text. The first alone is its handle in the segment join.
 _LINE = ("line", "line_check")
 _PARTNERS_PER_TASK = 1024
+_END_CHARS = 16
 
 
 @dataclass(frozen=True)
 class Closeness:
     """Two lines match within `max_edits` edits, and one edit per `chars_per_edit` of the shorter.
 
-    The second limit keeps short lines such as "Yes." and "Yet." apart.
+    The second limit keeps short lines such as "Yes." and "Yet." apart. It is the only one if
+    `max_edits` is None.
     """
 
-    max_edits: int = 2
+    max_edits: int | None = 2
     chars_per_edit: int = 10
 
     def __post_init__(self) -> None:
-        if self.max_edits < 0 or self.chars_per_edit < 2:
+        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
             raise ValueError("max_edits must be at least 0 and chars_per_edit at least 2")
 
     def edits(self, shorter_length: Column) -> Column:
-        return F.least(F.lit(self.max_edits), (shorter_length / self.chars_per_edit).cast("int"))
+        by_length = (shorter_length / self.chars_per_edit).cast("int")
+        return by_length if self.max_edits is None else F.least(F.lit(self.max_edits), by_length)
+
+
+# One edit per ten characters, however long the line.
+PROPORTIONAL = Closeness(max_edits=None)
 
 
 def _probe_keys(text: Column, length: Column, closeness: Closeness) -> Column:
@@ -74,23 +86,24 @@ def _probe_keys(text: Column, length: Column, closeness: Closeness) -> Column:
     return F.array(*(key for _, key in sorted(keys, key=lambda entry: entry[0])))
 
 
-def _occurrences(docs: DataFrame, closeness: Closeness) -> DataFrame:
-    """Every line that is not blank, as its `place`, its hashes and its probe `keys`."""
+def _lines(docs: DataFrame) -> DataFrame:
+    """Every line that is not blank, as its `place`, `text` and `length`."""
     keyed = with_fields(docs.select("doc_id", "text"), record(doc=document_key()))
     lines = keyed.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "text"))
-    text = F.col("text")
-    return (
-        lines.filter(text.rlike(_NOT_BLANK))
-        .withColumn("length", F.length(text))
-        .select(
-            F.struct("doc", "line_no").alias("place"),
-            F.xxhash64(text).alias("line"),
-            F.xxhash64("length", text).alias("line_check"),
-            _probe_keys(text, F.col("length"), closeness).alias("keys"),
-        )
+    return lines.filter(F.col("text").rlike(_NOT_BLANK)).select(
+        F.struct("doc", "line_no").alias("place"), "text", F.length("text").alias("length")
     )
 
 
+def _occurrences(docs: DataFrame, closeness: Closeness) -> DataFrame:
+    """Every line that is not blank, as its `place`, its hashes and any fixed probe `keys`."""
+    text, keys = F.col("text"), []
+    if closeness.max_edits is not None:
+        keys = [_probe_keys(text, F.col("length"), closeness).alias("keys")]
+    hashes = F.xxhash64(text).alias("line"), F.xxhash64("length", text).alias("line_check")
+    return _lines(docs).select("place", *hashes, *keys)
+
+
 def _segment_hits(occurrences: DataFrame, closeness: Closeness) -> DataFrame:
     """Each `line` and `key` by which it meets another line, and whether it is `indexed` there."""
     probes = (
@@ -184,8 +197,17 @@ def _verified(pairs: DataFrame, texts: DataFrame, closeness: Closeness) -> DataF
     """Each `place` with the first `original` that is close enough, and the `edits` between them."""
     originals = texts.selectExpr("place AS original", "text AS original_text")
     pairs = pairs.join(texts.select("place", "text"), "place").join(originals, "original")
-    distance = banded_distance(F.col("text"), F.col("original_text"), closeness.max_edits)
-    allowed = closeness.edits(F.least(F.length("text"), F.length("original_text")))
+    return _first_matches(pairs, closeness)
+
+
+def _first_matches(pairs: DataFrame, closeness: Closeness) -> DataFrame:
+    """Verify pairs that have their `text` and `original_text`."""
+    both = F.col("text"), F.col("original_text")
+    allowed = closeness.edits(F.least(*map(F.length, both)))
+    if closeness.max_edits is None:
+        distance = distance_within(*both, allowed)
+    else:
+        distance = banded_distance(*both, closeness.max_edits)
     return (
         with_fields(pairs, record(edits=distance))
         .filter(F.col("edits") <= allowed)
@@ -210,6 +232,49 @@ def _near_repeats(
     return led.unionByName(_verified(others, texts, closeness))
 
 
+def _leaders(lines: DataFrame) -> DataFrame:
+    """Each `line` with, as `other_line`, the first of about its length that opens or ends alike."""
+    size = F.least(F.lit(_END_CHARS), (F.col("length") / 2).cast("int"))
+    scale = F.floor(F.log(1.25, "length"))
+    ends = F.array(*(F.xxhash64(scale, end("text", size)) for end in (F.left, F.right)))
+    members = lines.select("line", "place", F.explode(ends).alias("bucket"))
+    summary = F.min_by("line", "place").alias("other_line"), F.count("*").alias("size")
+    shared = members.groupBy("bucket").agg(*summary).filter("size > 1")
+    led = lookup(members, shared, ["bucket"]).filter("line != other_line")
+    return led.select("line", "other_line").distinct()
+
+
+def _verified_lines(pairs: DataFrame, lines: DataFrame, closeness: Closeness) -> DataFrame:
+    """Like `_verified` for pairs of a `line` and an `other_line`, and stored."""
+
+    def verify() -> DataFrame:
+        stored = materialize(pairs, "line-pairs")
+        wanted = stored.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
+        texts = lines.join(materialize(wanted, "paired-lines"), "line", "left_semi")
+        others = texts.selectExpr("line other_line", "place original", "text original_text")
+        met = spread(stored.join(others, "other_line"), "line").join(spread(texts, "line"), "line")
+        return _first_matches(met.filter("original < place"), closeness)
+
+    return materialize_result(lines.sparkSession, "matches", verify)
+
+
+def _proportional_repeats(docs: DataFrame, closeness: Closeness) -> DataFrame:
+    """The first occurrences that match an earlier, different line, without a `max_edits`."""
+    lines = _lines(docs).groupBy("length", "text").agg(F.min("place").alias("place"))
+    lines = lines.select("*", "place.doc.doc_id", F.xxhash64("text").alias("line"))
+    lines = materialize(lines, "line-texts")
+    # Most lines of a large group of near copies match its first, and then need not search.
+    found = [_verified_lines(_leaders(lines), lines, closeness)]
+    seekers = lines.join(found[0], "place", "left_anti")
+    with joins_in_place(docs.sparkSession):
+        for bands in plan_passes(lines, closeness.chars_per_edit):
+            own = seekers.filter(F.col("length").between(bands[0].low, bands[-1].high))
+            reached = lines.filter(F.col("length").between(bands[0].shortest, bands[-1].longest))
+            pairs = possible_matches(own, reached, bands, closeness.chars_per_edit)
+            found.append(_verified_lines(pairs, reached, closeness))
+    return union_all(found)
+
+
 def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
     """Each `doc` that loses lines, with the list of them."""
     occurrences = materialize(_occurrences(docs, closeness), "lines")
@@ -217,9 +282,11 @@ def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
     firsts = materialize(firsts, "first-lines")
     originals = firsts.filter("n > 1").select(*_LINE, F.col("place").alias("original"))
     copies = lookup(occurrences, originals, _LINE).filter("place != original")
-    repeats = _near_repeats(docs, occurrences, firsts, closeness).unionByName(
-        copies.select("place", "original", F.lit(0).alias("edits"))
-    )
+    if closeness.max_edits is None:
+        near = _proportional_repeats(docs, closeness)
+    else:
+        near = _near_repeats(docs, occurrences, firsts, closeness)
+    repeats = near.unionByName(copies.select("place", "original", F.lit(0).alias("edits")))
     entry = record(
         line_no=F.col("place.line_no"),
         original_doc_id=F.col("original.doc.doc_id"),

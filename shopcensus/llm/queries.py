@@ -7,7 +7,7 @@ from shopcensus.llm import packing, token_store
 from shopcensus.llm.decontamination import mark_leaks
 from shopcensus.llm.language_id import train_identifier
 from shopcensus.llm.licences import train_scanner
-from shopcensus.llm.line_dedup import remove_repeated_lines
+from shopcensus.llm.line_dedup import PROPORTIONAL, remove_repeated_lines
 from shopcensus.llm.quality import judge_quality
 from shopcensus.llm.simhash import near_duplicate_classes
 from shopcensus.sources.scratch import scratch_path
@@ -43,7 +43,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat earlier ones, and what those lines repeat."""
-    edited = remove_repeated_lines(_texts(spark, folder))
+    edited = remove_repeated_lines(_texts(spark, folder), PROPORTIONAL)
     return edited.withColumn("n_removed", F.size("removed_lines"))
 
 

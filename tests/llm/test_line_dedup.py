@@ -5,9 +5,10 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from shopcensus.llm import line_dedup
+from corpus_pipeline import drop_repeated_lines
+from shopcensus.llm import line_dedup, queries, segment_join
 from shopcensus.llm.edit_distance import banded_distance
-from shopcensus.llm.line_dedup import Closeness, remove_repeated_lines
+from shopcensus.llm.line_dedup import PROPORTIONAL, Closeness, remove_repeated_lines
 from tests.llm.corpus import assert_no_python, by_id, frame, prose, with_clashes
 
 ALPHABET = "abé🔥 "
@@ -75,6 +76,60 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness, monkey
     assert_no_python(result)
 
 
+def test_long_lines_go_at_one_edit_per_ten_characters(spark, tmp_path):
+    line = prose("base", 300)[:1000]
+    close = "".join("X" if at % 10 == 5 else own for at, own in enumerate(line))
+    too_far = "Y" + close[1:].replace("X", "Y")
+    docs = frame(spark, [(None, line), (2, f"{close}\nown"), (3, too_far), (4, None)])
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    expected = {None: line, 2: "own", 3: too_far, 4: None}
+    found = by_id(queries.deduplicated_lines(spark, str(tmp_path)))
+    assert {doc_id: row.text for doc_id, row in found.items()} == expected
+    assert found[2].removed_lines == [(0, None, 0, 100)]
+    assert dict(drop_repeated_lines(spark, docs, "").collect()) == expected
+    assert drop_repeated_lines(spark, frame(spark, []), "").collect() == []
+
+
+@pytest.mark.parametrize("closeness", [PROPORTIONAL, Closeness(None, chars_per_edit=4)])
+def test_proportional_edits_find_all_that_comparing_all_pairs_does(spark, closeness, monkeypatch):
+    monkeypatch.setattr(segment_join, "_LINES_PER_CELL", 25)
+    monkeypatch.setattr(segment_join, "_CHARS_PER_PASS", 50_000)
+    draw, per_edit = random.Random(3), closeness.chars_per_edit
+    lengths = [*range(5, 100, 5), 128, 150, 200, 330, 360, 700]
+    bases = draw.choices(["".join(draw.choices(ALPHABET, k=n)) for n in lengths], k=500)
+    lines = [edited(draw, own, draw.randrange(2 + 3 * len(own) // per_edit // 2)) for own in bases]
+    docs = frame(spark, list(enumerate(lines)))
+    pairs = docs.join(docs.toDF("other_id", "other"), F.expr("other_id < doc_id"))
+    allowed = F.least(F.length("text"), F.length("other")) / per_edit
+    pairs = pairs.filter(F.abs(F.length("text") - F.length("other")) <= allowed)
+    close = pairs.withColumn("edits", F.levenshtein("text", "other"))
+    close = close.filter(F.col("edits") <= allowed)
+    expected = set(map(tuple, close.select("doc_id", "other_id", "edits").collect()))
+
+    result = remove_repeated_lines(docs, closeness)
+    removals = result.select("doc_id", F.inline("removed_lines"))
+    found = set(map(tuple, removals.select("doc_id", "original_doc_id", "edits").collect()))
+    assert found <= expected
+    assert {entry[0] for entry in found} == {entry[0] for entry in expected}
+    assert max(entry[2] for entry in found) > 30
+    assert_no_python(result)
+
+
+def test_near_copies_with_many_edits_are_not_compared_in_pairs(spark, monkeypatch):
+    base, verified = prose("base", 40), []
+    copies = [base[:90] + chr(0x4E00 + number) * 8 + base[90:] for number in range(1500)]
+
+    def counting(pairs, *others):
+        verified.append(pairs.count())
+        return verify(pairs, *others)
+
+    verify = line_dedup._verified_lines
+    monkeypatch.setattr(line_dedup, "_verified_lines", counting)
+    found = remove_repeated_lines(frame(spark, list(enumerate(copies))), PROPORTIONAL)
+    assert {row.text for row in found.collect()} == {"", copies[0]}
+    assert sum(verified) == 1499
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long_line, many_lines = prose("long", 30_000), "\n".join(["Again."] * 20_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, "first\nYes."), (None, "first")]
