@@ -1,5 +1,6 @@
 """A character language model with interpolated Kneser-Ney smoothing (Chen and Goodman, 1998)."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 import numpy as np
@@ -23,14 +24,17 @@ class Level(NamedTuple):
     backoff: np.ndarray
 
 
-def _discount(counts: np.ndarray) -> float:
+def discount_for(once: int, twice: int) -> float:
     """Ney's estimate, with a few made-up observations that keep it off 0 and 1."""
-    once, twice = np.sum(counts == 1) + 6, np.sum(counts == 2) + 1
-    return once / (once + 2 * twice)
+    return (once + 6) / (once + 6 + 2 * (twice + 1))
+
+
+def _discount(counts: np.ndarray) -> float:
+    return discount_for(np.sum(counts == 1), np.sum(counts == 2))
 
 
-def _level(grams: np.ndarray, counts: np.ndarray) -> Level:
-    discount, hashes = _discount(counts), hash_rows(grams)
+def _level(grams: np.ndarray, counts: np.ndarray, discount: float) -> Level:
+    hashes = hash_rows(grams)
     contexts, context_of, followers = np.unique(
         hash_rows(grams[:, :-1]), return_inverse=True, return_counts=True
     )
@@ -46,14 +50,18 @@ def _level(grams: np.ndarray, counts: np.ndarray) -> Level:
     )
 
 
-def estimate(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
+def estimate(
+    grams: np.ndarray, counts: np.ndarray, discounts: Mapping[int, float] | None = None
+) -> list[Level]:
     """The model of distinct n-grams (rows of code points) with these counts, unigrams first.
 
-    Below the top level, an n-gram counts once for each character that it has followed.
+    Below the top level, an n-gram counts once for each character that it has followed. If the
+    n-grams are only some of a language's, give the `discounts` of them all, by length.
     """
     levels = []
     while grams.shape[1]:
-        levels.append(_level(grams, counts))
+        discount = discounts[grams.shape[1]] if discounts else _discount(counts)
+        levels.append(_level(grams, counts, discount))
         _, first, counts = np.unique(hash_rows(grams[:, 1:]), return_index=True, return_counts=True)
         grams = grams[first, 1:]
     return levels[::-1]

@@ -1,13 +1,15 @@
 """Language identification by one character language model per language.
 
-Spark counts the n-grams of all labelled documents. The models are small enough to travel with the
-tasks, so identifying is a scan without a shuffle. A text gets the language under whose model its
-cross-entropy per character is lowest. It is rejected if even that is higher than held-out texts of
-that language and length reach, or if another language is about as likely.
+Spark counts the n-grams of all labelled documents. The models travel with the tasks, so identifying
+is a scan without a shuffle. Models too large for that travel a shard at a time, with a scan each.
+A text gets the language under whose model its cross-entropy per character is lowest. It is rejected
+if even that is higher than held-out texts of that language and length reach, or if another language
+is about as likely.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,18 +23,20 @@ from shopcensus.functions.logic import let
 from shopcensus.llm import kneser_ney
 from shopcensus.llm.batches import limit_batches, map_texts, utf8
 from shopcensus.llm.characters import PADDING, character_grams
-from shopcensus.llm.frames import constant
-from shopcensus.operators.joins import lookup
-from shopcensus.sources.scratch import materialize, short_lived
+from shopcensus.llm.frames import constant, unused_name
+from shopcensus.operators.joins import lookup, union_all
+from shopcensus.sources.scratch import materialize, materialize_result, short_lived
 
 UNDETERMINED = "und"
-Models = dict[str, list[kneser_ney.Level]]
+# Per language, the code points that the last but one character of its n-grams may have.
+Shard = dict[str, range]
 
 # Short texts vary more, so each band of lengths between these borders has its own entropy limit.
 _LENGTH_BORDERS = (64, 512, 4096)
 # One text in so many is held out for calibration.
 _FOLDS = 10
-_RARITY_STEPS_PER_BIT = 32
+# Costs are whole steps, so that their sums are the same however the models are sharded.
+_STEPS_PER_BIT = 2**24
 _SHARPNESS_CHOICES = [2.0**exponent for exponent in range(-5, 3)]
 # The chance that a label is wrong. Without it, one such text would flatten every score.
 _LABEL_NOISE = 0.01
@@ -48,23 +52,105 @@ def _length_band(length: Column) -> Column:
     return sum((length >= border).cast("int") for border in _LENGTH_BORDERS)
 
 
-def _with_entropies(docs: DataFrame, models: Models) -> DataFrame:
-    """Add `entropy`, the bits per character under each model, and the `scored_chars`."""
-    ordered = list(models.values())
-    order = len(ordered[0]) if ordered else 2
+def _estimate(counts: pa.Table, lang: str, discounts: dict[int, float]) -> list[kneser_ney.Level]:
+    own = counts.filter(pc.field("lang") == lang)
+    grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(len(own), -1)
+    return kneser_ney.estimate(grams, own["count"].to_numpy(), discounts)
+
+
+def _plan_shards(counts: DataFrame, max_grams: int) -> list[Shard]:
+    """Deal all code points of each language over shards of about `max_grams` n-grams."""
+    shards, filled = [{}], 0
+    for lang, previous, size in sorted(counts.groupBy("lang", "previous").count().collect()):
+        start = 0
+        if filled and filled + size > max_grams:
+            if lang in shards[-1]:
+                shards[-1][lang], start = range(shards[-1][lang].start, previous), previous
+            shards.append({})
+            filled = 0
+        shards[-1].setdefault(lang, range(start, kneser_ney.ALPHABET_SIZE))
+        filled += size
+    return shards
+
+
+class Models:
+    """The models of one `column` of stored n-gram counts. Iterating gives their languages.
+
+    Every context of an n-gram ends in the same character. So a shard by that character needs only
+    the discounts and the unigrams from the rest, and Spark takes those from all n-grams.
+    """
+
+    def __init__(self, counts: DataFrame, column: str, order: int, max_grams: int):
+        self._counts = counts.withColumn("count", F.col(column)).filter("count > 0")
+        self.order, self.shards = order, _plan_shards(self._counts, max_grams)
+        levels = [self._counts.select("lang", "gram", "count")]
+        for _ in range(order - 1):
+            levels.append(levels[-1].groupBy("lang", F.expr("substr(gram, 5) AS gram")).count())
+        self._unigrams, self._discounts = levels[-1].toArrow(), defaultdict(dict)
+        by_length = union_all(levels).groupBy("lang", F.expr("length(gram) DIV 4"))
+        rare = by_length.agg(*(F.count_if(F.col("count") == times) for times in (1, 2)))
+        for lang, length, once, twice in rare.collect():
+            self._discounts[lang][length] = kneser_ney.discount_for(once, twice)
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(sorted(self._discounts))
+
+    def load(self, shard: Shard) -> dict[str, list[kneser_ney.Level]]:
+        """Per language, a model that scores the shard's n-grams as the whole model does."""
+        bounds = {lang: [own.start, own.stop - 1] for lang, own in shard.items()}
+        own = F.try_element_at(constant(bounds, "map<string, array<int>>"), F.col("lang"))
+        counts = self._counts.filter(F.col("previous").between(own[0], own[1]))
+        counts, models = counts.select("lang", "gram", "count").toArrow(), {}
+        for lang in shard:
+            longer = _estimate(counts, lang, self._discounts[lang])[1:]
+            models[lang] = _estimate(self._unigrams, lang, self._discounts[lang]) + longer
+        return models
+
+
+def _with_costs(docs: DataFrame, models: Models, shard: Shard) -> DataFrame:
+    """Add as `entropy` what the shard's n-grams cost under each model, and the `scored_chars`."""
+    languages, order, loaded = list(models), models.order, models.load(shard)
 
     def measure(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
             grams, sequence, starts = character_grams(texts.to_pylist(), order)
-            real = (grams[:, -2:] != PADDING).all(axis=1)
-            costs = [real.astype(float), *(real * kneser_ney.surprisal(m, grams) for m in ordered)]
-            sums = np.array([np.add.reduceat(cost[sequence], starts) for cost in costs])
-            yield [(sums[1:] / np.maximum(sums[0], 1)).T.tolist(), sums[0].astype(np.int64)]
-
-    fields = "entropy array<double>, scored_chars long"
+            real, previous = (grams[:, -2:] != PADDING).all(axis=1), grams[:, -2]
+            sums = np.zeros((len(languages), len(starts)), np.int64)
+            for lang, model in loaded.items():
+                own = real & (previous >= shard[lang].start) & (previous < shard[lang].stop)
+                steps = np.zeros(len(grams), np.int64)
+                steps[own] = np.rint(kneser_ney.surprisal(model, grams[own]) * _STEPS_PER_BIT)
+                sums[languages.index(lang)] = np.add.reduceat(steps[sequence], starts)
+            yield [sums.T.tolist(), np.add.reduceat(real[sequence], starts, dtype=np.int64)]
+
+    fields = "entropy array<long>, scored_chars long"
     return map_texts(docs, measure, fields, F.when(_has_letter(), F.col("text")))
 
 
+def _with_summed_costs(docs: DataFrame, models: Models) -> DataFrame:
+    """`_with_costs` over all shards, of which one at a time is in memory."""
+    name = unused_name(docs)
+    keyed = docs.withColumn(name, F.sha2(utf8(), 256))
+
+    def summed() -> DataFrame:
+        parts = (_with_costs(keyed.select(name, "text"), models, own) for own in models.shards)
+        costs = union_all(materialize(part.drop("text").distinct(), "costs") for part in parts)
+        totals = F.array(*(F.sum(F.col("entropy")[number]) for number, _ in enumerate(models)))
+        chars = F.max("scored_chars").alias("scored_chars")
+        return costs.groupBy(name).agg(totals.alias("entropy"), chars)
+
+    totals = materialize_result(docs.sparkSession, "summed-costs", summed)
+    return lookup(keyed.drop("entropy", "scored_chars"), totals, [name]).drop(name)
+
+
+def _with_entropies(docs: DataFrame, models: Models) -> DataFrame:
+    """Add `entropy`, the bits per character under each model, and the `scored_chars`."""
+    first, *others = models.shards
+    costed = _with_summed_costs(docs, models) if others else _with_costs(docs, models, first)
+    scale = F.greatest("scored_chars", F.lit(1)) * _STEPS_PER_BIT
+    return costed.withColumn("entropy", F.transform("entropy", lambda steps: steps / scale))
+
+
 def _posterior(chosen: Column, sharpness: float) -> Column:
     """The probability of the language with the `chosen` entropy, among those in `entropy`.
 
@@ -112,7 +198,12 @@ class LanguageIdentifier:
 
 
 def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
-    """Each `gram` of each `lang` with its count in `all_texts` and in the `fitting_texts`."""
+    """Each `gram` of each `lang` with its count in `all_texts` and in the `fitting_texts`.
+
+    `previous` is the code point of its last but one character.
+    """
+    keys, sums = ["lang", "gram", "previous"], ["all_texts", "fitting_texts"]
+    fields = "lang string, gram binary, previous int, all_texts long, fitting_texts long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -121,39 +212,18 @@ def _count_grams(labelled: DataFrame, order: int) -> DataFrame:
                 real = (grams[:, -2:] != PADDING).all(axis=1)
                 counts = np.bincount(sequence)[real]
                 packed = pa.array(grams[real].view(f"V{4 * order}").ravel().tolist(), pa.binary())
-                columns = [pa.repeat(lang, len(counts)), packed, counts, counts * (not held)]
-                yield pa.record_batch(columns, ["lang", "gram", "all_texts", "fitting_texts"])
+                columns = [pa.repeat(lang, len(counts)), packed, grams[real, -2].astype(np.int32)]
+                yield pa.record_batch([*columns, counts, counts * (not held)], keys + sums)
 
     limit_batches(labelled.sparkSession)
     return (
         labelled.select("lang", "held", utf8().alias("text"))
-        .mapInArrow(count, "lang string, gram binary, all_texts long, fitting_texts long")
-        .groupBy("lang", "gram")
-        .agg(*(F.sum(name).alias(name) for name in ("all_texts", "fitting_texts")))
+        .mapInArrow(count, fields)
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in sums))
     )
 
 
-def _commonest(counts: DataFrame, max_grams: int) -> pa.Table:
-    """At most `max_grams` counts: those that are the largest shares of their languages."""
-    totals = counts.groupBy("lang").agg(F.sum("all_texts").alias("total"))
-    rarity = F.floor(_RARITY_STEPS_PER_BIT * F.log2(F.col("total") / F.col("all_texts")))
-    graded = lookup(counts, totals, ["lang"]).select(*counts.columns, rarity.alias("rarity"))
-    kept = 0
-    for step, grams in sorted(graded.groupBy("rarity").count().collect()):
-        if (kept := kept + grams) > max_grams:
-            return graded.filter(F.col("rarity") < step).toArrow()
-    return counts.toArrow()
-
-
-def _estimate(counts: pa.Table, column: str, order: int) -> Models:
-    counts, models = counts.filter(pc.field(column) > 0), {}
-    for lang in sorted(counts["lang"].unique().to_pylist()):
-        own = counts.filter(pc.field("lang") == lang)
-        grams = np.frombuffer(b"".join(own["gram"].to_pylist()), np.uint32).reshape(-1, order)
-        models[lang] = kneser_ney.estimate(grams, own[column].to_numpy())
-    return models
-
-
 def _best_sharpness(scored: DataFrame) -> float:
     """The choice under which the true languages of the held-out texts are most probable."""
     gains = [F.sum(F.log(_posterior(F.col("own"), s) + _LABEL_NOISE)) for s in _SHARPNESS_CHOICES]
@@ -182,25 +252,28 @@ def train_identifier(
 ) -> LanguageIdentifier:
     """Learn from the `text` and `lang` of every document that has a letter and a language.
 
-    `max_grams` bounds the size of all models together. Beyond it, the n-grams that are rarest
-    within their language are left to smoothing. `false_rejections` is the share of texts like the
-    labelled ones that may be rejected. It is calibrated on a tenth of the texts, copies staying
-    together, under models of the rest; the final models learn from all. Where a language has no
-    held-out text of some length, no text of that length is rejected for its entropy.
+    The models keep every n-gram. `max_grams` bounds how many are in memory at a time, except that
+    those of one language with the same last but one character stay together. It changes no result,
+    only the number of scans. The counts stay in scratch space, which the identifier reads.
+
+    `false_rejections` is the share of texts like the labelled ones that may be rejected. It is
+    calibrated on a tenth of the texts, copies staying together, under models of the rest; the final
+    models learn from all. Where a language has no held-out text of some length, no text of that
+    length is rejected for its entropy.
     """
     if order < 2:
         raise ValueError("order must be at least 2")
     held = F.pmod(F.xxhash64("text"), F.lit(_FOLDS)) == 0
     labelled = docs.filter(F.col("lang").isNotNull() & _has_letter())
     labelled = labelled.select("text", F.col("lang").cast("string"), held.alias("held"))
+    counts = materialize(_count_grams(labelled, order), "grams")
     with short_lived(docs.sparkSession):
-        counts = _commonest(materialize(_count_grams(labelled, order), "grams"), max_grams)
-        trial = _estimate(counts, "fitting_texts", order)
+        trial = Models(counts, "fitting_texts", order, max_grams)
         number = F.array_position(constant(list(trial), "array<string>"), F.col("lang")).cast("int")
         scored = _with_entropies(labelled.filter(F.col("held") & (number > 0)), trial).drop("text")
         scored = materialize(scored.withColumn("own", F.element_at("entropy", number)), "held-out")
         return LanguageIdentifier(
-            _estimate(counts, "all_texts", order),
+            Models(counts, "all_texts", order, max_grams),
             _best_sharpness(scored),
             _entropy_limits(scored, false_rejections),
         )

@@ -1,6 +1,7 @@
 """Kneser-Ney against its textbook definition, and identification on held-out texts."""
 
 from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -92,14 +93,39 @@ def test_learned_languages_are_accepted_and_others_rejected(spark, identifier):
     assert found["very long"].scored_chars == len(odd["very long"]) + 1
 
 
-def test_equal_models_tie_on_the_first_name_and_keep_to_their_bound(spark):
+def test_equal_models_tie_on_the_first_name_and_keep_every_gram(spark):
     rows = [(prose(n), lang) for lang in ("yy", "xx") for n in range(3)]
     twins = train_identifier(frame(spark, rows, LABELLED), order=2, max_grams=2)
-    assert [len(model[-1].grams) for model in twins.models.values()] == [1, 1]
+    kept, pairs = Counter(), {pair for text, _ in rows for pair in pairwise(f" {text} ")}
+    for shard in twins.models.shards:
+        tops = {lang: model[-1] for lang, model in twins.models.load(shard).items()}
+        sizes = Counter({lang: len(top.grams) for lang, top in tops.items()})
+        assert sizes.total() <= 2 or [len(top.contexts) for top in tops.values()] == [1]
+        kept += sizes
+    assert kept == {"xx": len(pairs), "yy": len(pairs)}
     found = twins.identify(frame(spark, [(1, prose(9))] * 2)).select("lang_pred", "score")
     assert found.collect() == [("xx", 0.5)] * 2
 
 
+def test_results_do_not_depend_on_how_many_grams_fit_in_memory(spark):
+    rows = [(prose(n, 20, lang), lang) for lang in ("aa", "dd") for n in range(40)]
+    labelled = frame(spark, rows, LABELLED)
+    texts = [prose(-1, 30, lang) for lang in ("aa", "aa", "bb", "dd")] + [None, "", "12"]
+    docs = with_clashes(frame(spark, list(enumerate(texts))), "Entropy")
+    whole, sharded = train_identifier(labelled), train_identifier(labelled, max_grams=700)
+    assert by_id(sharded.identify(docs)) == by_id(whole.identify(docs))
+    assert sharded.entropy_limits == whole.entropy_limits != {}
+    assert len(sharded.models.shards) > 2
+
+    def grams(text):
+        padded = f"\0\0 {text} "
+        return [padded[at : at + 4] for at in range(len(padded) - 3)]
+
+    counts = Counter(gram for text, lang in rows if lang == "aa" for gram in grams(text))
+    expected = -np.mean(np.log2([textbook(counts, gram) for gram in grams(texts[0])]))
+    assert by_id(whole.identify(docs))[0].entropy == pytest.approx(expected, rel=1e-5)
+
+
 def test_nothing_is_learned_from_nothing(spark, identifier):
     untrained = train_identifier(frame(spark, [], LABELLED))
     found = untrained.identify(frame(spark, [(1, "word")])).select("lang_pred", "score", "accepted")
