@@ -19,6 +19,7 @@ from shopcensus.llm.batches import find_sorted, map_texts, ranges, utf8
 from shopcensus.llm.characters import hash_rows, windows, word_hashes
 from shopcensus.llm.frames import unused_name
 from shopcensus.llm.wand import BlockMaxIndex
+from shopcensus.operators.joins import lookup
 from shopcensus.sources.scratch import materialize
 
 _TERM_WORDS = 2
@@ -62,10 +63,36 @@ def _found_shingles(part: np.ndarray, document: np.ndarray, width: int) -> np.nd
     return np.isin(hash_rows(windows(part, width)), hash_rows(windows(document, width)))
 
 
+def _weighted_postings(items: DataFrame) -> DataFrame:
+    """Each `term` of each `item` and `shard`, with its BM25 `weight` among all the items."""
+
+    def list_terms(batches: Iterator[pa.Array]) -> Iterator[list]:
+        for texts in batches:
+            text, _, hashes = _terms(*word_hashes(texts.to_pylist()))
+            yield [np.split(hashes.view(np.int64), np.searchsorted(text, range(1, len(texts))))]
+
+    whole = F.concat("question", utf8(F.lit(" ")), "answer").cast("string")
+    listed = map_texts(items, list_terms, "terms array<long>", whole)
+    listed = listed.select("shard", "item", "terms", F.size("terms").alias("length"))
+    listed = materialize(listed, "item-terms")
+    count, total = listed.agg(F.count("*"), F.sum("length")).first()
+    terms = listed.withColumn("term", F.explode("terms"))
+    postings = terms.groupBy("shard", "item", "length", "term").agg(F.count("*").alias("times"))
+    frequencies = postings.groupBy("term").agg(F.count("*").alias("holders"))
+
+    holders, times = F.col("holders"), F.col("times")
+    rarity = F.log1p((count - holders + 0.5) / (holders + 0.5))
+    bulk = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / max(total / count, 1)
+    weight = rarity * times * (_SATURATION + 1) / (times + _SATURATION * bulk)
+    weighted = lookup(postings, frequencies, ["term"])
+    return weighted.select("shard", "item", "term", weight.alias("weight"))
+
+
 class _ItemIndex:
-    """The retrieval index and the words of some items."""
+    """The retrieval index and the words of some items, given their weighted postings."""
 
-    def __init__(self, items: pa.Table, rules: LeakRules):
+    def __init__(self, items: pa.Table, weighted: pa.Table, rules: LeakRules):
+        items = items.sort_by("item")
         self._rules, self._ids = rules, items["item_id"].to_pylist()
         parts = zip(items["question"].to_pylist(), items["answer"].to_pylist())
         self._words, self._part_borders = word_hashes([part for both in parts for part in both])
@@ -77,10 +104,8 @@ class _ItemIndex:
             term * count + item, return_inverse=True, return_counts=True
         )
         terms, items = np.divmod(postings, count)
-        holders, lengths = np.bincount(terms)[terms], np.bincount(item, minlength=count)
-        rarity = np.log1p((count - holders + 0.5) / (holders + 0.5))
-        bulk = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths[items] / max(lengths.mean(), 1)
-        weights = rarity * times * (_SATURATION + 1) / (times + _SATURATION * bulk)
+        order = np.lexsort((weighted["item"], weighted["term"].to_numpy().view(np.uint64)))
+        weights, lengths = weighted["weight"].to_numpy()[order], np.bincount(item, minlength=count)
 
         # Dividing by each item's own threshold makes the threshold 1 for all of them.
         by_position = np.split((weights / times)[posting_of], np.cumsum(lengths)[:-1])
@@ -153,12 +178,18 @@ def _questions_and_answers(items: DataFrame) -> DataFrame:
     return items.select(F.col("item_id").cast("long"), *parts).distinct()
 
 
-def _in_shards(items: DataFrame, shard_bytes: int) -> Iterator[pa.Table]:
+def _indexes(items: DataFrame, rules: LeakRules, shard_bytes: int) -> Iterator[_ItemIndex]:
+    items = materialize(items.withColumn("item", F.monotonically_increasing_id()), "items")
     size = F.octet_length("question") + F.octet_length("answer") + 8
-    shards = -(-(items.agg(F.sum(size)).first()[0] or 0) // shard_bytes)
+    if not (shards := -(-(items.agg(F.sum(size)).first()[0] or 0) // shard_bytes)):
+        return
+    content = F.xxhash64("item_id", "question", "answer")
+    items = items.withColumn("shard", F.pmod(content, F.lit(shards)))
+    postings = materialize(_weighted_postings(items), "postings")
     for shard in range(shards):
-        if part := items.filter(F.pmod(F.xxhash64("*"), F.lit(shards)) == shard).toArrow():
-            yield part
+        own = F.col("shard") == shard
+        if weighted := postings.filter(own).drop("shard").toArrow():
+            yield _ItemIndex(items.filter(own).toArrow(), weighted, rules)
 
 
 def mark_leaks(
@@ -168,7 +199,8 @@ def mark_leaks(
 
     Items have an `item_id` and either a `question` and an `answer`, or one `text` whose last
     sentence, if it has several, is the answer. One index holds about `shard_bytes` of them. A
-    larger benchmark is dealt over several, each with its own pass and its own term statistics.
+    larger benchmark is dealt over several, each with its own pass. Term statistics are always those
+    of all items, so neither scores nor leaks depend on that.
 
     A null or empty text has no leaks. A null or empty part has a null overlap, and an item shorter
     than a shingle is no evidence and never matches. Repeated items count once; equal items with
@@ -176,8 +208,8 @@ def mark_leaks(
     """
     name = unused_name(docs)
     marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, shard in enumerate(_in_shards(_questions_and_answers(items), shard_bytes)):
+    for number, index in enumerate(_indexes(_questions_and_answers(items), rules, shard_bytes)):
         marked = materialize(marked, "leaks") if number else marked
-        marked = map_texts(marked, _ItemIndex(shard, rules).leaks, f"{name} {_LEAKS}")
+        marked = map_texts(marked, index.leaks, f"{name} {_LEAKS}")
         marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", name))).drop(name)
     return marked.withColumn("contaminated", F.size("leaks") > 0)

@@ -102,6 +102,19 @@ def test_scores_are_bm25_and_the_last_sentence_is_the_answer(spark):
     assert "Exchange" not in physical_plan(marked)
 
 
+def test_scores_do_not_depend_on_the_number_of_indexes(spark):
+    rows = [(n, prose(n, 15 + 4 * n), prose(-n, 6)) for n in range(12)]
+    docs, items = frame(spark, [row[:2] for row in rows]), frame(spark, rows, ITEMS)
+
+    def scores(**options):
+        found = mark_leaks(docs, items, **options).collect()
+        return {(row.doc_id, leak.item_id): leak.score for row in found for leak in row.leaks}
+
+    whole = scores()
+    assert set(whole) == {(n, n) for n in range(12)}
+    assert scores(shard_bytes=1500) == pytest.approx(whole, rel=1e-12)
+
+
 def test_empty_tables_mark_nothing(spark):
     docs, items = frame(spark, [(1, prose(1))]), frame(spark, [(1, prose(1), None)], ITEMS)
     for nothing in ([], [(1, None, "")]):
