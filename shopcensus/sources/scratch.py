@@ -1,8 +1,9 @@
 """Intermediate results, kept in the cluster's shared checkpoint folder."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
+from urllib.parse import urlsplit
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,18 @@ _BLOCK_FOLDER: ContextVar[OwnFolder | None] = ContextVar("block_folder", default
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The checkpoint folder or, failing that, one in the warehouse, which executors share too."""
+    """The checkpoint folder or, failing that, one in the warehouse, if executors share that.
+
+    Spark's default warehouse lies on the submitting machine, so on a cluster it is refused.
+    """
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (folder or f"{spark.conf.get('spark.sql.warehouse.dir')}/_scratch").rstrip("/")
+    if folder:
+        return folder.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    is_local = urlsplit(warehouse).scheme in ("", "file")
+    if is_local and not spark.sparkContext.master.startswith("local"):
+        raise ValueError(f"set spark.checkpoint.dir: executors cannot share {warehouse}")
+    return f"{warehouse.rstrip('/')}/_scratch"
 
 
 def _application_folder(spark: SparkSession) -> OwnFolder:
@@ -64,3 +74,18 @@ def materialize_result(spark: SparkSession, label: str, work: Callable[[], DataF
     path = scratch_path(spark, label)
     with short_lived(spark):
         return _store(work(), path)
+
+
+def materialize_chain(
+    rows: DataFrame, steps: Mapping[str, Callable[[DataFrame], DataFrame]]
+) -> DataFrame:
+    """Apply the labelled steps in turn, storing each result and then freeing the one before."""
+    spark, previous = rows.sparkSession, None
+    for label, step in steps.items():
+        folder = OwnFolder(spark, (_BLOCK_FOLDER.get() or _application_folder(spark)).path)
+        with short_lived(spark):
+            rows = _store(step(rows), f"{folder.path}/{label}")
+        if previous:
+            previous.free()
+        previous = folder
+    return rows

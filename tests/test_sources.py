@@ -14,7 +14,7 @@ from shopcensus.sources.files import Files
 from shopcensus.sources.inputs import SchemaError, digest
 from shopcensus.sources.json_lines import parse_lines
 from shopcensus.sources.pruning import in_days_of, in_months_of
-from shopcensus.sources.scratch import materialize, shared_folder, short_lived
+from shopcensus.sources.scratch import materialize, materialize_chain, shared_folder, short_lived
 from shopcensus.sources.tables import Table, append_new
 from tests.compare import assert_same_rows
 from tests.plans import physical_plan
@@ -63,12 +63,33 @@ def test_a_block_frees_its_own_scratch_space_and_no_other(spark):
     assert materialize(lasting, "copy").count() == 3
 
 
+def test_a_chain_keeps_only_its_latest_result(spark):
+    files = []
+
+    def doubled(rows):
+        files.extend(rows.inputFiles())
+        return rows.selectExpr("id * 2 AS id")
+
+    last = materialize_chain(spark.range(3, numPartitions=1), dict.fromkeys("abc", doubled))
+    assert values(last, "id") == [0, 8, 16]
+    assert [Files(spark, file).exists(file) for file in files] == [False, False]
+
+
+def session_without_checkpoints(master, warehouse):
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master=master)
+    return SimpleNamespace(conf={"spark.sql.warehouse.dir": warehouse}, sparkContext=context)
+
+
 def test_without_a_checkpoint_folder_the_shared_warehouse_serves():
-    context = SimpleNamespace(getCheckpointDir=lambda: None)
-    session = SimpleNamespace(
-        conf={"spark.sql.warehouse.dir": "hdfs:///tables"}, sparkContext=context
-    )
-    assert shared_folder(session) == "hdfs:///tables/_scratch"
+    for master, warehouse in [("yarn", "hdfs:///tables"), ("local[2]", "file:/tables")]:
+        session = session_without_checkpoints(master, warehouse)
+        assert shared_folder(session) == f"{warehouse}/_scratch"
+
+
+@pytest.mark.parametrize("warehouse", ["file:/home/me/spark-warehouse", "/home/me/spark-warehouse"])
+def test_a_cluster_with_only_a_local_warehouse_is_refused(warehouse):
+    with pytest.raises(ValueError, match="set spark.checkpoint.dir"):
+        shared_folder(session_without_checkpoints("yarn", warehouse))
 
 
 def test_a_table_is_not_created_twice(spark, tmp_path):
