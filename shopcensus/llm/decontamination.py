@@ -6,25 +6,27 @@ threshold. A retrieved item counts as leaked only if the document also repeats i
 answer. Case and punctuation never matter. The documents are scanned once and not shuffled.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.llm.batches import find_sorted, map_texts, ranges, utf8
 from shopcensus.llm.characters import hash_rows, windows, word_hashes
 from shopcensus.llm.frames import unused_name
 from shopcensus.llm.wand import BlockMaxIndex
-from shopcensus.operators.joins import lookup
+from shopcensus.operators.joins import lookup, union_all
 from shopcensus.sources.scratch import materialize
 
 _TERM_WORDS = 2
 _SATURATION, _LENGTH_WEIGHT = 1.2, 0.75
 _BLOCK_POSTINGS = 16
+_ROUNDING = 1e-9
 _LEAKS = """array<struct<item_id: long, score: double, question_overlap: double,
     answer_overlap: double, longest_run: long>>"""
 
@@ -37,6 +39,10 @@ class LeakRules:
     passage that holds any such run retrieves it. A part's overlap is the share of its words that
     lie in shingles found in the document. An item has leaked if the parts that reach `min_overlap`
     share `min_words` words (all, if it is shorter), or if `long_run` of its words appear in a row.
+
+    A whole question or a whole item is a leak at any length, unless it could be chance. It could if
+    the BM25 rarities of its word pairs add up to less than `min_rarity`, where a pair that a single
+    item holds counts 1.
     """
 
     passage_words: int = 128
@@ -46,6 +52,7 @@ class LeakRules:
     min_overlap: float = 0.5
     min_words: int = 10
     long_run: int = 13
+    min_rarity: float = 2.0
 
     def __post_init__(self) -> None:
         widths = [_TERM_WORDS, self.retrieval_words, self.passage_overlap, self.passage_words / 2]
@@ -64,7 +71,7 @@ def _found_shingles(part: np.ndarray, document: np.ndarray, width: int) -> np.nd
 
 
 def _weighted_postings(items: DataFrame) -> DataFrame:
-    """Each `term` of each `item` and `shard`, with its BM25 `weight` among all the items."""
+    """Each `term` of each `item` and `shard`, with its BM25 `weight` and `rarity` among all items."""
 
     def list_terms(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
@@ -85,7 +92,8 @@ def _weighted_postings(items: DataFrame) -> DataFrame:
     bulk = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / max(total / count, 1)
     weight = rarity * times * (_SATURATION + 1) / (times + _SATURATION * bulk)
     weighted = lookup(postings, frequencies, ["term"])
-    return weighted.select("shard", "item", "term", weight.alias("weight"))
+    relative = rarity / math.log1p((count - 0.5) / 1.5)
+    return weighted.select("shard", "item", "term", weight.alias("weight"), relative.alias("rarity"))
 
 
 class _ItemIndex:
@@ -107,15 +115,31 @@ class _ItemIndex:
         order = np.lexsort((weighted["item"], weighted["term"].to_numpy().view(np.uint64)))
         weights, lengths = weighted["weight"].to_numpy()[order], np.bincount(item, minlength=count)
 
+        def in_reading_order(of_postings: np.ndarray) -> list[np.ndarray]:
+            return np.split((of_postings / times)[posting_of], np.cumsum(lengths)[:-1])
+
+        rarities = in_reading_order(weighted["rarity"].to_numpy()[order])
+        question_words = np.diff(self._part_borders)[::2]
+        self._telling_words = list(map(self._telling_opening, rarities, question_words))
         # Dividing by each item's own threshold makes the threshold 1 for all of them.
-        by_position = np.split((weights / times)[posting_of], np.cumsum(lengths)[:-1])
-        self._thresholds = np.array([self._least_run_score(own) for own in by_position])
+        thresholds = map(self._threshold, in_reading_order(weights), self._telling_words)
+        self._thresholds = np.array(list(thresholds))
         shares = weights / self._thresholds[items]
         self._index = BlockMaxIndex(terms, items, shares, _BLOCK_POSTINGS)
 
-    def _least_run_score(self, weights: np.ndarray) -> float:
+    def _telling_opening(self, rarities: np.ndarray, question_words: int) -> int:
+        """The words of the question, or else of the whole item, if they cannot be chance; or 0."""
+        for terms in (max(question_words - _TERM_WORDS + 1, 0), len(rarities)):
+            if terms and rarities[:terms].sum() >= self._rules.min_rarity - _ROUNDING:
+                return terms + _TERM_WORDS - 1
+        return 0
+
+    def _threshold(self, weights: np.ndarray, telling_words: int) -> float:
         width = min(self._rules.retrieval_words - _TERM_WORDS + 1, len(weights))
-        return windows(weights, width).sum(axis=1).min() * (1 - 1e-9)
+        least = windows(weights, width).sum(axis=1).min()
+        if telling_words:
+            least = min(least, weights[: telling_words - _TERM_WORDS + 1].sum())
+        return least * (1 - _ROUNDING)
 
     def _retrieve(self, words: np.ndarray, borders: np.ndarray) -> dict[tuple[int, int], float]:
         """The best BM25 score of each (document, item) with a passage above the threshold."""
@@ -153,7 +177,10 @@ class _ItemIndex:
         in_a_row = np.diff(np.flatnonzero(~np.pad(found, 1))).max() - 1
         run = int(in_a_row and in_a_row + rules.shingle_words - 1)
         needed = np.clip(stop - start, rules.shingle_words, rules.min_words)
-        if shared < needed and run < rules.long_run:
+        telling = self._words[start : start + self._telling_words[item]]
+        # Longer openings count through their shared words.
+        is_whole = 0 < len(telling) < needed and _found_shingles(telling, document, len(telling))[0]
+        if shared < needed and run < rules.long_run and not is_whole:
             return None
         return {"question_overlap": overlaps[0], "answer_overlap": overlaps[1], "longest_run": run}
 
@@ -192,6 +219,16 @@ def _indexes(items: DataFrame, rules: LeakRules, shard_bytes: int) -> Iterator[_
             yield _ItemIndex(items.filter(own).toArrow(), weighted, rules)
 
 
+def _text_digest() -> Column:
+    return F.sha2(utf8(), 256)
+
+
+def _hits(docs: DataFrame, index: _ItemIndex) -> DataFrame:
+    """The `digest` of each text in which the index finds a `leak`, once per leak."""
+    searched = map_texts(docs.select("text"), index.leaks, f"leaks {_LEAKS}")
+    return searched.select(_text_digest().alias("digest"), F.explode("leaks").alias("leak"))
+
+
 def mark_leaks(
     docs: DataFrame, items: DataFrame, rules: LeakRules = LeakRules(), shard_bytes: int = 8 * 2**20
 ) -> DataFrame:
@@ -199,17 +236,25 @@ def mark_leaks(
 
     Items have an `item_id` and either a `question` and an `answer`, or one `text` whose last
     sentence, if it has several, is the answer. One index holds about `shard_bytes` of them. A
-    larger benchmark is dealt over several, each with its own pass. Term statistics are always those
-    of all items, so neither scores nor leaks depend on that.
-
-    A null or empty text has no leaks. A null or empty part has a null overlap, and an item shorter
-    than a shingle is no evidence and never matches. Repeated items count once; equal items with
-    other ids are all listed. Repeated documents are marked alike. Without items nothing is marked.
+    larger benchmark is dealt over several: each further one scans the texts and stores only its
+    hits, which are joined to the documents once. Term statistics are always those of all items, so
+    neither scores nor leaks depend on that.
+
+    A null or empty text has no leaks. A null or empty part has a null overlap, and an item of one
+    word never matches. Repeated items count once; equal items with other ids are all listed.
+    Repeated documents are marked alike. Without items nothing is marked, and no documents give no
+    rows. Other columns pass through, but for those that the two added ones replace.
     """
-    name = unused_name(docs)
-    marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
-    for number, index in enumerate(_indexes(_questions_and_answers(items), rules, shard_bytes)):
-        marked = materialize(marked, "leaks") if number else marked
-        marked = map_texts(marked, index.leaks, f"{name} {_LEAKS}")
-        marked = marked.withColumn("leaks", F.sort_array(F.concat("leaks", name))).drop(name)
-    return marked.withColumn("contaminated", F.size("leaks") > 0)
+    indexes = _indexes(_questions_and_answers(items), rules, shard_bytes)
+    if first := next(indexes, None):
+        marked = map_texts(docs, first.leaks, f"leaks {_LEAKS}")
+    else:
+        marked = docs.withColumn("leaks", F.array().cast(_LEAKS))
+    leaks, name = F.col("leaks"), unused_name(docs)
+    if further := [materialize(_hits(docs, index), "hits") for index in indexes]:
+        by_text = union_all(further).groupBy("digest").agg(F.collect_set("leak").alias("leaks"))
+        by_text = by_text.select(F.struct("*").alias(name))
+        marked = marked.join(by_text, _text_digest() == F.col(name)["digest"], "left")
+        leaks = F.concat(leaks, F.coalesce(F.col(name)["leaks"], F.array()))
+    verdicts = {"leaks": F.sort_array(leaks), "contaminated": F.size(leaks) > 0}
+    return marked.withColumns(verdicts).drop(name)

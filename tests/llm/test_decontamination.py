@@ -1,6 +1,7 @@
 """Block-max WAND against scoring every item, and leaks planted in made-up documents."""
 
 import math
+import random
 import re
 from collections import Counter
 from itertools import pairwise
@@ -10,7 +11,7 @@ import pytest
 
 from shopcensus.llm import queries
 from shopcensus.llm.characters import word_hashes
-from shopcensus.llm.decontamination import mark_leaks
+from shopcensus.llm.decontamination import LeakRules, mark_leaks
 from shopcensus.llm.wand import BlockMaxIndex
 from tests.llm.corpus import by_id, frame, prose, with_clashes
 from tests.plans import physical_plan
@@ -115,6 +116,90 @@ def test_scores_do_not_depend_on_the_number_of_indexes(spark):
     assert scores(shard_bytes=1500) == pytest.approx(whole, rel=1e-12)
 
 
+def test_a_whole_short_question_or_item_is_a_leak_unless_it_could_be_chance(spark):
+    items = [
+        "Who wrote Hamlet? Shakespeare",
+        "What is the capital city of Australia? Canberra",
+        "Which planet is known as the red planet? Mars is known by that name.",
+        "Who wrote Emma? Austen",
+        *(f"What is it? {answer}" for answer in ("A small red fox", "An old oak", "The north wind")),
+        "Why? Because",
+    ]
+    expected = {
+        "Who wrote Hamlet? Shakespeare": [0],
+        "What is the capital city of Australia?": [1],
+        "Which planet is known as the red planet? Mars": [2],
+        "Who wrote this? What is the capital city of Peru?": [],
+        "What is it? Why? Because the red planet is known": [],
+    }
+    docs = frame(spark, [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in enumerate(expected)])
+    found = by_id(mark_leaks(docs, frame(spark, list(enumerate(items)), "item_id long, text string")))
+    assert [[leak.item_id for leak in found[n].leaks] for n in range(5)] == list(expected.values())
+
+
+def leaks_by_brute_force(docs, items, rules):
+    """Each (document, item) that leaks, with its score, from scoring every passage and item."""
+
+    def runs(words, width):
+        return [tuple(words[at : at + width]) for at in range(len(words) - width + 1)]
+
+    def rarity(holders):
+        return math.log(1 + (len(items) - holders + 0.5) / (holders + 0.5))
+
+    bags = [Counter(pairwise(question + answer)) for question, answer in items]
+    mean, holders = sum(map(Counter.total, bags)) / len(bags), Counter(p for b in bags for p in b)
+    for item, (bag, (question, answer)) in enumerate(zip(bags, items)):
+        whole, bulk = question + answer, 1.2 * (0.25 + 0.75 * bag.total() / mean)
+        weight = {pair: rarity(holders[pair]) * n * 2.2 / (n + bulk) for pair, n in bag.items()}
+        telling = [
+            words
+            for words in (question, whole)
+            if sum(rarity(holders[p]) / bag[p] for p in pairwise(words)) >= 2 * rarity(1) - 1e-9
+        ][:1]
+        sure = runs(whole, min(rules.retrieval_words, len(whole))) + telling
+        threshold = min(sum(weight[pair] / bag[pair] for pair in pairwise(run)) for run in sure)
+        for doc, words in enumerate(docs):
+            starts = range(0, len(words), rules.passage_words - rules.passage_overlap)
+            passages = (set(pairwise(words[at : at + rules.passage_words])) for at in starts)
+            score = max(sum(weight.get(pair, 0) for pair in passage) for passage in passages)
+            if score < threshold * (1 - 1e-9):
+                continue
+            shared = 0
+            for part in (question, answer):
+                width = min(rules.shingle_words, len(part))
+                held = [at for at, run in enumerate(runs(part, width)) if run in runs(words, width)]
+                covered = len({at + step for at in held for step in range(width)})
+                shared += covered * (covered >= rules.min_overlap * len(part))
+            in_a_row = map(tuple, runs(whole, rules.long_run) + telling)
+            enough = min(max(len(whole), rules.shingle_words), rules.min_words)
+            if shared >= enough or any(run in runs(words, len(run)) for run in in_a_row):
+                yield (doc, item), score
+
+
+@pytest.mark.parametrize("shard_bytes", [10**6, 1500], ids=["one index", "several indexes"])
+def test_passages_thresholds_and_overlaps_agree_with_brute_force(spark, shard_bytes):
+    draw, rules = random.Random(9), LeakRules(passage_words=24, passage_overlap=10)
+
+    def words(least, most):
+        return [f"w{draw.randrange(14)}" for _ in range(draw.randint(least, most))]
+
+    def worn(question, answer):
+        own = draw.choice([question, answer, question + answer, (question + answer)[2:]])
+        return [word for word in own if draw.random() < 0.95]
+
+    items = [(words(2, 24), words(1, 9)) for _ in range(50)]
+    docs = [words(0, 40) + worn(*draw.choice(items)) + words(1, 20) for _ in range(300)]
+    marked = mark_leaks(
+        frame(spark, list(enumerate(map(" ".join, docs)))),
+        frame(spark, [(n, *map(" ".join, parts)) for n, parts in enumerate(items)], ITEMS),
+        rules,
+        shard_bytes,
+    )
+    found = {(row.doc_id, leak.item_id): leak.score for row in marked.collect() for leak in row.leaks}
+    assert found == pytest.approx(dict(leaks_by_brute_force(docs, items, rules)))
+    assert 100 < len(found) < 250
+
+
 def test_empty_tables_mark_nothing(spark):
     docs, items = frame(spark, [(1, prose(1))]), frame(spark, [(1, prose(1), None)], ITEMS)
     for nothing in ([], [(1, None, "")]):
