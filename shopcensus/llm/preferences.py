@@ -11,8 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.llm.frames import record, with_fields
-from shopcensus.operators.joins import lookup, with_keys_of
-from shopcensus.sources.scratch import materialize
 
 UNKNOWN_ROLE = "unknown"
 _SIDES = ("chosen", "rejected")
@@ -63,61 +61,39 @@ class ChatTemplate:
 
 
 def _gather(turns: DataFrame) -> DataFrame:
-    """Each `pair_id` and `part` with both sides' turns in order."""
+    """Each `pair_id` with both sides' turns in order."""
 
     def side(name: str) -> Column:
         turn = F.when(F.col("side") == name, F.struct("turn", "role", "text"))
         ordered = F.sort_array(F.collect_set(turn))
         return F.transform(ordered, lambda one: one.dropFields("turn")).alias(name)
 
-    return turns.groupBy("pair_id", "part").agg(*map(side, _SIDES))
+    return turns.groupBy("pair_id").agg(*map(side, _SIDES))
 
 
-def _parts(turns: DataFrame) -> DataFrame:
-    """The gathered parts, and whether the sides have `forked` in an earlier part.
-
-    Only the rare pairs with several parts pay for finding that out.
-    """
-    first = _gather(turns.filter("part = 0")).withColumn("forked", F.lit(False))
-    later = materialize(_gather(turns.filter("part > 0")), "later-parts")
-    if later.isEmpty():
-        return first
-    long_pairs = with_keys_of(first, later, ["pair_id"]).drop("forked").unionByName(later)
-    differing = long_pairs.filter("chosen != rejected")
-    forks = differing.groupBy("pair_id").agg(F.min("part").alias("fork"))
-    forked = F.coalesce(F.col("fork") < F.col("part"), F.lit(False))
-    later = lookup(later, forks, ["pair_id"]).withColumn("forked", forked)
-    return first.unionByName(later.drop("fork"))
-
-
-def format_preferences(
-    turns: DataFrame, template: ChatTemplate = ChatTemplate(), part_turns: int = 1024
-) -> DataFrame:
+def format_preferences(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Per `pair_id`, its `prompt` and its `chosen` and `rejected` completions with their masks.
 
-    `turns` has a row per `pair_id`, `side` ('chosen' or 'rejected') and `turn`, a position from 0,
-    with a `role` and a `text`. Other columns and sides are ignored. Turns are common if role and
-    text are equal. `status` is 'ok', or else the first that holds of 'identical', 'no_reply' (a
+    `turns` has a row per `pair_id`, `side` ('chosen' or 'rejected') and `turn`, which only orders
+    them, with a `role` and a `text`. Other columns and sides are ignored. Turns are common if role
+    and text are equal. `status` is 'ok', or else the first that holds of 'identical', 'no_reply' (a
     side has nothing to train on), 'no_prompt' and 'forged_marker'.
 
-    No task gathers more than `part_turns` positions of a pair. A longer pair goes on in rows with
-    higher `part` numbers, whose prompts and completions join up in that order; masks and status
-    refer to their own row.
+    A pair gives one row however long it is, so its distinct turns must fit a row. Repeated rows
+    count once, and are merged before the shuffle.
 
     A null text is empty, a null role is 'unknown', a null position comes first, and null ids form
-    one pair. Repeated rows count once. Different turns at one position go by role, then by text.
+    one pair. Different turns at one position go by role, then by text. No turns give no rows.
     """
     cleaned = turns.filter(F.col("side").isin(*_SIDES)).select(
         *("pair_id", "side", "turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-        F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part"),
     )
     same = F.array_append(F.zip_with(*_SIDES, lambda left, right: left.eqNullSafe(right)), False)
-    common = F.when(F.col("forked"), 0).otherwise(F.array_position(same, False) - 1).cast("int")
-    parts = with_fields(_parts(cleaned), record(prompt_turns=common))
-    split = parts.select(
-        *("pair_id", "part", "prompt_turns"),
+    common = (F.array_position(same, False) - 1).cast("int")
+    split = with_fields(_gather(cleaned), record(prompt_turns=common)).select(
+        *("pair_id", "prompt_turns"),
         F.slice("chosen", 1, "prompt_turns").alias("prompt"),
         *(F.slice(side, F.col("prompt_turns") + 1, F.size(side)).alias(side) for side in _SIDES),
     )
@@ -130,7 +106,7 @@ def format_preferences(
         .otherwise("ok")
     )
     return split.select(
-        *("pair_id", "part", "prompt_turns"),
+        *("pair_id", "prompt_turns"),
         *(template.render(F.col(name)).alias(name) for name in ("prompt", *_SIDES)),
         *(template.mask(F.col(side)).alias(f"{side}_mask") for side in _SIDES),
         status.alias("status"),

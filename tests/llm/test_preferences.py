@@ -1,11 +1,8 @@
 """Preference pairs against rendering them in plain Python. All chat turns are made up."""
 
 import random
-from collections import defaultdict
 from os.path import commonprefix
 
-import pytest
-
 from shopcensus.llm.preferences import ChatTemplate, format_preferences
 from tests.llm.corpus import assert_no_python, by_id, frame, with_clashes
 
@@ -21,8 +18,7 @@ def rendered(turns):
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [1024, 3], ids=["whole pairs", "pairs in parts"])
-def test_the_prompt_is_the_common_prefix_and_masks_cover_the_replies(spark, part_turns):
+def test_the_prompt_is_the_common_prefix_and_masks_cover_the_replies(spark):
     draw = random.Random(8)
 
     def turns(most):
@@ -32,24 +28,33 @@ def test_the_prompt_is_the_common_prefix_and_masks_cover_the_replies(spark, part
     starts = [turns(9) for _ in range(150)]
     pairs = [(start + turns(3) + start, start + turns(3) + start) for start in starts]
     rows = [row for pair_id, pair in enumerate(pairs) for row in rows_of(pair_id, *pair)]
-    formatted = format_preferences(
-        frame(spark, draw.sample(rows, len(rows)) + rows[:99], TURNS), part_turns=part_turns
-    )
-    parts = defaultdict(list)
-    for row in sorted(formatted.collect(), key=lambda row: row.part):
-        parts[row.pair_id].append(row)
-    for pair_id, pair in enumerate(pairs):
-        prefix, own = commonprefix(pair), parts[pair_id]
-        assert "".join(part.prompt for part in own) == rendered(prefix)
-        assert sum(part.prompt_turns for part in own) == len(prefix)
+    formatted = format_preferences(frame(spark, draw.sample(rows, len(rows)) + rows[:99], TURNS))
+    assert formatted.count() == sum(map(any, pairs))
+    for row in formatted.collect():
+        pair = pairs[row.pair_id]
+        prefix = commonprefix(pair)
+        assert (row.prompt, row.prompt_turns) == (rendered(prefix), len(prefix))
         for side, whole in zip(("chosen", "rejected"), pair):
             rest = whole[len(prefix) :]
-            assert "".join(part[side] for part in own) == rendered(rest)
-            trained = [part[side][start:end] for part in own for start, end in part[f"{side}_mask"]]
+            assert row[side] == rendered(rest)
+            trained = [row[side][start:end] for start, end in row[f"{side}_mask"]]
             assert trained == [f"{text}<|im_end|>" for role, text in rest if role == "assistant"]
     assert_no_python(formatted)
 
 
+def test_a_pair_is_one_row_whatever_its_length_and_numbering(spark):
+    start = [(("user", "assistant")[n % 2], f"turn {n}") for n in range(5001)]
+    yes, no = ("assistant", "Yes"), ("assistant", "No")
+    rows = rows_of(1, [*start, yes], [*start, no])
+    short = rows_of(2, [start[0], yes], [start[0], no])
+    rows += [(pair_id, side, 2000 * n, *turn) for pair_id, side, n, *turn in short]
+    found = format_preferences(frame(spark, rows, TURNS))
+    assert sorted(found.select("pair_id", "prompt", "chosen", "rejected", "status").collect()) == [
+        (1, rendered(start), rendered([yes]), rendered([no]), "ok"),
+        (2, rendered(start[:1]), rendered([yes]), rendered([no]), "ok"),
+    ]
+
+
 def test_odd_pairs_get_their_status(spark):
     ask, yes, no = ("user", "Ready?"), ("assistant", "Yes"), ("assistant", "No")
     rows = [
