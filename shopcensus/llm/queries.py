@@ -5,18 +5,23 @@ from pyspark.sql import functions as F
 
 from shopcensus.llm import packing, token_store
 from shopcensus.llm.decontamination import mark_leaks
+from shopcensus.llm.filter_audit import audit_filters
 from shopcensus.llm.language_id import train_identifier
 from shopcensus.llm.licences import train_scanner
-from shopcensus.llm.line_dedup import PROPORTIONAL, remove_repeated_lines
+from shopcensus.llm.line_dedup import remove_repeated_lines
+from shopcensus.llm.neighbours import nearest_neighbours
 from shopcensus.llm.quality import judge_quality
 from shopcensus.llm.simhash import near_duplicate_classes
-from shopcensus.sources.scratch import scratch_path
+from shopcensus.llm.vector_codes import train_quantizer
+from shopcensus.operators.joins import lookup
+from shopcensus.sources.scratch import materialize, scratch_path
 
 STORED_END_ID = 2
+QUERY_EVERY = 20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table of the corpus: `documents`, `pages`, `benchmark` or `conversations`."""
+    """A table of the corpus: `documents`, `labels`, `embeddings`, `benchmark` and so on."""
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
@@ -43,7 +48,7 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Each document without the lines that repeat earlier ones, and what those lines repeat."""
-    edited = remove_repeated_lines(_texts(spark, folder), PROPORTIONAL)
+    edited = remove_repeated_lines(_texts(spark, folder))
     return edited.withColumn("n_removed", F.size("removed_lines"))
 
 
@@ -74,3 +79,30 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     path = scratch_path(spark, "tokens")
     token_store.write_tokens(_texts(spark, folder), path, STORED_END_ID)
     return token_store.token_manifest(spark, path)
+
+
+def embedding_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vector's code in hex and its error, its label's total error, and the codebooks' hash."""
+    vectors = read_table(spark, folder, "embeddings")
+    quantizer = train_quantizer(vectors)
+    coded = quantizer.encode(vectors).select("vec_id", "label", "code", "error")
+    coded = materialize(coded, "codes")
+    by_label = coded.groupBy("label").agg(F.try_sum("error").alias("label_error"))
+    return lookup(coded, by_label, ["label"]).select(
+        "vec_id",
+        F.lower(F.hex("code")).alias("code"),
+        *("error", "label_error"),
+        F.lit(quantizer.digest()).alias("codebooks_sha256"),
+    )
+
+
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of all vectors to each of those whose id is a multiple of `QUERY_EVERY`."""
+    vectors = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors.filter(F.col("vec_id") % QUERY_EVERY == 0), vectors)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language, what each of the five standard filters removes in each of their orders."""
+    docs, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    return audit_filters(docs, labels)
