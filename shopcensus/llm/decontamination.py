@@ -71,7 +71,7 @@ def _found_shingles(part: np.ndarray, document: np.ndarray, width: int) -> np.nd
 
 
 def _weighted_postings(items: DataFrame) -> DataFrame:
-    """Each `term` of each `item` and `shard`, with its BM25 `weight` and `rarity` among all items."""
+    """Each `term` of an `item` and `shard`, with its BM25 `weight` and `rarity` in all items."""
 
     def list_terms(batches: Iterator[pa.Array]) -> Iterator[list]:
         for texts in batches:
@@ -92,8 +92,8 @@ def _weighted_postings(items: DataFrame) -> DataFrame:
     bulk = 1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * F.col("length") / max(total / count, 1)
     weight = rarity * times * (_SATURATION + 1) / (times + _SATURATION * bulk)
     weighted = lookup(postings, frequencies, ["term"])
-    relative = rarity / math.log1p((count - 0.5) / 1.5)
-    return weighted.select("shard", "item", "term", weight.alias("weight"), relative.alias("rarity"))
+    relative = (rarity / math.log1p((count - 0.5) / 1.5)).alias("rarity")
+    return weighted.select("shard", "item", "term", weight.alias("weight"), relative)
 
 
 class _ItemIndex:

@@ -178,7 +178,8 @@ class LanguageIdentifier:
         `score` is the probability of `lang_pred` among the learned languages; a tie goes to the
         first by name. A rejected text still gets its best language. A text that is null or has no
         letter gets 'und', score 0 and no entropy and is rejected, as is every text if no language
-        was learned. Texts are scored whole, and repeated rows each by themselves.
+        was learned. Texts are scored whole, and repeated rows each by themselves. No rows give
+        none. Other columns pass through, but for those that the added ones replace.
         """
         bands = range(len(_LENGTH_BORDERS) + 1)
         limits = [[self.entropy_limits.get((lang, band)) for band in bands] for lang in self.models]
@@ -259,7 +260,7 @@ def train_identifier(
     `false_rejections` is the share of texts like the labelled ones that may be rejected. It is
     calibrated on a tenth of the texts, copies staying together, under models of the rest; the final
     models learn from all. Where a language has no held-out text of some length, no text of that
-    length is rejected for its entropy.
+    length is rejected for its entropy. Other columns are ignored, and no rows teach no language.
     """
     if order < 2:
         raise ValueError("order must be at least 2")

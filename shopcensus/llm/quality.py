@@ -124,7 +124,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     or too many repeated ones set `base_failed`. `reason` is null exactly where `kept` is true.
 
     A null or empty text has zero counts and no `ratio`, and fails for too few words. A text shorter
-    than a chunk is judged only as a whole. A ratio on a limit passes. Repeated rows fare alike.
+    than a chunk is judged only as a whole. A ratio on a limit passes. Repeated rows fare alike,
+    and no rows give none. Other columns pass through, but for those that the added ones replace.
     """
     few_words = F.col("n_words") < rules.min_words
     repeats = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")

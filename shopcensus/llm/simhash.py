@@ -170,7 +170,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
 
     That is the smallest `doc_id` that a chain of links reaches, the row's own included, or null if
     all of them are null. Texts without a word link like any others, by their fingerprint 0.
-    Repeated rows are repeated in the result, and other columns are ignored.
+    Repeated rows are repeated in the result, other columns are ignored, and no rows give none.
     """
     rows, firsts = _classes(docs, likeness)
     return lookup(rows, firsts, ["component"]).select(
@@ -184,7 +184,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     """Keep exactly one row of each class, with all its columns: that with the smallest `doc_id`.
 
     Null ids come last, and a hash of the text decides between equal ids. Of rows that agree in id
-    and text, any one stays.
+    and text, any one stays. No rows give none.
     """
     name = unused_name(docs)
     firsts = _classes(docs, likeness)[1].select(F.col("first").alias(name))

@@ -122,7 +122,7 @@ def test_a_whole_short_question_or_item_is_a_leak_unless_it_could_be_chance(spar
         "What is the capital city of Australia? Canberra",
         "Which planet is known as the red planet? Mars is known by that name.",
         "Who wrote Emma? Austen",
-        *(f"What is it? {answer}" for answer in ("A small red fox", "An old oak", "The north wind")),
+        *(f"What is it? {answer}" for answer in ("A small red fox", "An old oak", "North wind")),
         "Why? Because",
     ]
     expected = {
@@ -133,7 +133,8 @@ def test_a_whole_short_question_or_item_is_a_leak_unless_it_could_be_chance(spar
         "What is it? Why? Because the red planet is known": [],
     }
     docs = frame(spark, [(n, f"{prose(n)} {text} {prose(-n)}") for n, text in enumerate(expected)])
-    found = by_id(mark_leaks(docs, frame(spark, list(enumerate(items)), "item_id long, text string")))
+    benchmark = frame(spark, list(enumerate(items)), "item_id long, text string")
+    found = by_id(mark_leaks(docs, benchmark))
     assert [[leak.item_id for leak in found[n].leaks] for n in range(5)] == list(expected.values())
 
 
@@ -194,8 +195,8 @@ def test_passages_thresholds_and_overlaps_agree_with_brute_force(spark, shard_by
         frame(spark, [(n, *map(" ".join, parts)) for n, parts in enumerate(items)], ITEMS),
         rules,
         shard_bytes,
-    )
-    found = {(row.doc_id, leak.item_id): leak.score for row in marked.collect() for leak in row.leaks}
+    ).collect()
+    found = {(row.doc_id, leak.item_id): leak.score for row in marked for leak in row.leaks}
     assert found == pytest.approx(dict(leaks_by_brute_force(docs, items, rules)))
     assert 100 < len(found) < 250
 

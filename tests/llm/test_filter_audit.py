@@ -52,7 +52,8 @@ def applied_in_every_order(docs, labels):
 def test_the_screen_clears_no_repeat_and_nearly_all_else(spark, monkeypatch, slots, doubted):
     monkeypatch.setattr(counting_bloom, "_SHARD_BLOCKS", 4096)
     value = F.when(F.col("id") >= 41_000, 0).otherwise(F.col("id") % 40_000).alias("value")
-    rows = spark.range(60_000, numPartitions=5).select(value, F.xxhash64(value).alias("fingerprint"))
+    rows = spark.range(60_000, numPartitions=5).select(value)
+    rows = rows.withColumn("fingerprint", F.xxhash64("value"))
     screen = RepeatScreen.of(rows, slots)
     suspects = set(screen.marked(rows).filter("may_repeat").toArrow()["value"].to_pylist())
     assert suspects >= set(range(1000))
@@ -88,7 +89,8 @@ def test_every_order_is_reported_as_if_it_had_been_run(spark, monkeypatch, colli
 
 
 def test_own_filters_and_empty_tables(spark):
-    docs, no_labels = frame(spark, [(1, "a", "x"), (2, "a", None)], DOCUMENTS), frame(spark, [], LABELS)
+    docs = frame(spark, [(1, "a", "x"), (2, "a", None)], DOCUMENTS)
+    no_labels = frame(spark, [], LABELS)
     found = audit_filters(docs, no_labels, {"X": F.col("lang") == "x"}, part="text")
     assert sorted(row[:5] for row in found.collect()) == [
         *[("a", "EX", 1, 1, 1), ("a", "EX", 2, 0, 1)],
