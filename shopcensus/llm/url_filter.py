@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shopcensus.functions.logic import let
 from shopcensus.llm.bloom_cascade import BloomCascade
 from shopcensus.llm.frames import constant, record, unused_name, with_fields
+from shopcensus.operators.joins import union_all
 from shopcensus.sources.scratch import materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -73,14 +74,25 @@ def _with_fitting(
     universe = pages.select(F.explode(F.transform(candidates, _key)).alias("key"))
     keys = entries.select(_key(F.struct("*")).alias("key"))
     cascades = max(1, ceil(keys.count() / cascade_entries))
-    for number in range(cascades):
+
+    def fitting(number: int) -> Column:
         own_keys = keys.filter(F.pmod(F.hash("key"), F.lit(cascades)) == number)
         is_listed = BloomCascade.build(own_keys, universe).contains
-        fitting = F.filter(candidates, lambda entry: let(_key(entry), is_listed))
-        if number:
-            pages, fitting = materialize(pages, "urls"), F.concat(name, fitting)
-        pages = pages.withColumn(name, fitting)
-    return pages
+        return F.filter(candidates, lambda entry: let(_key(entry), is_listed))
+
+    tested = pages.withColumn(name, fitting(0))
+    if cascades == 1:
+        return tested
+    address, further = F.struct("host", "path"), unused_name(tested)
+    hits = union_all(
+        materialize(pages.select(address.alias("address"), F.explode(fitting(number))), "hits")
+        for number in range(1, cascades)
+    )
+    by_address = hits.groupBy("address").agg(F.collect_set("col").alias("entries"))
+    by_address, found = by_address.select(F.struct("*").alias(further)), F.col(further)
+    joined = tested.join(by_address, address == found["address"], "left")
+    every_entry = F.concat(name, F.coalesce(found["entries"], F.array()))
+    return joined.withColumn(name, every_entry).drop(further)
 
 
 def judge_urls(
@@ -100,7 +112,10 @@ def judge_urls(
     path fits any path; entries without a host or verdict are ignored, and repeats count once.
 
     A cascade is exact for the rows of `pages` only, so reading them again must give the same rows.
-    It holds about `cascade_entries`; a longer list takes several, and the pages a pass for each.
+    It holds about `cascade_entries`. A longer list takes several: each further one scans the URLs
+    and stores only its hits, which are joined to the pages once.
+
+    No pages give no rows. Other columns pass through, but for those that the added ones replace.
     """
     entries = materialize(_entries(rules, blocked_domains), "url-rules")
     name, addressed = unused_name(pages), with_fields(pages, _address(), ["host", "path"])
