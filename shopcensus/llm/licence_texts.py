@@ -6,31 +6,38 @@ from typing import NamedTuple
 # How a notice refers to a licence by its name, and by its SPDX identifier.
 _NAME_FORMS = ("under the {}", "under a {}", "under {}", "terms of the {}", "License: {}")
 _IDENTIFIER_FORMS = ("SPDX-License-Identifier: {}", "licensed under {}", "License: {}")
+NOTICE_FORMS = _NAME_FORMS + _IDENTIFIER_FORMS
 
 
 class Family(NamedTuple):
-    """Licences with like terms: how notices name them, and passages of their standard texts."""
+    """Licences with like terms: their names, and passages and titles of their standard texts."""
 
     family: str
     identifiers: tuple[str, ...]
     names: tuple[str, ...]
     passages: tuple[str, ...] = ()
+    titles: tuple[str, ...] = ()
 
     def notices(self) -> Iterator[str]:
         yield from (form.format(name) for name in self.names for form in _NAME_FORMS)
         yield from (form.format(name) for name in self.identifiers for form in _IDENTIFIER_FORMS)
 
 
-def _gnu(identifier: str, name: str, versions: tuple[str, ...]) -> Family:
+def _gnu(identifier: str, *editions: tuple[str, str, str]) -> Family:
+    """A family whose editions are each a name, a version and a date."""
     grant = (
         "is free software: you can redistribute it and/or modify it under the terms of the "
-        f"{name} as published by the Free Software Foundation"
+        "{} as published by the Free Software Foundation"
     )
+    names, versions = dict.fromkeys(own[0] for own in editions), [own[1] for own in editions]
+    passages = (grant, "You should have received a copy of the {}")
+    short_names = sorted({f"{identifier}v{version[0]}" for version in versions})
     return Family(
         identifier.lower(),
-        tuple(f"{identifier}-{version}" for version in versions),
-        (name, f"GNU {identifier}", identifier, *(f"{identifier}v{v[0]}" for v in versions)),
-        (grant, f"You should have received a copy of the {name}"),
+        tuple(f"{identifier}-{float(version)}" for version in versions),
+        (*names, f"GNU {identifier}", identifier, *short_names),
+        tuple(form.format(name) for name in names for form in passages),
+        tuple("{} Version {}, {}".format(*edition) for edition in editions),
     )
 
 
@@ -40,6 +47,9 @@ def _creative_commons(family: str, *variants: tuple[str, str]) -> Family:
     return Family(family, tuple(f"CC-{code}" for code, _ in variants), tuple(names))
 
 
+# It stands above free licences too, so it says little once anything is granted.
+COPYRIGHT_LINE = "All rights reserved"
+
 # From the most restrictive terms to the freest.
 FAMILIES = (
     Family(
@@ -47,7 +57,7 @@ FAMILIES = (
         (),
         ("proprietary license",),
         (
-            "All rights reserved",
+            COPYRIGHT_LINE,
             "Proprietary and confidential",
             "Unauthorized copying of this file, via any medium, is strictly prohibited",
             "No part of this publication may be reproduced, distributed, or transmitted",
@@ -60,10 +70,30 @@ FAMILIES = (
         ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
     ),
     _creative_commons("cc-by-nd", ("BY-ND", "Attribution-NoDerivatives")),
-    _gnu("AGPL", "GNU Affero General Public License", ("3.0",)),
-    _gnu("GPL", "GNU General Public License", ("2.0", "3.0")),
+    _gnu("AGPL", ("GNU Affero General Public License", "3", "19 November 2007")),
+    _gnu(
+        "GPL",
+        ("GNU General Public License", "1", "February 1989"),
+        ("GNU General Public License", "2", "June 1991"),
+        ("GNU General Public License", "3", "29 June 2007"),
+    ),
+    Family(
+        "gfdl",
+        ("GFDL-1.2", "GFDL-1.3"),
+        ("GNU Free Documentation License", "GFDL"),
+        ("with no Invariant Sections, no Front-Cover Texts, and no Back-Cover Texts",),
+        (
+            "GNU Free Documentation License Version 1.2, November 2002",
+            "GNU Free Documentation License Version 1.3, 3 November 2008",
+        ),
+    ),
     _creative_commons("cc-by-sa", ("BY-SA", "Attribution-ShareAlike")),
-    _gnu("LGPL", "GNU Lesser General Public License", ("2.1", "3.0")),
+    _gnu(
+        "LGPL",
+        ("GNU Library General Public License", "2", "June 1991"),
+        ("GNU Lesser General Public License", "2.1", "February 1999"),
+        ("GNU Lesser General Public License", "3", "29 June 2007"),
+    ),
     Family(
         "mpl",
         ("MPL-2.0",),
@@ -71,7 +101,9 @@ FAMILIES = (
         (
             "This Source Code Form is subject to the terms of the Mozilla Public License",
             "If a copy of the MPL was not distributed with this file, You can obtain one",
+            "The contents of this file are subject to the Mozilla Public License",
         ),
+        ("Mozilla Public License Version 1.1", "Mozilla Public License Version 2.0"),
     ),
     _creative_commons("cc-by", ("BY", "Attribution")),
     Family(
@@ -83,6 +115,7 @@ FAMILIES = (
             "Unless required by applicable law or agreed to in writing, software distributed under "
             'the License is distributed on an "AS IS" BASIS',
         ),
+        ("Apache License Version 2.0, January 2004",),
     ),
     Family(
         "bsd",
@@ -114,6 +147,7 @@ FAMILIES = (
             "released into the public domain",
             "dedicated to the public domain",
         ),
+        ("CC0 1.0 Universal",),
     ),
 )
 
@@ -129,6 +163,29 @@ OPENINGS = (
 )
 ENDINGS = (".", " license.", ", version 2.0.", ", version 3.", " 4.0.", " 4.0 International.")
 
+# Openings that deny the notice after them, and ways to name a licence without granting it.
+NEGATIONS = (
+    "This code is not released",
+    "Not licensed",
+    "This work is not available",
+    "It isn't distributed",
+    "The text was never published",
+    "No longer offered",
+    "The program is no longer licensed",
+    "It cannot be used",
+)
+CROSS_REFERENCES = (
+    "such as the {}",
+    "is compatible with the {}",
+    "unlike the {}",
+    "means either the {}",
+    "refers to version 3 of the {}",
+    "Use with the {}",
+    "the special requirements of the {}",
+    "combine it with a work licensed under version 3 of the {}",
+    "differs from the ordinary {}",
+)
+
 # Made-up sentences that use the words of licences without granting one.
 LOOK_ALIKES = (
     "You need a license to drive under the new law",

@@ -2,7 +2,8 @@
 
 A multinomial logistic regression over the words and word pairs of licence wording gives every
 paragraph a licence family or 'unknown'. A prediction is confirmed if the paragraph also holds most
-of one of that family's templates. The model's weights become literals of a column expression, so
+of one of that family's templates. The paragraph is then classified again without that wording, in
+case it grants a second licence. The model's weights become literals of a column expression, so
 scanning is one pass without a join or a shuffle.
 """
 
@@ -22,7 +23,17 @@ from pyspark.sql import functions as F
 
 from shopcensus.functions.logic import let
 from shopcensus.llm.frames import constant, constant_rows, record, with_fields
-from shopcensus.llm.licence_texts import ENDINGS, FAMILIES, LOOK_ALIKES, OPENINGS, Family
+from shopcensus.llm.licence_texts import (
+    COPYRIGHT_LINE,
+    CROSS_REFERENCES,
+    ENDINGS,
+    FAMILIES,
+    LOOK_ALIKES,
+    NEGATIONS,
+    NOTICE_FORMS,
+    OPENINGS,
+    Family,
+)
 from shopcensus.sources.scratch import materialize, short_lived
 
 UNKNOWN = "unknown"
@@ -31,12 +42,16 @@ MIN_SIMILARITY = 0.8
 # A paragraph ends at a blank line or with a line that ends a sentence: wrapped lines stay together.
 _PARAGRAPH_BREAK = r"\n(?:\s*\n|(?<=[.!?]\r?\n))"
 _WORD_BREAK = "[^a-z0-9]+"
+# A word pair's worth as evidence: in the title of a full licence text, and in a copyright line.
+_TITLE_WORTH, _COPYRIGHT_WORTH = 10.0, 0.25
 _WEIGHT_BUCKETS = 1024
-_FAMILY_EXAMPLES = 200
+_FAMILY_EXAMPLES, _NEGATED_EXAMPLES = 200, 3
 _DROPPED_WORDS_PERCENT = 5
 # One example in so many is held out for calibration.
 _FOLDS = 5
 _TEMPERATURES = (0.5, 0.7, 1.0, 1.4, 2.0)
+_FINDINGS = """array<struct<paragraph: int, family: string, probability: double, template: string,
+    similarity: double, confirmed: boolean, evidence: double>>"""
 
 
 def _words(text: str) -> list[str]:
@@ -63,9 +78,10 @@ class _Wording:
     """The templates of the families, and the n-grams that they and their look-alikes use."""
 
     def __init__(self, families: Sequence[Family]):
-        self.classes = [UNKNOWN, *(family.family for family in families)]
-        self.templates = [[], *([*family.notices(), *family.passages] for family in families)]
+        self.families, self.classes = families, [UNKNOWN, *(family.family for family in families)]
+        self.templates = [[], *([*own.notices(), *own.passages, *own.titles] for own in families)]
         texts = [*chain(*self.templates), *OPENINGS, *ENDINGS, *LOOK_ALIKES]
+        texts += [*NEGATIONS, *CROSS_REFERENCES]
         self.words = sorted({word for text in texts for word in _words(text)})
         self.vocabulary = self.words + sorted({pair for text in texts for pair in _pairs(text)})
 
@@ -82,15 +98,30 @@ class _Wording:
         spelled_alike = F.replace(F.lower(paragraph), F.lit("licenc"), F.lit("licens"))
         return let(F.split(spelled_alike, _WORD_BREAK), around)
 
+    def _described(self, family: Family, text: str) -> dict:
+        """A template's word `pairs`, their `worth`, and the words `spent` on finding it."""
+        own = _words(" ".join([text, *family.names, *family.identifiers]))
+        worths = dict.fromkeys(family.titles, _TITLE_WORTH) | {COPYRIGHT_LINE: _COPYRIGHT_WORTH}
+        spent = sorted(set(own) - set(_words(" ".join(NOTICE_FORMS))))
+        return {"text": text, "pairs": _pairs(text), "worth": worths.get(text, 1.0), "spent": spent}
+
     def closest_template(self, grams: Column, label: Column | None = None) -> Column:
         """The template, of one class or of any, with the largest share of its pairs in `grams`."""
-        table = [[{"text": text, "pairs": _pairs(text)} for text in own] for own in self.templates]
-        by_class = constant(table, "array<array<struct<text: string, pairs: array<string>>>>")
+        by_family = zip(self.families, self.templates[1:])
+        table = [[self._described(family, text) for text in own] for family, own in by_family]
+        fields = "text: string, pairs: array<string>, worth: double, spent: array<string>"
+        by_class = constant([[], *table], f"array<array<struct<{fields}>>>")
 
         def compare(template: Column) -> Column:
-            shared = F.size(F.array_intersect(template["pairs"], grams))
-            similarity = shared / F.size(template["pairs"])
-            return record(similarity=similarity, shared=shared, template=template["text"])
+            def rated(shared: Column) -> Column:
+                return record(
+                    similarity=shared / F.size(template["pairs"]),
+                    evidence=shared * template["worth"],
+                    template=template["text"],
+                    spent=template["spent"],
+                )
+
+            return let(F.size(F.array_intersect(template["pairs"], grams)), rated)
 
         templates = F.flatten(by_class) if label is None else by_class[label]
         return F.array_max(F.transform(templates, compare))
@@ -122,50 +153,84 @@ class LicenceScanner:
             lambda sums, weights: F.zip_with(sums, weights, lambda total, weight: total + weight),
         )
 
-    def _finding(self, paragraph: Column, number: Column) -> Column:
-        """What a paragraph is taken for; null for 'unknown'."""
+    def _reading(self, grams: Column, number: Column) -> Column:
+        """The `finding` that some n-grams amount to, and the `rest` of them; null for 'unknown'."""
 
         def predict(logits: Column) -> Column:
             label = (F.array_position(logits, F.array_max(logits)) - 1).cast("int")
             probability = _probability(logits, F.array_max(logits), self.temperature)
             return F.when(label > 0, record(label=label, probability=probability))
 
-        def confirm(grams: Column, prediction: Column) -> Column:
+        def confirm(prediction: Column) -> Column:
             def report(closest: Column) -> Column:
-                return record(
+                finding = record(
                     paragraph=number,
                     family=constant(self.wording.classes, "array<string>")[prediction["label"]],
                     probability=prediction["probability"],
                     template=closest["template"],
                     similarity=closest["similarity"],
                     confirmed=closest["similarity"] >= MIN_SIMILARITY,
+                    evidence=closest["evidence"],
                 )
+                spent = closest["spent"]
+                rest = F.filter(grams, lambda gram: ~F.arrays_overlap(F.split(gram, " "), spent))
+                return record(finding=finding, rest=rest)
+
+            reading = let(self.wording.closest_template(grams, prediction["label"]), report)
+            return F.when(prediction["probability"] >= self.min_probability, reading)
+
+        return let(let(self._logits(grams), predict), confirm)
 
-            finding = let(self.wording.closest_template(grams, prediction["label"]), report)
-            return F.when(prediction["probability"] >= self.min_probability, finding)
+    def _findings(self, paragraph: Column, number: Column) -> Column:
+        """What a paragraph is taken for and, while that is confirmed, what else it confirms."""
 
-        def judge(grams: Column) -> Column:
-            return let(let(self._logits(grams), predict), lambda best: confirm(grams, best))
+        def read_on(so_far: Column, attempt: Column) -> Column:
+            def noted(reading: Column) -> Column:
+                found, finding = so_far["found"], reading["finding"]
+                counts = finding["confirmed"] | (finding.isNotNull() & (attempt == 1))
+                return record(
+                    found=F.when(counts, F.array_append(found, finding)).otherwise(found),
+                    rest=F.when(finding["confirmed"], reading["rest"]),
+                )
 
-        return let(self.wording.grams(paragraph), judge)
+            further = let(self._reading(so_far["rest"], number), noted)
+            return F.when(so_far["rest"].isNull(), so_far).otherwise(further)
+
+        start = record(found=F.array().cast(_FINDINGS), rest=self.wording.grams(paragraph))
+        attempts = F.sequence(F.lit(1), F.lit(len(self.wording.families)))
+        return F.aggregate(attempts, start, read_on, lambda last: last["found"])
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Add the `findings` in all paragraphs of each `text`, its `licences` and its `licence`.
 
         A finding has the paragraph's number from 0, the family, its probability, and the closest
-        template with the share of its word pairs that the paragraph holds. `licences` lists the
-        confirmed families, the most restrictive first, and `licence` is that one or 'unknown'. A
-        paragraph gets one family: of equally probable classes, 'unknown' or the most restrictive.
-        A null or empty text has no findings, and repeated rows are judged alike.
+        template with the share of its word pairs that the paragraph holds. Its `evidence` is the
+        number of those pairs, of which a title's count tenfold and a copyright line's a quarter.
+
+        `licences` lists the confirmed families, the most restrictive first. `licence` is the one
+        with the most evidence, a repeated finding counting once, or 'unknown'. Ties go to the more
+        restrictive. A null or empty text has no findings, repeated rows are judged alike, and no
+        rows give none. Other columns pass through, but for those that the three added ones replace.
         """
 
         def summarise(findings: Column) -> Column:
-            confirmed = F.filter(findings, lambda finding: finding["confirmed"])["family"]
-            licences = F.array_intersect(constant(self.wording.classes, "array<string>"), confirmed)
-            licence = F.coalesce(F.get(licences, 0), F.lit(UNKNOWN))
+            confirmed = F.filter(findings, lambda finding: finding["confirmed"])
+            classes = constant(self.wording.classes, "array<string>")
+            licences = F.array_intersect(classes, confirmed["family"])
+
+            def weighed(family: Column, place: Column) -> Column:
+                own = F.filter(confirmed, lambda finding: finding["family"] == family)
+                distinct = F.array_distinct(
+                    F.transform(own, lambda one: one.dropFields("paragraph", "probability"))
+                )
+                total = F.aggregate(distinct["evidence"], F.lit(0.0), lambda so_far, n: so_far + n)
+                return record(total=total, precedence=-place, family=family)
+
+            licence = F.array_max(F.transform(licences, weighed))["family"]
+            licence = F.coalesce(licence, F.lit(UNKNOWN))
             return record(licence=licence, licences=licences, findings=findings)
 
-        findings = F.array_compact(F.transform(_paragraphs(), self._finding))
+        findings = F.flatten(F.transform(_paragraphs(), self._findings))
         return with_fields(docs, let(findings, summarise), ["licence", "licences", "findings"])
 
 
@@ -186,7 +251,7 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
     """Labelled paragraphs: the background, and variations of each template and look-alike.
 
     A variation gets an opening and an ending, may lose words if it is long, and in half the cases
-    stands within a paragraph of the background.
+    stands within a paragraph of the background. Negated notices and mere mentions are 'unknown'.
     """
     # Long passages of different families can differ in a single word, so they need the most copies.
     seeds = [
@@ -194,7 +259,13 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
         for label, texts in enumerate([LOOK_ALIKES, *wording.templates[1:]])
         for text in texts
     ]
-    seeds = constant_rows(background.sparkSession, seeds, "label: int, seed: string, copies: int")
+    for family in wording.families:
+        mentions = (form.format(name) for name in family.names for form in CROSS_REFERENCES)
+        seeds += [{"label": 0, "seed": text, "copies": 1} for text in mentions]
+        denied = {"label": 0, "copies": _NEGATED_EXAMPLES, "negated": True}
+        seeds += [denied | {"seed": text} for text in family.notices()]
+    fields = "label: int, seed: string, copies: int, negated: boolean"
+    seeds = constant_rows(background.sparkSession, seeds, fields)
 
     def draw(purpose: Column | int, choices: int) -> Column:
         return F.pmod(F.hash("seed", "copy", F.lit(purpose)), F.lit(choices))
@@ -202,7 +273,10 @@ def _examples(background: DataFrame, wording: _Wording, size: int) -> DataFrame:
     words = F.split("seed", " ")
     is_short = F.size(words) < 10
     worn = F.filter(words, lambda _, at: is_short | (draw(at, 100) >= _DROPPED_WORDS_PERCENT))
-    opening = constant(OPENINGS, "array<string>")[draw(-1, len(OPENINGS))]
+    negation, opening = (
+        constant(texts, "array<string>")[draw(-1, len(texts))] for texts in (NEGATIONS, OPENINGS)
+    )
+    opening = F.when(F.col("negated"), negation).otherwise(opening)
     ending = constant(ENDINGS, "array<string>")[draw(-2, len(ENDINGS))]
     varied = (
         seeds.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))

@@ -1,5 +1,10 @@
 """The licence scanner on notices that it was not trained on. The holders named are made up."""
 
+import re
+from itertools import pairwise
+from pathlib import Path
+
+import numpy as np
 import pytest
 
 from shopcensus.llm import queries
@@ -24,11 +29,25 @@ NOTICES = {
     "Republish our articles under CC BY-ND 4.0": "cc-by-nd",
     "These data are dedicated to the public domain": "public-domain",
     "© 2031 Nobody Ltd. ALL RIGHTS RESERVED": "proprietary",
+    "Copyright 2031 Nobody. All rights reserved. Use of this source code is governed by a "
+    "BSD-style license that can be found in the LICENSE file": "bsd",
+    "This code is not released under the MIT License": "unknown",
+    "The manual is no longer licensed under the GNU General Public License": "unknown",
+    "Our terms are not compatible with the Apache License": "unknown",
     "He lost his fishing license under the old rules of the lake": "unknown",
     "The MIT team met the Apache team in public": "unknown",
     "Rights of way are reserved for all walkers": "unknown",
     "The suspect was released under supervision": "unknown",
 }
+# Where Debian and its relatives keep the standard texts, and the family of each file.
+STANDARD_TEXTS = Path("/usr/share/common-licenses")
+FAMILY_OF_FILE = {
+    **{"Apache-2.0": "apache", "BSD": "bsd", "CC0-1.0": "public-domain", "Artistic": "unknown"},
+    **dict.fromkeys(["GFDL-1.2", "GFDL-1.3"], "gfdl"),
+    **dict.fromkeys(["GPL-1", "GPL-2", "GPL-3"], "gpl"),
+    **dict.fromkeys(["LGPL-2", "LGPL-2.1", "LGPL-3"], "lgpl"),
+    **dict.fromkeys(["MPL-1.1", "MPL-2.0"], "mpl"),
+}
 
 
 @pytest.fixture(scope="module")
@@ -67,6 +86,51 @@ def test_a_realistic_corpus_has_the_licences_that_a_text_search_finds(scanner, c
     assert {row.licence for row in found} == {*phrases, "unknown"}
 
 
+@pytest.mark.skipif(not STANDARD_TEXTS.is_dir(), reason="the system has no standard licence texts")
+def test_standard_texts_get_their_own_family_whatever_they_mention(spark, scanner):
+    files = [file for file in STANDARD_TEXTS.iterdir() if file.name in FAMILY_OF_FILE]
+    texts = [(file.name, file.read_text()) for file in files]
+    found = scanner.scan(frame(spark, texts, "name string, text string")).collect()
+    assert {row.name: row.licence for row in found} == {n: FAMILY_OF_FILE[n] for n, _ in texts}
+
+
+def test_one_sentence_can_grant_two_licences(spark, scanner):
+    expected = {
+        "Dual licensed under the MIT License and the GNU General Public License": ["gpl", "mit"],
+        "Offered under the Apache License or under the BSD License": ["apache", "bsd"],
+        "Offered under the terms of the GNU Lesser General Public License": ["lgpl"],
+        "Offered under CC BY-NC-SA 4.0": ["cc-by-nc"],
+    }
+    found = scanner.scan(frame(spark, list(enumerate(expected)))).collect()
+    assert {row.text: row.licences for row in found} == expected
+
+
+def first_findings_by_hand(scanner, text):
+    """Each paragraph's family, probability and similarity, from the weights in plain Python."""
+
+    def words(some):
+        return re.findall("[a-z0-9]+", some.lower().replace("licenc", "licens"))
+
+    for number, paragraph in enumerate(re.split(r"\n\s*\n|(?<=[.!?])\n", text)):
+        pairs = set(pairwise(words(paragraph)))
+        grams = ({*words(paragraph)} | set(map(" ".join, pairs))) & scanner.weights.keys()
+        logits = np.sum([scanner.intercepts, *(scanner.weights[gram] for gram in grams)], axis=0)
+        probability = 1 / np.exp((logits - logits.max()) / scanner.temperature).sum()
+        if (label := logits.argmax()) and probability >= scanner.min_probability:
+            templates = (set(pairwise(words(own))) for own in scanner.wording.templates[label])
+            similarity = max(len(own & pairs) / len(own) for own in templates)
+            yield number, (scanner.wording.classes[label], pytest.approx(probability), similarity)
+
+
+def test_spark_scores_every_paragraph_as_plain_python_does(spark, scanner, corpus):
+    for row in scanner.scan(corpus.union(frame(spark, list(enumerate(NOTICES))))).collect():
+        firsts = {
+            one.paragraph: (one.family, one.probability, one.similarity)
+            for one in reversed(row.findings)
+        }
+        assert firsts == dict(first_findings_by_hand(scanner, row.text))
+
+
 def test_a_prediction_without_its_template_is_not_confirmed(spark, scanner):
     (row,) = scanner.scan(frame(spark, [(1, "Mozilla Public License")])).collect()
     assert [(finding.family, finding.confirmed) for finding in row.findings] == [("mpl", False)]
@@ -87,7 +151,7 @@ def test_odd_rows_and_a_scanner_trained_without_a_corpus(spark):
     assert [row.licences for row in found] == [[], [], *[["proprietary", "mit"]] * 2, ["gpl"]]
     assert [(row.licence, row.label) for row in found[1:3]] == [
         ("unknown", "own"),
-        ("proprietary", "own"),
+        ("mit", "own"),
     ]
     assert [finding.paragraph for finding in found[2].findings] == [0, 1, 2]
     assert bare.scan(frame(spark, [])).collect() == []
