@@ -23,23 +23,23 @@ _TURNOVER_NOISE = 1e-9
 
 
 def snapshot_table(spark: SparkSession, store: str) -> Table:
-    """All scrapes so far, by month. A delivery replaces a scrape as a whole."""
-    return Table(spark, f"{store}/listing_snapshots", key=SCRAPE, partition_by=scrape_month())
+    """All scrapes so far, by month and item id. A delivery replaces a scrape as a whole."""
+    return Table(spark, f"{store}/listing_snapshots", SCRAPE, scrape_month(), bucket_by=ITEM)
 
 
 def catalog_table(spark: SparkSession, store: str) -> Table:
     """All scraped titles and categories so far, kept and delivered just like the snapshots."""
-    return Table(spark, f"{store}/listing_catalog", key=SCRAPE, partition_by=scrape_month())
+    return Table(spark, f"{store}/listing_catalog", SCRAPE, scrape_month(), bucket_by=ITEM)
 
 
 def sales_table(spark: SparkSession, store: str) -> Table:
     """The monthly sales. One scrape can revise any row of its item id, so that is the key."""
-    return Table(spark, f"{store}/monthly_sales", key=ITEM)
+    return Table(spark, f"{store}/monthly_sales", ITEM, bucket_by=ITEM)
 
 
 def directory_table(spark: SparkSession, store: str) -> Table:
     """The published directory."""
-    return Table(spark, f"{store}/shop_directory", key=SHOP)
+    return Table(spark, f"{store}/shop_directory", SHOP, bucket_by=SHOP)
 
 
 def _accepted(delivery: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def with_delivery(snapshots: DataFrame, delivery: DataFrame) -> DataFrame:
 def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
     """Replace or add the delivered scrapes, and set aside rows that lack a listing or a time.
 
-    Only files that hold a replaced scrape are written again. Returns the accepted rows.
+    Only the partitions of delivered scrapes are written again. Returns the accepted rows.
     """
     append_new(delivery.filter(~known(*SCRAPE)), quarantine, key=delivery.columns)
     return table.upsert(_accepted(delivery))
@@ -64,11 +64,12 @@ def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFr
 def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
     """Store a delivery, and return the table as read back with each row's `origin`.
 
-    That is 'stored', 'replaced' or 'inserted'. Only the files that changed are joined for it.
+    That is 'stored', 'replaced' or 'inserted'. Only the partitions that changed are joined for it.
     """
-    before = table.version()
+    touched = table.partitions_of(delivery.filter(known(*SCRAPE)))
+    old = table.read(touched)
     scrapes = store_delivery(table, delivery, quarantine).select(*SCRAPE)
-    old, new, untouched = table.since(before)
+    new, untouched = table.read(touched), table.read(without=touched)
     replaced = with_keys_of(old, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
     origins = side_by_side(SCRAPE, scrapes, replaced).select(
         *SCRAPE, first_label({"replaced": F.col("replaced")}, "inserted").alias("origin")

@@ -13,7 +13,7 @@ _PRECEDENCE = ["recrawled", "scraper_timestamp", *PROFILE]
 
 def profile_table(spark: SparkSession, store: str) -> Table:
     """The shop profiles, with whether and when each was recrawled."""
-    return Table(spark, f"{store}/shop_profiles", key=SHOP)
+    return Table(spark, f"{store}/shop_profiles", SHOP, bucket_by=SHOP)
 
 
 def as_first_crawl(profiles: DataFrame) -> DataFrame:

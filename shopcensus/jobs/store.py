@@ -4,7 +4,7 @@ from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopcensus.columns import LISTING, SCRAPE
+from shopcensus.columns import SCRAPE
 from shopcensus.functions.logic import known
 from shopcensus.jobs import deliveries, profiles
 from shopcensus.jobs.build import StaleTableError
@@ -67,7 +67,7 @@ def update_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> D
 
     with short_lived(spark):
         snapshots = deliveries.snapshot_table(spark, store)
-        touched = snapshots.near(delivery.filter(known(*SCRAPE)), by=LISTING)
+        touched = snapshots.near(delivery.filter(known(*SCRAPE)))
         sales = deliveries.sales_table(spark, store)
         deliveries.refresh_monthly_sales(sales, touched, delivery, settings)
         deliveries.store_delivery(snapshots, delivery, f"{store}/quarantine/snapshots")

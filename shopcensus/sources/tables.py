@@ -1,71 +1,67 @@
-"""Stored Parquet tables that a stopped job cannot leave half changed.
+"""Partitioned Parquet tables that a stopped job cannot leave half changed.
 
-A write puts its files into a new numbered folder, and counts only once a manifest lists them beside
-the earlier files that remain. So readers see the state before a write or after it.
+A write goes to a new numbered folder, and counts only once a commit marker names it. An update
+writes the partitions that it touches anew, and the marker says which folder holds each partition.
+Skipping partitions is left to Spark.
 """
 
 import json
 import secrets
-from collections import deque
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Sequence
+from math import ceil
 from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from shopcensus.operators.joins import union_all, with_keys_of, without_keys_of
 from shopcensus.sources.files import Files
 from shopcensus.sources.scratch import materialize
 
-# How many of its latest versions a long-running writer leaves to readers that are still at work.
-KEPT_VERSIONS = 3
-_AS_NUMBER = {"timestamp": F.unix_micros, "date": F.unix_date}
+# The session setting with the number of key buckets that a new table gets, and keeps for good.
+BUCKETS_SETTING, _DEFAULT_BUCKETS = "spark.shopcensus.buckets", 16
+# A table that is also split by period shares that number among a year's worth of them.
+_PERIODS_SHARING_BUCKETS = 12
+_NULL_IN_FOLDER_NAMES = "__HIVE_DEFAULT_PARTITION__"
 
 
-class _Part(NamedTuple):
-    """A file with its partition and, per key column, its least and greatest value and any null.
-
-    A table without a key lists whole folders instead.
-    """
-
-    path: str
-    partition: str | None = None
-    extents: dict[str, list] | None = None
-
-    @property
-    def folder(self) -> str:
-        return self.path.partition("/")[0]
-
-
-class _Version(NamedTuple):
+class _Commit(NamedTuple):
     number: int
     schema: dict
     key: list[str]
+    partition_columns: list[str]
+    buckets: int
     note: str
-    parts: list[_Part]
-
-
-def _meet(one: Sequence, other: Sequence) -> bool:
-    (low, high, has_null), (other_low, other_high, other_null) = one, other
-    overlap = None not in (low, other_low) and low <= other_high and other_low <= high
-    return overlap or (has_null and other_null)
+    folders: list[str]
 
 
 def _write(rows: DataFrame, path: str, partition_by: Sequence[str], mode: str) -> None:
+    if partition_by:
+        # Few, evenly sized files per partition, however uneven the partitions are.
+        rows = rows.hint("rebalance", *partition_by)
     # Under the default attempt id, Hadoop would also commit the tasks of an earlier, killed append.
     writer = rows.write.option("mapreduce.job.application.attempt.id", secrets.randbelow(2**31))
     writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     writer.mode(mode).partitionBy(*partition_by).parquet(path)
 
 
-class Table:
-    """A table at `path`, for one writer at a time. Readers need nothing but the path.
+def _partition_of_row(columns: Collection[str]) -> Column:
+    """A row's partition by name: its values in the partition columns, joined by slashes."""
+    return F.concat_ws("/", *(F.ifnull(F.col(name).cast("string"), F.lit("")) for name in columns))
+
+
+def _partition_of_folder(folder: str) -> str:
+    values = (level.partition("=")[2] for level in folder.split("/")[1:])
+    return "/".join("" if value == _NULL_IN_FOLDER_NAMES else unquote(value) for value in values)
+
+
+class _Committed:
+    """Rows at `path`, for one writer at a time. Readers need nothing but the path.
 
-    Reading is a plain scan. Files are split by `partition_by`, a column or expression that the
-    key determines, and sorted by the key. So a lookup opens only the files near its keys, and an
-    update rewrites only those that hold one.
+    They are split by `partition_by`, a column or expression such as the month, and by a hash bucket
+    of the columns `bucket_by`. The `key` must determine both.
     """
 
     def __init__(
@@ -74,16 +70,12 @@ class Table:
         path: str,
         key: Sequence[str] = (),
         partition_by: str | Column | None = None,
+        bucket_by: Sequence[str] = (),
     ):
         self.path = path
         self._spark = spark
-        self._key = list(key)
+        self._key, self._partition_by, self._bucket_by = list(key), partition_by, bucket_by
         self._files = Files(spark, path)
-        self._partitioning = {} if partition_by is None else {"period": partition_by}
-        if isinstance(partition_by, str):
-            self._partitioning = {partition_by: F.col(partition_by)}
-        self._own_versions: deque[_Version] = deque()
-        self._own_parts: dict[str, set[str]] = {}
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -93,43 +85,113 @@ class Table:
         """What the table's creator, or its latest append, noted."""
         return self._current().note
 
-    def read(self) -> DataFrame:
-        """The rows as they are now. Later writes do not affect the DataFrame."""
-        version = self._current()
-        return self._scan(version, version.parts)
+    def read(self, only: Collection[str] | None = None, without: Collection[str] = ()) -> DataFrame:
+        """The rows as they are now, of `only` some partitions or `without` some.
 
-    def plain_folder(self) -> str:
-        """The ordinary Parquet folder with just the rows of a table that was never changed."""
-        version = self._current()
-        if any(part.folder != _folder(version.number) for part in version.parts):
-            raise ValueError(f"{self.path} lies in several folders")
-        return f"{self.path}/{_folder(version.number)}"
-
-    def version(self) -> int:
-        """The number of the latest finished write."""
-        return self._current().number
+        Later writes do not affect the DataFrame.
+        """
+        return self._scan(self._current(), only, without)
 
-    def since(self, number: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-        """The rows of the files that were dropped, added and kept since an earlier `version`."""
-        then, now = self._load(number), self._current()
-        dropped, added = _except(then.parts, now.parts), _except(now.parts, then.parts)
-        kept = _except(now.parts, added)
-        return self._scan(then, dropped), self._scan(now, added), self._scan(now, kept)
+    def partitions_of(self, keys: DataFrame) -> set[str]:
+        """The names of the partitions in which the keys belong."""
+        partitioning = self._partitioning(self._current().buckets)
+        names = keys.withColumns(partitioning).select(_partition_of_row(partitioning)).distinct()
+        return {name for (name,) in names.collect()}
 
-    def near(self, keys: DataFrame, by: Sequence[str] | None = None) -> DataFrame:
-        """The rows of the files in the partitions of `keys` that may match them `by` the key."""
-        version = self._current()
-        return self._scan(version, self._parts_near(version, keys, by or self._key))
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The rows of the partitions in which the keys belong."""
+        return self.read(self.partitions_of(keys))
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The rows whose key occurs in `keys`."""
         return with_keys_of(self.near(keys), keys, self._key)
 
-    def create(self, rows: DataFrame, note: str = "") -> DataFrame:
-        """Store a new table and return it as read back. Fails if there is one already."""
+    def paths(self) -> set[str]:
+        """The marker and the folders that a reader of the present rows needs."""
+        if not (commit := self._latest()):
+            return set()
+        folders = {*commit.folders, *(folder.partition("/")[0] for folder in commit.folders)}
+        return {self._marker(commit.number), *(f"{self.path}/{folder}" for folder in folders)}
+
+    def _marker(self, number: int) -> str:
+        return f"{self.path}/_commits/{number}.json"
+
+    def _latest(self) -> _Commit | None:
+        names = self._files.names_in(f"{self.path}/_commits")
+        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
+        if not numbers:
+            return None
+        commit = _Commit(**json.loads(self._files.read_text(self._marker(max(numbers)))))
+        if self._key and commit.key != self._key:
+            raise ValueError(f"{self.path} has the key {commit.key}, not {self._key}")
+        if self._key and commit.partition_columns != list(self._partitioning(commit.buckets)):
+            raise ValueError(f"{self.path} is partitioned by {commit.partition_columns}")
+        return commit
+
+    def _current(self) -> _Commit:
+        if commit := self._latest():
+            return commit
+        raise FileNotFoundError(f"{self.path} holds no finished table")
+
+    def _partitioning(self, buckets: int) -> dict[str, Column]:
+        columns = {}
+        if isinstance(self._partition_by, str):
+            columns[self._partition_by] = F.col(self._partition_by)
+        elif self._partition_by is not None:
+            columns["period"] = self._partition_by
+        if self._bucket_by:
+            columns["bucket"] = F.pmod(F.xxhash64(*self._bucket_by), F.lit(buckets))
+        return columns
+
+    def _buckets_at_first(self) -> int:
+        buckets = int(self._spark.conf.get(BUCKETS_SETTING, str(_DEFAULT_BUCKETS)))
+        return buckets if self._partition_by is None else ceil(buckets / _PERIODS_SHARING_BUCKETS)
+
+    def _draft(self, before: _Commit | None, rows: DataFrame) -> _Commit:
+        """Write rows to an unused folder, and describe a table of them alone."""
+        number = before.number + 1 if before else 1
+        while self._files.exists(f"{self.path}/version={number}"):
+            number += 1
+        buckets = before.buckets if before else self._buckets_at_first()
+        partitioning, folder = self._partitioning(buckets), f"version={number}"
+        columns = list(partitioning)
+        _write(rows.withColumns(partitioning), f"{self.path}/{folder}", columns, "error")
+        return _Commit(number, rows.schema.jsonValue(), self._key, columns, buckets, "", [folder])
+
+    def _commit(self, draft: _Commit, folders: list[str], note: str) -> None:
+        commit = draft._replace(folders=folders, note=note)
+        self._files.publish_text(self._marker(commit.number), json.dumps(commit._asdict()))
+
+    def _scan(
+        self, commit: _Commit, only: Collection[str] | None = None, without: Collection[str] = ()
+    ) -> DataFrame:
+        schema = StructType.fromJson(commit.schema)
+        derived = [name for name in commit.partition_columns if name not in schema.names]
+        laid_out = StructType([*schema, *(StructField(name, StringType()) for name in derived)])
+        reader = self._spark.read.schema(laid_out).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders))
+        if only is not None:
+            rows = rows.filter(_partition_of_row(commit.partition_columns).isin(list(only)))
+        if without:
+            rows = rows.filter(~_partition_of_row(commit.partition_columns).isin(list(without)))
+        quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
+        return rows if rows.columns == schema.names else rows.select(quoted)
+
+
+class Table(_Committed):
+    """A table that is created once, and updated by replacing whole partitions."""
+
+    def create(self, rows: DataFrame, note: str | Callable[[DataFrame], str] = "") -> DataFrame:
+        """Store a new table and return it as read back. Fails if there is one already.
+
+        The note may be a function of the written rows. It is committed together with them.
+        """
         if self.exists():
             raise FileExistsError(f"{self.path} already holds a table")
-        return self._add_version(None, rows, [], note)
+        draft = self._draft(None, rows)
+        written = self._scan(draft)
+        self._commit(draft, self._partitions_in(draft), note(written) if callable(note) else note)
+        return written
 
     def upsert(self, rows: DataFrame, remove: DataFrame | None = None) -> DataFrame:
         """In one step, drop all rows with a key in `remove` or `rows`, and add `rows`.
@@ -138,139 +200,56 @@ class Table:
         """
         if not self._key:
             raise ValueError("an upsert needs a key")
-        rows, version = materialize(rows, "upserted"), self._latest()
+        rows = materialize(rows, "upserted")
+        if not (before := self._latest()):
+            self.create(rows)
+            return rows
         keys = union_all(side.select(self._key) for side in (rows, remove) if side is not None)
-        holding, note, written = [], "", rows
-        if version:
-            holding, note = self._parts_holding(version, keys), version.note
-        if holding:
-            survivors = without_keys_of(self._scan(version, holding), keys, self._key)
-            written = rows.unionByName(survivors)
-        self._add_version(version, written, holding, note)
+        if touched := self.partitions_of(keys):
+            survivors = without_keys_of(self._scan(before, touched), keys, self._key)
+            draft = self._draft(before, survivors.unionByName(rows))
+            kept = [old for old in before.folders if _partition_of_folder(old) not in touched]
+            self._commit(draft, kept + self._partitions_in(draft), before.note)
         return rows
 
-    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Add a stream's batch, unless it is the one added last. Returns the batch as stored."""
-        note, version = f"batch {batch_id}", self._latest()
-        if version and version.note == note:
-            return self._added_rows(version)
-        return self._add_version(version, rows, [], note)
-
-    def retire(self) -> None:
-        """Remove what this very object wrote and none of its last `KEPT_VERSIONS` still lists."""
-        while len(self._own_versions) > KEPT_VERSIONS:
-            self._files.remove(self._manifest(self._own_versions.popleft().number))
-        listed = {part.path for version in self._own_versions for part in version.parts}
-        for folder, paths in list(self._own_parts.items()):
-            for path in paths - listed if paths & listed else [folder]:
-                self._files.remove(f"{self.path}/{path}")
-            paths &= listed
-            if not paths:
-                del self._own_parts[folder]
+    def plain_folder(self) -> str:
+        """The ordinary Parquet folder with just the rows of a table that was written in one go."""
+        commit = self._current()
+        if any(folder.partition("/")[0] != f"version={commit.number}" for folder in commit.folders):
+            raise ValueError(f"{self.path} lies in several folders")
+        return f"{self.path}/version={commit.number}"
 
     def obsolete_folders(self) -> list[str]:
-        """Superseded and abandoned folders, which can go once no reader still uses them."""
-        version = self._current()
-        earlier = set(map(_folder, range(version.number))) - {part.folder for part in version.parts}
-        present = self._files.names_in(self.path)
-        return [f"{self.path}/{name}" for name in present if name in earlier]
-
-    def _manifest(self, number: int) -> str:
-        return f"{self.path}/_manifests/{number}.json"
-
-    def _latest(self) -> _Version | None:
-        names = self._files.names_in(f"{self.path}/_manifests")
-        numbers = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        return self._load(max(numbers)) if numbers else None
-
-    def _load(self, number: int) -> _Version:
-        version = _Version(**json.loads(self._files.read_text(self._manifest(number))))
-        if self._key and version.key != self._key:
-            raise ValueError(f"{self.path} has the key {version.key}, not {self._key}")
-        return version._replace(parts=[_Part(*part) for part in version.parts])
-
-    def _current(self) -> _Version:
-        if version := self._latest():
-            return version
-        raise FileNotFoundError(f"{self.path} holds no finished table")
+        """Replaced and abandoned partitions, which can go once no reader still uses them."""
+        commit = self._current()
+        earlier = {f"version={number}" for number in range(commit.number)}
+        present = sorted(earlier.intersection(self._files.names_in(self.path)))
+        unused = set(self._partitions_in(commit._replace(folders=present))) - set(commit.folders)
+        return [f"{self.path}/{folder}" for folder in sorted(unused)]
+
+    def _partitions_in(self, draft: _Commit) -> list[str]:
+        folders = draft.folders
+        for column in draft.partition_columns:
+            folders = [
+                f"{folder}/{name}"
+                for folder in folders
+                for name in self._files.names_in(f"{self.path}/{folder}")
+                if name.startswith(f"{column}=")
+            ]
+        return folders
+
+
+class Log(_Committed):
+    """A table that only gains the batches of a stream, and never rewrites a row."""
 
-    def _extents(self, rows: DataFrame, file: Column) -> list[_Part]:
-        """What range of keys the rows cover per file and partition."""
-        types, extents = dict(rows.dtypes), []
-        for column in self._key:
-            value = _AS_NUMBER.get(types[column], F.col)(column)
-            extents.append(F.struct(F.min(value), F.max(value), F.bool_or(value.isNull())))
-        partition = next(iter(self._partitioning.values()), F.lit(None))
-        found = rows.groupBy(file, partition.cast("string")).agg(*extents).collect()
-        return [_Part(row[0], row[1], dict(zip(self._key, row[2:]))) for row in found]
-
-    def _parts_near(self, version: _Version, keys: DataFrame, by: Sequence[str]) -> list[_Part]:
-        wanted = {found.partition: found.extents for found in self._extents(keys, F.lit(""))}
-        return [
-            part
-            for part in version.parts
-            if part.partition in wanted
-            and all(_meet(part.extents[column], wanted[part.partition][column]) for column in by)
-        ]
-
-    def _parts_holding(self, version: _Version, keys: DataFrame) -> list[_Part]:
-        if not (near := self._parts_near(version, keys, self._key)):
-            return []
-        located = self._scan(version, near).select(*self._key, _file().alias("_file"))
-        files = with_keys_of(located, keys, self._key).select("_file").distinct().collect()
-        holding = {unquote(file) for (file,) in files}
-        return [part for part in near if part.path in holding]
-
-    def _add_version(
-        self, before: _Version | None, rows: DataFrame, replaced: list[_Part], note: str
-    ) -> DataFrame:
-        number = before.number + 1 if before else 1
-        while self._files.exists(f"{self.path}/{_folder(number)}"):
-            number += 1
-        laid_out, order = rows.withColumns(self._partitioning), [*self._partitioning, *self._key]
-        if self._key:
-            laid_out = laid_out.repartitionByRange(*order).sortWithinPartitions(*order)
-        elif order:
-            # Few, evenly sized files per partition, however uneven the partitions are.
-            laid_out = laid_out.hint("rebalance", *order)
-        _write(laid_out, f"{self.path}/{_folder(number)}", list(self._partitioning), "error")
-
-        added = [_Part(_folder(number))]
-        version = _Version(number, rows.schema.jsonValue(), self._key, note, added)
-        if self._key:
-            files = self._extents(self._scan(version, added), _file())
-            added = [part._replace(path=unquote(part.path)) for part in files]
-        version = version._replace(parts=_except(before.parts if before else [], replaced) + added)
-        self._files.publish_text(self._manifest(number), json.dumps(version._asdict()))
-        self._own_versions.append(version)
-        self._own_parts[_folder(number)] = {part.path for part in added}
-        return self._added_rows(version)
-
-    def _added_rows(self, version: _Version) -> DataFrame:
-        folder = _folder(version.number)
-        has_rows = any(part.folder == folder for part in version.parts)
-        return self._scan(version, [_Part(folder)] if has_rows else [])
-
-    def _scan(self, version: _Version, parts: list[_Part]) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        reader = self._spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*(f"{self.path}/{part.path}" for part in parts))
-        quoted = [f"`{name.replace('`', '``')}`" for name in schema.names]
-        return rows if rows.columns == schema.names else rows.select(quoted)
-
-
-def _folder(number: int) -> str:
-    return f"version={number}"
-
-
-def _file() -> Column:
-    """A row's file below its table's folder, escaped as in a URL."""
-    return F.concat(F.lit("version="), F.substring_index("_metadata.file_path", "/version=", -1))
-
-
-def _except(parts: list[_Part], others: list[_Part]) -> list[_Part]:
-    paths = {part.path for part in others}
-    return [part for part in parts if part.path not in paths]
+    def append(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Add a batch, unless it is the one added last. Returns the batch as stored."""
+        note, before = f"batch {batch_id}", self._latest()
+        if before and before.note == note:
+            return self._scan(before._replace(folders=before.folders[-1:]))
+        draft = self._draft(before, rows)
+        self._commit(draft, (before.folders if before else []) + draft.folders, note)
+        return self._scan(draft)
 
 
 def append_new(
@@ -290,6 +269,4 @@ def append_new(
         candidates = stored if among is None else stored.filter(among)
         # Narrowing the stored keys first spares them a shuffle whenever `rows` is small.
         rows = without_keys_of(rows, with_keys_of(candidates, rows, key), key)
-    if partition_by:
-        rows = rows.hint("rebalance", *partition_by)
     _write(rows, path, partition_by, "append")

@@ -20,7 +20,7 @@ class _ListingAlerts(StreamJob):
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
         self.settings = settings
-        self.alerts = self.table("alerts", LISTING)
+        self.alerts = self.table("alerts", LISTING, bucket_by=LISTING)
 
     def result(self) -> DataFrame:
         return self.alerts.read()
@@ -62,7 +62,7 @@ class RecycledListings(_ListingAlerts):
 
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output, settings)
-        self.sightings = self.table("sightings", LISTING)
+        self.sightings = self.log("sightings", LISTING, bucket_by=LISTING)
         self.limits = {field: n for field, n in sorted(recycling_limits(settings).items()) if n}
 
     def prepare(self, stream: DataFrame) -> DataFrame:

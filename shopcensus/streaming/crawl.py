@@ -28,7 +28,7 @@ class CrawlVisits(StreamJob):
         super().__init__(spark, output)
         self.pause_micros = pause_minutes * 60 * dates.MICROS_PER_SECOND
         stretch = F.floor(F.col("slot") / _SLOTS_PER_PARTITION)
-        self.tallies = self.table("tallies", ["slot", *SHOP], stretch)
+        self.tallies = self.log("tallies", ["slot", *SHOP], stretch)
         month = dates.month_key(dates.utc_date("visit_start"))
         self.visits = self.table("visits", ["visit_start", *SHOP], month)
 
@@ -98,8 +98,8 @@ class ProvinceCoverage(StreamJob):
     def __init__(self, spark: SparkSession, output: str, profiles: DataFrame):
         super().__init__(spark, output)
         self.provinces = home_provinces(profiles)
-        self.tallies = self.table("tallies", ["scrape_date"], dates.month_key("scrape_date"))
-        self.coverage = self.table("coverage", ["scrape_date"])
+        self.tallies = self.log("tallies", ["scrape_date"], dates.month_key("scrape_date"))
+        self.coverage = self.table("coverage", ["scrape_date"], dates.month_key("scrape_date"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select(

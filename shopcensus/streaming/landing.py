@@ -21,7 +21,7 @@ class SnapshotLanding(StreamJob):
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
         self.landed = f"{output}/landed"
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.log("quarantine")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.quarantine.append(batch.filter(~is_usable()), batch_id)

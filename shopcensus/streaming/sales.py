@@ -18,7 +18,7 @@ class _MonthlyTallies(StreamJob):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.tallies = self.table("tallies", LISTING_MONTH, "yearmonth")
+        self.tallies = self.log("tallies", LISTING_MONTH, "yearmonth", bucket_by=ITEM)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return rollup.scrape_tallies(stream)
@@ -38,7 +38,7 @@ class MonthlyRollup(_MonthlyTallies):
 
     def __init__(self, spark: SparkSession, output: str):
         super().__init__(spark, output)
-        self.rollup = self.table("monthly_rollup", LISTING_MONTH, "yearmonth")
+        self.rollup = self.table("monthly_rollup", LISTING_MONTH, "yearmonth", bucket_by=ITEM)
 
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
         self.rollup.upsert(revised)
@@ -57,7 +57,7 @@ class MonthlySales(_MonthlyTallies):
     def __init__(self, spark: SparkSession, output: str, settings: Settings = DEFAULTS):
         super().__init__(spark, output)
         self.settings = settings
-        self.estimates = self.table("monthly_sales", ITEM)
+        self.estimates = self.table("monthly_sales", ITEM, bucket_by=ITEM)
 
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
         revise_sales(self.estimates, revised, arrived, self.settings)

@@ -128,8 +128,9 @@ def test_a_delivery_replaces_whole_scrapes_and_can_be_merged_again(spark, tmp_pa
 
 
 def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alone(spark, tmp_path):
-    def months_in(rows):
-        return sorted({Path(file).parent.name[-2:] for file in rows.inputFiles()})
+    def months_in(version):
+        folders = (Path(file).parents for file in stored.read().inputFiles())
+        return sorted(own[1].name[-2:] for own in folders if own[2].name == version)
 
     stored = deliveries.snapshot_table(spark, str(tmp_path))
     stored.create(
@@ -142,27 +143,21 @@ def test_a_delivery_neither_shuffles_nor_rewrites_the_months_that_it_leaves_alon
         plan = physical_plan(deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine"))
         assert "Exchange" not in physical_plan(stored.read())
     joined, passed_through = plan.rsplit("\n   +- ", 1)
-    assert "(5 paths)" in passed_through and "(5 paths)" not in joined
+    assert "PartitionFilters: [NOT concat_ws" in passed_through
+    assert "PartitionFilters: [concat_ws" in joined and "[NOT concat_ws" not in joined
     assert "Exchange" not in passed_through
-    dropped, touched, untouched = stored.since(1)
-    assert months_in(dropped) == ["02"]
-    assert (months_in(touched), months_in(untouched)) == (
-        ["02", "08"],
-        ["01", "03", "04", "05", "06"],
-    )
-    assert all("version=1" in file for file in untouched.inputFiles())
+    assert months_in("version=2") == ["02", "08"]
+    assert months_in("version=1") == ["01", "03", "04", "05", "06"]
 
 
-def test_a_late_scrape_does_not_draw_the_files_around_it_into_a_join(spark, tmp_path):
+def test_a_late_scrape_leaves_the_other_buckets_of_its_month_alone(spark, tmp_path):
     stored = deliveries.snapshot_table(spark, str(tmp_path))
-    first, late, last = (scrape(f"2020-02-0{day}", day, 9) for day in (1, 2, 3))
-    stored.create(table(spark, schemas.SNAPSHOTS, [first, last]))
-    delivery = table(spark, schemas.SNAPSHOTS, [late])
-    around = stored.near(delivery).inputFiles()
+    february = [scrape("2020-02-01", 1, 9, item_id=item) for item in range(20)]
+    before = set(stored.create(table(spark, schemas.SNAPSHOTS, february)).inputFiles())
+    delivery = table(spark, schemas.SNAPSHOTS, [scrape("2020-02-02", 2, 9)])
     merged = deliveries.merge_delivery(stored, delivery, f"{tmp_path}/quarantine")
-    assert values(merged, "sold", "origin") == [(1, "stored"), (2, "inserted"), (3, "stored")]
-    dropped, added, kept = stored.since(1)
-    assert (dropped.inputFiles(), values(added, "sold"), kept.inputFiles()) == ([], [2], around)
+    assert values(merged, "sold", "origin") == [*[(1, "stored")] * 20, (2, "inserted")]
+    assert len(before - set(stored.read().inputFiles())) == 1 < len(before)
 
 
 def test_an_item_whose_only_sale_is_withdrawn_leaves_the_monthly_sales(spark, tmp_path):

@@ -15,7 +15,7 @@ from shopcensus.sources.inputs import SchemaError, digest
 from shopcensus.sources.json_lines import parse_lines
 from shopcensus.sources.pruning import in_days_of, in_months_of
 from shopcensus.sources.scratch import materialize, materialize_chain, shared_folder, short_lived
-from shopcensus.sources.tables import Table, append_new
+from shopcensus.sources.tables import BUCKETS_SETTING, Log, Table, append_new
 from tests.compare import assert_same_rows
 from tests.plans import physical_plan
 from tests.rows import at, table, values
@@ -100,9 +100,10 @@ def test_a_table_is_not_created_twice(spark, tmp_path):
     assert contents(stored) == [(1, "202001"), (2, None)]
 
 
-@pytest.mark.parametrize("partition", [None, "concat('50% of: ', key % 2)"])
-def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, partition):
-    stored = Table(spark, str(tmp_path), key=["key"], partition_by=partition and F.expr(partition))
+@pytest.mark.parametrize("bucket_by", [[], ["key"]])
+@pytest.mark.parametrize("partition", [None, "concat('50% of a/é: ', key % 2)"])
+def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, partition, bucket_by):
+    stored = Table(spark, str(tmp_path), ["key"], partition and F.expr(partition), bucket_by)
     first = stored.upsert(pairs(spark, (1, "a"), (1, "b"), (2, "c"), (None, "d"), *[(5, "e")] * 2))
     stored.upsert(pairs(spark, (1, "f"), (3, "g")), remove=pairs(spark, (1, ""), (2, "")))
     stored.upsert(pairs(spark, (None, "h"), (None, "i")), remove=pairs(spark, (3, "")))
@@ -110,30 +111,35 @@ def test_upserts_replace_and_remove_whole_keys(spark, tmp_path, partition):
     expected = [(None, "h"), (None, "i"), (1, "f"), (2, "j"), (5, "e"), (5, "e")]
     assert contents(Table(spark, str(tmp_path))) == expected
     assert first.count() == 6
-    assert f"{tmp_path}/version=1" in stored.obsolete_folders()
+    assert any(folder.startswith(f"{tmp_path}/version=1") for folder in stored.obsolete_folders())
+    assert stored.paths().isdisjoint(stored.obsolete_folders())
     assert "Exchange" not in physical_plan(stored.read())
 
 
-def test_only_files_that_hold_a_key_are_written_again(spark, tmp_path):
-    stored = Table(spark, str(tmp_path), key=["key"])
-    stored.create(pairs(spark, (1, "a"), (9, "b")))
-    stored.upsert(pairs(spark, (20, "c"), (None, "d")))
-    low, high = sorted(stored.read().inputFiles())
-    assert stored.near(pairs(spark, (9, ""), (19, ""))).inputFiles() == [low]
-    assert stored.near(pairs(spark, (None, ""))).inputFiles() == [high]
-    stored.upsert(pairs(spark, (5, "e"), (20, "f")))
-    assert {low, high} & set(stored.read().inputFiles()) == {low}
-
-
-def test_a_writer_retires_what_it_superseded_of_its_own_and_nothing_else(spark, tmp_path):
-    Table(spark, str(tmp_path), key=["key"]).create(pairs(spark, (1, "earlier run")))
-    stored = Table(spark, str(tmp_path), key=["key"])
-    stored.upsert(pairs(spark, (2, "lasting")))
-    for month in "abcd":
-        stored.upsert(pairs(spark, (1, month)))
-        stored.retire()
-    assert contents(stored) == [(1, "d"), (2, "lasting")]
-    assert sorted(folder.name[-1] for folder in tmp_path.glob("version=*")) == list("12456")
+def test_only_the_buckets_of_some_keys_are_read_and_written_again(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), ["key"], bucket_by=["key"])
+    spark.conf.set(BUCKETS_SETTING, 20)
+    try:
+        before = set(stored.create(pairs(spark, *((key, "a") for key in range(400)))).inputFiles())
+    finally:
+        spark.conf.unset(BUCKETS_SETTING)
+    far_apart = pairs(spark, (0, "b"), (399, "b"))
+    near = stored.near(far_apart)
+    assert "PartitionFilters: [concat_ws(/, coalesce(bucket" in physical_plan(near)
+    assert 2 < near.count() < 80
+    stored.upsert(far_apart)
+    assert (len(before), len(before & set(stored.read().inputFiles()))) == (20, 18)
+    assert values(stored.matching(far_apart), "key", "yearmonth") == [(0, "b"), (399, "b")]
+    assert stored.read().count() == 400
+
+
+def test_a_partition_that_loses_all_its_rows_is_gone(spark, tmp_path):
+    stored = Table(spark, str(tmp_path), ["key", "yearmonth"], "yearmonth")
+    rows = stored.create(pairs(spark, (1, "a"), (2, None)))
+    stored.upsert(pairs(spark), remove=rows)
+    assert contents(stored) == []
+    stored.upsert(pairs(spark, (3, None)))
+    assert contents(stored) == [(3, None)]
 
 
 def test_a_write_that_stops_early_changes_nothing(spark, tmp_path, monkeypatch):
@@ -148,7 +154,7 @@ def test_a_write_that_stops_early_changes_nothing(spark, tmp_path, monkeypatch):
     assert contents(stored) == [(1, "a")]
     stored.upsert(pairs(spark, (3, "d")))
     assert contents(stored) == [(1, "a"), (3, "d")]
-    assert stored.obsolete_folders() == [f"{tmp_path}/version=2"]
+    assert stored.obsolete_folders() == [f"{tmp_path}/version={number}" for number in (1, 2)]
 
 
 def test_a_table_keeps_awkward_column_names(spark, tmp_path):
@@ -156,14 +162,16 @@ def test_a_table_keeps_awkward_column_names(spark, tmp_path):
     assert stored.first().asDict() == {"a.b": 1, "c`d": "a"}
 
 
-def test_a_table_keeps_its_key(spark, tmp_path):
+def test_a_table_keeps_its_key_and_its_partitioning(spark, tmp_path):
     Table(spark, str(tmp_path), key=["key"]).create(pairs(spark, (1, "a")))
     with pytest.raises(ValueError, match="has the key"):
         Table(spark, str(tmp_path), key=["yearmonth"]).upsert(pairs(spark, (1, "b")))
+    with pytest.raises(ValueError, match="is partitioned by"):
+        Table(spark, str(tmp_path), ["key"], bucket_by=["key"]).upsert(pairs(spark, (1, "b")))
 
 
 def test_a_repeated_batch_is_appended_once(spark, tmp_path):
-    log = Table(spark, str(tmp_path))
+    log = Log(spark, str(tmp_path))
     for batch_id in (0, 0, 1, 1):
         assert values(log.append(pairs(spark, (7, "a")), batch_id), "key") == [7]
     assert contents(log) == [(7, "a"), (7, "a")]

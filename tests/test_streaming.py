@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shopcensus import Inputs
-from shopcensus.sources.tables import KEPT_VERSIONS, Table
+from shopcensus.sources.tables import Log, Table
 from shopcensus.streaming.alerts import PriceSwings, RecycledListings
 from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
+from shopcensus.streaming.job import KEPT_BATCHES
 from shopcensus.streaming.landing import SnapshotLanding
 from shopcensus.streaming.sales import MonthlyRollup, MonthlySales
 from tests.compare import assert_same_rows, defined
-from tests.plans import spark_settings
+from tests.plans import physical_plan, spark_settings
 from tests.rows import at, entry, scrape, table, values
 
 
@@ -110,16 +111,17 @@ def test_a_price_alert_is_replaced_as_it_worsens(spark, tmp_path, deliver):
 
 @pytest.fixture
 def rows_opened(monkeypatch):
-    """The number of rows in the files behind each scan of a stored table."""
+    """The number of rows in the partitions that each scan of a stored table opens."""
     sizes, scan = [], Table._scan
 
     def counting(*arguments):
         rows = scan(*arguments)
-        files = (file.removeprefix("file://") for file in rows.inputFiles())
-        sizes.append(sum(pq.read_metadata(file).num_rows for file in files))
+        assert "Filter " not in physical_plan(rows)
+        sizes.append(len(rows.collect()))
         return rows
 
-    monkeypatch.setattr(Table, "_scan", counting)
+    for kind in (Table, Log):
+        monkeypatch.setattr(kind, "_scan", counting)
     return sizes
 
 
@@ -132,13 +134,13 @@ def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp
 
     costs, inbox = [], tmp_path / "inbox"
     inbox.mkdir()
-    # Ten listings in turn, of which each shows four more products in each of its four batches.
+    buckets = spark.range(99).selectExpr("id", "pmod(xxhash64(1L, id), 16) AS bucket")
+    items = sorted({bucket: item for item, bucket in buckets.collect()}.values())[:10]
+    # Listings of ten buckets in turn, each showing four more products in each of its four batches.
     for batch in range(40):
         names = [f"{batch} {n}" for n in range(4)]
-        rows = [
-            entry("2020-01-01", n, sub_name=n, sub_sub_name=n, shop_id=1, item_id=batch // 4)
-            for n in names
-        ]
+        listing = {"shop_id": 1, "item_id": items[batch // 4]}
+        rows = [entry("2020-01-01", n, sub_name=n, sub_sub_name=n, **listing) for n in names]
         pq.write_table(
             pa.Table.from_pylist(rows, to_arrow_schema(Measured.schema)), inbox / f"{batch}.parquet"
         )
@@ -148,22 +150,25 @@ def test_forty_batches_cost_the_same_and_leave_no_superseded_versions(spark, tmp
     with spark_settings(spark, few_jobs):
         job.start(str(inbox), batch_bytes=1).awaitTermination()
 
-    assert costs == costs[:4] * 10
-    assert values(job.result(), "item_id", "c_name") == [(item, 16) for item in range(10)]
-    assert len(job.alerts.obsolete_folders()) < KEPT_VERSIONS
+    # The very first batch creates the tables instead of updating them.
+    assert costs[1:] == (costs[4:8] * 10)[1:]
+    assert values(job.result(), "item_id", "c_name") == [(item, 16) for item in items]
+    assert len(job.alerts.obsolete_folders()) < KEPT_BATCHES
     for stored in (job.alerts, job.sightings):
-        assert len(list(Path(stored.path).glob("_manifests/*.json"))) == KEPT_VERSIONS
+        assert len(list(Path(stored.path).glob("_commits/*.json"))) == KEPT_BATCHES
 
 
 @pytest.mark.parametrize("kind", [MonthlySales, ProvinceCoverage])
-def test_a_batch_opens_no_file_of_unrelated_history(spark, tmp_path, deliver, rows_opened, kind):
+def test_a_batch_opens_no_unrelated_partition(spark, tmp_path, deliver, rows_opened, kind):
     profiles = [
         table(spark, "shop_id long, provinsi string", [])
     ] if kind is ProvinceCoverage else []
     job = kind(spark, f"{tmp_path}/out", *profiles)
-    deliver(job, *(scrape("2020-01-05", 1, 1, shop_id=n, item_id=n) for n in range(100, 200)))
+    in_other_buckets = spark.range(100).filter("pmod(xxhash64(id), 16) != pmod(xxhash64(1L), 16)")
+    others = values(in_other_buckets, "id")
+    deliver(job, *(scrape("2020-01-05", 1, 1, shop_id=n, item_id=n) for n in others))
     table(
-        spark, job.schema, [scrape("2020-01-20", 1, 1)]
+        spark, job.schema, [scrape("2020-02-20", 1, 1)]
     ).write.mode("append").parquet(f"{tmp_path}/inbox")
     rows_opened.clear()
     job.start(f"{tmp_path}/inbox").awaitTermination()
