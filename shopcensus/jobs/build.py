@@ -5,12 +5,15 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
+from functools import partial
+from operator import attrgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopcensus.functions.dates import register_sql_functions
 from shopcensus.operators.joins import union_all
+from shopcensus.operators.ledger import Ledger
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
@@ -46,6 +49,18 @@ _PHASES = (
 STAGES = tuple(stage for phase in _PHASES for branch in phase for stage in branch)
 _FIRST_READERS = dict(zip(CENSUS_INPUTS, ("monthly_rollup", "listing_variants", "shop_directory")))
 _PARTITIONING = {"outlier_filter": "yearmonth"}
+# The stages that drop rows, each with its source if that is stored, and so is counted for free.
+_LEDGER_SOURCES = {
+    "monthly_rollup": "inputs.snapshots",
+    "gap_month_impute": None,
+    "outlier_filter": "sales_growth",
+    "item_seasonal_index": "outlier_filter",
+    "listing_variants": "inputs.catalog",
+    "active_item_months": "outlier_filter",
+    "item_price_range": "shop_revenue_variance",
+    "price_anomaly_flags": "item_price_range",
+    "clean_item_months": "price_anomaly_flags",
+}
 
 
 class StaleTableError(ValueError):
@@ -72,12 +87,16 @@ def store_stages(
     stages: Sequence[str] = STAGES,
     resume: bool = False,
     partitioned: bool = True,
+    ledgers: bool = False,
 ) -> list[StoredStage]:
     """Store each stage as the table `<output>/<stage>`, from which the later ones then read.
 
     A finished table is never written again. It stops the job before anything is written, unless
     `resume` is set and it was built with the same settings from the same input rows. What a stopped
     run left unfinished is ignored and built anew. The clean sales are `partitioned` by month.
+
+    With `ledgers`, a stage that drops rows counts them as it is written. The counts are committed
+    in the same step as its rows, so no stop or rerun can lose or double them.
     """
     spark, layouts = census.inputs.spark, _PARTITIONING if partitioned else {}
     tables = {
@@ -85,6 +104,7 @@ def store_stages(
         for stage in stages
     }
     finished = [stage for stage, table in tables.items() if table.exists()]
+    counted = _LEDGER_SOURCES if ledgers else {}
     if finished and not resume:
         raise FileExistsError(f"{output} already holds {', '.join(finished)}")
 
@@ -92,12 +112,22 @@ def store_stages(
         rows = {name: fingerprints[name].result() for name in _inputs_of(stage)}
         return {"settings": census.settings.to_json(), **rows}
 
+    def note(stage: str, ledger: Ledger | None, written: DataFrame) -> str:
+        if ledger is None:
+            return json.dumps(origin(stage))
+        if source := _LEDGER_SOURCES[stage]:
+            account = ledger.account(rows_in=attrgetter(source)(census).count())
+        else:
+            account = ledger.account(rows_kept=written.count())
+        return json.dumps({**origin(stage), "ledger": account})
+
     def store(branch: Sequence[str]) -> None:
         for stage in branch:
             if stage in finished:
                 census.use_stored(stage, tables[stage].read())
             elif stage in tables:
-                rows = tables[stage].create(getattr(census, stage), json.dumps(origin(stage)))
+                ledger = census.open_ledger(stage) if stage in counted else None
+                rows = tables[stage].create(getattr(census, stage), partial(note, stage, ledger))
                 census.use_stored(stage, rows)
 
     with ThreadPoolExecutor() as pool:
@@ -107,6 +137,8 @@ def store_stages(
             noted = json.loads(tables[stage].note())
             if changed := [name for name, value in origin(stage).items() if noted[name] != value]:
                 raise StaleTableError(f"{tables[stage].path} was built with other {changed[0]}")
+            if stage in counted and "ledger" not in noted:
+                raise StaleTableError(f"{tables[stage].path} was built without a ledger")
         for phase in _PHASES:
             for branch in [pool.submit(copy_context().run, store, branch) for branch in phase]:
                 branch.result()
@@ -119,12 +151,14 @@ def build_directory(
     settings: Settings = DEFAULTS,
     resume: bool = False,
     keep_stages: bool = True,
+    ledgers: bool = False,
 ) -> DataFrame:
     """Run the whole job and return the stored directory; without `keep_stages` store only that."""
     inputs.check(*CENSUS_INPUTS)
     stages = STAGES if keep_stages else STAGES[-1:]
     with short_lived(inputs.spark):
-        return store_stages(Census(inputs, settings), output, stages, resume)[-1].rows
+        census = Census(inputs, settings)
+        return store_stages(census, output, stages, resume, ledgers=ledgers)[-1].rows
 
 
 def estimate_sales(
@@ -151,6 +185,21 @@ def open_for_sql(spark: SparkSession, output: str) -> list[str]:
     return finished
 
 
+def drop_ledger(spark: SparkSession, output: str) -> DataFrame:
+    """The ledgers kept with a build's finished stages, as a row per `stage` and `rule`.
+
+    `rows_in` are those of the stage's source, and `rows_dropped` those that broke this rule first.
+    """
+    entries = []
+    for stage in _LEDGER_SOURCES:
+        table = Table(spark, f"{output}/{stage}")
+        if table.exists() and (account := json.loads(table.note()).get("ledger")):
+            dropped = account["dropped"].items()
+            entries += [(stage, rule, account["rows_in"], rows) for rule, rows in dropped]
+    fields = "stage string, rule string, rows_in long, rows_dropped long"
+    return spark.createDataFrame(entries, fields)
+
+
 def stage_report(stored: Sequence[StoredStage]) -> DataFrame:
     """One row per stage of a run: its number, its stored rows and whether it was reused."""
     return union_all(

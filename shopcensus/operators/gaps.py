@@ -7,6 +7,7 @@ from shopcensus.columns import CATEGORY, ITEM, LISTING, LISTING_MONTH, MONTHLY_R
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup, spread
+from shopcensus.operators.ledger import UNCOUNTED, Screen
 from shopcensus.operators.sales import SERIES_ORDER
 from shopcensus.settings import DEFAULTS, Settings, shift_month
 
@@ -120,14 +121,16 @@ def split_units(spine: DataFrame, gap_month: str) -> DataFrame:
     return spine.withColumn("m_sold_adj_final", final)
 
 
-def impute_gap_month(sales: DataFrame, items: Groups, settings: Settings = DEFAULTS) -> DataFrame:
+def impute_gap_month(
+    sales: DataFrame, items: Groups, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """Monthly sales with the gap month, if there is one, filled in. Rows without units go."""
     gap_month = settings.gap_month
     if gap_month is None:
         filled = sales.withColumn("m_sold_adj_final", F.col("m_sold_adj"))
     else:
         filled = backfill(split_units(with_donors(sales, items, gap_month), gap_month), gap_month)
-    return filled.filter(known("m_sold_adj_final")).select(
+    return screen.keep(filled, {"no_estimate": known("m_sold_adj_final")}).select(
         *LISTING,
         *CATEGORY,
         "yearmonth",

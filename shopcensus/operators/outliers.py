@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shopcensus.columns import CATEGORY_MONTH
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import in_few_files, lookup
+from shopcensus.operators.ledger import UNCOUNTED, Screen
 from shopcensus.operators.quantiles import quantile, rank_values
 from shopcensus.operators.sales import SERIES_ORDER
 from shopcensus.settings import DEFAULTS, Settings
@@ -79,15 +80,15 @@ def flag_outliers(growth: DataFrame, fences: DataFrame) -> DataFrame:
     )
 
 
-def _is_outlier() -> Column:
-    return F.col("is_outlier_price") | F.col("is_outlier_m_sold")
-
-
-def drop_outliers(flagged: DataFrame) -> DataFrame:
+def drop_outliers(flagged: DataFrame, screen: Screen = UNCOUNTED) -> DataFrame:
     """The clean monthly sales."""
-    return flagged.filter(~_is_outlier()).drop(*FENCES)
+    rules = {
+        "price_outlier": ~F.col("is_outlier_price"),
+        "growth_outlier": ~F.col("is_outlier_m_sold"),
+    }
+    return screen.keep(flagged, rules).drop(*FENCES)
 
 
 def only_outliers(flagged: DataFrame) -> DataFrame:
     """The rows that `drop_outliers` removes."""
-    return flagged.filter(_is_outlier())
+    return flagged.filter(F.col("is_outlier_price") | F.col("is_outlier_m_sold"))

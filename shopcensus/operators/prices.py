@@ -10,6 +10,7 @@ from shopcensus.columns import CATEGORY, LISTING
 from shopcensus.functions.dates import month_label
 from shopcensus.functions.exact import range_percent
 from shopcensus.functions.logic import all_of
+from shopcensus.operators.ledger import UNCOUNTED, Screen
 from shopcensus.operators.screening import with_category_counts
 from shopcensus.settings import DEFAULTS, Settings
 
@@ -29,28 +30,36 @@ def with_price_spread(facts: DataFrame) -> DataFrame:
     return spread.withColumns({**quartiles, "perc_range": percent}).drop("_quartiles")
 
 
-def item_price_range(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def item_price_range(
+    facts: DataFrame, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """The facts with their price spread, less the listings whose range is too wide or unknown."""
-    return with_price_spread(facts).filter(F.col("perc_range") <= settings.price_range_drop)
+    rules = {"price_range": F.col("perc_range") <= settings.price_range_drop}
+    return screen.keep(with_price_spread(facts), rules)
 
 
-def drop_category_drift(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def drop_category_drift(
+    facts: DataFrame, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """The facts with their category counts, less the listings that have too many."""
     limits = zip(CATEGORY, settings.max_categories)
-    return with_category_counts(facts).filter(
-        all_of(F.col(f"c_{level}") <= limit for level, limit in limits)
-    )
+    is_steady = all_of(F.col(f"c_{level}") <= limit for level, limit in limits)
+    return screen.keep(with_category_counts(facts), {"category_drift": is_steady})
 
 
-def price_anomaly_flags(ranged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def price_anomaly_flags(
+    ranged: DataFrame, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """Drop drifting listings and flag those whose price range is implausible."""
     anomalous = F.col("perc_range") >= settings.price_range_flag
-    return drop_category_drift(ranged, settings).withColumn("is_price_anom", anomalous)
+    return drop_category_drift(ranged, settings, screen).withColumn("is_price_anom", anomalous)
 
 
-def clean_item_months(flagged: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def clean_item_months(
+    flagged: DataFrame, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """The facts that count towards turnover, with a readable month label."""
-    sound = flagged.filter(~F.col("is_price_anom")).drop("is_price_anom")
+    sound = screen.keep(flagged, {"price_anomaly": ~F.col("is_price_anom")}).drop("is_price_anom")
     return sound.withColumn("year_month", month_label(settings))
 
 

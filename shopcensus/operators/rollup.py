@@ -9,6 +9,7 @@ from shopcensus.functions.counters import counter_verdict, lifetime_counter
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup
+from shopcensus.operators.ledger import UNCOUNTED, Screen
 from shopcensus.operators.quantiles import quantile
 from shopcensus.sources.scratch import materialize
 
@@ -36,13 +37,14 @@ def reconcile_counters(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def scrape_tallies(snapshots: DataFrame) -> DataFrame:
+def scrape_tallies(snapshots: DataFrame, screen: Screen = UNCOUNTED) -> DataFrame:
     """Each scrape with a positive counter as a tally of one, which `merge_tallies` can add up.
 
     Times count from the start of their month, so that their sum cannot overflow.
     """
     month = F.trunc(dates.utc_date("scraper_timestamp"), "month")
-    return snapshots.filter(lifetime_counter() > 0).select(
+    rules = {"no_counter": known("sold_historical"), "not_positive": lifetime_counter() > 0}
+    return screen.keep(snapshots, rules).select(
         *LISTING,
         dates.month_key(month).alias("yearmonth"),
         *CATEGORY,

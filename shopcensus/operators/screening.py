@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcensus.columns import CATEGORY, LISTING, SCRAPE, SHOP
-from shopcensus.functions.dates import in_period, scrape_month
+from shopcensus.functions.dates import scrape_month
 from shopcensus.functions.logic import all_of, known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup
-from shopcensus.operators.seasonality import item_statistics
+from shopcensus.operators.ledger import UNCOUNTED, Screen
+from shopcensus.operators.seasonality import item_statistics, period_sales
 from shopcensus.settings import DEFAULTS, Settings
 
 IDENTITY = [*CATEGORY, "name"]
@@ -70,30 +71,45 @@ def _with_title_count(rows: DataFrame) -> DataFrame:
     return ranked.withColumn("c_name", F.max("c_name").over(listing))
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows, with the `count` of each. Spark only counts if that is used."""
+    return rows.groupBy(*rows.columns).count()
+
+
+def _only_found(looked_up: DataFrame, rule: str, screen: Screen) -> DataFrame:
+    """The counted rows that a left join has `found`, which Spark then plans as an inner join."""
+    return screen.keep(looked_up, {rule: known("found")}, weight="count").drop("found", "count")
+
+
 def listing_variants(
-    catalog: DataFrame, clean_sales: DataFrame, settings: Settings = DEFAULTS
+    catalog: DataFrame,
+    clean_sales: DataFrame,
+    settings: Settings = DEFAULTS,
+    screen: Screen = UNCOUNTED,
 ) -> DataFrame:
     """The distinct titles and categories of each listing that has clean sales.
 
     `c_<column>` counts the listing's distinct values of that column.
     """
-    dated = catalog.filter(known(*SCRAPE))
+    rules = {"null_key": known(*SCRAPE)}
     if settings.catalog_excluded_months:
-        dated = dated.filter(~scrape_month().isin(*settings.catalog_excluded_months))
-    entries = dated.select(*LISTING, *IDENTITY)
-    selling = clean_sales.select(*LISTING).distinct()
+        rules["excluded_month"] = ~scrape_month().isin(*settings.catalog_excluded_months)
+    entries = screen.keep(catalog, rules).select(*LISTING, *IDENTITY)
+    selling = clean_sales.select(*LISTING).distinct().withColumn("found", F.lit(True))
 
     def in_one_task(part: DataFrame) -> DataFrame:
-        variants = part.distinct().join(selling, LISTING)
-        return _with_title_count(with_category_counts(variants))
+        variants = _with_copies(part).join(selling, LISTING, "left")
+        return _with_title_count(with_category_counts(_only_found(variants, "no_sales", screen)))
 
     def across_tasks(part: DataFrame) -> DataFrame:
         counts = part.groupBy(*LISTING).agg(
             *(F.count_distinct(column).alias(f"c_{column}") for column in IDENTITY)
         )
-        return lookup(part.distinct(), counts.join(selling, LISTING), LISTING, "inner")
+        variants = lookup(_with_copies(part), counts.join(selling, LISTING), LISTING)
+        return _only_found(variants, "no_sales", screen)
 
-    return Groups.measure(entries, LISTING).split(entries, in_one_task, across_tasks)
+    listings = Groups.measure(UNCOUNTED.keep(catalog, rules), LISTING)
+    return listings.split(entries, in_one_task, across_tasks)
 
 
 def recycling_limits(settings: Settings) -> dict[str, int]:
@@ -147,18 +163,24 @@ def active_items(shops: DataFrame, activity: DataFrame, recycled: DataFrame) ->
 
 
 def active_item_months(
-    clean_sales: DataFrame, items: DataFrame, listings: Groups, settings: Settings = DEFAULTS
+    clean_sales: DataFrame,
+    items: DataFrame,
+    listings: Groups,
+    settings: Settings = DEFAULTS,
+    screen: Screen = UNCOUNTED,
 ) -> DataFrame:
     """The distinct monthly facts of active listings in the reporting period.
 
     For ordinary `listings`, one shuffle serves this step and the price screens after it. The copies
     of a crowded one's rows are removed where they lie, before anything gathers the listing.
     """
-    facts = clean_sales.filter(known(*LISTING) & in_period(settings)).select(
+    facts = period_sales(clean_sales, settings, screen).select(
         *LISTING, *CATEGORY, "yearmonth", "price", "m_sold_adj_final", "omset"
     )
-    return listings.split(
+    active = items.withColumn("found", F.lit(True))
+    looked_up = listings.split(
         facts,
-        lambda part: part.repartition(*LISTING).distinct().join(items, LISTING),
-        lambda part: lookup(part.distinct(), items, LISTING, "left_semi"),
+        lambda part: _with_copies(part.repartition(*LISTING)).join(active, LISTING, "left"),
+        lambda part: lookup(_with_copies(part), active, LISTING),
     )
+    return _only_found(looked_up, "inactive", screen)

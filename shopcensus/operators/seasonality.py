@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcensus.columns import LISTING
+from shopcensus.columns import LISTING, LISTING_MONTH
 from shopcensus.functions.dates import in_period
 from shopcensus.functions.exact import index_variance, rounded_ratio
 from shopcensus.functions.logic import known
+from shopcensus.operators.ledger import UNCOUNTED, Screen
 from shopcensus.settings import DEFAULTS, Settings
 
 _UNITS = "m_sold_adj_final"
@@ -28,31 +29,40 @@ def seasonal_index(months: DataFrame, keys: Sequence[str], value: str) -> DataFr
     )
 
 
-def _largest_monthly_units(clean_sales: DataFrame, settings: Settings) -> DataFrame:
-    """One row per listing and month of the period, partitioned by listing.
+def period_sales(clean_sales: DataFrame, settings: Settings, screen: Screen) -> DataFrame:
+    """The rows that belong to a listing and to a month of the reporting period."""
+    rules = {"null_key": known(*LISTING_MONTH), "outside_period": in_period(settings)}
+    return screen.keep(clean_sales, rules)
+
+
+def _largest_monthly_units(clean_sales: DataFrame, settings: Settings, screen: Screen) -> DataFrame:
+    """One row per selling listing and month of the period, partitioned by listing.
 
     The months travel as columns, so a listing is combined into one row before it is shuffled.
     """
     month, units = F.col("yearmonth"), F.col(_UNITS)
     largest = F.array(*(F.max(F.when(month == key, units)) for key in settings.months))
+    by_listing = period_sales(clean_sales, settings, screen).groupBy(*LISTING)
+    listings = by_listing.agg(largest.alias("largest"), F.count("*").alias("count"))
+    total = F.expr(" + ".join(f"nvl(largest[{at}], 0)" for at in range(len(settings.months))))
+    months = F.map_from_arrays(F.lit(settings.months), "largest")
     return (
-        clean_sales.filter(known(*LISTING) & in_period(settings))
-        .groupBy(*LISTING)
-        .agg(F.map_from_arrays(F.lit(settings.months), largest).alias("months"))
-        .select(*LISTING, F.explode("months").alias("yearmonth", _UNITS))
+        screen.keep(listings, {"zero_mean": total != 0}, weight="count")
+        .select(*LISTING, F.explode(months).alias("yearmonth", _UNITS))
         .filter(known(_UNITS))
     )
 
 
-def item_seasonal_index(clean_sales: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+def item_seasonal_index(
+    clean_sales: DataFrame, settings: Settings = DEFAULTS, screen: Screen = UNCOUNTED
+) -> DataFrame:
     """The seasonal index of each listing's units. A listing that sold nothing has none.
 
     Of several rows in a month the largest counts, so that second categories don't add up.
     """
-    months = _largest_monthly_units(clean_sales, settings)
+    months = _largest_monthly_units(clean_sales, settings, screen)
     figures = ["average_in_ayear", f"sum_{_UNITS}", "c_yearmonth", "seasonal_index"]
-    indexed = seasonal_index(months, LISTING, _UNITS)
-    return indexed.filter(known("seasonal_index")).select(*months.columns, *figures)
+    return seasonal_index(months, LISTING, _UNITS).select(*months.columns, *figures)
 
 
 def item_statistics(index: DataFrame) -> DataFrame:

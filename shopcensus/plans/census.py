@@ -20,6 +20,7 @@ from shopcensus.operators import (
     seasonality,
 )
 from shopcensus.operators.groups import Groups
+from shopcensus.operators.ledger import UNCOUNTED, Ledger, Screen
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import Inputs
 from shopcensus.sources.scratch import materialize
@@ -39,6 +40,7 @@ class Census:
         self.inputs = inputs
         self.settings = settings
         self._stored: frozenset[str] = frozenset()
+        self._ledgers: dict[str, Ledger] = {}
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, settings: Settings = DEFAULTS) -> Census:
@@ -62,6 +64,17 @@ class Census:
             self.use_stored(table, materialize(getattr(self, table), table))
         return getattr(self, table)
 
+    def open_ledger(self, table: str) -> Ledger:
+        """Have a table that has not been asked for yet count the rows that it drops."""
+        if table in vars(self):
+            raise ValueError(f"{table} is already planned without a ledger")
+        with _STORED_LOCK:
+            self._ledgers = self._ledgers | {table: Ledger()}
+        return self._ledgers[table]
+
+    def _screen(self, table: str) -> Screen:
+        return self._ledgers.get(table, UNCOUNTED)
+
     # Estimating monthly sales.
 
     @cached_property
@@ -78,7 +91,8 @@ class Census:
 
     @cached_property
     def monthly_rollup(self) -> DataFrame:
-        return rollup.roll_up(rollup.scrape_tallies(self.inputs.snapshots), self.items)
+        tallies = rollup.scrape_tallies(self.inputs.snapshots, self._screen("monthly_rollup"))
+        return rollup.roll_up(tallies, self.items)
 
     @cached_property
     def monthly_sales(self) -> DataFrame:
@@ -86,7 +100,8 @@ class Census:
 
     @cached_property
     def gap_month_impute(self) -> DataFrame:
-        return gaps.impute_gap_month(self.monthly_sales, self.items, self.settings)
+        screen = self._screen("gap_month_impute")
+        return gaps.impute_gap_month(self.monthly_sales, self.items, self.settings, screen)
 
     # Removing outliers.
 
@@ -110,13 +125,14 @@ class Census:
 
     @cached_property
     def outlier_filter(self) -> DataFrame:
-        return outliers.drop_outliers(self.outlier_flags)
+        return outliers.drop_outliers(self.outlier_flags, self._screen("outlier_filter"))
 
     # Screening listings and shops.
 
     @cached_property
     def item_seasonal_index(self) -> DataFrame:
-        return seasonality.item_seasonal_index(self.outlier_filter, self.settings)
+        screen = self._screen("item_seasonal_index")
+        return seasonality.item_seasonal_index(self.outlier_filter, self.settings, screen)
 
     @cached_property
     def item_seasonal_variance(self) -> DataFrame:
@@ -140,7 +156,8 @@ class Census:
 
     @cached_property
     def listing_variants(self) -> DataFrame:
-        return screening.listing_variants(self.inputs.catalog, self.outlier_filter, self.settings)
+        catalog, screen = self.inputs.catalog, self._screen("listing_variants")
+        return screening.listing_variants(catalog, self.outlier_filter, self.settings, screen)
 
     @cached_property
     def recycled_listing_flags(self) -> DataFrame:
@@ -169,8 +186,9 @@ class Census:
 
     @cached_property
     def active_item_months(self) -> DataFrame:
+        screen = self._screen("active_item_months")
         return screening.active_item_months(
-            self.outlier_filter, self.active_items, self.listings, self.settings
+            self.outlier_filter, self.active_items, self.listings, self.settings, screen
         )
 
     # Profiling revenue and prices.
@@ -190,11 +208,13 @@ class Census:
 
     @cached_property
     def item_price_range(self) -> DataFrame:
-        return prices.item_price_range(self.shop_revenue_variance, self.settings)
+        screen = self._screen("item_price_range")
+        return prices.item_price_range(self.shop_revenue_variance, self.settings, screen)
 
     @cached_property
     def price_anomaly_flags(self) -> DataFrame:
-        return prices.price_anomaly_flags(self.item_price_range, self.settings)
+        screen = self._screen("price_anomaly_flags")
+        return prices.price_anomaly_flags(self.item_price_range, self.settings, screen)
 
     @cached_property
     def shop_revenue_volatility(self) -> DataFrame:
@@ -202,7 +222,8 @@ class Census:
 
     @cached_property
     def clean_item_months(self) -> DataFrame:
-        return prices.clean_item_months(self.price_anomaly_flags, self.settings)
+        screen = self._screen("clean_item_months")
+        return prices.clean_item_months(self.price_anomaly_flags, self.settings, screen)
 
     # Publishing.
 
