@@ -15,10 +15,23 @@ from shopcensus.sources.scratch import short_lived
 from shopcensus.sources.tables import Table
 
 
-def _name(*parts: str) -> str:
+def qualified(*parts: str) -> str:
+    """A database's or table's name, quoted for SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
 
 
+def claim_tables(
+    spark: SparkSession, database: str, location: str, names: Sequence[str], replace: bool = False
+) -> list[str]:
+    """Make the database if need be, and list the names that are taken, which needs `replace`."""
+    statement = f"CREATE DATABASE IF NOT EXISTS {qualified(database)} LOCATION :path"
+    spark.sql(statement, {"path": location})
+    taken = [name for name in names if spark.catalog.tableExists(qualified(database, name))]
+    if taken and not replace:
+        raise FileExistsError(f"{database} already holds {', '.join(taken)}")
+    return taken
+
+
 def publish_stages(
     inputs: Inputs,
     database: str,
@@ -35,20 +48,17 @@ def publish_stages(
     """
     spark = inputs.spark
     inputs.check(*CENSUS_INPUTS)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_name(database)} LOCATION :path", {"path": output})
-    taken = [stage for stage in stages if spark.catalog.tableExists(_name(database, stage))]
-    if taken and not replace:
-        raise FileExistsError(f"{database} already holds {', '.join(taken)}")
+    taken = claim_tables(spark, database, output, stages, replace)
 
     edition = f"{output}/edition-{uuid4().hex[:12]}"
     with short_lived(spark):
         stored = store_stages(Census(inputs, settings), edition, stages, partitioned=False)
     for stage in stored:
-        name = _name(database, stage.name)
+        name = qualified(database, stage.name)
         if stage.name in taken and spark.table(name).dtypes != stage.rows.dtypes:
             raise FileExistsError(f"{database}.{stage.name} is a table with other columns")
     for stage in stored:
-        name = _name(database, stage.name)
+        name = qualified(database, stage.name)
         path = Table(spark, f"{edition}/{stage.name}").plain_folder()
         if stage.name in taken:
             spark.sql(f"ALTER TABLE {name} SET LOCATION :path", {"path": path})
@@ -59,7 +69,7 @@ def publish_stages(
 def published_sizes(spark: SparkSession, database: str) -> DataFrame:
     """The rows and shops of each published stage, as any reader finds them by name."""
     return union_all(
-        spark.table(_name(database, stage)).agg(
+        spark.table(qualified(database, stage)).agg(
             F.lit(number).alias("stage_no"),
             F.lit(stage).alias("stage"),
             F.count("*").alias("row_count"),

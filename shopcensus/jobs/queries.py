@@ -5,7 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopcensus.jobs import build, crawl_load, deliveries, export, profiles, publish
+from shopcensus.jobs import bucketed, build, crawl_load, deliveries, export, profiles, publish
 from shopcensus.jobs.store import update_store
 from shopcensus.plans.census import Census
 from shopcensus.settings import Settings
@@ -38,6 +38,19 @@ def directory_build_configured(spark: SparkSession, folder: str) -> DataFrame:
     return build.build_directory(Inputs(spark, folder), output, FINANCIAL_YEAR, keep_stages=False)
 
 
+def directory_build_bucketed(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all 23 stages as catalog tables, bucketed by listing, and return the directory."""
+    database, output = f"census_{uuid4().hex[:12]}", scratch_path(spark, "bucketed")
+    return bucketed.build_bucketed(Inputs(spark, folder), database, output)
+
+
+def stage_drop_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Store all 23 stages with their ledgers, and return what each rule of each stage dropped."""
+    output = scratch_path(spark, "build")
+    build.build_directory(Inputs(spark, folder), output, ledgers=True)
+    return build.drop_ledger(spark, output)
+
+
 def stored_monthly_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Store just the first stage as a new table and return it as read back."""
     output = scratch_path(spark, "build")

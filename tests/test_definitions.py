@@ -14,6 +14,7 @@ QUERIES = named_queries()
 DEFINITIONS = {name: (name, DEFAULTS) for name in QUERIES if name in sqlspec.names()} | {
     "directory_build": ("shop_directory", DEFAULTS),
     "directory_build_configured": ("shop_directory", FINANCIAL_YEAR),
+    "directory_build_bucketed": ("shop_directory", DEFAULTS),
     "stored_monthly_rollup": ("monthly_rollup", DEFAULTS),
     "stream_monthly_rollup": ("monthly_rollup", DEFAULTS),
 }
@@ -22,6 +23,7 @@ MAIN_QUERIES = [name for name in QUERIES if ".explore." not in QUERIES[name].__m
 ROWS_WITHOUT_INPUT = {
     "input_quality_report": 23,
     "stage_table_publish": 46,
+    "stage_drop_ledger": 16,
     "screening_funnel": 7,
     "threshold_sensitivity": 25,
     "shop_entry_exit": 12,
