@@ -8,14 +8,39 @@ from shopcensus.functions import dates
 from shopcensus.functions.counters import is_usable, lifetime_counter, not_negative
 from shopcensus.functions.logic import first_label, known
 from shopcensus.operators.groups import Groups
+from shopcensus.operators.isotonic import isotonic_fit
 
+_TIME = "scraper_timestamp"
 
-def counter_readings(snapshots: DataFrame) -> DataFrame:
-    """The highest `counter` per listing and instant, with the `previous` and `following` one."""
+
+def _readings(snapshots: DataFrame) -> tuple[DataFrame, Groups]:
     usable = snapshots.filter(is_usable()).select(*SCRAPE, lifetime_counter().alias("counter"))
     listings = Groups.measure(usable, LISTING)
     readings = listings.gather(usable).groupBy(*SCRAPE).agg(F.max("counter").alias("counter"))
-    return listings.neighbours(readings, ["scraper_timestamp"], of=["scraper_timestamp", "counter"])
+    return listings.neighbours(readings, [_TIME], of=[_TIME, "counter"]), listings
+
+
+def counter_readings(snapshots: DataFrame) -> DataFrame:
+    """The highest `counter` per listing and instant, with the `previous` and `following` one."""
+    return _readings(snapshots)[0]
+
+
+def repair_counters(snapshots: DataFrame) -> DataFrame:
+    """Each reading with a `repaired_counter` that never falls within its run, and its `units`.
+
+    Differencing raw counters takes the recovery from a dip for sales. Here a run is replaced by the
+    nearest non-decreasing sequence, which moves the few readings that are out of line. A true reset
+    starts a new run, numbered by `run_no`: that is a fall to half or less which the next reading
+    does not undo. A run's first reading has no units.
+    """
+    readings, listings = _readings(snapshots)
+    counter, before = F.col("counter"), F.col("previous.counter")
+    recovers = (F.col("following.counter") >= before).eqNullSafe(True)
+    opens_run = before.isNull() | ((counter <= before - counter) & ~recovers)
+    runs = listings.running_sum(readings, [_TIME], opens_run.cast("int"))
+    runs = runs.withColumnRenamed("running", "run_no")
+    fitted = isotonic_fit(runs, listings, _TIME, "counter", within=["run_no"])
+    return fitted.selectExpr(*SCRAPE, "counter", "run_no", "fitted repaired_counter", "rise units")
 
 
 def counter_falls(snapshots: DataFrame) -> DataFrame:

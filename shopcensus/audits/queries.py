@@ -45,6 +45,11 @@ def counter_reset_audit(spark: SparkSession, folder: str) -> DataFrame:
     return counters.counter_falls(Inputs(spark, folder).snapshots)
 
 
+def counter_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Each counter reading with its repaired value, and the units sold since the one before."""
+    return counters.repair_counters(Inputs(spark, folder).snapshots)
+
+
 def elapsed_time_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units from spreading counter increases over the real time between scrapes."""
     return counters.elapsed_time_sales(Inputs(spark, folder).snapshots)
