@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.columns import SCRAPE
 from shopcensus.linkage import history, products, shared_titles
+from shopcensus.linkage.price_levels import price_levels
 from shopcensus.sources.inputs import Inputs
 
 
@@ -19,6 +20,12 @@ def snapshot_title_asof(spark: SparkSession, folder: str) -> DataFrame:
     return history.with_title_as_of(snapshots, inputs.catalog)
 
 
+def listing_change_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's dated price levels, and which of them came with a new title."""
+    inputs = Inputs(spark, folder)
+    return price_levels(inputs.snapshots, inputs.catalog)
+
+
 def relisted_item_families(spark: SparkSession, folder: str) -> DataFrame:
     """The families of listings that a shop relisted under new item ids."""
     return shared_titles.relisted_families(Inputs(spark, folder).catalog)
