@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.linkage.shared_titles import linked_shop_groups, relisted_families
 from shopcensus.plans.census import Census
-from shopcensus.reports import market, price_index, regions, shops, sizes
+from shopcensus.reports import market, price_index, regions, seasons, shops, sizes
 
 
 def directory_region_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,3 +84,8 @@ def relisting_losses(spark: SparkSession, folder: str) -> DataFrame:
     """Per shop, the revenue left out only because its products moved to new item ids."""
     census = Census.of(spark, folder)
     return sizes.relisting_losses(census, relisted_families(census.inputs.catalog))
+
+
+def category_season_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Each listing's monthly units, split into its level, its category's season and its own."""
+    return seasons.season_effects(Census.of(spark, folder).outlier_filter)
