@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.plans.census import Census
-from shopcensus.sketches import counts, quantiles
+from shopcensus.sketches import counts, overlap, quantiles
 from shopcensus.sources.inputs import Inputs
 from shopcensus.sources.scratch import scratch_path
 from shopcensus.sources.tables import Table
@@ -25,6 +25,12 @@ def approx_listing_counts(spark: SparkSession, folder: str) -> DataFrame:
     return counts.listing_counts(Table(spark, scratch_path(spark, "summaries")).create(summaries))
 
 
+def approx_listing_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a sketch per month, and estimate the listings kept, lost and gained between any two."""
+    sketches = overlap.listing_sketches(Inputs(spark, folder).snapshots)
+    return overlap.month_overlaps(Table(spark, scratch_path(spark, "sketches")).create(sketches))
+
+
 def approx_heavy_shops(spark: SparkSession, folder: str) -> DataFrame:
     """The few shops that dominate the crawl, with their estimated scrapes."""
     return counts.heavy_shops(Inputs(spark, folder).snapshots)

@@ -1,13 +1,17 @@
 """The approximate summaries stay within their error bounds."""
 
 import math
+from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shopcensus import Inputs, sqlspec
 from shopcensus.columns import CATEGORY_MONTH
-from shopcensus.sketches import counts, queries
+from shopcensus.operators.joins import union_all
+from shopcensus.sketches import counts, overlap, queries
+from shopcensus.sources.scratch import materialize
 from tests.compare import defined, run_sql
 
 
@@ -91,3 +95,36 @@ def test_heavy_shops_survive_a_flood_of_more_shops_than_there_are_counters(spark
     shop = "CASE WHEN id < 1000 THEN -1 WHEN id >= 499501 THEN -2 ELSE id END AS shop_id"
     (found,) = counts.heavy_shops(spark.range(500_000).selectExpr(shop)).collect()
     assert found == (-1, pytest.approx(1000, abs=500), 500_000)
+
+
+def assert_overlaps_within_bounds(found, sets):
+    estimates = {(row.from_month, row.to_month): row[2:] for row in found.collect()}
+    assert sorted(estimates) == list(combinations(sorted(sets), 2))
+    for (earlier, later), estimated in estimates.items():
+        before, after = sets[earlier], sets[later]
+        for estimate, exact in zip(estimated, (before & after, before - after, after - before)):
+            assert abs(estimate - len(exact)) <= 0.05 * len(exact) + 0.005 * len(before | after)
+
+
+def test_the_overlaps_of_all_months_are_near_the_true_ones(spark, odd):
+    scrapes = defined("utc_scrapes", odd).select(["yearmonth", "shop_id", "item_id"]).drop_null()
+    months = scrapes.to_pandas().groupby("yearmonth")
+    sets = {month: set(zip(own.shop_id, own.item_id)) for month, own in months}
+    assert_overlaps_within_bounds(queries.approx_listing_overlap(spark, odd), sets)
+
+
+def test_full_sketches_stay_small_and_merge_across_deliveries(spark):
+    items = {"202001": range(600_000), "202002": range(500_000, 900_000), "202005": range(5, 9)}
+    halves = []
+    for month, own in items.items():
+        scrapes = spark.range(own.start, own.stop).select(
+            F.lit(1).alias("shop_id"),
+            F.col("id").alias("item_id"),
+            F.to_timestamp(F.lit(f"{month}15"), "yyyyMMdd").alias("scraper_timestamp"),
+        )
+        halves += [scrapes.filter("item_id % 3 > 0"), scrapes.filter("item_id % 3 < 2")]
+    delivered = union_all(map(overlap.listing_sketches, halves))
+    sketches = materialize(overlap.merge_sketches(delivered), "sketches")
+    assert max(len(row.listings) for row in sketches.collect()) < 8 * 2**overlap.LOG_HASHES + 100
+    sets = {month: set(own) for month, own in items.items()}
+    assert_overlaps_within_bounds(overlap.month_overlaps(sketches), sets)
