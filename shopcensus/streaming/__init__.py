@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep tables current while the crawl runs.
 
-Scrapes arrive up to months late and none may be lost, so there are no watermarks. What a job has
-to remember lives in Parquet tables, except where it is a fixed few values per listing.
+Scrapes arrive up to months late and none may be lost, so no job drops a row for being late. What
+a job has to remember lives in Parquet tables, except where it is a fixed few values per listing or
+a bounded span of time.
 """

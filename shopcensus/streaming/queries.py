@@ -7,6 +7,7 @@ from shopcensus.sources.scratch import scratch_path
 from shopcensus.streaming.alerts import PriceSwings, RecycledListings
 from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
 from shopcensus.streaming.landing import SnapshotLanding
+from shopcensus.streaming.pairing import CatalogPairing
 from shopcensus.streaming.sales import MonthlyRollup, MonthlySales
 
 
@@ -51,3 +52,9 @@ def stream_province_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     job = ProvinceCoverage(spark, scratch_path(spark, "coverage"), inputs.profiles)
     return job.replay(inputs.snapshots)
+
+
+def stream_catalog_pairing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each sales scrape beside its listing's catalog scrapes within a day, and those left over."""
+    inputs, job = Inputs(spark, folder), CatalogPairing(spark, scratch_path(spark, "pairing"))
+    return job.backfill(inputs.snapshots, inputs.catalog)
