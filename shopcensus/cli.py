@@ -8,7 +8,8 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopcensus.jobs.build import StaleTableError, build_directory, estimate_sales
+from shopcensus.jobs.bucketed import build_bucketed
+from shopcensus.jobs.build import StaleTableError, build_directory, drop_ledger, estimate_sales
 from shopcensus.jobs.crawl_load import load_crawl_lines
 from shopcensus.jobs.export import export_directory
 from shopcensus.jobs.publish import publish_stages
@@ -20,6 +21,7 @@ from shopcensus.sources.tables import Table
 from shopcensus.streaming.alerts import PriceSwings, RecycledListings
 from shopcensus.streaming.crawl import CrawlVisits, ProvinceCoverage
 from shopcensus.streaming.landing import SnapshotLanding
+from shopcensus.streaming.pairing import CatalogPairing
 from shopcensus.streaming.sales import MonthlyRollup, MonthlySales
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -46,6 +48,7 @@ _STREAMS = {
     "price-swings": lambda spark, args: PriceSwings(spark, args.output, args.settings),
     "recycled": lambda spark, args: RecycledListings(spark, args.output, args.settings),
     "visits": lambda spark, args: CrawlVisits(spark, args.output),
+    "pairing": lambda spark, args: CatalogPairing(spark, args.output),
     "coverage": lambda spark, args: ProvinceCoverage(
         spark, args.output, Inputs(spark, args.inputs).profiles
     ),
@@ -66,7 +69,18 @@ def named_queries() -> dict[str, Query]:
 def _build(spark: SparkSession, args: argparse.Namespace) -> None:
     """Build the directory, storing every stage as a table."""
     inputs, keep_stages = Inputs(spark, args.inputs), not args.directory_only
-    directory = build_directory(inputs, args.output, args.settings, args.resume, keep_stages)
+    directory = build_directory(
+        inputs, args.output, args.settings, args.resume, keep_stages, args.ledger
+    )
+    directory.groupBy("umkm").count().show()
+    if args.ledger:
+        drop_ledger(spark, args.output).show(100, truncate=False)
+
+
+def _bucket(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Build all stages as tables of a database, bucketed for joins by listing."""
+    inputs = Inputs(spark, args.inputs)
+    directory = build_bucketed(inputs, args.database, args.output, args.settings)
     directory.groupBy("umkm").count().show()
 
 
@@ -130,10 +144,12 @@ _ARGUMENTS = {
     "--replace": {"action": "store_true", "help": "move existing tables to the new edition"},
     "--settings": {"type": _settings_file, "default": DEFAULTS, "help": "JSON file of settings"},
     "--resume": {"action": "store_true", "help": "reuse the stages that a stopped run finished"},
+    "--ledger": {"action": "store_true", "help": "keep count of the rows that each stage drops"},
     "--directory-only": {"action": "store_true", "help": "store only the last stage"},
 }
 _COMMANDS = {
-    _build: ["inputs", "output", "--settings", "--resume", "--directory-only"],
+    _build: ["inputs", "output", "--settings", "--resume", "--directory-only", "--ledger"],
+    _bucket: ["inputs", "database", "output", "--settings"],
     _estimate: ["inputs", "output", "--settings", "--resume"],
     _update: ["inputs", "output", "--settings"],
     _publish: ["inputs", "database", "output", "--settings", "--replace"],
