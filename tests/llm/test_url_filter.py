@@ -97,7 +97,10 @@ def test_verdicts_are_those_of_trying_every_rule(spark, cascade_entries):
     ).collect()
     assert Counter(found) == Counter((url, "own", *plain_verdict(url)) for url in urls)
     assert len({row.rule for row in found}) == 7
-    assert not re.search("Join|Exchange", physical_plan(judged))
+    # Only the hits of further cascades are joined, and the pages themselves are never stored.
+    plan, is_one_cascade = physical_plan(judged), cascade_entries > len(RULES) + len(BLOCKED)
+    assert not re.search("Join|Exchange", plan) if is_one_cascade else plan.count("Join") == 1
+    assert not re.search(r"FileScan parquet \[url", plan)
     assert_no_python(judged)
 
 
