@@ -9,6 +9,8 @@ from shopcensus.functions.counters import is_usable, lifetime_counter, not_negat
 from shopcensus.functions.logic import first_label, known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.isotonic import isotonic_fit
+from shopcensus.operators.joins import lookup
+from shopcensus.sources.scratch import materialize
 
 _TIME = "scraper_timestamp"
 
@@ -43,6 +45,21 @@ def repair_counters(snapshots: DataFrame) -> DataFrame:
     return fitted.selectExpr(*SCRAPE, "counter", "run_no", "fitted repaired_counter", "rise units")
 
 
+def with_repaired_counters(snapshots: DataFrame) -> DataFrame:
+    """The snapshots with the lifetime counters of `repair_counters`, as an input for the census.
+
+    A 30-day counter is lowered where it would exceed a repaired one. Other scrapes are unchanged.
+    """
+    changed = repair_counters(snapshots).filter("repaired_counter != counter")
+    repairs = materialize(changed.select(*SCRAPE, "repaired_counter"), "repairs")
+    repaired = F.when(is_usable(), F.col("repaired_counter"))
+    counters = {
+        "sold": F.when(F.col("sold") > repaired, repaired).otherwise(F.col("sold")),
+        "sold_historical": F.coalesce(repaired, "sold_historical"),
+    }
+    return lookup(snapshots, repairs, SCRAPE).withColumns(counters).drop("repaired_counter")
+
+
 def counter_falls(snapshots: DataFrame) -> DataFrame:
     """Every reading below the one before it.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shopcensus.audits import backtest, counters, masking, screens
 from shopcensus.audits.inputs import key_coverage, month_coverage, quality_report
+from shopcensus.audits.phantom_sales import phantom_sales
 from shopcensus.audits.spellings import standard_spellings
 from shopcensus.columns import CATEGORY, PLACE
 from shopcensus.operators.joins import union_all
@@ -50,6 +51,11 @@ def counter_repair(spark: SparkSession, folder: str) -> DataFrame:
     return counters.repair_counters(Inputs(spark, folder).snapshots)
 
 
+def shop_phantom_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each shop's units and revenue from raw and from repaired counters."""
+    return phantom_sales(Census.of(spark, folder))
+
+
 def elapsed_time_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly units from spreading counter increases over the real time between scrapes."""
     return counters.elapsed_time_sales(Inputs(spark, folder).snapshots)

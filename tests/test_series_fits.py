@@ -8,19 +8,19 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shopcensus import Inputs
-from shopcensus.audits.counters import repair_counters
+from shopcensus import Census, Inputs
+from shopcensus.audits.counters import repair_counters, with_repaired_counters
 from shopcensus.columns import LISTING, SCRAPE
 from shopcensus.linkage.price_levels import price_levels
 from shopcensus.operators import segmentation
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.isotonic import isotonic_fit
-from shopcensus.operators.segmentation import segment_starts
+from shopcensus.operators.segmentation import Span, best_segments
 from shopcensus.reports.seasons import season_effects
 from shopcensus.sources import schemas
 from tests.compare import assert_same_rows, defined
 from tests.plans import physical_plan
-from tests.rows import FACTS, at, entry, scrape, table, values
+from tests.rows import FACTS, at, census_of, entry, scrape, table, values
 
 
 def nearest_rising_sequence(series):
@@ -64,6 +64,17 @@ def test_a_dip_is_repaired_and_a_true_reset_stays(spark):
     ]
 
 
+def test_the_recovery_from_a_repaired_dip_is_no_longer_counted_as_sales(spark):
+    counters = {1: 1000, 2: 1010, 3: 5, 4: 1020}
+    scrapes = [scrape(f"2020-0{month}-15", 5, counter) for month, counter in counters.items()]
+    raw = census_of(spark, *scrapes, scrape("2020-04-15", 5, None))
+    repaired = with_repaired_counters(raw.inputs.snapshots)
+    assert values(repaired, "sold_historical") == [None, 1000, 1010, 1010, 1020]
+    assert values(raw.monthly_sales, "m_sold") == [0, 5, 10, 1015]
+    census = Census(Inputs(spark, listing_snapshots=repaired))
+    assert values(census.monthly_sales, "m_sold") == [0, 5, 10, 10]
+
+
 def test_crowded_listings_are_repaired_alike(spark, odd, half_crowded):
     assert_same_rows(repair_counters(Inputs(spark, odd).snapshots), defined("counter_repair", odd))
 
@@ -96,7 +107,8 @@ def cuts_without_pruning(series):
 
 
 def cuts_found(series):
-    return tuple(np.flatnonzero(segment_starts(series, [1] * len(series), 1.0)))
+    points = [Span(place, place, value, 1) for place, value in enumerate(series)]
+    return tuple(segment.first for segment in best_segments(reversed(points), 1.0))
 
 
 def test_short_series_are_cut_as_by_trying_all_cuttings_with_their_ties():
