@@ -5,7 +5,7 @@ WITH repaired_scrapes AS (
             coalesce(repaired_counter, sold_historical) AS sold_historical
         )
     FROM utc_scrapes AS s
-    LEFT JOIN (SELECT *, true AS usable FROM counter_repair) AS r
+    LEFT JOIN (SELECT *, true AS usable FROM counter_repair WHERE repaired_counter != counter) AS r
         ON r.shop_id = s.shop_id
         AND r.item_id = s.item_id
         AND r.scraper_timestamp = s.scraper_timestamp
