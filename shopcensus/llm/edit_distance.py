@@ -1,9 +1,12 @@
-"""Banded bit-parallel edit distance (Myers, 1999; Hyyrö, 2003) as a column expression.
+"""Banded bit-parallel edit distance (Myers, 1999) of any width, as a column expression.
 
-Only cells within `limit` of the main diagonal can matter. One integer holds a whole column of that
-band as the differences between neighbouring cells, and slides down a row with every character.
+Neighbouring cells of the distance matrix differ by at most one, so two integers hold a word's worth
+of them: a bit per cell that `rises` and per cell that `falls`. The matrix is cut into strips of a
+word of rows, and a strip is computed only in the square tiles that the band passes through, a whole
+column of a tile at a time. The band starts narrow and doubles until it holds the distance.
 """
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column
@@ -12,96 +15,251 @@ from pyspark.sql import functions as F
 from shopcensus.functions.logic import let
 from shopcensus.llm.frames import record
 
-# The band and the carry out of it must fit a signed 64-bit integer.
-MAX_LIMIT = 30
+# A word and the carry out of it must fit a signed 64-bit integer.
+_WORD = 62
+_ALL, _LAST = 2**_WORD - 1, 2 ** (_WORD - 1)
+_OPENING_CHARS = 512
+# Each binary digit of the numbers below `_WORD`, as a string.
+_DIGITS = ["".join(str(number >> place & 1) for number in range(_WORD)) for place in range(6)]
+
+
+def low_bits(count: Column) -> Column:
+    """An integer whose lowest bits are set: so many, but at most 62."""
+    places = F.greatest(F.lit(0), F.least(count, F.lit(_WORD))).cast("int")
+    return F.call_function("shiftleft", F.lit(1).cast("long"), places) - 1
+
+
+def _any_of(*bits: Column) -> Column:
+    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+
+
+def _none_of(*bits: Column) -> Column:
+    return F.bitwise_not(_any_of(*bits))
 
 
 def _pair(longer: Column, shorter: Column) -> Column:
     return record(longer=longer, shorter=shorter)
 
 
-def _trim_and_turn(pair: Column) -> Column:
-    """Both strings without their common prefix, found by bisection, and then reversed."""
-    longer, shorter = pair["longer"], pair["shorter"]
+def common_prefix(left: Column, right: Column) -> Column:
+    """In how many characters two strings open alike, found by bisection."""
+    most = F.least(F.length(left), F.length(right))
 
     def extend(shared: Column, exponent: Column) -> Column:
         step = F.pow(F.lit(2), exponent).cast("int")
-        same = longer.substr(shared + 1, step) == shorter.substr(shared + 1, step)
+        same = left.substr(shared + 1, step) == right.substr(shared + 1, step)
         return F.when(same, shared + step).otherwise(shared)
 
+    exponents = F.sequence(F.floor(F.log2(most + 1)), F.lit(0).cast("long"))
+    return F.least(F.aggregate(exponents, F.lit(0), extend), most)
+
+
+def _trim_and_turn(pair: Column) -> Column:
+    """Both strings without their common prefix, and then reversed."""
+    texts = pair["longer"], pair["shorter"]
+
     def rest(shared: Column) -> Column:
-        return _pair(*(F.reverse(F.substr(text, shared + 1)) for text in (longer, shorter)))
+        return _pair(*(F.reverse(F.substr(text, shared + 1)) for text in texts))
 
-    exponents = F.sequence(F.floor(F.log2(F.length(shorter) + 1)), F.lit(0).cast("long"))
-    return let(F.aggregate(exponents, F.lit(0), extend), rest)
+    return let(common_prefix(*texts), rest)
 
 
-def _any_of(*bits: Column) -> Column:
-    return reduce(lambda left, right: left.bitwiseOR(right), bits)
+def _edge(falling_cells: Column) -> Column:
+    """A tile's edge whose first cells fall and whose others rise."""
+    falls = low_bits(falling_cells)
+    return record(rises=_ALL - falls, falls=falls)
+
+
+def _next_column(state: Column, equal: Column) -> Column:
+    """Advance a tile by a column whose character is `equal` to those of some rows.
+
+    `gains` and `losses` start as the tile's upper edge. Each column takes its bit from their low
+    end and puts one in at the other, so they end up as the lower edge.
+    """
+    rises, falls = state["rises"], state["falls"]
+    gain_above, loss_above = state["gains"].bitwiseAND(1), state["losses"].bitwiseAND(1)
+    free = equal.bitwiseOR(loss_above)
+
+    def advance(level: Column) -> Column:
+        gains, losses = falls.bitwiseOR(_none_of(level, rises)), rises.bitwiseAND(level)
+        gains_above = F.shiftleft(gains, 1).bitwiseOR(gain_above)
+        rising = _any_of(F.shiftleft(losses, 1), loss_above, _none_of(equal, falls, gains_above))
+        return record(
+            rises=rising.bitwiseAND(_ALL),
+            falls=gains_above.bitwiseAND(equal.bitwiseOR(falls)),
+            gains=F.shiftright(state["gains"], 1).bitwiseOR(gains.bitwiseAND(_LAST)),
+            losses=F.shiftright(state["losses"], 1).bitwiseOR(losses.bitwiseAND(_LAST)),
+        )
+
+    return let((free.bitwiseAND(rises) + rises).bitwiseXOR(rises).bitwiseOR(free), advance)
+
+
+def _equalities(rows: Column, columns: Column) -> Column:
+    """For each column, the bits of the rows with the same character.
+
+    The rows' characters are numbered, and a plane holds one binary digit of every row's number.
+    """
+
+    def bits_by_character(alphabet: Column) -> Column:
+        def agreeing(planes: Column, number: Column) -> Column:
+            flips = (F.getbit(number, F.lit(place)) - 1 for place in range(len(_DIGITS)))
+            same = (planes[place].bitwiseXOR(flip) for place, flip in enumerate(flips))
+            return reduce(lambda left, right: left.bitwiseAND(right), same, F.lit(_ALL))
+
+        def planes_of(texts: Column) -> Column:
+            written = (F.call_function("translate", texts[0], texts[1], F.lit(d)) for d in _DIGITS)
+            return F.array(*(F.conv(digits, 2, 10).cast("long") for digits in written))
+
+        texts = F.array(F.array_join(F.reverse(rows), ""), F.array_join(alphabet, ""))
+        planes = let(texts, planes_of)
+        bits = let(planes, lambda own: F.transform(alphabet, lambda _, at: agreeing(own, at)))
+        return F.map_from_arrays(alphabet, bits)
 
+    def look_up(table: Column) -> Column:
+        return F.transform(columns, lambda own: F.coalesce(F.try_element_at(table, own), F.lit(0)))
 
-def _column(rises: Column, falls: Column, distance: Column) -> Column:
-    """The band's cells that are one more, and one less, than the cell above."""
-    return record(rises=rises.cast("long"), falls=falls.cast("long"), distance=distance)
+    return let(let(F.array_distinct(rows), bits_by_character), look_up)
 
 
-def _scan(characters: Column, limit: int) -> Column:
-    rows, columns = characters["longer"], characters["shorter"]
-    band, above_first_row = 2 ** (2 * limit + 1) - 1, 2**limit - 1
-    surplus = F.size(rows) - F.size(columns)
+def _lower_edges(upper_edges: Column, equalities: Column) -> Column:
+    """Compute a strip's tiles from left to right. Cells beside the band count as rising."""
 
-    def matches(character: Column, at: Column) -> Column:
-        equal = [F.get(rows, at + (bit - limit)) == character for bit in range(2 * limit + 1)]
-        return sum(F.when(same, 2**bit).otherwise(0).cast("long") for bit, same in enumerate(equal))
+    def next_tile(done: Column, upper: Column) -> Column:
+        left = done["left"]
+        start = record(
+            rises=left["rises"], falls=left["falls"], gains=upper["rises"], losses=upper["falls"]
+        )
 
-    def advance(column: Column, equal: Column) -> Column:
-        rises, falls = column["rises"], column["falls"]
-        carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
+        def note(end: Column) -> Column:
+            lacking = F.greatest(before + _WORD - F.size(equalities), F.lit(0))
+            gains, losses = (
+                F.call_function("shiftright", end[name], lacking) for name in ("gains", "losses")
+            )
+            lower = record(rises=gains + (_ALL - low_bits(_WORD - lacking)), falls=losses)
+            right = record(rises=end["rises"], falls=end["falls"])
+            return record(left=right, edges=F.array_append(done["edges"], lower))
 
-        def following(level: Column) -> Column:
-            """`level` marks the cells that equal their diagonal predecessor."""
-            gains = falls.bitwiseOR(F.bitwise_not(level.bitwiseOR(rises)))
-            below = F.shiftright(level, 1)
-            next_rises = level.bitwiseAND(rises).bitwiseOR(F.bitwise_not(below.bitwiseOR(gains)))
-            distance = column["distance"] + 1 - F.getbit(level, limit + surplus)
-            return _column(next_rises.bitwiseAND(band), below.bitwiseAND(gains), distance)
+        before = F.size(done["edges"]) * _WORD
+        columns = F.slice(equalities, before + 1, _WORD)
+        return let(F.aggregate(columns, start, _next_column), note)
 
+    nothing = record(left=_edge(F.lit(0)), edges=F.slice(upper_edges, 1, 0))
+    return F.aggregate(upper_edges, nothing, next_tile, lambda done: done["edges"])
+
+
+def _change(edges: Column, cells: Column) -> Column:
+    """By how much the distance grows over the first cells of consecutive edges."""
+
+    def within(edge: Column, number: Column) -> Column:
+        mask = low_bits(cells - number * _WORD)
+        rises, falls = (F.bit_count(edge[name].bitwiseAND(mask)) for name in ("rises", "falls"))
+        return rises - falls
+
+    return F.aggregate(F.transform(edges, within), F.lit(0), lambda total, one: total + one)
+
+
+def _part(characters: Column, start: Column, size: Column) -> Column:
+    """Some characters from a position, null beyond the ends. `slice` would copy them all first."""
+    return F.transform(F.sequence(start, start + size - 1), lambda at: F.get(characters, at))
+
+
+def _in_band(characters: Column, limit: Column) -> Column:
+    """The distance, or null if it exceeds a limit that is at least the difference in length."""
+    rows, columns = characters["shorter"], characters["longer"]
+    surplus = F.size(columns) - F.size(rows)
+    # So many diagonals lie in the band on each side of those that join the two corners.
+    margin = F.shiftright(limit - surplus, 1)
+    tiles = 1 + F.ceil(limit / _WORD).cast("int")
+
+    def next_strip(above: Column, top: Column) -> Column:
+        def shifted(edges: Column) -> Column:
+            corner = above["corner"] + _WORD
+            return record(
+                edges=F.array_append(F.slice(edges, 2, tiles), _edge(F.lit(0))),
+                corner=corner + _change(edges, F.lit(_WORD)),
+                distance=corner + _change(edges, _WORD + margin + surplus),
+            )
+
+        reached = _part(columns, top - margin, limit + _WORD)
+        equalities = let(_part(rows, top, F.lit(_WORD)), lambda own: _equalities(own, reached))
+        edges = let(equalities, lambda bits: _lower_edges(above["edges"], bits))
         # The distance along the diagonal of the last cell never falls again.
-        advanced = let(_any_of(carried, equal, falls).bitwiseAND(band), following)
-        return F.when(column["distance"] > limit, column).otherwise(advanced)
+        return F.when(above["distance"] > limit, above).otherwise(let(edges, shifted))
 
-    first = _column(F.lit(band - above_first_row), F.lit(above_first_row), surplus)
+    edges = F.transform(F.sequence(F.lit(0), tiles - 1), lambda tile: _edge(margin - tile * _WORD))
     return F.aggregate(
-        F.transform(columns, matches),
-        first,
-        advance,
+        F.sequence(F.lit(0), F.size(rows) - 1, F.lit(_WORD)),
+        record(edges=edges, corner=margin, distance=surplus),
+        next_strip,
         lambda last: F.when(last["distance"] <= limit, last["distance"]),
     )
 
 
-def banded_distance(left: Column, right: Column, limit: int) -> Column:
-    """The Levenshtein distance in code points; null if it exceeds `limit` or a string is null."""
-    if not 0 <= limit <= MAX_LIMIT:
-        raise ValueError(f"limit must lie between 0 and {MAX_LIMIT}")
-    in_order = F.length(left) >= F.length(right)
-    pair = F.when(in_order, _pair(left, right)).otherwise(_pair(right, left))
+def _characters(core: Column) -> Column:
+    """Both strings as arrays, with one ending that fills the last strip and costs no edit."""
+    ending = F.repeat(F.lit(" "), _WORD - F.length(core["shorter"]) % _WORD)
+    texts = (F.concat(core[name], ending) for name in ("longer", "shorter"))
+    return _pair(*(F.slice(F.split(text, ""), 1, F.length(text)) for text in texts))
 
-    def characters(core: Column) -> Column:
-        texts = core["longer"], core["shorter"]
-        return _pair(*(F.slice(F.split(text, ""), 1, F.length(text)) for text in texts))
 
+def _opening_distance(core: Column, limit: Column) -> Column:
+    """The distance of the openings on the last cell's diagonal, or null if that exceeds the limit.
+
+    Spark's cell-by-cell distance is compiled, so on a short stretch it rejects a pair sooner.
+    """
+    longer, shorter = core["longer"], core["shorter"]
+    surplus = F.length(longer) - F.length(shorter)
+
+    def of_first(chars: Column) -> Column:
+        openings = F.left(longer, surplus + chars), F.left(shorter, chars)
+        distance = F.call_function("levenshtein", *openings, limit)
+        return let(distance, lambda edits: F.when(edits >= 0, edits))
+
+    # Unrelated texts use up the limit within a few times as many characters.
+    at_a_glance = of_first(F.least(3 * limit, F.lit(_OPENING_CHARS // 3)))
+    of_openings = F.when(at_a_glance.isNotNull(), of_first(F.lit(_OPENING_CHARS)))
+    return F.when(limit < _OPENING_CHARS, of_openings).otherwise(surplus)
+
+
+def _widening(characters: Column, least: Column, limit: Column) -> Column:
+    """The distance, from bands that start at its lower bound and double up to the limit."""
+    is_long = F.size(characters["shorter"]) > _OPENING_CHARS
+    first = F.greatest(least, F.when(is_long, _WORD).otherwise(1))
+
+    def attempt(found: Column, doublings: Column) -> Column:
+        width = F.least(limit, F.pow(F.lit(2), doublings) * first).cast("int")
+        return F.coalesce(found, let(width, lambda own: _in_band(characters, own)))
+
+    most = F.ceil(F.log2(F.greatest(limit + 1, first) / first)).cast("int")
+    return F.aggregate(F.sequence(F.lit(0), most), F.lit(None).cast("int"), attempt)
+
+
+def _of_cores(left: Column, right: Column, limit: Column, measure: Callable) -> Column:
+    """Measure two strings without their common ends, unless their lengths alone break the limit."""
+    surplus = F.length(left) - F.length(right)
+    pair = F.when(surplus >= 0, _pair(left, right)).otherwise(_pair(right, left))
     core = let(let(pair, _trim_and_turn), _trim_and_turn)
-    distance = let(let(core, characters), lambda split: _scan(split, limit))
-    return F.when(left.isNotNull() & right.isNotNull(), distance)
+    return F.when(F.abs(surplus) <= limit, let(core, measure))
+
+
+def lower_bound(left: Column, right: Column, limit: Column) -> Column:
+    """A cheap lower bound of `banded_distance`; null if even that exceeds `limit`."""
+    limit = limit.cast("int")
+    return _of_cores(left, right, limit, lambda core: _opening_distance(core, limit))
 
 
-def distance_within(left: Column, right: Column, limit: Column) -> Column:
-    """Like `banded_distance` for a limit of any size per row, by Spark's cell-by-cell band."""
+def banded_distance(left: Column, right: Column, limit: Column | int) -> Column:
+    """The Levenshtein distance in code points; null if it exceeds `limit` or a string is null.
+
+    It takes time in proportion to the length times the words that the distance itself needs.
+    """
+    limit = F.lit(limit).cast("int")
 
     def measure(core: Column) -> Column:
-        distance = F.call_function("levenshtein", core["longer"], core["shorter"], limit)
-        return let(distance, lambda edits: F.when(edits >= 0, edits))
+        def starting_at(least: Column) -> Column:
+            distance = let(_characters(core), lambda both: _widening(both, least, limit))
+            return F.when(least.isNotNull(), distance)
+
+        return let(_opening_distance(core, limit), starting_at)
 
-    in_order = F.length(left) >= F.length(right)
-    pair = F.when(in_order, _pair(left, right)).otherwise(_pair(right, left))
-    return let(let(let(pair, _trim_and_turn), _trim_and_turn), measure)
+    return _of_cores(left, right, limit, measure)

@@ -8,9 +8,6 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# HotSpot never compiles a method with more bytes of code than this.
-_LARGEST_COMPILED_METHOD = 8000
-
 
 def document_key() -> Column:
     """What tells documents apart even if ids are null or repeat. Unlike an id, it is never null."""
@@ -47,9 +44,9 @@ def shuffles_freed(spark: SparkSession) -> AbstractContextManager[None]:
     return _with_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", True)
 
 
-def methods_compiled(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark split a stage's code where one method for all of it would run interpreted."""
-    return _with_setting(spark, "spark.sql.codegen.hugeMethodLimit", _LARGEST_COMPILED_METHOD)
+def overflow_unchecked(spark: SparkSession) -> AbstractContextManager[None]:
+    """Leave the overflow checks out of new expressions, for arithmetic that cannot overflow."""
+    return _with_setting(spark, "spark.sql.ansi.enabled", False)
 
 
 def joins_in_place(spark: SparkSession) -> AbstractContextManager[None]:

@@ -1,89 +1,37 @@
 """Removing lines that repeat an earlier line within a few edits, in DataFrame operations only.
 
-The join is Pass-Join (Li and others, 2011). A line that may differ by t edits is split into t + 1
-segments, of which one must survive unchanged. Segments are indexed by the line's length and their
-number, and each line probes the indexes of the lengths it can reach with the few substrings that
-could be such a survivor.
-
-Only hashes take part in that join, and the index has one row per key, so it makes no pairs yet: it
-finds the few lines that share a segment with another. Their texts are fetched, their buckets are
-divided further, and the pairs that remain are verified by a banded edit distance.
-
-That takes a fixed number of keys per line, and so a fixed `max_edits`. Without one, every distinct
-line goes through the join of `segment_join`, whose segments grow in number with the line.
+Exact repeats are found by their hashes. Each distinct line is then tried against the leaders of the
+lines that open or end like it, which settles large groups of near copies without pairing them. The
+others search all lines through `segment_join`, but for those that `common_passages` groups them
+with. Every pair is verified by the banded bit-parallel distance of `edit_distance`.
 """
 
-from dataclasses import dataclass
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopcensus.functions.logic import let
-from shopcensus.llm.edit_distance import banded_distance, distance_within
+from shopcensus.llm.common_passages import passage_holders, possible_matches_in_groups
+from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.frames import (
     document_key,
-    joins_in_place,
-    methods_compiled,
+    overflow_unchecked,
     record,
     shuffles_freed,
     unused_name,
     with_fields,
 )
-from shopcensus.llm.segment_join import plan_passes, possible_matches
-from shopcensus.operators.joins import lookup, spread, union_all, with_keys_of, without_keys_of
+from shopcensus.llm.packed_text import pack
+from shopcensus.llm.segment_join import possible_matches
+from shopcensus.operators.joins import lookup, spread, union_all
 from shopcensus.sources.scratch import materialize, materialize_result
 
 _NOT_BLANK = r"\S"
 # Two 64-bit hashes stand for a line's text. The first alone is its handle in the segment join.
 _LINE = ("line", "line_check")
-_PARTNERS_PER_TASK = 1024
-_END_CHARS = 16
-
-
-@dataclass(frozen=True)
-class Closeness:
-    """Two lines match within `max_edits` edits, and one edit per `chars_per_edit` of the shorter.
-
-    The second limit keeps short lines such as "Yes." and "Yet." apart. It is the only one if
-    `max_edits` is None.
-    """
-
-    max_edits: int | None = 2
-    chars_per_edit: int = 10
-
-    def __post_init__(self) -> None:
-        if (self.max_edits or 0) < 0 or self.chars_per_edit < 2:
-            raise ValueError("max_edits must be at least 0 and chars_per_edit at least 2")
-
-    def edits(self, shorter_length: Column) -> Column:
-        by_length = (shorter_length / self.chars_per_edit).cast("int")
-        return by_length if self.max_edits is None else F.least(F.lit(self.max_edits), by_length)
-
-
-# One edit per ten characters, however long the line.
-PROPORTIONAL = Closeness(max_edits=None)
-
-
-def _probe_keys(text: Column, length: Column, closeness: Closeness) -> Column:
-    """The index keys under which a matching line that is no longer than this one must stand.
-
-    The first `max_edits + 1` are the line's own segments; a key is null where its threshold rules
-    it out. If segment i is the survivor to look for, at most i edits lie before it and t - i after.
-    """
-    keys = []
-    for shorter_by in range(closeness.max_edits + 1):
-        other = length - shorter_by
-        edits = closeness.edits(F.greatest(other, F.lit(0)))
-        for segment in range(closeness.max_edits + 1):
-            width = other / (edits + 1)
-            start, stop = ((width * border + 0.5).cast("int") for border in (segment, segment + 1))
-            for shift in range(-segment, segment + 1):
-                needed = max(shorter_by, segment + abs(shorter_by - shift))
-                if needed <= closeness.max_edits:
-                    piece = text.substr(start + (shift + 1), stop - start)
-                    key = F.when(edits >= needed, F.xxhash64(other, F.lit(segment), piece))
-                    keys.append((bool(shorter_by or shift), key))
-    return F.array(*(key for _, key in sorted(keys, key=lambda entry: entry[0])))
+# Lines share their leaders if they lie within one such step of length and agree in so long an end.
+_LENGTH_STEP, _END_CHARS = 1.07, 16
+# Packing shuffles, so it takes one part of the lines at a time to bound the disk in use.
+_PACKED_PARTS = 3
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -95,198 +43,110 @@ def _lines(docs: DataFrame) -> DataFrame:
     )
 
 
-def _occurrences(docs: DataFrame, closeness: Closeness) -> DataFrame:
-    """Every line that is not blank, as its `place`, its hashes and any fixed probe `keys`."""
-    text, keys = F.col("text"), []
-    if closeness.max_edits is not None:
-        keys = [_probe_keys(text, F.col("length"), closeness).alias("keys")]
-    hashes = F.xxhash64(text).alias("line"), F.xxhash64("length", text).alias("line_check")
-    return _lines(docs).select("place", *hashes, *keys)
-
-
-def _segment_hits(occurrences: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each `line` and `key` by which it meets another line, and whether it is `indexed` there."""
-    probes = (
-        occurrences.select("line", F.posexplode("keys").alias("number", "key"))
-        .filter(F.col("key").isNotNull())
-        .select("key", "line", (F.col("number") <= closeness.max_edits).alias("indexed"))
-    )
-    sole_line = F.when(F.min("line") == F.max("line"), F.min("line"))
-    index = probes.filter("indexed").groupBy("key").agg(sole_line.alias("sole_line"))
-    met = lookup(probes, index, ["key"], "inner").filter("NOT sole_line <=> line")
-    both = F.stack(F.lit(2), "line", "indexed", "sole_line", F.lit(True)).alias("line", "indexed")
-    hits = met.select("key", both).filter(F.col("line").isNotNull())
-    return hits.groupBy("key", "line").agg(F.bool_or("indexed").alias("indexed"))
-
-
-def _fetch_texts(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """The `line`, `place` and `text` of the given lines."""
-    listed = F.collect_list(F.struct("line", "place")).alias("wanted")
-    wanted = lines.groupBy("place.doc").agg(listed)
-
-    def pick(texts: Column) -> Column:
-        return F.transform("wanted", lambda one: one.withField("text", texts[one.place.line_no]))
-
-    joined = docs.select(document_key().alias("doc"), "text").join(wanted, "doc")
-    return joined.select(F.inline(let(F.split("text", "\n"), pick))).dropDuplicates(["place"])
+def _exact_repeats(docs: DataFrame) -> DataFrame:
+    """Each `place` whose line stands at an earlier one, with the first of those as `original`."""
+    hashes = F.xxhash64("text").alias("line"), F.xxhash64("length", "text").alias("line_check")
+    occurrences = materialize(_lines(docs).select("place", *hashes), "lines")
+    summary = F.min("place").alias("original"), F.count("*").alias("copies")
+    originals = occurrences.groupBy(*_LINE).agg(*summary).filter("copies > 1")
+    copies = lookup(occurrences, originals, _LINE).filter("place != original")
+    return copies.select("place", "original", F.lit(0).alias("edits"))
 
 
-def _with_signatures(lines: DataFrame, closeness: Closeness) -> DataFrame:
-    """Add two summaries of each text that edits can change only so much.
+def _leaders(lines: DataFrame) -> DataFrame:
+    """Each `line` with, as `other_line`, the leaders of the lines that open or end like it.
 
-    `projections` divides the alphabet into 2t + 1 classes and hashes the text's characters of each.
-    An edit touches two classes at most, so matching lines agree on one hash. `parities` has a bit
-    per class of character pairs, of which an edit flips four at most.
+    Lines of about one length are led by their first, and by that with the most copies: the others
+    are likely to be its variants. A leader's `evidence` is its number of copies.
     """
-    classes = 2 * closeness.max_edits + 1
-
-    def signatures(codes: Column) -> Column:
-        def projection(number: int) -> Column:
-            return F.xxhash64(F.lit(number), F.filter(codes, lambda code: code % classes == number))
-
-        def bit(first: Column, second: Column) -> Column:
-            return F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(first, second))
-
-        bits = F.zip_with(codes, F.slice(codes, 2, F.size(codes)), bit)
-        parities = F.aggregate(bits, F.lit(0).cast("long"), lambda seen, one: seen.bitwiseXOR(one))
-        projections = F.array(*map(projection, range(classes)))
-        return record(projections=projections, parities=parities)
-
-    codes = F.transform(F.split("text", ""), lambda character: F.ascii(character))
-    return with_fields(lines, let(codes, signatures))
+    # The endings' steps of length lie between the openings', so no border parts two lines twice.
+    steps = F.log(_LENGTH_STEP, "length")
+    opening = F.xxhash64(F.floor(steps), F.substring("text", 1, _END_CHARS))
+    ending = F.xxhash64(F.floor(steps + 0.5), F.substring("text", -_END_CHARS, _END_CHARS))
+    buckets = F.explode(F.array(opening, ending)).alias("bucket")
+    members = lines.select("line", "place.doc.doc_id", "copies", buckets)
+    members = materialize(members, "line-ends")
+    shared = members.groupBy("bucket").agg(
+        F.min_by("line", "doc_id").alias("first"),
+        F.max_by("line", "copies").alias("commonest"),
+        F.max("copies").alias("most_copies"),
+        F.count("*").alias("size"),
+    )
+    leaders = shared.filter("size > 1").selectExpr(
+        "bucket",
+        "stack(2, first, 1L, if(most_copies > 1, commonest, first), most_copies) "
+        "AS (other_line, evidence)",
+    )
+    led = lookup(members, leaders, ["bucket"]).filter("line != other_line")
+    return led.groupBy("line", "other_line").agg(F.max("evidence").alias("evidence"))
 
 
-def _buckets(hits: DataFrame, texts: DataFrame) -> DataFrame:
-    """Each `member` of a `bucket` of several lines, with its `size` and its first as `partner`."""
-    members = (
-        hits.join(texts, "line")
-        .withColumn("projection", F.explode("projections"))
-        .select(
-            F.xxhash64("key", "projection").alias("bucket"),
-            F.struct("place", "indexed", "parities").alias("member"),
-        )
+def _closest(pairs: DataFrame, texts: DataFrame, distance: Column) -> DataFrame:
+    """Each `line` and its `place`, with the first paired `original` that is few `edits` away."""
+    others = texts.selectExpr("line other_line", "place original", "text original_text")
+    met = spread(lookup(pairs, others, ["other_line"]), "line").join(spread(texts, "line"), "line")
+    return (
+        with_fields(met.filter("original < place"), record(edits=distance))
+        .filter("edits IS NOT NULL")
+        .groupBy("line", "place")
+        .agg(F.min(F.struct("original", "edits")).alias("match"))
+        .select("line", "place", "match.*")
     )
-    summary = F.min("member").alias("partner"), F.count("*").alias("size")
-    shared = members.groupBy("bucket").agg(*summary).filter("size > 1")
-    return lookup(members, shared, ["bucket"], "inner")
 
 
-def _with_all_partners(seekers: DataFrame, members: DataFrame) -> DataFrame:
-    """Let each seeker meet every member of its bucket; a large bucket is dealt over many tasks."""
-    salts = F.ceil(F.col("size") / _PARTNERS_PER_TASK).cast("int")
-    salt = F.pmod(F.hash("member"), salts).alias("salt")
-    partners = members.select("bucket", salt, F.col("member").alias("partner"))
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt")
-    seekers, keys = seekers.select("bucket", "member", every_salt), ["bucket", "salt"]
-    return spread(seekers, *keys).join(spread(partners, *keys), keys)
+def _verified(pairs: DataFrame, lines: DataFrame, distance: Column) -> DataFrame:
+    """A match for each line that has one. Its best evidenced pair spares most lines the others."""
+    wanted = pairs.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
+    texts = lines.select("line", "place", "text").join(wanted, "line", "left_semi")
+    texts = materialize(texts, "paired-lines")
+    best = F.max(F.struct("evidence", "other_line"))["other_line"].alias("other_line")
+    likeliest = pairs.groupBy("line").agg(best)
+    settled = materialize(_closest(likeliest, texts, distance), "settled")
+    rest = pairs.join(settled, "line", "left_anti")
+    rest = rest.join(likeliest, ["line", "other_line"], "left_anti")
+    return settled.unionByName(_closest(rest, texts, distance))
 
 
-def _candidates(meetings: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each member's `place` with those earlier partners that may be its `original`."""
-    own, other = F.col("member"), F.col("partner")
-    flipped = F.bit_count(own["parities"].bitwiseXOR(other["parities"]))
-    return (
-        meetings.filter((other["place"] < own["place"]) & (own["indexed"] | other["indexed"]))
-        .filter(flipped <= 4 * closeness.max_edits)
-        .select(own["place"].alias("place"), other["place"].alias("original"))
-        .distinct()
-    )
+def _candidates(lines: DataFrame, led: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Each `line` that no leader has settled, with every `other_line` that may match it."""
 
+    def with_seeks(some: DataFrame) -> DataFrame:
+        return some.join(led.selectExpr("line", "false AS seeks"), "line", "left").fillna(True)
 
-def _verified(pairs: DataFrame, texts: DataFrame, closeness: Closeness) -> DataFrame:
-    """Each `place` with the first `original` that is close enough, and the `edits` between them."""
-    originals = texts.selectExpr("place AS original", "text AS original_text")
-    pairs = pairs.join(texts.select("place", "text"), "place").join(originals, "original")
-    return _first_matches(pairs, closeness)
+    def packed_part(number: int) -> DataFrame:
+        part = lines.filter(F.pmod("line", F.lit(_PACKED_PARTS)) == number)
+        words = with_seeks(pack(part.select("line", "place.doc.doc_id", "length", "text")))
+        # In order of length, Parquet's statistics let each pass of the join skip the other lengths.
+        return materialize(words.sortWithinPartitions("length"), "words")
 
+    packed = union_all(map(packed_part, range(_PACKED_PARTS)))
+    holders = passage_holders(packed, chars_per_edit)
+    grouped = lines.join(holders.select("line", "group").dropna(), "line")
+    grouped = materialize(with_seeks(grouped), "grouped-lines")
+    in_groups = possible_matches_in_groups(grouped, chars_per_edit)
+    return possible_matches(packed, holders, chars_per_edit).unionByName(in_groups)
 
-def _first_matches(pairs: DataFrame, closeness: Closeness) -> DataFrame:
-    """Verify pairs that have their `text` and `original_text`."""
+
+def _near_repeats(docs: DataFrame, chars_per_edit: int) -> DataFrame:
+    """The first occurrences that match an earlier, different line."""
+    spark, editable = docs.sparkSession, _lines(docs).filter(F.col("length") >= chars_per_edit)
+    summary = F.min("place").alias("place"), F.count("*").alias("copies")
+    lines = editable.groupBy(F.xxhash64("text").alias("line"), "length", "text").agg(*summary)
+    lines = materialize(lines, "line-texts")
     both = F.col("text"), F.col("original_text")
-    allowed = closeness.edits(F.least(*map(F.length, both)))
-    if closeness.max_edits is None:
-        distance = distance_within(*both, allowed)
-    else:
-        distance = banded_distance(*both, closeness.max_edits)
-    return (
-        with_fields(pairs, record(edits=distance))
-        .filter(F.col("edits") <= allowed)
-        .groupBy("place")
-        .agg(F.min(F.struct("original", "edits")).alias("match"))
-        .select("place", "match.*")
-    )
+    distance = banded_distance(*both, F.least(*map(F.length, both)) / chars_per_edit)
 
+    def matches(pairs: DataFrame) -> DataFrame:
+        return materialize_result(spark, "matches", lambda: _verified(pairs, lines, distance))
 
-def _near_repeats(
-    docs: DataFrame, occurrences: DataFrame, firsts: DataFrame, closeness: Closeness
-) -> DataFrame:
-    """The first occurrences that match an earlier, different line."""
-    hits = materialize(_segment_hits(occurrences, closeness), "segment-hits")
-    texts = _fetch_texts(docs, with_keys_of(firsts, hits, ["line"]))
-    texts = materialize(_with_signatures(texts, closeness), "line-texts")
-    members = materialize(_buckets(hits, texts), "buckets")
-    # Most lines of a large group of near copies match its first, and then need no other partner.
-    led = materialize(_verified(_candidates(members, closeness), texts, closeness), "led")
-    unsettled = without_keys_of(members.withColumn("place", F.col("member.place")), led, ["place"])
-    others = _candidates(_with_all_partners(unsettled, members), closeness)
-    return led.unionByName(_verified(others, texts, closeness))
+    led = matches(materialize_result(spark, "leaders", lambda: _leaders(lines)))
+    pairs = materialize_result(spark, "pairs", lambda: _candidates(lines, led, chars_per_edit))
+    return led.unionByName(matches(pairs)).drop("line")
 
 
-def _leaders(lines: DataFrame) -> DataFrame:
-    """Each `line` with, as `other_line`, the first of about its length that opens or ends alike."""
-    size = F.least(F.lit(_END_CHARS), (F.col("length") / 2).cast("int"))
-    scale = F.floor(F.log(1.25, "length"))
-    ends = F.array(*(F.xxhash64(scale, end("text", size)) for end in (F.left, F.right)))
-    members = lines.select("line", "place", F.explode(ends).alias("bucket"))
-    summary = F.min_by("line", "place").alias("other_line"), F.count("*").alias("size")
-    shared = members.groupBy("bucket").agg(*summary).filter("size > 1")
-    led = lookup(members, shared, ["bucket"]).filter("line != other_line")
-    return led.select("line", "other_line").distinct()
-
-
-def _verified_lines(pairs: DataFrame, lines: DataFrame, closeness: Closeness) -> DataFrame:
-    """Like `_verified` for pairs of a `line` and an `other_line`, and stored."""
-
-    def verify() -> DataFrame:
-        stored = materialize(pairs, "line-pairs")
-        wanted = stored.select(F.explode(F.array("line", "other_line")).alias("line")).distinct()
-        texts = lines.join(materialize(wanted, "paired-lines"), "line", "left_semi")
-        others = texts.selectExpr("line other_line", "place original", "text original_text")
-        met = spread(stored.join(others, "other_line"), "line").join(spread(texts, "line"), "line")
-        return _first_matches(met.filter("original < place"), closeness)
-
-    return materialize_result(lines.sparkSession, "matches", verify)
-
-
-def _proportional_repeats(docs: DataFrame, closeness: Closeness) -> DataFrame:
-    """The first occurrences that match an earlier, different line, without a `max_edits`."""
-    lines = _lines(docs).groupBy("length", "text").agg(F.min("place").alias("place"))
-    lines = lines.select("*", "place.doc.doc_id", F.xxhash64("text").alias("line"))
-    lines = materialize(lines, "line-texts")
-    # Most lines of a large group of near copies match its first, and then need not search.
-    found = [_verified_lines(_leaders(lines), lines, closeness)]
-    seekers = lines.join(found[0], "place", "left_anti")
-    with joins_in_place(docs.sparkSession):
-        for bands in plan_passes(lines, closeness.chars_per_edit):
-            own = seekers.filter(F.col("length").between(bands[0].low, bands[-1].high))
-            reached = lines.filter(F.col("length").between(bands[0].shortest, bands[-1].longest))
-            pairs = possible_matches(own, reached, bands, closeness.chars_per_edit)
-            found.append(_verified_lines(pairs, reached, closeness))
-    return union_all(found)
-
-
-def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
+def _repeats_by_document(docs: DataFrame, chars_per_edit: int) -> DataFrame:
     """Each `doc` that loses lines, with the list of them."""
-    occurrences = materialize(_occurrences(docs, closeness), "lines")
-    firsts = occurrences.groupBy(*_LINE).agg(F.min("place").alias("place"), F.count("*").alias("n"))
-    firsts = materialize(firsts, "first-lines")
-    originals = firsts.filter("n > 1").select(*_LINE, F.col("place").alias("original"))
-    copies = lookup(occurrences, originals, _LINE).filter("place != original")
-    if closeness.max_edits is None:
-        near = _proportional_repeats(docs, closeness)
-    else:
-        near = _near_repeats(docs, occurrences, firsts, closeness)
-    repeats = near.unionByName(copies.select("place", "original", F.lit(0).alias("edits")))
+    repeats = _near_repeats(docs, chars_per_edit).unionByName(_exact_repeats(docs))
     entry = record(
         line_no=F.col("place.line_no"),
         original_doc_id=F.col("original.doc.doc_id"),
@@ -296,20 +156,28 @@ def _repeats_by_document(docs: DataFrame, closeness: Closeness) -> DataFrame:
     return repeats.groupBy("place.doc").agg(F.sort_array(F.collect_set(entry)).alias("lines"))
 
 
-def remove_repeated_lines(docs: DataFrame, closeness: Closeness = Closeness()) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, chars_per_edit: int = 10) -> DataFrame:
     """Take from each `text` the lines that match any earlier line, and add `removed_lines`.
 
+    Two lines match within one edit per `chars_per_edit` of the shorter, however long that is. So
+    short lines such as "Yes." and "Yet." stay apart.
+
     Lines end at "\\n" and are ordered by `doc_id`, then by their number from 0. The earlier line
     may be in the same document and may itself be removed, so no two lines that remain match. Each
     entry of `removed_lines` names the line, an earlier one that it repeats and their edit distance.
 
     Blank lines always stay, and so do null and empty texts. A text that loses every line becomes
     empty. Null ids come first, and documents that share an id are ordered by a hash of their texts.
-    Rows that agree in id and text count as one document and are all edited alike.
+    Rows that agree in id and text count as one document and are all edited alike. No documents give
+    no rows. Other columns pass through, but one named `removed_lines` is replaced.
     """
+    if chars_per_edit < 4:
+        raise ValueError("chars_per_edit must be at least 4")
     spark, name = docs.sparkSession, unused_name(docs)
-    with shuffles_freed(spark), methods_compiled(spark):
-        listed = materialize_result(spark, "repeats", lambda: _repeats_by_document(docs, closeness))
+    with shuffles_freed(spark), overflow_unchecked(spark):
+        listed = materialize_result(
+            spark, "repeats", lambda: _repeats_by_document(docs, chars_per_edit)
+        )
     repeats, removed = listed.select(F.struct("*").alias(name)), F.col(name)["lines"]
 
     def remaining(lines: Column) -> Column:

@@ -1,37 +1,51 @@
-"""Pass-Join for lines that may differ by one edit per so many characters, however long they are.
+"""Pass-Join (Li and others, 2011) for lines that may differ by one edit per so many characters.
 
-A line that may differ by t edits opens with t + 1 segments of one width. In a match, take the first
-segment i such that segments 0 to i hold at most i edits. It is unchanged, exactly i edits lie
-before it and at most t - i after, and any n segments just before it hold at most n. Each of these
-is a condition of the join, so the join loses no match.
+Read a line as a ring of segments, and call a segment a witness if it is unchanged and any n
+segments just before it hold at most n edits. By the cycle lemma, t edits leave all segments but t
+as witnesses. So it is enough to index any t + 1 segments of a line, and to probe with every
+substring of the others. The index is divided into cells by line length and position, and a meeting
+counts only if the four segments before it could be those of a witness. None of this loses a match.
 
-Nearly every substring of that width can be such a segment. So stretches of text are shuffled, to
-cells by length and position, and are cut into substrings only inside the task that joins them.
+Most lines are cut into just t + 1 segments. A line that shares a passage with very many others, and
+has room for it, is cut into twice as many. Its rarest are indexed, so that the passage brings no
+lines together.
 """
 
-from collections.abc import Iterator, Sequence
+import math
+from abc import ABC, abstractmethod
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from shopcensus.llm.frames import constant_rows
+from shopcensus.llm.frames import constant_rows, joins_in_place, record, with_fields
+from shopcensus.llm.packed_text import LEAD_WORDS, WORD_CHARS, lanes, shifted, splice, unmatched
+from shopcensus.operators.joins import lookup, union_all
+from shopcensus.sources.scratch import materialize
 
-_STRETCH_CHARS, _STRETCH_SEGMENTS = 64, 8
-# So many segments before a shared one are compared inside the join.
-_CONTEXT_SEGMENTS = 3
-# These three size a task's hash table and a pass's shuffle files. No result depends on them.
-_LINES_PER_CELL = 100_000
-_CHARS_PER_TASK = 2_000_000
-_CHARS_PER_PASS = 40_000_000
-_MOST_PASSES = 16
+# The constants below shape the plan. No result depends on them.
+_STRETCH_CHARS = 50
+_TASK_SEGMENTS = 500_000
+# So many segments fill a hash table of 128 MB. A larger cell is joined in shares of its keys.
+_HASHED_SEGMENTS, _MOST_SHARES = 1_150_000, 8
+_PASS_SEGMENTS, _MOST_PASSES = 30_000_000, 16
+# A second index must be probed by all lines, each at the cost of so many pairs of a crowd.
+_PAIRS_PER_PROBED_LINE = 8
 
+_LINE = ("line", "doc_id", "length", "group")
+_INDEXED = (*_LINE, "seeks", "at", "fourth", "third", "far", "near")
+_AROUND = (*(f"lead_word_{number}" for number in range(LEAD_WORDS)), "word", "next_word")
+# The third and fourth window of a context start so many codes into a word before the substring.
+_DISTANT_START = 4
 
-class Band(NamedTuple):
+
+class _Band(NamedTuple):
     """The lengths `low` to `high`, whose matches have the lengths `shortest` to `longest`.
 
-    Those hold `chars` characters. They are indexed by segments of `width`, in cells that cover
-    `span` positions of one in `salts` of the lines.
+    Those have segments of at least `width`. A cell covers `span` positions, and holds at most
+    `segments`. Together the cells of earlier bands fill `tasks_before` tasks.
     """
 
     low: int
@@ -40,143 +54,367 @@ class Band(NamedTuple):
     longest: int
     width: int
     span: int
-    salts: int
-    chars: int
+    segments: float
+    tasks_before: float = 0.0
+
+    @property
+    def cells(self) -> int:
+        return self.high // self.span + 1
 
 
-def _bands(counts: dict[int, int], chars_per_edit: int) -> Iterator[Band]:
+def _bands(counts: Sequence[Row], chars_per_edit: int) -> Iterator[_Band]:
+    """Bands for all lines, given each `length` and whether it `seeks`, with its number of lines."""
     high = chars_per_edit - 1
-    for low in sorted(counts):
+    for low in sorted(row.length for row in counts):
         if low <= high:
             continue
-        high = low + 2 * low // chars_per_edit
-        shortest = max(chars_per_edit, low - low // chars_per_edit)
-        longest = high + high // chars_per_edit
-        reached = {length: n for length, n in counts.items() if shortest <= length <= longest}
-        width = min(length // (length // chars_per_edit + 1) for length in reached)
-        span = _STRETCH_CHARS * (1 + high // chars_per_edit // _STRETCH_CHARS)
-        salts = -(-sum(reached.values()) // _LINES_PER_CELL)
-        chars = sum(length * n for length, n in reached.items())
-        yield Band(low, high, shortest, longest, width, span, salts, chars)
-
-
-def plan_passes(lines: DataFrame, chars_per_edit: int) -> list[list[Band]]:
-    """Bands for every `length` that allows an edit, in groups to be joined one after another."""
-    bands = list(_bands(dict(lines.groupBy("length").count().collect()), chars_per_edit))
-    share = max(_CHARS_PER_PASS, sum(band.chars for band in bands) / _MOST_PASSES)
+        high = low + low // chars_per_edit
+        shortest, longest = low - low // (chars_per_edit + 1), high + high // chars_per_edit
+        span = _STRETCH_CHARS * max(1, round(high / chars_per_edit / _STRETCH_CHARS))
+        width, segments = chars_per_edit, 0.0
+        for length, seeks, lines in counts:
+            if shortest <= length <= (high if seeks else longest):
+                edits = length // chars_per_edit
+                shifts = edits + (high - (max(low, length) if seeks else low)) / 2
+                width = min(width, length // (edits + 1))
+                segments += lines * min(edits + 1, (span + shifts) / chars_per_edit + 2)
+        yield _Band(low, high, shortest, longest, width, span, segments)
+
+
+def _passes(bands: Sequence[_Band]) -> list[list[_Band]]:
+    """The bands in groups that are joined one after another, to bound the shuffle files."""
+    share = max(_PASS_SEGMENTS, sum(band.cells * band.segments for band in bands) / _MOST_PASSES)
     passes, before = {}, 0
     for band in bands:
-        passes.setdefault(before // share, []).append(band)
-        before += band.chars
+        passes.setdefault((before + band.cells * band.segments / 2) // share, []).append(band)
+        before += band.cells * band.segments
     return list(passes.values())
 
 
-def _cell(block: Column) -> Column:
-    return F.xxhash64("low", "salt", block.cast("long")).alias("cell")
+def _shares(bands: Sequence[_Band], density: float) -> int:
+    """How many hash tables the fullest task needs: it has one cell, after any smaller ones."""
+    sizes = [band.segments for band in bands]
+    most = max(sizes) + _TASK_SEGMENTS * (min(sizes) < _TASK_SEGMENTS)
+    return math.ceil(most * density / _HASHED_SEGMENTS)
 
 
-def _piece(at: Column) -> Column:
-    return F.xxhash64(F.col("stretch").substr(at - F.col("offset") + 1, F.col("width")))
+def _quotient(dividend: Column, divisor: Column | int) -> Column:
+    return F.call_function("div", dividend, F.lit(divisor)).cast("int")
 
 
-def _before(at: Column, segments: Column) -> Column:
-    """So many segments' worth of the stretch before a position, or all that the line has there."""
-    size = F.least(at, segments * F.col("width"))
-    return F.col("stretch").substr(at - F.col("offset") - size + 1, size)
+def _with_stretch(lines: DataFrame, first: Column, last: Column) -> DataFrame:
+    """Narrow `words` to those that substrings from `first` to `last` need, with their context."""
+    skipped = _quotient(first, WORD_CHARS)
+    kept = F.slice("words", skipped + 1, _quotient(last, WORD_CHARS) - skipped + len(_AROUND))
+    return lines.withColumns({"skipped": skipped, "words": kept})
 
 
-def _with_stretch(lines: DataFrame, first: Column, last: Column) -> DataFrame:
-    """Narrow `text` to a `stretch` at `offset`, for the pieces that start at `first` to `last`."""
-    offset = F.greatest(first - _CONTEXT_SEGMENTS * F.col("width"), F.lit(0))
-    stretch = F.col("text").substr(offset + 1, last + F.col("width") - offset)
-    return lines.withColumns({"offset": offset, "stretch": stretch}).drop("text")
-
-
-def _probes(seekers: DataFrame, bands: DataFrame, tasks: int) -> DataFrame:
-    """The `piece` `at` every position of the lines."""
-    first, end = F.col("first"), F.col("length") - F.col("width")
-    last = F.least(first + (_STRETCH_CHARS - 1), end)
-    cut = seekers.join(bands, F.expr("length BETWEEN low AND high")).withColumn(
-        "first", F.explode(F.sequence(F.lit(0), end, F.lit(_STRETCH_CHARS)))
-    )
-    kept = "line", "doc_id", "length", "width", "first", "offset", "stretch"
-    return (
-        _with_stretch(cut, first, last)
-        .withColumn("salt", F.explode(F.expr("sequence(0, salts - 1)")))
-        .select(*kept, _cell(F.expr("first DIV span")))
-        .repartition(tasks, "cell")
-        .withColumn("at", F.explode(F.sequence(first, last)))
-        .withColumn("piece", _piece(F.col("at")))
-    )
+def _words_around(number: Column) -> dict[str, Column]:
+    """The `words` before the one in which a substring starts, that one, and the next."""
+    return {
+        name: F.coalesce(F.get("words", number + step), F.lit(0))
+        for step, name in enumerate(_AROUND)
+    }
+
+
+def _layout(key_chars: Column) -> dict[str, Column]:
+    """What all substrings of a cell share: which codes are their key, and which are compared.
+
+    The `near` window ends at the substring. The `far` one ends two codes into the segment before.
+    """
+    chars = F.least("width", F.lit(WORD_CHARS - 1))
+
+    def within_segments(count: int) -> Column:
+        beyond = count * (WORD_CHARS - chars) - _DISTANT_START
+        return lanes(F.least(beyond, F.lit(WORD_CHARS)), WORD_CHARS)
+
+    return {
+        "cell": F.hash("low", "block"),
+        "key_lanes": lanes(0, F.least(key_chars, F.lit(WORD_CHARS))),
+        "near_lanes": lanes(WORD_CHARS - chars, WORD_CHARS),
+        "far_lanes": lanes(F.greatest(WORD_CHARS - 2 - chars, F.lit(2)), WORD_CHARS - 2),
+        "far_start": WORD_CHARS + 2 - chars,
+        "third_lanes": within_segments(3),
+        "fourth_lanes": within_segments(4),
+    }
 
 
-def _index(lines: DataFrame, bands: DataFrame, tasks: int, chars_per_edit: int) -> DataFrame:
-    """The `piece` of each `segment` of the lines, in every cell that edits can move it to."""
-    first, segment, width, length = map(F.col, ("first", "segment", "width", "length"))
-    edits = (length / chars_per_edit).cast("int")
-    last = F.least(first + (_STRETCH_SEGMENTS - 1), edits)
+def _substring() -> dict[str, Column]:
+    """The `key` of the substring at a `lane` of its word, and windows of what precedes it.
 
-    def first_block(number: Column) -> Column:
-        shift = F.greatest(-number, F.col("low") - length - (edits - number))
-        return F.floor((number * width + shift) / F.col("span"))
+    `back_<n>` is the n-th word's worth of codes before the substring.
+    """
+    words = (splice(*map(F.col, (*both, "lane"))) for both in pairwise(_AROUND))
+    back_4, back_3, back_2, near, own = words
+    return {
+        "key": F.hash("cell", own.bitwiseAND(F.col("key_lanes"))),
+        "near": near,
+        "far": splice(back_2, near, F.col("far_start")),
+        "third": splice(back_3, back_2, _DISTANT_START),
+        "fourth": splice(back_4, back_3, _DISTANT_START),
+        **{"back_2": back_2, "back_3": back_3, "back_4": back_4},
+    }
+
+
+def _without_repeats(rows: DataFrame, at: Column, earliest: Column, periods: int) -> DataFrame:
+    """Leave out each substring that, with its context, equals the one so many periods before it.
+
+    Two lines that repeat one phrase would otherwise meet on every pair of its repeats. Substrings
+    from the position `earliest` on can stand for later ones, and then have no position `at`.
+    """
+    repetition = F.col("repetition")
+    start = F.greatest(repetition["start"] + LEAD_WORDS * WORD_CHARS, earliest)
+    is_outside = repetition.isNull() | (at < start) | (at + WORD_CHARS > repetition["stop"])
+    is_first = at < start + repetition["period"] * periods
+    return rows.filter(is_outside | is_first).withColumn("at", F.when(is_outside, at))
+
+
+def _could_be_witness(chars_per_edit: int) -> Column:
+    shift = F.zeroifnull(F.col("at") - F.col("other_at"))
+    surplus = F.col("length") - F.col("other_length")
+    edits = _quotient(F.least("length", "other_length"), chars_per_edit)
+
+    def lacking(window: str, shifts: Iterable[Column]) -> Column:
+        return unmatched(F.col(f"other_{window}"), shifts, F.col(f"{window}_lanes"))
+
+    def distant(segments: int) -> Iterator[Column]:
+        both = F.col(f"back_{segments}"), F.col(f"back_{segments - 1}")
+        return (splice(*both, _DISTANT_START + step) for step in range(-segments, segments + 1))
 
-    def last_block(number: Column) -> Column:
-        shift = F.least(number, F.col("high") - length + (edits - number))
-        return F.floor((number * width + shift) / F.col("span"))
+    near, far = lacking("near", shifted(F.col("near"), 1)), lacking("far", shifted(F.col("far"), 2))
+    third, fourth = lacking("third", distant(3)), lacking("fourth", distant(4))
+    is_in_reach = F.abs(shift) + F.abs(surplus - shift) <= edits
+    return (near <= 1) & is_in_reach & (near + far <= 2) & (third + fourth <= 4)
 
-    cut = lines.join(bands, F.expr("length BETWEEN shortest AND longest")).withColumn(
-        "first", F.explode(F.sequence(F.lit(0), edits, F.lit(_STRETCH_SEGMENTS)))
+
+def _with_reach(banded: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Add a line's `edits`, and the least and most that a match in the band is longer or shifted.
+
+    Shifting a segment takes as many edits, and as many more as make up the surplus in length.
+    """
+    edits = _quotient(F.col("length"), chars_per_edit)
+    least = F.greatest(F.col("low") - F.col("length"), F.when(F.col("seeks"), 0))
+    most = F.col("high") - F.col("length")
+    return banded.withColumns(
+        {
+            "edits": edits,
+            "least_surplus": least,
+            "most_surplus": most,
+            "least_shift": F.greatest(F.shiftright(least - edits + 1, 1), -edits),
+            "most_shift": F.least(F.shiftright(most + edits, 1), edits),
+        }
     )
-    kept = "line", "doc_id", "length", "low", "high", "width", "span", "first", "offset", "stretch"
-    return (
-        _with_stretch(cut, first * width, last * width)
-        .withColumn("salt", F.pmod("line", "salts").cast("int"))
-        .withColumn("block", F.explode(F.sequence(first_block(first), last_block(last))))
-        .select(*kept, "block", _cell(F.col("block")))
-        .repartition(tasks, "cell")
-        .withColumn("segment", F.explode(F.sequence(first, last)))
-        .filter(F.col("block").between(first_block(segment), last_block(segment)))
-        .select(
-            "cell",
-            "segment",
-            _piece(segment * width).alias("piece"),
-            _before(segment * width, F.lit(_CONTEXT_SEGMENTS)).alias("context"),
-            *(F.col(name).alias(f"other_{name}") for name in ("line", "doc_id", "length")),
+
+
+class _Index(ABC):
+    """A way to cut some `lines` into segments, and to choose those that stand for each line."""
+
+    def __init__(self, lines: DataFrame, chars_per_edit: int):
+        self.lines, self.chars_per_edit = lines, chars_per_edit
+        # How far apart segments start, once `chars_per_edit` of them have passed.
+        self.spacing = chars_per_edit
+
+    @abstractmethod
+    def start(self, segment: Column) -> Column:
+        """Where a segment starts in its line."""
+
+    @abstractmethod
+    def key_chars(self) -> Column:
+        """A width that all segments have which can reach a `block`."""
+
+    @abstractmethod
+    def runs(self, banded: DataFrame) -> DataFrame:
+        """Each `block` of positions with the `first` and `last` segment that can move there."""
+
+
+class _FewestSegments(_Index):
+    """Lines that are cut into exactly one segment more than they allow edits.
+
+    Segments are `chars_per_edit` wide, but for the first few, which make room for the extra one.
+    The first witness has at most as many edits before it as segments, and at most four more edits
+    than segments after it, which narrows the blocks that a segment must reach.
+    """
+
+    def start(self, segment: Column) -> Column:
+        return F.greatest(segment * F.col("width"), (segment - 1) * self.chars_per_edit)
+
+    def key_chars(self) -> Column:
+        is_wide = F.col("block") * F.col("span") >= self.chars_per_edit**2
+        return F.when(is_wide, self.chars_per_edit).otherwise(F.col("width"))
+
+    def runs(self, banded: DataFrame) -> DataFrame:
+        def reaching(position: Column, drift: int) -> Column:
+            """The fractional segment that starts at a position if each before it adds `drift`."""
+            wide = (position + self.chars_per_edit) / (self.chars_per_edit + drift)
+            return F.least(position / (F.col("width") + drift), wide)
+
+        opens, after = F.col("block") * F.col("span"), F.col("edits") + LEAD_WORDS
+        closes = opens + F.col("span") - 1
+        first = F.greatest(
+            reaching(opens, 1),
+            reaching(opens - F.col("most_shift"), 0),
+            reaching(opens - F.col("most_surplus") - after, -1),
         )
-    )
+        last = F.least(
+            reaching(closes, -1),
+            reaching(closes - F.col("least_shift"), 0),
+            reaching(closes - F.col("least_surplus") + after, 1),
+            "edits",
+        )
+        blocks = F.sequence(F.lit(0), _quotient(F.col("high") - F.col("width"), F.col("span")))
+        ends = record(first=F.ceil(first).cast("int"), last=F.floor(last).cast("int"))
+        cut = with_fields(banded.withColumn("block", F.explode(blocks)), ends)
+        return cut.filter("first <= last")
+
+
+class _RarestSegments(_Index):
+    """Lines that are cut into segments of half the width, of which the rarest are indexed."""
+
+    def __init__(self, lines: DataFrame, chars_per_edit: int):
+        super().__init__(lines, chars_per_edit)
+        self.spacing = chars_per_edit // 2
+        numbers = F.sequence(F.lit(0), _quotient(F.col("length"), self.spacing) - 1)
+        at = self.start(F.col("segment"))
+        around = _words_around(_quotient(at, WORD_CHARS))
+        piece = splice(around["word"], around["next_word"], at % WORD_CHARS)
+        cut = lines.withColumn("segment", F.explode(numbers)).select(
+            "line", "length", "segment", piece.bitwiseAND(lanes(0, self.spacing)).alias("piece")
+        )
+        rank = F.row_number().over(Window.partitionBy("line").orderBy("count", "segment"))
+        ranked = lookup(cut, cut.groupBy("piece").count(), ["piece"]).withColumn("rank", rank)
+        rarest = ranked.filter(F.col("rank") <= _quotient(F.col("length"), chars_per_edit) + 1)
+        chosen = rarest.groupBy("line").agg(F.collect_list("segment").alias("chosen"))
+        self.lines = materialize(lines.join(chosen, "line"), "rare-segments")
+
+    def start(self, segment: Column) -> Column:
+        return segment * self.spacing
 
+    def key_chars(self) -> Column:
+        return F.lit(self.spacing)
 
-def possible_matches(
-    seekers: DataFrame, lines: DataFrame, bands: Sequence[Band], chars_per_edit: int
-) -> DataFrame:
-    """Each `line` of the seekers in the bands, with each `other_line` that may match it.
+    def runs(self, banded: DataFrame) -> DataFrame:
+        shifts = F.col("least_shift"), F.col("most_shift")
+        ends = (F.greatest(self.start(F.col("first")) + shift, F.lit(0)) for shift in shifts)
+        blocks = F.sequence(*(_quotient(end, F.col("span")) for end in ends))
+        cut = banded.withColumn("first", F.explode("chosen")).withColumn("last", F.col("first"))
+        return cut.withColumn("block", F.explode(blocks))
 
-    Both tables have `line`, `doc_id`, `length` and `text`. Lines of later documents are not
-    sought. Run this under `joins_in_place`, or Spark shuffles every substring.
+
+def _later_first() -> Column:
+    """A pair that has met, in each order whose `line` seeks and may come after its `other_line`.
+
+    Seekers of one length meet both ways round by themselves.
+    """
+    as_met = record(line=F.col("line"), other_line=F.col("other_line"))
+    turned = record(line=F.col("other_line"), other_line=F.col("line"))
+    keeps = F.expr("(other_doc_id > doc_id) IS NOT TRUE")
+    turns = F.expr("other_seeks AND length > other_length AND (doc_id > other_doc_id) IS NOT TRUE")
+    return F.array_compact(F.array(F.when(keeps, as_met), F.when(turns, turned)))
+
+
+def _meetings(seekers: DataFrame, index: _Index, bands: Sequence[_Band]) -> DataFrame:
+    """Each `line` of the seekers in the bands, with each indexed `other_line` that may match it.
+
+    Stretches of text are sent to their cells and cut up there. A hash table cannot spill, so a cell
+    is joined in as many shares as keep its proven size within bounds; they read one shuffle. Beyond
+    a few shares the substrings themselves are shuffled by key, to a join that can spill and whose
+    hot keys adaptive execution splits.
     """
-    spark = lines.sparkSession
-    fields = ", ".join(f"{name} int" for name in Band._fields if name != "chars")
-    table = F.broadcast(constant_rows(spark, [band._asdict() for band in bands], fields))
-    tasks = sum(band.chars for band in bands) // _CHARS_PER_TASK
-    tasks = max(tasks, spark.sparkContext.defaultParallelism)
-    index = _index(lines, table, tasks, chars_per_edit).hint("shuffle_hash")
-
-    segment, at = F.col("segment"), F.col("at")
-    edits = (F.least("length", "other_length") / chars_per_edit).cast("int")
-    shift, surplus = at - segment * F.col("width"), F.col("length") - F.col("other_length")
-    in_reach = (F.abs(shift) <= segment) & (F.abs(surplus - shift) <= edits - segment)
-    sought = F.expr("line != other_line AND (other_doc_id > doc_id) IS NOT TRUE")
-
-    def context_agrees(most: int) -> Column:
-        # Both sides are cut to one size, which can cost as many edits again.
-        segments = F.least(segment, F.lit(most))
-        context = F.right("context", segments * F.col("width"))
-        return F.call_function("levenshtein", context, _before(at, segments), 2 * segments) >= 0
-
-    return (
-        _probes(seekers, table, tasks)
-        .join(index, ["cell", "piece"])
-        .filter(in_reach & sought & context_agrees(1) & context_agrees(_CONTEXT_SEGMENTS))
-        .select("line", "other_line")
-        .distinct()
+    numbered, tasks = [], 0.0
+    for band in bands:
+        numbered.append(band._replace(tasks_before=tasks)._asdict())
+        tasks += band.cells * min(band.segments / _TASK_SEGMENTS, 1)
+    kinds = {int: "int", float: "double"}
+    fields = ", ".join(f"{name} {kinds[kind]}" for name, kind in _Band.__annotations__.items())
+    table = F.broadcast(constant_rows(seekers.sparkSession, numbered, fields))
+    shares = _shares(bands, index.chars_per_edit / index.spacing)
+    in_place = shares <= _MOST_SHARES
+
+    def dealt(stretches: DataFrame) -> DataFrame:
+        """The stretches in their tasks, each once per `number` from its `first` to its `last`."""
+        cell_tasks = F.least(F.col("segments") / _TASK_SEGMENTS, F.lit(1))
+        stretches = stretches.select(
+            *(*_LINE, "first", "last", "skipped", "words", "width", "low", "span", "block"),
+            *("repetition", "seeks"),
+            (F.col("tasks_before") + F.col("block") * cell_tasks).cast("int").alias("task"),
+        )
+        if in_place:
+            stretches = stretches.repartitionById(int(tasks) + 2, "task")
+        numbers = F.explode(F.sequence("first", "last"))
+        return stretches.withColumns(_layout(index.key_chars())).withColumn("number", numbers)
+
+    first, last, number = F.col("first"), F.col("last"), F.col("number")
+    opens, end = F.col("block") * F.col("span"), F.col("length") - F.col("width")
+    own = (
+        seekers.filter(F.col("length").between(bands[0].low, bands[-1].high))
+        .join(table, F.expr("length BETWEEN low AND high"))
+        .withColumn("block", F.explode(F.sequence(F.lit(0), _quotient(end, F.col("span")))))
+        .withColumn("first", _quotient(opens, WORD_CHARS))
+        .withColumn("last", _quotient(F.least(opens + F.col("span") - 1, end), WORD_CHARS))
+    )
+    probes = (
+        dealt(_with_stretch(own, first * WORD_CHARS, last * WORD_CHARS))
+        .withColumns(_words_around(number - first))
+        .withColumn("lane", F.explode(F.lit(list(range(WORD_CHARS)))))
+        .transform(_without_repeats, number * WORD_CHARS + F.col("lane"), first * WORD_CHARS, 1)
+        .withColumns(_substring())
     )
+
+    reached = index.lines.filter(F.col("length").between(bands[0].shortest, bands[-1].longest))
+    in_reach = F.expr("length BETWEEN shortest AND if(seeks, high, longest)")
+    runs = index.runs(_with_reach(reached.join(table, in_reach), index.chars_per_edit))
+    at = index.start(number)
+    evenly_spaced = index.start(F.greatest(first, F.lit(index.chars_per_edit)))
+    segments = (
+        dealt(_with_stretch(runs, index.start(first), index.start(last)))
+        .withColumns(_words_around(_quotient(at, WORD_CHARS) - F.col("skipped")))
+        .withColumn("lane", F.zeroifnull(at % WORD_CHARS))
+        .transform(_without_repeats, at, evenly_spaced, index.spacing)
+        .withColumns(_substring())
+        .select("task", "key", *(F.col(name).alias(f"other_{name}") for name in _INDEXED))
+    )
+    # Of two seekers only the longer looks for the other, on behalf of whichever comes later.
+    sought = F.expr("if(other_seeks, length >= other_length, (other_doc_id > doc_id) IS NOT TRUE)")
+    are_apart = F.expr("line != other_line AND (group = other_group) IS NOT TRUE")
+    counts = _could_be_witness(index.chars_per_edit) & sought & are_apart
+    pair = [*_LINE, *(f"other_{name}" for name in (*_LINE, "seeks"))]
+
+    def met(share: Column, strategy: str) -> DataFrame:
+        joined = probes.filter(share).join(segments.filter(share).hint(strategy), ["task", "key"])
+        return joined.filter(counts).select(pair)
+
+    if in_place:
+        parts = [met(F.pmod("key", F.lit(shares)) == own, "shuffle_hash") for own in range(shares)]
+    else:
+        parts = [met(F.lit(True), "merge")]
+    pairs = union_all(parts).groupBy(pair).count()
+    return pairs.select(F.inline(_later_first()), F.col("count").alias("evidence"))
+
+
+def possible_matches(lines: DataFrame, holders: DataFrame, chars_per_edit: int) -> DataFrame:
+    """Each `line` that `seeks`, with each `other_line` that may match it and few others.
+
+    The lines also have a `doc_id`, a `length` that allows an edit and the columns of `pack`, and
+    are read many times. `holders` are their `passage_holders`. Lines of later documents and of a
+    line's own group are not sought. A pair's `evidence` is the number of its possible witnesses.
+    """
+    counts = lines.groupBy("length", "seeks").count().collect()
+    bands, searches = list(_bands(counts, chars_per_edit)), []
+    crowd = math.sqrt(sum(row["count"] for row in counts) * _PAIRS_PER_PROBED_LINE)
+    is_crowded = (F.col("has_room") & (F.col("holders") >= crowd)).alias("is_crowded")
+    marks = holders.select("line", "group", is_crowded).filter("is_crowded OR group IS NOT NULL")
+    marks = materialize(marks, "marks")
+    lines = lines.join(marks, "line", "left")
+    seekers = lines.filter("seeks")
+    if not marks.filter("is_crowded").isEmpty():
+        rare = _RarestSegments(lines.filter("is_crowded"), chars_per_edit)
+        lengths = [length for (length,) in rare.lines.select("length").distinct().collect()]
+        near = (band for band in bands if any(band.shortest <= n <= band.longest for n in lengths))
+        searches.append((rare, [band._replace(width=rare.spacing) for band in near]))
+        lines = lines.filter("is_crowded IS NOT TRUE")
+    searches.append((_FewestSegments(lines, chars_per_edit), bands))
+    found = [lines.selectExpr("line", "line other_line", "0L evidence").limit(0)]
+    with joins_in_place(lines.sparkSession):
+        for index, own in searches:
+            found += [materialize(_meetings(seekers, index, part), "met") for part in _passes(own)]
+    return union_all(found)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from shopcensus.llm import line_dedup, queries, segment_join
+from shopcensus.llm import common_passages, line_dedup, queries, segment_join
 from shopcensus.llm.edit_distance import banded_distance
-from shopcensus.llm.line_dedup import PROPORTIONAL, Closeness, remove_repeated_lines
+from shopcensus.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import assert_no_python, by_id, frame, prose, with_clashes
 
 ALPHABET = "abé🔥 "
@@ -44,16 +44,29 @@ def test_the_banded_distance_is_the_edit_distance_up_to_its_limit(spark):
         assert found == [None if true is None or true > limit else true for limit in limits]
 
 
-@pytest.mark.parametrize("closeness", [Closeness(), Closeness(max_edits=3, chars_per_edit=4)])
-def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness, monkeypatch):
-    monkeypatch.setattr(line_dedup, "_PARTNERS_PER_TASK", 2)
+def test_the_band_widens_over_several_words(spark):
+    draw = random.Random(4)
+    texts = ["".join(draw.choices(ALPHABET, k=draw.randrange(900))) for _ in range(300)]
+    copies = (edited(draw, own, draw.randrange(400))[draw.randrange(3) * 70 :] for own in texts)
+    rows = list(zip(texts, copies))
+    rows += [(own, own[shift:] + own[:shift]) for own in texts[:20] for shift in (31, 32, 62, 63)]
+    pairs = frame(spark, rows, "a string, b string").withColumn("true", F.levenshtein("a", "b"))
+    limited = pairs.withColumn("slack", F.explode(F.lit([-1, 0, 1, 500])))
+    distance = banded_distance(F.col("a"), F.col("b"), F.col("true") + F.col("slack"))
+    compared = limited.select("true", "slack", distance).collect()
+    assert all(found == (None if slack < 0 else true) for true, slack, found in compared)
+    assert max(true for true, _, _ in compared) > 250
+
+
+@pytest.mark.parametrize("per_edit", [10, 4])
+def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, per_edit):
     draw = random.Random(2)
     bases = ["".join(draw.choices(ALPHABET, k=length)) for length in [*range(34)]]
     lines = [edited(draw, draw.choice(bases), draw.randrange(5)) for _ in range(400)]
     docs = {doc_id: lines[5 * doc_id : 5 * doc_id + 5] for doc_id in range(80)}
 
     def close(left, right):
-        allowed = min(closeness.max_edits, min(len(left), len(right)) // closeness.chars_per_edit)
+        allowed = min(len(left), len(right)) // per_edit
         comparable = left.strip() and right.strip() and abs(len(left) - len(right)) <= allowed
         return comparable and levenshtein(left, right) <= allowed
 
@@ -61,11 +74,11 @@ def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, closeness, monkey
         divmod(n, 5) for n, line in enumerate(lines) if any(close(line, old) for old in lines[:n])
     }
     rows = [(doc_id, "\n".join(own)) for doc_id, own in reversed(docs.items())]
-    result = remove_repeated_lines(frame(spark, rows), closeness)
+    result = remove_repeated_lines(frame(spark, rows), per_edit)
     found = by_id(result)
     removals = [(doc_id, *entry) for doc_id in docs for entry in found[doc_id].removed_lines]
     assert [entry[:2] for entry in removals] == sorted(gone)
-    assert {entry[-1] for entry in removals} == set(range(closeness.max_edits + 1))
+    assert {entry[-1] for entry in removals} >= {0, 1, 2}
     for doc_id, line_no, other_id, other_no, edits in removals:
         assert (other_id, other_no) < (doc_id, line_no)
         assert levenshtein(docs[doc_id][line_no], docs[other_id][other_no]) == edits
@@ -90,13 +103,70 @@ def test_long_lines_go_at_one_edit_per_ten_characters(spark, tmp_path):
     assert drop_repeated_lines(spark, frame(spark, []), "").collect() == []
 
 
-@pytest.mark.parametrize("closeness", [PROPORTIONAL, Closeness(None, chars_per_edit=4)])
-def test_proportional_edits_find_all_that_comparing_all_pairs_does(spark, closeness, monkeypatch):
-    monkeypatch.setattr(segment_join, "_LINES_PER_CELL", 25)
-    monkeypatch.setattr(segment_join, "_CHARS_PER_PASS", 50_000)
-    draw, per_edit = random.Random(3), closeness.chars_per_edit
+@pytest.fixture
+def any_plan(request, monkeypatch):
+    """Sends all lines through one of the ways of the segment join, in several passes and tasks."""
+    leaders = line_dedup._leaders
+    monkeypatch.setattr(line_dedup, "_leaders", lambda lines: leaders(lines).limit(0))
+    monkeypatch.setattr(segment_join, "_TASK_SEGMENTS", 2000)
+    monkeypatch.setattr(segment_join, "_PASS_SEGMENTS", 1)
+    monkeypatch.setattr(segment_join, "_MOST_PASSES", 2)
+    if request.param == "shuffled substrings":
+        monkeypatch.setattr(segment_join, "_MOST_SHARES", 0)
+    if request.param == "cells":
+        monkeypatch.setattr(segment_join, "_shares", lambda *_: 2)
+    if request.param == "rare segments":
+        roomy = "line", "1e9 AS holders", "true AS has_room", "bigint(NULL) AS group"
+        monkeypatch.setattr(line_dedup, "passage_holders", lambda own, _: own.selectExpr(*roomy))
+    if request.param == "groups":
+        monkeypatch.setattr(common_passages, "_SAMPLED_ONE_IN", 2)
+        monkeypatch.setattr(common_passages, "_COMMON_LINES", 4)
+
+
+@pytest.fixture
+def verified(monkeypatch):
+    """The number of pairs in each call of the verification."""
+    counts, verify = [], line_dedup._verified
+
+    def counting(pairs, *others):
+        counts.append(pairs.count())
+        return verify(pairs, *others)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    return counts
+
+
+@pytest.mark.parametrize("any_plan", ["cells", "rare segments"], indirect=True)
+def test_edits_that_leave_a_single_segment_whole_lose_no_match(spark, any_plan):
+    draw, lines = random.Random(5), []
+    for _ in range(1500):
+        line = "".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randrange(10, 400)))
+        line = draw.choice([line, line, (line[: draw.randint(9, 12)] * 50)[: len(line)]])
+        edits, kinds = len(line) // 10, draw.choice(["i", "d", "s", "id", "ids"])
+        edits -= ("d" in kinds) * (edits - len(line) // 11)
+        width = len(line) / (edits + 1)
+        # One edit in all segments but one, or a few of them moved to the line's end.
+        places = [int(width * (n + draw.random())) for n in draw.sample(range(edits + 1), edits)]
+        moved = min(draw.randrange(4), edits)
+        places = sorted(places)[moved:] + [len(line) - 1 - 2 * n for n in range(moved)]
+        copy = list(line)
+        for at in places:
+            copy[at] = {"i": line[at] + "X", "d": "", "s": "X"}[draw.choice(kinds)]
+        lines += draw.sample([line, "".join(copy)], 2)
+    found = remove_repeated_lines(frame(spark, list(enumerate(lines)))).collect()
+    assert sorted(row.doc_id for row in found if row.text) == list(range(0, 3000, 2))
+
+
+@pytest.mark.parametrize(
+    "per_edit, any_plan",
+    [(10, "shuffled substrings"), (10, "groups"), (4, "cells"), (4, "rare segments")],
+    indirect=["any_plan"],
+)
+def test_the_join_finds_all_that_comparing_all_pairs_does(spark, per_edit, any_plan):
+    draw = random.Random(3)
     lengths = [*range(5, 100, 5), 128, 150, 200, 330, 360, 700]
     bases = draw.choices(["".join(draw.choices(ALPHABET, k=n)) for n in lengths], k=500)
+    bases += [(phrase * 200)[: draw.randrange(150, 400)] for phrase in ["ab é ", "a🔥b"] * 25]
     lines = [edited(draw, own, draw.randrange(2 + 3 * len(own) // per_edit // 2)) for own in bases]
     docs = frame(spark, list(enumerate(lines)))
     pairs = docs.join(docs.toDF("other_id", "other"), F.expr("other_id < doc_id"))
@@ -106,7 +176,7 @@ def test_proportional_edits_find_all_that_comparing_all_pairs_does(spark, closen
     close = close.filter(F.col("edits") <= allowed)
     expected = set(map(tuple, close.select("doc_id", "other_id", "edits").collect()))
 
-    result = remove_repeated_lines(docs, closeness)
+    result = remove_repeated_lines(docs, per_edit)
     removals = result.select("doc_id", F.inline("removed_lines"))
     found = set(map(tuple, removals.select("doc_id", "original_doc_id", "edits").collect()))
     assert found <= expected
@@ -115,21 +185,25 @@ def test_proportional_edits_find_all_that_comparing_all_pairs_does(spark, closen
     assert_no_python(result)
 
 
-def test_near_copies_with_many_edits_are_not_compared_in_pairs(spark, monkeypatch):
-    base, verified = prose("base", 40), []
+def test_near_copies_with_many_edits_are_not_compared_in_pairs(spark, verified):
+    base = prose("base", 40)
     copies = [base[:90] + chr(0x4E00 + number) * 8 + base[90:] for number in range(1500)]
-
-    def counting(pairs, *others):
-        verified.append(pairs.count())
-        return verify(pairs, *others)
-
-    verify = line_dedup._verified_lines
-    monkeypatch.setattr(line_dedup, "_verified_lines", counting)
-    found = remove_repeated_lines(frame(spark, list(enumerate(copies))), PROPORTIONAL)
+    found = remove_repeated_lines(frame(spark, list(enumerate(copies))))
     assert {row.text for row in found.collect()} == {"", copies[0]}
     assert sum(verified) == 1499
 
 
+@pytest.mark.parametrize("form", ["{common}{own}", "{own}{common}"])
+def test_unrelated_lines_with_a_common_passage_are_not_compared_in_pairs(spark, verified, form):
+    draw, common = random.Random(6), prose("base", 12)[:42]
+    owns = ("".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60)) for _ in range(4000))
+    lines = [form.format(common=common, own=own) for own in owns]
+    lines.append(f"X{lines[7][1:50]}XXX{lines[7][50:-1]}X")
+    found = remove_repeated_lines(frame(spark, list(enumerate(lines))))
+    assert [row.doc_id for row in found.collect() if not row.text] == [4000]
+    assert sum(verified) < 2 * 4000
+
+
 def test_odd_rows_have_their_defined_results(spark):
     long_line, many_lines = prose("long", 30_000), "\n".join(["Again."] * 20_000)
     rows = [(1, None), (2, ""), (3, "\n \n"), (4, "\n \n"), (5, "first\nYes."), (None, "first")]
@@ -147,33 +221,24 @@ def test_odd_rows_have_their_defined_results(spark):
     assert remove_repeated_lines(frame(spark, [])).collect() == []
 
 
-def test_large_groups_of_lines_are_not_compared_in_pairs(spark, monkeypatch):
-    base, verified = prose("base", 12), []
+def test_large_groups_of_lines_give_few_candidates(spark, verified):
+    base = prose("base", 12)
     near_copies = [base + chr(0x4E00 + number) for number in range(1500)]
     same_opening = [base + prose(number, 30)[:80] for number in range(1500)]
-
-    def counting(pairs, *others):
-        verified.append(pairs.count())
-        return verify(pairs, *others)
-
-    verify = line_dedup._verified
-    monkeypatch.setattr(line_dedup, "_verified", counting)
     found = remove_repeated_lines(frame(spark, list(enumerate(near_copies + same_opening))))
     assert {row.text for row in found.collect()} == {"", near_copies[0], *same_opening}
     assert 1499 <= sum(verified) < 3 * 3000
 
 
-def test_the_search_runs_in_compilable_methods_and_restores_the_session(spark, monkeypatch):
-    def settings():
-        names = "codegen.hugeMethodLimit", "classic.shuffleDependency.fileCleanup.enabled"
-        return [spark.conf.get(f"spark.sql.{name}") for name in names]
+def test_the_search_frees_its_shuffles_and_restores_the_session(spark, monkeypatch):
+    def setting():
+        return spark.conf.get("spark.sql.classic.shuffleDependency.fileCleanup.enabled")
 
     def stopped(*_):
-        raise InterruptedError(settings())
+        raise InterruptedError(setting())
 
-    before = settings()
+    before = setting()
     monkeypatch.setattr(line_dedup, "materialize", stopped)
-    with pytest.raises(InterruptedError) as stop:
+    with pytest.raises(InterruptedError, match="true"):
         remove_repeated_lines(frame(spark, [(1, "text")]))
-    assert stop.value.args == (["8000", "true"],)
-    assert settings() == before
+    assert setting() == before
