@@ -1,9 +1,10 @@
 """Banded bit-parallel edit distance (Myers, 1999) of any width, as a column expression.
 
 Neighbouring cells of the distance matrix differ by at most one, so two integers hold a word's worth
-of them: a bit per cell that `rises` and per cell that `falls`. The matrix is cut into strips of a
-word of rows, and a strip is computed only in the square tiles that the band passes through, a whole
-column of a tile at a time. The band starts narrow and doubles until it holds the distance.
+of them: a bit per cell that `rises` and per cell that `falls`. The first band is a single word that
+slides down the diagonal (Hyyrö, 2003), one step per character. If that does not hold the distance,
+the band doubles until it does. The matrix is then cut into strips of a word of rows, and a strip is
+computed only in the square tiles that the band passes through, a whole column of a tile at a time.
 """
 
 from collections.abc import Callable
@@ -19,6 +20,8 @@ from shopcensus.llm.frames import record
 _WORD = 62
 _ALL, _LAST = 2**_WORD - 1, 2 ** (_WORD - 1)
 _OPENING_CHARS = 512
+# Pieces take this share of the characters per edit: enough to be rare, and to outnumber the edits.
+_PIECE_SHARE, _SCANNED_CHARS = 0.75, 1500
 # Each binary digit of the numbers below `_WORD`, as a string.
 _DIGITS = ["".join(str(number >> place & 1) for number in range(_WORD)) for place in range(6)]
 
@@ -94,10 +97,10 @@ def _next_column(state: Column, equal: Column) -> Column:
     return let((free.bitwiseAND(rises) + rises).bitwiseXOR(rises).bitwiseOR(free), advance)
 
 
-def _equalities(rows: Column, columns: Column) -> Column:
-    """For each column, the bits of the rows with the same character.
+def _row_bits(rows: Column) -> Column:
+    """A map from each character among a word of rows to the bits of the rows that have it.
 
-    The rows' characters are numbered, and a plane holds one binary digit of every row's number.
+    The characters are numbered, and a plane holds one binary digit of every row's number.
     """
 
     def bits_by_character(alphabet: Column) -> Column:
@@ -115,10 +118,82 @@ def _equalities(rows: Column, columns: Column) -> Column:
         bits = let(planes, lambda own: F.transform(alphabet, lambda _, at: agreeing(own, at)))
         return F.map_from_arrays(alphabet, bits)
 
-    def look_up(table: Column) -> Column:
-        return F.transform(columns, lambda own: F.coalesce(F.try_element_at(table, own), F.lit(0)))
+    return let(F.array_distinct(rows), bits_by_character)
+
+
+def _rows_with(row_bits: Column, character: Column) -> Column:
+    return F.coalesce(F.try_element_at(row_bits, character), F.lit(0))
+
+
+def _equalities(rows: Column, columns: Column) -> Column:
+    """For each column, the bits of the rows with the same character."""
+
+    def look_up(row_bits: Column) -> Column:
+        return F.transform(columns, lambda own: _rows_with(row_bits, own))
 
-    return let(let(F.array_distinct(rows), bits_by_character), look_up)
+    return let(_row_bits(rows), look_up)
+
+
+def _pieces(text: Column, pattern: Column | str) -> Column:
+    return F.regexp_extract_all(text, F.concat(F.lit("(?s)"), F.lit(pattern)), 1)
+
+
+def _in_one_word(core: Column, limit: Column) -> Column:
+    """The distance, or null if it exceeds a limit from the difference in length to below a word.
+
+    The word holds a column's cells from `margin` above the main diagonal on. Rows beyond either end
+    of the longer string can hold any character, as no cheapest path leads through them.
+    """
+    surplus = F.length(core["longer"]) - F.length(core["shorter"])
+    margin = F.shiftright(limit - surplus, 1)
+    padded = F.concat(F.repeat(F.lit(" "), margin), core["longer"], F.lit(" " * 2 * _WORD))
+    cut = record(
+        rows=_pieces(padded, f"(.{{{_WORD}}})"),
+        columns=_pieces(core["shorter"], f"(.{{1,{_WORD}}})"),
+        last_diagonal=margin + surplus,
+    )
+
+    def slide(strips: Column) -> Column:
+        def row_bits(strip: Column | int) -> Column:
+            return let(F.split(strips["rows"][strip], ""), _row_bits)
+
+        def next_column(word: Column, equal: Column) -> Column:
+            rises, falls = word["rises"], word["falls"]
+
+            def advance(level: Column) -> Column:
+                gains, below = falls.bitwiseOR(_none_of(level, rises)), F.shiftright(level, 1)
+                return record(
+                    rises=_any_of(rises.bitwiseAND(level), _none_of(below, gains)).bitwiseAND(_ALL),
+                    falls=below.bitwiseAND(gains),
+                    distance=word["distance"] + 1 - F.getbit(level, strips["last_diagonal"]),
+                )
+
+            carried = (equal.bitwiseAND(rises) + rises).bitwiseXOR(rises)
+            return let(_any_of(carried, equal, falls), advance)
+
+        def next_strip(done: Column, columns: Column) -> Column:
+            def reaching(lower: Column) -> Column:
+                def equal(character: Column, at: Column) -> Column:
+                    low = F.call_function("shiftright", _rows_with(done["upper"], character), at)
+                    high = F.call_function("shiftleft", _rows_with(lower, character), _WORD - at)
+                    return low.bitwiseOR(high).bitwiseAND(_ALL)
+
+                equalities = F.transform(F.split(columns, ""), equal)
+                word = F.aggregate(equalities, done["word"], next_column)
+                return record(word=word, upper=lower, strips=done["strips"] + 1)
+
+            advanced = let(row_bits(done["strips"] + 1), reaching)
+            return F.when(done["word"]["distance"] > limit, done).otherwise(advanced)
+
+        first = record(rises=_ALL - low_bits(margin), falls=low_bits(margin), distance=surplus)
+        return F.aggregate(
+            strips["columns"],
+            record(word=first, upper=row_bits(0), strips=F.lit(0)),
+            next_strip,
+            lambda done: F.when(done["word"]["distance"] <= limit, done["word"]["distance"]),
+        )
+
+    return let(cut, slide)
 
 
 def _lower_edges(upper_edges: Column, equalities: Column) -> Column:
@@ -221,17 +296,42 @@ def _opening_distance(core: Column, limit: Column) -> Column:
     return F.when(limit < _OPENING_CHARS, of_openings).otherwise(surplus)
 
 
-def _widening(characters: Column, least: Column, limit: Column) -> Column:
-    """The distance, from bands that start at its lower bound and double up to the limit."""
-    is_long = F.size(characters["shorter"]) > _OPENING_CHARS
-    first = F.greatest(least, F.when(is_long, _WORD).otherwise(1))
+def _missing_pieces(left: Column, right: Column, limit: Column) -> Column:
+    """How many disjoint pieces of one string the other lacks. Each of them takes an edit.
+
+    Unrelated strings lack more pieces than the limit allows. A short string is scanned for each
+    piece, and the substrings of a long one are hashed.
+    """
+    width = F.floor(F.length(left) * _PIECE_SHARE / F.greatest(limit, F.lit(1)))
+    piece = F.format_string("(.{%d})", F.greatest(F.least(width, F.lit(_WORD)), F.lit(1)))
+
+    def missing(pieces: Column) -> Column:
+        scanned = F.filter(pieces, lambda own: ~right.contains(own))
+        substrings = _pieces(right, F.concat(F.lit("(?="), piece, F.lit(").")))
+        hashed = let(
+            F.array_except(pieces, substrings),
+            lambda lacking: F.filter(pieces, lambda own: F.array_contains(lacking, own)),
+        )
+        return F.size(F.when(F.length(right) <= _SCANNED_CHARS, scanned).otherwise(hashed))
+
+    return let(_pieces(left, piece), missing)
+
+
+def _widening(core: Column, least: Column, limit: Column) -> Column:
+    """The distance, from bands that start beyond its lower bound and double up to the limit."""
+    first = 2 * F.greatest(least, F.lit(_WORD))
+
+    def in_tiles(characters: Column) -> Column:
+        def attempt(found: Column, doublings: Column) -> Column:
+            width = F.least(limit, F.pow(F.lit(2), doublings) * first).cast("int")
+            return F.coalesce(found, let(width, lambda own: _in_band(characters, own)))
 
-    def attempt(found: Column, doublings: Column) -> Column:
-        width = F.least(limit, F.pow(F.lit(2), doublings) * first).cast("int")
-        return F.coalesce(found, let(width, lambda own: _in_band(characters, own)))
+        most = F.ceil(F.log2(F.greatest(limit + 1, first) / first)).cast("int")
+        return F.aggregate(F.sequence(F.lit(0), most), F.lit(None).cast("int"), attempt)
 
-    most = F.ceil(F.log2(F.greatest(limit + 1, first) / first)).cast("int")
-    return F.aggregate(F.sequence(F.lit(0), most), F.lit(None).cast("int"), attempt)
+    narrow = let(F.least(limit, F.lit(_WORD - 1)), lambda own: _in_one_word(core, own))
+    wide = let(_characters(core), in_tiles)
+    return F.coalesce(F.when(least < _WORD, narrow), F.when(limit >= _WORD, wide))
 
 
 def _of_cores(left: Column, right: Column, limit: Column, measure: Callable) -> Column:
@@ -253,13 +353,13 @@ def banded_distance(left: Column, right: Column, limit: Column | int) -> Column:
 
     It takes time in proportion to the length times the words that the distance itself needs.
     """
-    limit = F.lit(limit).cast("int")
 
-    def measure(core: Column) -> Column:
-        def starting_at(least: Column) -> Column:
-            distance = let(_characters(core), lambda both: _widening(both, least, limit))
-            return F.when(least.isNotNull(), distance)
+    def within(most: Column) -> Column:
+        def measure(core: Column) -> Column:
+            surplus = F.length(core["longer"]) - F.length(core["shorter"])
+            least = F.greatest(_missing_pieces(core["longer"], core["shorter"], most), surplus)
+            return let(least, lambda own: F.when(own <= most, _widening(core, own, most)))
 
-        return let(_opening_distance(core, limit), starting_at)
+        return _of_cores(left, right, most, measure)
 
-    return _of_cores(left, right, limit, measure)
+    return let(F.lit(limit).cast("int"), within)

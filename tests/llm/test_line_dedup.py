@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from corpus_pipeline import drop_repeated_lines
-from shopcensus.llm import common_passages, line_dedup, queries, segment_join
+from shopcensus.llm import common_passages, edit_distance, line_dedup, queries, segment_join
 from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import assert_no_python, by_id, frame, prose, with_clashes
@@ -58,6 +58,35 @@ def test_the_band_widens_over_several_words(spark):
     assert max(true for true, _, _ in compared) > 250
 
 
+def test_paths_along_the_edges_of_a_one_word_band_are_found(spark):
+    draw, characters = random.Random(7), f"{ALPHABET}cdefgh\n\r\0\u2028"
+    texts = ["".join(draw.choices(characters, k=length)) for length in (186, 247, 248, 249, 400)]
+    rows = [(own, own[shift:] + "X" * shift) for own in texts for shift in (29, 30, 31)]
+    rows += [(own, "X" * shift + own + "Y") for own in texts for shift in (58, 59, 60, 61)]
+    rows += [(own, "X" + own + "Y" * shift) for own in texts for shift in (58, 59, 60, 61)]
+    rows += [("", ""), ("", "X" * 61), ("X" * 61, "Y" * 61)]
+    limits = F.explode(F.lit([59, 60, 61, 62, 63]))
+    pairs = frame(spark, rows, "a string, b string").withColumn("most", limits)
+    distance = banded_distance(F.col("a"), F.col("b"), F.col("most"))
+    for true, most, found in pairs.select(F.levenshtein("a", "b"), "most", distance).collect():
+        assert found == (true if true <= most else None)
+
+
+def test_missing_pieces_bound_the_distance_and_rule_out_unrelated_texts(spark):
+    draw = random.Random(8)
+    texts = [prose(number, draw.choice([3, 30, 400])) for number in range(60)]
+    rows = [(own, edited(draw, own, draw.randrange(len(own) // 5 + 1)), True) for own in texts]
+    rows += [("kato " * repeats, "naru " * repeats, False) for repeats in (50, 600)]
+    rows += [(prose("a", words), prose("b", words), False) for words in (50, 400)]
+    pairs = frame(spark, rows, "a string, b string, related boolean")
+    pairs = pairs.withColumn("most", F.floor(F.length("a") / 10))
+    least = edit_distance._missing_pieces(F.col("a"), F.col("b"), F.col("most"))
+    compared = pairs.select(least, F.levenshtein("a", "b"), "most", "related").collect()
+    for bound, true, most, related in compared:
+        assert bound <= true
+        assert related or bound > most
+
+
 @pytest.mark.parametrize("per_edit", [10, 4])
 def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, per_edit):
     draw = random.Random(2)
