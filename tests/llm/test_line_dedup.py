@@ -10,6 +10,7 @@ from shopcensus.llm import common_passages, edit_distance, line_dedup, queries,
 from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.line_dedup import remove_repeated_lines
 from tests.llm.corpus import assert_no_python, by_id, frame, prose, with_clashes
+from tests.plans import physical_plan
 
 ALPHABET = "abé🔥 "
 
@@ -271,3 +272,30 @@ def test_the_search_frees_its_shuffles_and_restores_the_session(spark, monkeypat
     with pytest.raises(InterruptedError, match="true"):
         remove_repeated_lines(frame(spark, [(1, "text")]))
     assert setting() == before
+
+
+@pytest.mark.parametrize("sweeps, join", [(2, "ShuffledHashJoin"), (1, "SortMergeJoin")])
+def test_a_large_cell_is_joined_in_parts_that_lose_no_match(spark, monkeypatch, sweeps, join):
+    def storing(rows, label):
+        plans.append(physical_plan(rows))
+        return store(rows, label)
+
+    plans, store = [], segment_join.materialize
+    monkeypatch.setattr(segment_join, "materialize", storing)
+    monkeypatch.setattr(segment_join, "_shares", lambda *_: 2)
+    monkeypatch.setattr(segment_join, "_MOST_SHARES", 1)
+    monkeypatch.setattr(segment_join, "_MOST_SWEEPS", sweeps)
+    draw = random.Random(9)
+    lines = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=25)) for _ in range(100)]
+    lines += [f"X{line[1:-1]}X" for line in lines]
+    found = remove_repeated_lines(frame(spark, list(enumerate(lines)))).collect()
+    assert sorted(row.doc_id for row in found if row.text) == list(range(100))
+    assert [plan.count(f"{join} [task") for plan in plans if "Join [task" in plan] == [1, 1]
+
+
+def test_pairs_that_outweigh_the_text_are_verified_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_VERIFIED_CHARS", 1)
+    lines = spark.range(-5, 5).selectExpr("id AS line", "100 AS length")
+    pairs = lines.selectExpr("line", "explode(array(7, 8)) AS other_line")
+    parts = [[row.line for row in part.collect()] for part in line_dedup._parts(pairs, lines)]
+    assert [sorted(part) for part in parts] == [[n - 5, n - 5, n, n] for n in range(5)]
