@@ -13,6 +13,7 @@ from shopcensus.functions.logic import first_label, known
 from shopcensus.operators import rollup, sales
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup, side_by_side, with_keys_of, without_keys_of
+from shopcensus.operators.membership import among_keys, outside_keys
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.pruning import in_months_of
 from shopcensus.sources.scratch import materialize
@@ -90,7 +91,7 @@ def revise_sales(
         old = materialize(table.matching(touched), "old_sales")
     else:
         old = sales.monthly_sales(rolled_up.limit(0), Groups(ITEM), settings)
-    other_months = without_keys_of(old.select(rolled_up.columns), touched, LISTING_MONTH)
+    other_months = outside_keys(old.select(rolled_up.columns), touched, LISTING_MONTH)
     series = rolled_up.unionByName(other_months)
     items = Groups.measure(old.select(*ITEM).union(touched.select(*ITEM)), ITEM)
     return old, table.upsert(sales.monthly_sales(series, items, settings), remove=touched)
@@ -106,7 +107,7 @@ def refresh_monthly_sales(
     """
     delivered = delivery.filter(known(*SCRAPE)).withColumn("yearmonth", scrape_month())
     in_months = snapshots.withColumn("yearmonth", scrape_month()).filter(in_months_of(delivered))
-    scrapes = with_delivery(with_keys_of(in_months, delivered, LISTING_MONTH), delivered)
+    scrapes = with_delivery(among_keys(in_months, delivered, LISTING_MONTH), delivered)
     tallies = materialize(rollup.scrape_tallies(scrapes), "tallies")
     rolled_up = rollup.roll_up(tallies, Groups.measure(tallies, ITEM))
     return sales_changes(*revise_sales(table, rolled_up, delivered, settings))

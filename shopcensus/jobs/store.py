@@ -12,7 +12,7 @@ from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
 from shopcensus.sources.scratch import materialize, short_lived
-from shopcensus.sources.tables import Table
+from shopcensus.sources.tables import Table, is_bulk
 
 _UPDATE_INPUTS = ("snapshot_delivery", "catalog_delivery", "profile_recrawls")
 
@@ -44,11 +44,13 @@ def fill_store(inputs: Inputs, store: str, settings: Settings = DEFAULTS) -> Non
         profiles.profile_table: lambda: profiles.as_first_crawl(inputs.profiles),
         deliveries.directory_table: lambda: _stored_census(spark, store, settings).shop_directory,
     }
+    of_listings = (deliveries.snapshot_table, deliveries.catalog_table, deliveries.sales_table)
     for table_in, rows in first_rows.items():
         table = table_in(spark, store)
         if not table.exists():
+            in_place = table_in in of_listings and is_bulk(inputs.snapshots)
             with short_lived(spark):
-                table.create(rows(), note=settings.to_json())
+                table.create(rows(), settings.to_json(), in_place)
         elif Settings.from_json(table.note()) != settings:
             raise StaleTableError(f"{table.path} was built with other settings")
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopcensus.columns import CATEGORY, ITEM, LISTING, LISTING_MONTH, MONTHLY_ROW
+from shopcensus.columns import CATEGORY, LISTING, LISTING_MONTH, MONTHLY_ROW
 from shopcensus.functions.logic import known
 from shopcensus.operators.groups import Groups
 from shopcensus.operators.joins import lookup, spread
@@ -31,7 +31,7 @@ def _counted(sales: DataFrame, items: Groups, gap_month: str) -> DataFrame:
 
     def in_one_task(part: DataFrame) -> DataFrame:
         copies = F.count("*").over(by_month.rangeBetween(0, 0)) + in_gap.cast("int")
-        return part.repartition(*ITEM).withColumns({"_copies": copies, "_adds_gap": adds_gap})
+        return items.deal(part).withColumns({"_copies": copies, "_adds_gap": adds_gap})
 
     def across_tasks(part: DataFrame) -> DataFrame:
         category = F.struct(*CATEGORY)

@@ -100,7 +100,7 @@ def roll_up(tallies: DataFrame, items: Groups) -> DataFrame:
     """
 
     def ordinary(part: DataFrame) -> DataFrame:
-        return _monthly_rows(_median_in_one_task(part.repartition(*ITEM)))
+        return _monthly_rows(_median_in_one_task(items.deal(part)))
 
     def crowded(part: DataFrame) -> DataFrame:
         merged = materialize(merge_tallies(part), "tallies")

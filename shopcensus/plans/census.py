@@ -20,6 +20,7 @@ from shopcensus.operators import (
     seasonality,
 )
 from shopcensus.operators.groups import Groups
+from shopcensus.operators.joins import broadcast_if_few
 from shopcensus.operators.ledger import UNCOUNTED, Ledger, Screen
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import Inputs
@@ -120,7 +121,7 @@ class Census:
     @cached_property
     def outlier_flags(self) -> DataFrame:
         return outliers.flag_outliers(
-            self.stored("sales_growth"), self.stored("category_month_fences")
+            self.stored("sales_growth"), broadcast_if_few(self.stored("category_month_fences"))
         )
 
     @cached_property
