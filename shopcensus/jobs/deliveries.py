@@ -12,7 +12,7 @@ from shopcensus.functions.dates import scrape_month
 from shopcensus.functions.logic import first_label, known
 from shopcensus.operators import rollup, sales
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup, side_by_side, with_keys_of, without_keys_of
+from shopcensus.operators.joins import lookup, side_by_side, with_keys_of
 from shopcensus.operators.membership import among_keys, outside_keys
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.pruning import in_months_of
@@ -48,9 +48,9 @@ def _accepted(delivery: DataFrame) -> DataFrame:
 
 
 def with_delivery(snapshots: DataFrame, delivery: DataFrame) -> DataFrame:
-    """The snapshots as they are after merging the delivery, without storing anything."""
-    accepted = _accepted(delivery)
-    return without_keys_of(snapshots, accepted, SCRAPE).unionByName(accepted)
+    """The snapshots as they are after merging the delivery, without changing any table."""
+    accepted = materialize(_accepted(delivery), "accepted")
+    return outside_keys(snapshots, accepted, SCRAPE).unionByName(accepted)
 
 
 def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pytest
 
 from shopcensus import Census, Inputs
 from shopcensus.cli import named_queries
+from shopcensus.jobs import deliveries
 from shopcensus.operators import groups, membership
 from shopcensus.sources import tables
 from tests.compare import assert_same_rows, defined
@@ -63,3 +64,10 @@ def test_a_store_is_filled_and_updated_without_shuffling_its_tables(spark, odd,
     checked(spark, odd, "store_update")
     for name in ("listing_snapshots", "listing_catalog", "monthly_sales"):
         assert_rows_stay(written[name])
+
+
+def test_snapshots_are_not_shuffled_to_read_them_with_a_delivery(spark, odd):
+    inputs = Inputs(spark, odd)
+    merged = deliveries.with_delivery(inputs.snapshots, inputs.delivery)
+    assert "Exchange hashpartitioning" not in physical_plan(merged)
+    assert_same_rows(merged, defined("snapshot_delivery_merge", odd).drop_columns("origin"))
