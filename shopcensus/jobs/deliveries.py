@@ -94,7 +94,8 @@ def revise_sales(
     other_months = outside_keys(old.select(rolled_up.columns), touched, LISTING_MONTH)
     series = rolled_up.unionByName(other_months)
     items = Groups.measure(old.select(*ITEM).union(touched.select(*ITEM)), ITEM)
-    return old, table.upsert(sales.monthly_sales(series, items, settings), remove=touched)
+    estimates = sales.monthly_sales(items.gather(series), items, settings)
+    return old, table.upsert(estimates, remove=touched)
 
 
 def refresh_monthly_sales(

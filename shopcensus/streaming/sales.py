@@ -9,7 +9,7 @@ from shopcensus.jobs.deliveries import revise_sales
 from shopcensus.operators import rollup
 from shopcensus.operators.groups import Groups
 from shopcensus.settings import DEFAULTS, Settings
-from shopcensus.sources.scratch import materialize
+from shopcensus.sources.tables import is_bulk
 from shopcensus.streaming.job import StreamJob
 
 
@@ -24,8 +24,8 @@ class _MonthlyTallies(StreamJob):
         return rollup.scrape_tallies(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id)
-        touched = materialize(self.tallies.matching(arrived), "tallies")
+        arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id, is_bulk(batch))
+        touched = self.tallies.matching(arrived)
         self.publish(rollup.roll_up(touched, Groups.measure(touched, ITEM)), arrived)
 
     @abstractmethod

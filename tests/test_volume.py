@@ -71,3 +71,8 @@ def test_snapshots_are_not_shuffled_to_read_them_with_a_delivery(spark, odd):
     merged = deliveries.with_delivery(inputs.snapshots, inputs.delivery)
     assert "Exchange hashpartitioning" not in physical_plan(merged)
     assert_same_rows(merged, defined("snapshot_delivery_merge", odd).drop_columns("origin"))
+
+
+def test_streamed_sales_shuffle_neither_their_log_nor_their_table(spark, odd, written):
+    checked(spark, odd, "stream_monthly_sales")
+    assert_rows_stay(written["tallies"] + written["monthly_sales"])
