@@ -76,3 +76,7 @@ def test_snapshots_are_not_shuffled_to_read_them_with_a_delivery(spark, odd):
 def test_streamed_sales_shuffle_neither_their_log_nor_their_table(spark, odd, written):
     checked(spark, odd, "stream_monthly_sales")
     assert_rows_stay(written["tallies"] + written["monthly_sales"])
+
+
+def test_feeds_are_not_shuffled_to_find_the_rows_without_a_partner(spark, odd):
+    assert_rows_stay(checked(spark, odd, "stream_catalog_pairing"))
