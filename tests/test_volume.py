@@ -80,3 +80,8 @@ def test_streamed_sales_shuffle_neither_their_log_nor_their_table(spark, odd, wr
 
 def test_feeds_are_not_shuffled_to_find_the_rows_without_a_partner(spark, odd):
     assert_rows_stay(checked(spark, odd, "stream_catalog_pairing"))
+
+
+def test_a_streamed_rollup_shuffles_neither_its_log_nor_its_table(spark, odd, written):
+    checked(spark, odd, "stream_monthly_rollup", "monthly_rollup")
+    assert_rows_stay(written["tallies"] + written["monthly_rollup"])
