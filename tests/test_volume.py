@@ -85,3 +85,19 @@ def test_feeds_are_not_shuffled_to_find_the_rows_without_a_partner(spark, odd):
 def test_a_streamed_rollup_shuffles_neither_its_log_nor_its_table(spark, odd, written):
     checked(spark, odd, "stream_monthly_rollup", "monthly_rollup")
     assert_rows_stay(written["tallies"] + written["monthly_rollup"])
+
+
+@pytest.fixture
+def eleven_tasks(monkeypatch):
+    """Makes every measured table fill eleven tasks; gives the pattern of a shuffle into them."""
+    tasks = property(lambda own: None if own.measured is None else 11)
+    monkeypatch.setattr(groups.Groups, "tasks", tasks)
+    return re.compile(r"Exchange hashpartitioning\(shop_id#\w+, item_id#\w+, 11\)")
+
+
+def test_price_levels_are_found_in_tasks_of_bounded_size(spark, odd, monkeypatch, eleven_tasks):
+    query = named_queries()["listing_change_points"]
+    levels = query(spark, odd)
+    assert eleven_tasks.search(physical_plan(levels))
+    monkeypatch.setattr(groups.Groups, "tasks", None)
+    assert_same_rows(levels, query(spark, odd))
