@@ -101,3 +101,8 @@ def test_price_levels_are_found_in_tasks_of_bounded_size(spark, odd, monkeypatch
     assert eleven_tasks.search(physical_plan(levels))
     monkeypatch.setattr(groups.Groups, "tasks", None)
     assert_same_rows(levels, query(spark, odd))
+
+
+def test_elapsed_time_sales_are_spread_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
+    plan = checked(spark, odd, "elapsed_time_sales")
+    assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
