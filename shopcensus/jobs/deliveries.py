@@ -12,8 +12,8 @@ from shopcensus.functions.dates import scrape_month
 from shopcensus.functions.logic import first_label, known
 from shopcensus.operators import rollup, sales
 from shopcensus.operators.groups import Groups
-from shopcensus.operators.joins import lookup, side_by_side, with_keys_of
-from shopcensus.operators.membership import among_keys, outside_keys
+from shopcensus.operators.joins import lookup, side_by_side, union_all, with_keys_of
+from shopcensus.operators.membership import among_keys, outside_keys, split_by_keys
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.pruning import in_months_of
 from shopcensus.sources.scratch import materialize
@@ -65,17 +65,18 @@ def store_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFr
 def merge_delivery(table: Table, delivery: DataFrame, quarantine: str) -> DataFrame:
     """Store a delivery, and return the table as read back with each row's `origin`.
 
-    That is 'stored', 'replaced' or 'inserted'. Only the partitions that changed are joined for it.
+    That is 'stored', 'replaced' or 'inserted'. Only the delivered rows are joined for it.
     """
     touched = table.partitions_of(delivery.filter(known(*SCRAPE)))
     old = table.read(touched)
     scrapes = store_delivery(table, delivery, quarantine).select(*SCRAPE)
     new, untouched = table.read(touched), table.read(without=touched)
-    replaced = with_keys_of(old, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
+    replaced = among_keys(old, scrapes, SCRAPE).select(*SCRAPE, F.lit(True).alias("replaced"))
     origins = side_by_side(SCRAPE, scrapes, replaced).select(
         *SCRAPE, first_label({"replaced": F.col("replaced")}, "inserted").alias("origin")
     )
-    merged = lookup(new, origins, SCRAPE).unionByName(untouched, allowMissingColumns=True)
+    delivered, others = split_by_keys(new, scrapes, SCRAPE)
+    merged = union_all([lookup(delivered, origins, SCRAPE), others, untouched])
     return merged.fillna({"origin": "stored"})
 
 

@@ -11,6 +11,7 @@ from shopcensus.plans.census import Census
 from shopcensus.settings import Settings
 from shopcensus.sources.inputs import Inputs
 from shopcensus.sources.scratch import scratch_path
+from shopcensus.sources.tables import is_bulk
 
 # A financial year from February, with wider fences, stricter screens and higher size tiers.
 FINANCIAL_YEAR = Settings(
@@ -93,7 +94,7 @@ def snapshot_delivery_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Store the snapshots, merge the delivery into them and return each row with its origin."""
     inputs, store = Inputs(spark, folder), scratch_path(spark, "store")
     table = deliveries.snapshot_table(spark, store)
-    table.create(inputs.snapshots)
+    table.create(inputs.snapshots, in_place=is_bulk(inputs.snapshots))
     return deliveries.merge_delivery(table, inputs.delivery, f"{store}/quarantine")
 
 

@@ -106,3 +106,9 @@ def test_price_levels_are_found_in_tasks_of_bounded_size(spark, odd, monkeypatch
 def test_elapsed_time_sales_are_spread_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
     plan = checked(spark, odd, "elapsed_time_sales")
     assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
+
+
+def test_a_merge_shuffles_only_the_delivered_rows(spark, odd, written):
+    plan = checked(spark, odd, "snapshot_delivery_merge")
+    _, _, stored, untouched = re.split(r"\n   [:+]- ", plan)
+    assert_rows_stay(written["listing_snapshots"] + stored + untouched)
