@@ -102,7 +102,7 @@ def monthly_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Store the monthly sales, apply the delivery and return the estimates that it revised."""
     inputs = Inputs(spark, folder)
     table = deliveries.sales_table(spark, scratch_path(spark, "store"))
-    table.create(Census(inputs).monthly_sales)
+    table.create(Census(inputs).monthly_sales, in_place=is_bulk(inputs.snapshots))
     return deliveries.refresh_monthly_sales(table, inputs.snapshots, inputs.delivery)
 
 

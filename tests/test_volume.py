@@ -112,3 +112,8 @@ def test_a_merge_shuffles_only_the_delivered_rows(spark, odd, written):
     plan = checked(spark, odd, "snapshot_delivery_merge")
     _, _, stored, untouched = re.split(r"\n   [:+]- ", plan)
     assert_rows_stay(written["listing_snapshots"] + stored + untouched)
+
+
+def test_refreshed_sales_are_stored_without_a_further_shuffle(spark, odd, written):
+    checked(spark, odd, "monthly_sales_refresh")
+    assert_rows_stay(written["monthly_sales"])
