@@ -117,3 +117,8 @@ def test_a_merge_shuffles_only_the_delivered_rows(spark, odd, written):
 def test_refreshed_sales_are_stored_without_a_further_shuffle(spark, odd, written):
     checked(spark, odd, "monthly_sales_refresh")
     assert_rows_stay(written["monthly_sales"])
+
+
+def test_counters_are_repaired_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
+    plan = checked(spark, odd, "counter_repair")
+    assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
