@@ -122,3 +122,8 @@ def test_refreshed_sales_are_stored_without_a_further_shuffle(spark, odd, writte
 def test_counters_are_repaired_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
     plan = checked(spark, odd, "counter_repair")
     assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
+
+
+def test_counter_falls_are_found_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
+    plan = checked(spark, odd, "counter_reset_audit")
+    assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
