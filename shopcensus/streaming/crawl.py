@@ -10,6 +10,7 @@ from shopcensus.operators.directory import home_provinces
 from shopcensus.operators.joins import lookup, union_all, with_keys_of
 from shopcensus.sources.pruning import in_days_of
 from shopcensus.sources.scratch import materialize
+from shopcensus.sources.tables import is_bulk
 from shopcensus.streaming.job import StreamJob
 
 # The tallies are split into stretches of so many slots: ten days at the usual pause.
@@ -45,18 +46,18 @@ class CrawlVisits(StreamJob):
             F.max("time").alias("last"),
             F.count("*").alias("scrapes"),
         )
-        spans = materialize(self._affected_spans(self.tallies.append(tallies, batch_id)), "spans")
+        arrived = self.tallies.append(tallies, batch_id, is_bulk(batch))
+        spans = materialize(self._affected_spans(arrived), "spans")
         slot = F.explode(F.sequence(self._slot("first"), self._slot("last"))).alias("slot")
         slots = spans.select(*SHOP, "visit_start", slot).distinct()
-        visits = (
+        counts = (
             lookup(self.tallies.near(slots), slots, [*SHOP, "slot"], "inner")
             .groupBy(*SHOP, "visit_start")
-            .agg(
-                F.max("last").alias("visit_end"),
-                F.sum("scrapes").alias("scrapes"),
-                F.count_distinct("item_id").alias("listings"),
-            )
+            .agg(F.sum("scrapes").alias("scrapes"), F.count_distinct("item_id").alias("listings"))
         )
+        # The spans tell when a visit ends, so the many tallies travel without their times.
+        ends = spans.groupBy(*SHOP, "visit_start").agg(F.max("last").alias("visit_end"))
+        visits = ends.join(counts, [*SHOP, "visit_start"])
         absorbed = spans.filter("NOT is_new").select(*SHOP, F.col("first").alias("visit_start"))
         self.visits.upsert(visits, remove=absorbed)
 

@@ -127,3 +127,8 @@ def test_counters_are_repaired_in_tasks_of_bounded_size(spark, odd, eleven_tasks
 def test_counter_falls_are_found_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
     plan = checked(spark, odd, "counter_reset_audit")
     assert len(eleven_tasks.findall(plan)) == plan.count("Exchange") == 1
+
+
+def test_visits_are_stored_without_a_further_shuffle(spark, odd, written):
+    checked(spark, odd, "stream_crawl_visits")
+    assert_rows_stay(written["tallies"] + written["visits"])
