@@ -51,10 +51,11 @@ def beyond_fences(value: str, measure: str) -> Column:
 
 def category_month_fences(growth: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Exact quartiles and fences of price and of growth, per category and month."""
-    values = growth.withColumnRenamed("ch_m_sold_adj", "growth").unpivot(
-        CATEGORY_MONTH, ["price", "growth"], "measure", "value"
-    )
     groups = Groups.measure(growth, CATEGORY_MONTH)
+    # A row is shuffled once with both its values, and only then becomes a row for each.
+    values = groups.gather(growth).selectExpr(
+        *CATEGORY_MONTH, "explode(map('price', price, 'growth', ch_m_sold_adj)) AS (measure, value)"
+    )
     ranked = rank_values(values, groups, "value", F.count("*").alias("rows"), within=["measure"])
     is_price, value = F.col("measure") == "price", F.col("value")
     quartiles = ranked.groupBy(*CATEGORY_MONTH).agg(

@@ -132,3 +132,9 @@ def test_counter_falls_are_found_in_tasks_of_bounded_size(spark, odd, eleven_tas
 def test_visits_are_stored_without_a_further_shuffle(spark, odd, written):
     checked(spark, odd, "stream_crawl_visits")
     assert_rows_stay(written["tallies"] + written["visits"])
+
+
+def test_a_sale_is_shuffled_once_for_the_fences_of_price_and_growth(spark, odd):
+    plan = checked(spark, odd, "category_month_fences")
+    assert plan.count("REPARTITION_BY") == 1
+    assert plan.index("Generate") < plan.index("REPARTITION_BY")
