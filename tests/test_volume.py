@@ -138,3 +138,8 @@ def test_a_sale_is_shuffled_once_for_the_fences_of_price_and_growth(spark, odd):
     plan = checked(spark, odd, "category_month_fences")
     assert plan.count("REPARTITION_BY") == 1
     assert plan.index("Generate") < plan.index("REPARTITION_BY")
+
+
+def test_scrapes_land_without_shuffling_the_landed_ones(spark, odd, written):
+    checked(spark, odd, "stream_snapshot_landing")
+    assert_rows_stay(written["landed"])
