@@ -18,7 +18,7 @@ from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
 from shopcensus.sources.scratch import short_lived
-from shopcensus.sources.tables import Table
+from shopcensus.sources.tables import Table, is_bulk
 
 SALES_STAGES = ("monthly_rollup", "monthly_sales", "gap_month_impute", "outlier_filter")
 _ACTIVITY_STAGES = (
@@ -127,7 +127,9 @@ def store_stages(
                 census.use_stored(stage, tables[stage].read())
             elif stage in tables:
                 ledger = census.open_ledger(stage) if stage in counted else None
-                rows = tables[stage].create(getattr(census, stage), partial(note, stage, ledger))
+                rows = getattr(census, stage)
+                in_place = stage in layouts and is_bulk(census.inputs.snapshots)
+                rows = tables[stage].create(rows, partial(note, stage, ledger), in_place)
                 census.use_stored(stage, rows)
 
     with ThreadPoolExecutor() as pool:

@@ -6,7 +6,7 @@ import pytest
 
 from shopcensus import Census, Inputs
 from shopcensus.cli import named_queries
-from shopcensus.jobs import deliveries
+from shopcensus.jobs import build, deliveries
 from shopcensus.operators import groups, membership
 from shopcensus.sources import tables
 from tests.compare import assert_same_rows, defined
@@ -143,3 +143,10 @@ def test_a_sale_is_shuffled_once_for_the_fences_of_price_and_growth(spark, odd):
 def test_scrapes_land_without_shuffling_the_landed_ones(spark, odd, written):
     checked(spark, odd, "stream_snapshot_landing")
     assert_rows_stay(written["landed"])
+
+
+def test_a_resumed_build_stores_the_clean_sales_without_a_shuffle(spark, odd, tmp_path, written):
+    build.store_stages(Census.of(spark, odd), str(tmp_path), build.SALES_STAGES[:1])
+    stored = build.store_stages(Census.of(spark, odd), str(tmp_path), build.SALES_STAGES, True)
+    assert_same_rows(stored[-1].rows, defined("outlier_filter", odd))
+    assert_rows_stay(written["outlier_filter"])
