@@ -34,15 +34,16 @@ def build_bucketed(
 ) -> DataFrame:
     """Store the catalog and all stages as new tables of `database`, and return the directory.
 
-    The tables of listings get a bucket per shuffle partition of the session, each one sorted file.
+    The tables of listings get a bucket per shuffle partition of the session, each one sorted file,
+    or a bucket per task that a large crawl fills.
     One task reads a bucket, so a table with a crowded listing is left unbucketed. A name that is
     taken stops the job before it writes anything.
     """
     spark = inputs.spark
     inputs.check(*CENSUS_INPUTS)
     claim_tables(spark, database, output, (_CATALOG, *STAGES))
-    edition, buckets = uuid4().hex[:12], int(spark.conf.get("spark.sql.shuffle.partitions"))
-    census, bucketed = Census(inputs, settings), set(_OF_LISTINGS)
+    edition, census, bucketed = uuid4().hex[:12], Census(inputs, settings), set(_OF_LISTINGS)
+    buckets = census.listings.tasks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     if census.listings.crowded is None:
         bucketed |= _OF_SALES
     if Groups.measure(inputs.catalog, LISTING).crowded is None:

@@ -180,7 +180,7 @@ def active_item_months(
     active = items.withColumn("found", F.lit(True))
     looked_up = listings.split(
         facts,
-        lambda part: _with_copies(part.repartition(*LISTING)).join(active, LISTING, "left"),
+        lambda part: _with_copies(listings.deal(part)).join(active, LISTING, "left"),
         lambda part: lookup(_with_copies(part), active, LISTING),
     )
     return _only_found(looked_up, "inactive", screen)

@@ -88,7 +88,7 @@ class Census:
     @property
     def listings(self) -> Groups:
         """Which listings are crowded: those of the crowded item ids."""
-        return Groups(LISTING, self.items.crowded)
+        return Groups(LISTING, self.items.crowded, self.items.measured)
 
     @cached_property
     def monthly_rollup(self) -> DataFrame:

@@ -150,3 +150,7 @@ def test_a_resumed_build_stores_the_clean_sales_without_a_shuffle(spark, odd, tm
     stored = build.store_stages(Census.of(spark, odd), str(tmp_path), build.SALES_STAGES, True)
     assert_same_rows(stored[-1].rows, defined("outlier_filter", odd))
     assert_rows_stay(written["outlier_filter"])
+
+
+def test_the_price_index_pairs_months_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
+    assert eleven_tasks.search(checked(spark, odd, "chained_price_index"))
