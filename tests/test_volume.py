@@ -154,3 +154,11 @@ def test_a_resumed_build_stores_the_clean_sales_without_a_shuffle(spark, odd, tm
 
 def test_the_price_index_pairs_months_in_tasks_of_bounded_size(spark, odd, eleven_tasks):
     assert eleven_tasks.search(checked(spark, odd, "chained_price_index"))
+
+
+def test_outliers_are_counted_without_a_shuffle(spark, odd, tmp_path, written):
+    build.store_stages(Census.of(spark, odd), str(tmp_path), ["outlier_filter"], ledgers=True)
+    expected = spark.createDataFrame(defined("stage_drop_ledger", odd))
+    ledger = build.drop_ledger(spark, str(tmp_path))
+    assert_same_rows(ledger, expected.filter("stage = 'outlier_filter'"))
+    assert_rows_stay(written["outlier_filter"])
