@@ -162,3 +162,8 @@ def test_outliers_are_counted_without_a_shuffle(spark, odd, tmp_path, written):
     ledger = build.drop_ledger(spark, str(tmp_path))
     assert_same_rows(ledger, expected.filter("stage = 'outlier_filter'"))
     assert_rows_stay(written["outlier_filter"])
+
+
+def test_stage_tables_are_compact(spark, odd, tmp_path):
+    (stage,) = build.store_stages(Census.of(spark, odd), str(tmp_path), ["monthly_rollup"])
+    assert {file.split(".")[-2] for file in stage.rows.inputFiles()} == {"zstd"}
