@@ -299,3 +299,16 @@ def test_pairs_that_outweigh_the_text_are_verified_in_parts(spark, monkeypatch):
     pairs = lines.selectExpr("line", "explode(array(7, 8)) AS other_line")
     parts = [[row.line for row in part.collect()] for part in line_dedup._parts(pairs, lines)]
     assert [sorted(part) for part in parts] == [[n - 5, n - 5, n, n] for n in range(5)]
+
+
+def test_the_plans_of_stored_sweeps_are_released_before_later_ones_run(spark):
+    def sweeps():
+        for number in range(4):
+            held.append([plan.get() is not None for plan in plans])
+            sweep = spark.range(1).selectExpr("id line", "1L other_line", f"{number}L evidence")
+            plans.append(spark._jvm.java.lang.ref.WeakReference(sweep._jdf))
+            yield sweep
+
+    plans, held = [], []
+    assert segment_join._stored(sweeps()).collect() == [(0, 1, 6)]
+    assert not held[-1][0]
