@@ -3,16 +3,26 @@
 from abc import abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shopcensus.columns import ITEM, LISTING_MONTH, MONTHLY_ROW
 from shopcensus.jobs.deliveries import revise_sales
 from shopcensus.operators import rollup
 from shopcensus.operators.groups import Groups
+from shopcensus.operators.membership import covering_keys
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.tables import is_bulk
 from shopcensus.streaming.job import StreamJob
 
 
+def _merged_if_halved(tallies: DataFrame) -> DataFrame:
+    """Merge the tallies if that about halves them or more. Less would not repay the shuffle."""
+    kinds = F.approx_count_distinct(F.xxhash64(*MONTHLY_ROW, "price"))
+    (is_halved,) = tallies.agg(2 * kinds <= F.count("*")).first()
+    merged = rollup.merge_tallies(tallies)
+    return merged if is_halved else tallies.to(merged.schema)
+
+
 class _MonthlyTallies(StreamJob):
     """Logs each batch as tallies per price, from which a month's median can be had exactly."""
 
@@ -24,10 +34,16 @@ class _MonthlyTallies(StreamJob):
         return rollup.scrape_tallies(stream)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        arrived = self.tallies.append(rollup.merge_tallies(batch), batch_id, is_bulk(batch))
-        touched = self.tallies.matching(arrived)
+        in_place = is_bulk(batch)
+        tallies = _merged_if_halved(batch) if in_place else rollup.merge_tallies(batch)
+        arrived = self.tallies.append(tallies, batch_id, in_place)
+        touched = self.touched_by(arrived)
         self.publish(rollup.roll_up(touched, Groups.measure(touched, ITEM)), arrived)
 
+    def touched_by(self, arrived: DataFrame) -> DataFrame:
+        """All tallies so far of the listing-months that are rolled up again."""
+        return self.tallies.matching(arrived)
+
     @abstractmethod
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
         """Store what follows from the new rollup of the listing-months that have `arrived`."""
@@ -40,6 +56,10 @@ class MonthlyRollup(_MonthlyTallies):
         super().__init__(spark, output)
         self.rollup = self.table("monthly_rollup", LISTING_MONTH, "yearmonth", bucket_by=ITEM)
 
+    def touched_by(self, arrived: DataFrame) -> DataFrame:
+        # A month that is rolled up needlessly only replaces its stored rows by equal ones.
+        return covering_keys(self.tallies.near(arrived), arrived, LISTING_MONTH)
+
     def publish(self, revised: DataFrame, arrived: DataFrame) -> None:
         self.rollup.upsert(revised)
 

@@ -9,8 +9,10 @@ from shopcensus.cli import named_queries
 from shopcensus.jobs import build, deliveries
 from shopcensus.operators import groups, membership
 from shopcensus.sources import tables
+from shopcensus.streaming.sales import MonthlyRollup
 from tests.compare import assert_same_rows, defined
 from tests.plans import physical_plan, spark_settings
+from tests.rows import scrape, table, values
 
 
 @pytest.fixture(autouse=True)
@@ -167,3 +169,25 @@ def test_outliers_are_counted_without_a_shuffle(spark, odd, tmp_path, written):
 def test_stage_tables_are_compact(spark, odd, tmp_path):
     (stage,) = build.store_stages(Census.of(spark, odd), str(tmp_path), ["monthly_rollup"])
     assert {file.split(".")[-2] for file in stage.rows.inputFiles()} == {"zstd"}
+
+
+@pytest.mark.parametrize("copies", [1, 3])
+def test_a_large_batch_is_merged_only_if_that_halves_it(spark, tmp_path, written, copies):
+    job = MonthlyRollup(spark, str(tmp_path))
+    scrapes = [scrape("2020-01-05", 1, 1, item_id=item) for item in range(10)] * copies
+    job.apply(job.prepare(table(spark, job.schema, scrapes)), 0)
+    assert ("Exchange" in written["tallies"]) == (copies > 1)
+    assert values(job.tallies.read(), "scrapes") == [copies] * 10
+    assert dict(job.tallies.read().dtypes)["scrapes"] == "bigint"
+
+
+def test_months_that_are_rolled_up_needlessly_keep_their_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(membership, "_MOST_BLOCKS", 1)
+    job = MonthlyRollup(spark, str(tmp_path))
+    for number, (items, price) in enumerate([(600, 10.0), (300, 20.0)]):
+        scrapes = [scrape("2020-01-05", 1, 1, item_id=item, price=price) for item in range(items)]
+        batch = job.prepare(table(spark, job.schema, scrapes))
+        job.apply(batch, number)
+    assert not job.touched_by(batch).filter("item_id >= 300").isEmpty()
+    expected = [(item, 15 if item < 300 else 10) for item in range(600)]
+    assert values(job.result(), "item_id", "price") == expected
