@@ -1,6 +1,6 @@
 """The lifetime counters read scrape by scrape, as a check on the monthly estimates."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopcensus.columns import LISTING, SCRAPE
@@ -15,10 +15,24 @@ from shopcensus.sources.scratch import materialize
 _TIME = "scraper_timestamp"
 
 
+def _highest_in_order(scrapes: DataFrame) -> DataFrame:
+    """One reading per instant, picked in the sort that the windows after it need anyway.
+
+    An aggregation would hold all of a task's rows twice more, in its two hash tables.
+    """
+    next_time = F.lead(_TIME).over(Window.partitionBy(*LISTING).orderBy(_TIME, "counter"))
+    marked = scrapes.withColumn("is_outdone", next_time.eqNullSafe(F.col(_TIME)))
+    return marked.filter("NOT is_outdone").drop("is_outdone")
+
+
 def _readings(snapshots: DataFrame) -> tuple[DataFrame, Groups]:
     usable = snapshots.filter(is_usable()).select(*SCRAPE, lifetime_counter().alias("counter"))
     listings = Groups.measure(usable, LISTING)
-    readings = listings.gather(usable).groupBy(*SCRAPE).agg(F.max("counter").alias("counter"))
+    readings = listings.split(
+        usable,
+        lambda part: _highest_in_order(listings.deal(part)),
+        lambda part: part.groupBy(*SCRAPE).agg(F.max("counter").alias("counter")),
+    )
     return listings.neighbours(readings, [_TIME], of=[_TIME, "counter"]), listings
 
 
@@ -104,9 +118,10 @@ def elapsed_time_sales(snapshots: DataFrame) -> DataFrame:
     return (
         intervals.withColumn("overlap", F.least("end", closes) - F.greatest("start", opens))
         .filter(overlap > 0)
-        .groupBy(*LISTING, dates.month_key("month").alias("yearmonth"))
+        .groupBy(*LISTING, "month")
         .agg(
             F.sum(F.col("increase") * share).alias("units"),
             (F.sum(overlap) / dates.MICROS_PER_DAY).alias("covered_days"),
         )
+        .select(*LISTING, dates.month_key("month").alias("yearmonth"), "units", "covered_days")
     )

@@ -191,3 +191,8 @@ def test_months_that_are_rolled_up_needlessly_keep_their_rows(spark, tmp_path, m
     assert not job.touched_by(batch).filter("item_id >= 300").isEmpty()
     expected = [(item, 15 if item < 300 else 10) for item in range(600)]
     assert values(job.result(), "item_id", "price") == expected
+
+
+def test_elapsed_time_sales_hash_only_their_monthly_totals(spark, odd):
+    plan = checked(spark, odd, "elapsed_time_sales")
+    assert (plan.count("HashAggregate"), plan.count("Sort [")) == (2, 1)
