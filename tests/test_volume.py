@@ -196,3 +196,7 @@ def test_months_that_are_rolled_up_needlessly_keep_their_rows(spark, tmp_path, m
 def test_elapsed_time_sales_hash_only_their_monthly_totals(spark, odd):
     plan = checked(spark, odd, "elapsed_time_sales")
     assert (plan.count("HashAggregate"), plan.count("Sort [")) == (2, 1)
+
+
+def test_counters_are_repaired_without_a_hash_table_of_the_scrapes(spark, odd):
+    assert "max(counter" not in checked(spark, odd, "counter_repair")
