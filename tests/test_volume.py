@@ -200,3 +200,8 @@ def test_elapsed_time_sales_hash_only_their_monthly_totals(spark, odd):
 
 def test_counters_are_repaired_without_a_hash_table_of_the_scrapes(spark, odd):
     assert "max(counter" not in checked(spark, odd, "counter_repair")
+
+
+def test_counter_falls_are_found_in_a_single_sort(spark, odd):
+    plan = checked(spark, odd, "counter_reset_audit")
+    assert (plan.count("Aggregate"), plan.count("Sort [")) == (0, 1)
