@@ -1,7 +1,7 @@
 """Running the census stage by stage, with every stage kept as a table."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Sequence, Set
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
 from dataclasses import dataclass
@@ -11,12 +11,14 @@ from operator import attrgetter
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopcensus.columns import ITEM, LISTING
 from shopcensus.functions.dates import register_sql_functions
 from shopcensus.operators.joins import union_all
 from shopcensus.operators.ledger import Ledger
 from shopcensus.plans.census import Census
 from shopcensus.settings import DEFAULTS, Settings
 from shopcensus.sources.inputs import CENSUS_INPUTS, Inputs
+from shopcensus.sources.parquet import Buckets
 from shopcensus.sources.scratch import short_lived
 from shopcensus.sources.tables import Table, is_bulk
 
@@ -81,6 +83,23 @@ def _inputs_of(stage: str) -> list[str]:
     return [name for name, reader in _FIRST_READERS.items() if reader in earlier]
 
 
+def _buckets(census: Census, due: Set[str]) -> dict[str, Buckets]:
+    """The stages of a large crawl that are stored as they were dealt, to spare readers a shuffle.
+
+    A chain's first stage shuffles its rows and the others leave them there, so all must be `due`.
+    One task reads a bucket, which rules out a crawl with crowded item ids.
+    """
+    if len(due) < 2 or census.items.crowded is not None or census.items.tasks is None:
+        return {}
+    partitions = int(census.inputs.spark.conf.get("spark.sql.shuffle.partitions"))
+    chains = {
+        SALES_STAGES[:3]: Buckets(census.items.tasks, ITEM),
+        _ACTIVITY_STAGES[:3]: Buckets(partitions, LISTING),
+        ("item_price_range",): Buckets(partitions, LISTING),
+    }
+    return {stage: chains[chain] for chain in chains if due >= set(chain) for stage in chain}
+
+
 def store_stages(
     census: Census,
     output: str,
@@ -129,7 +148,8 @@ def store_stages(
                 ledger = census.open_ledger(stage) if stage in counted else None
                 rows = getattr(census, stage)
                 in_place = stage in layouts and is_bulk(census.inputs.snapshots)
-                rows = tables[stage].create(rows, partial(note, stage, ledger), in_place)
+                dealt = _buckets(census, tables.keys() - finished).get(stage)
+                rows = tables[stage].create(rows, partial(note, stage, ledger), in_place, dealt)
                 census.use_stored(stage, rows)
 
     with ThreadPoolExecutor() as pool:

@@ -205,3 +205,27 @@ def test_counters_are_repaired_without_a_hash_table_of_the_scrapes(spark, odd):
 def test_counter_falls_are_found_in_a_single_sort(spark, odd):
     plan = checked(spark, odd, "counter_reset_audit")
     assert (plan.count("Aggregate"), plan.count("Sort [")) == (0, 1)
+
+
+DEALT_STAGES = (
+    *("monthly_sales", "gap_month_impute", "item_seasonal_variance"),
+    *("item_seasonal_profile", "item_activity_flags", "price_anomaly_flags"),
+)
+
+
+@pytest.fixture
+def created(monkeypatch, eleven_tasks):
+    """The plan of each table that is created, as if the crawl were large."""
+    plans, create = {}, tables.Table.create
+
+    def noting(own, rows, *others):
+        plans[own.path.rpartition("/")[2]] = physical_plan(rows)
+        return create(own, rows, *others)
+
+    monkeypatch.setattr(tables.Table, "create", noting)
+    return plans
+
+
+def test_drops_are_counted_in_stages_that_stay_as_they_were_dealt(spark, odd, created):
+    checked(spark, odd, "stage_drop_ledger")
+    assert [stage for stage in DEALT_STAGES if "Exchange" in created[stage]] == []
