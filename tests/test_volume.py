@@ -229,3 +229,11 @@ def created(monkeypatch, eleven_tasks):
 def test_drops_are_counted_in_stages_that_stay_as_they_were_dealt(spark, odd, created):
     checked(spark, odd, "stage_drop_ledger")
     assert [stage for stage in DEALT_STAGES if "Exchange" in created[stage]] == []
+
+
+def test_bucketed_stages_are_ordinary_stored_tables(spark, odd, tmp_path, created):
+    build.build_directory(Inputs(spark, odd), str(tmp_path))
+    assert [stage for stage in DEALT_STAGES if "Exchange" in created[stage]] == []
+    assert not spark.catalog.listTables(pattern="shopcensus_buckets_*")
+    for stage in build.STAGES:
+        assert_same_rows(tables.Table(spark, f"{tmp_path}/{stage}").read(), defined(stage, odd))
