@@ -88,6 +88,20 @@ def test_missing_pieces_bound_the_distance_and_rule_out_unrelated_texts(spark):
         assert related or bound > most
 
 
+def test_pieces_count_only_as_far_as_the_limit_lets_them_move(spark):
+    draw, rows = random.Random(10), []
+    for length in (300, 2000, 12_000):
+        own, most = "".join(draw.choices(f"{ALPHABET}cdefgh", k=length)), length // 10
+        edge, half = most // 2, length // 2
+        near = [own[edge:] + "X" * edge, "X" * edge + own[:-edge], own[most:], "X" * most + own]
+        rows += [(own, other, most, False) for other in near]
+        rows.append((own, own[half:] + own[:half], most, True))
+    pairs = frame(spark, rows, "a string, b string, most int, too_far boolean")
+    least = edit_distance._missing_pieces(F.col("a"), F.col("b"), F.col("most"))
+    for bound, most, too_far in pairs.select(least, "most", "too_far").collect():
+        assert (bound > most) == too_far
+
+
 @pytest.mark.parametrize("per_edit", [10, 4])
 def test_a_line_goes_exactly_if_an_earlier_one_is_close(spark, per_edit):
     draw = random.Random(2)
