@@ -87,16 +87,18 @@ def _buckets(census: Census, due: Set[str]) -> dict[str, Buckets]:
     """The stages of a large crawl that are stored as they were dealt, to spare readers a shuffle.
 
     A chain's first stage shuffles its rows and the others leave them there, so all must be `due`.
-    One task reads a bucket, which rules out a crawl with crowded item ids.
+    One task reads a bucket, and so scans past the rows of any crowded item id in it. That rules out
+    the sales stages if those rows are very many. The later chains hold only the months of listings.
     """
-    if len(due) < 2 or census.items.crowded is not None or census.items.tasks is None:
+    if len(due) < 2 or census.items.tasks is None:
         return {}
     partitions = int(census.inputs.spark.conf.get("spark.sql.shuffle.partitions"))
     chains = {
-        SALES_STAGES[:3]: Buckets(census.items.tasks, ITEM),
         _ACTIVITY_STAGES[:3]: Buckets(partitions, LISTING),
         ("item_price_range",): Buckets(partitions, LISTING),
     }
+    if census.items.crowds_fit_a_task:
+        chains[SALES_STAGES[:3]] = Buckets(census.items.tasks, ITEM)
     return {stage: chains[chain] for chain in chains if due >= set(chain) for stage in chain}
 
 

@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shopcensus import Census, Inputs
 from shopcensus.cli import named_queries
@@ -237,3 +238,29 @@ def test_bucketed_stages_are_ordinary_stored_tables(spark, odd, tmp_path, create
     assert not spark.catalog.listTables(pattern="shopcensus_buckets_*")
     for stage in build.STAGES:
         assert_same_rows(tables.Table(spark, f"{tmp_path}/{stage}").read(), defined(stage, odd))
+
+
+@pytest.fixture
+def crowded_census(spark, odd, monkeypatch):
+    """The census of a crawl in which the null item id is crowded."""
+
+    def find(rows, keys):
+        return F.isnull("item_id") if keys == ["item_id"] else None
+
+    monkeypatch.setattr(groups, "find_crowded", find)
+    return Census(Inputs(spark, odd))
+
+
+def test_a_crowded_item_leaves_the_others_in_their_buckets(crowded_census, odd, tmp_path, created):
+    for stage in build.store_stages(crowded_census, str(tmp_path)):
+        assert_same_rows(stage.rows, defined(stage.name, odd))
+    assert [stage for stage in DEALT_STAGES if "Bucketed: true" not in created[stage]] == []
+    assert [stage for stage in DEALT_STAGES[2:] if "Exchange" in created[stage]] == []
+
+
+def test_no_bucket_gets_an_item_that_outgrows_a_task(crowded_census, eleven_tasks, monkeypatch):
+    monkeypatch.setattr(groups, "MAX_ORDINARY_ROWS", 1)
+    assert set(build._buckets(crowded_census, set(build.STAGES))) == {
+        *("item_seasonal_index", "item_seasonal_variance"),
+        *("item_seasonal_profile", "item_price_range"),
+    }
