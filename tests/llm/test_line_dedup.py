@@ -1,6 +1,7 @@
 """The edit distance and the line join against comparing everything with everything."""
 
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,8 +10,9 @@ from corpus_pipeline import drop_repeated_lines
 from shopcensus.llm import common_passages, edit_distance, line_dedup, queries, segment_join
 from shopcensus.llm.edit_distance import banded_distance
 from shopcensus.llm.line_dedup import remove_repeated_lines
+from shopcensus.llm.packed_text import pack
 from tests.llm.corpus import assert_no_python, by_id, frame, prose, with_clashes
-from tests.plans import physical_plan
+from tests.plans import physical_plan, spark_settings
 
 ALPHABET = "abé🔥 "
 
@@ -73,6 +75,31 @@ def test_paths_along_the_edges_of_a_one_word_band_are_found(spark):
         assert found == (true if true <= most else None)
 
 
+def test_stretches_without_an_edit_are_passed_over(spark, monkeypatch):
+    def refusing(rows):
+        refusal = F.raise_error("a stretch without an edit was computed")
+        return F.when(F.array_contains(rows, "#"), refusal).otherwise(row_bits(rows))
+
+    row_bits = edit_distance._row_bits
+    monkeypatch.setattr(edit_distance, "_row_bits", refusing)
+    shared = f"{prose('a', 100)}#{prose('b', 100)}"
+    pairs = frame(spark, [(f"1{shared}2", f"345{shared}6")], "a string, b string")
+    assert pairs.select(banded_distance(F.col("a"), F.col("b"), 50)).collect() == [(4,)]
+
+
+def test_passing_over_stretches_keeps_sparse_edits_exact_in_repetitive_texts(spark):
+    draw, rows = random.Random(11), []
+    for period in [1, 2, 3, 7, 31, 61, 62, 63, 900] * 40:
+        text = ("".join(draw.choices(ALPHABET, k=period)) * 900)[: draw.randrange(200, 900)]
+        at, cut = draw.randrange(len(text)), draw.choice([0, 0, 5, 30, 55])
+        rows.append((edited(draw, text, 3), edited(draw, text[:at] + text[at + cut :], 3)))
+    pairs = frame(spark, rows, "a string, b string").withColumn("true", F.levenshtein("a", "b"))
+    limited = pairs.withColumn("slack", F.explode(F.lit([-1, 0, 1, 60])))
+    distance = banded_distance(F.col("a"), F.col("b"), F.col("true") + F.col("slack"))
+    for true, slack, found in limited.select("true", "slack", distance).collect():
+        assert found == (None if slack < 0 else true)
+
+
 def test_missing_pieces_bound_the_distance_and_rule_out_unrelated_texts(spark):
     draw = random.Random(8)
     texts = [prose(number, draw.choice([3, 30, 400])) for number in range(60)]
@@ -307,6 +334,24 @@ def test_a_large_cell_is_joined_in_parts_that_lose_no_match(spark, monkeypatch,
     assert [plan.count(f"{join} [task") for plan in plans if "Join [task" in plan] == [1, 1]
 
 
+@pytest.mark.parametrize("shares", [1, 2])
+def test_the_code_for_each_substring_and_meeting_is_short(spark, monkeypatch, capsys, shares):
+    monkeypatch.setattr(segment_join, "_shares", lambda *_: shares)
+    columns = "doc_id line", "doc_id", "length(text) length", "text", "true seeks", "0L group"
+    lines = pack(frame(spark, [(1, prose("base", 100)[:200])]).selectExpr(*columns))
+    lines = segment_join.materialize(lines, "words")
+    bands = list(segment_join._bands(lines.groupBy("length", "seeks").count().collect(), 10))
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.ansi.enabled": "false"}
+    with spark_settings(spark, settings):
+        (sweep,) = segment_join._meetings(lines, segment_join._FewestSegments(lines, 10), bands)
+        sweep.explain("codegen")
+    stages = re.findall(r"maxMethodCodeSize:(\d+).*\n(.*)", capsys.readouterr().out)
+    assert max(int(size) for size, top in stages if " AS key#" in top or "other_key#" in top) < 3500
+    joins = re.findall(r"Join \[task.*", physical_plan(sweep))
+    assert len(joins) == shares
+    assert not any("back_2" in join for join in joins)
+
+
 def test_pairs_that_outweigh_the_text_are_verified_in_parts(spark, monkeypatch):
     monkeypatch.setattr(line_dedup, "_VERIFIED_CHARS", 1)
     lines = spark.range(-5, 5).selectExpr("id AS line", "100 AS length")
